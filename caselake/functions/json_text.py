@@ -30,16 +30,24 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return F.from_json(_enclosed(text), envelope, _STANDARD_JSON)
 
 
+def _is_whole(envelope: Column) -> Column:
+    return F.try_variant_get(envelope, "$.read_to_the_end", "boolean").isNotNull()
+
+
 def _any_shape(text: Column, path: str, type_name: str) -> Column:
     return using(
         F.try_parse_json(_enclosed(text)),
         lambda envelope: F.when(
-            F.try_variant_get(envelope, "$.read_to_the_end", "boolean"),
-            F.try_variant_get(envelope, f"$.value{path}", type_name),
+            _is_whole(envelope), F.try_variant_get(envelope, f"$.value{path}", type_name)
         ),
     )
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON value, of any kind. Never null."""
+    return _is_whole(F.try_parse_json(_enclosed(text)))
+
+
 def decode(text: Column, data_type: DataType) -> Column:
     """``text`` as a value of a type made of structs, arrays and strings.
 

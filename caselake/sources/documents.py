@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.functions.json_text import decode
+from caselake.functions.json_text import decode, is_json
 from caselake.schemas import REPORT_DOCUMENT, prune
 from caselake.sources.tables import read_table
 
@@ -16,13 +16,13 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_reports(raw: DataFrame, *paths: str) -> DataFrame:
     """Add the members of ``record_json`` that the dotted ``paths`` name as typed columns.
 
-    The result has the shape of the typed corpus, so the same expressions serve both. A record
-    that is no valid JSON object fails the job rather than vanish from it.
+    The result has the shape of the typed corpus, so the same expressions serve both. Invalid JSON
+    fails the job rather than vanish from it; valid JSON that is no object just has no members.
     """
     text = F.col("record_json")
+    failure = F.raise_error(F.concat_ws(": ", F.lit("raw record is not valid JSON"), text))
     document = F.coalesce(
-        decode(text, prune(REPORT_DOCUMENT, paths)),
-        F.raise_error(F.concat_ws(": ", F.lit("raw record is not a valid JSON object"), text)),
+        decode(text, prune(REPORT_DOCUMENT, paths)), F.when(~is_json(text), failure)
     )
     # Filters cannot move below a generator, so none of them gets its own copy of the parse.
     return raw.select("*", F.inline(F.array(document)))
