@@ -6,14 +6,17 @@ TARGET_PRODUCTS = ("XYREM", "XYWAV", "WAKIX", "SUNOSI")
 # Codes used in report documents, and the labels that the warehouse shows for them.
 SERIOUS, NON_SERIOUS = "1", "2"
 MALE, FEMALE = "1", "2"
-AGE_UNIT_YEARS = "801"
-SUSPECT_DRUG = "1"
+SUSPECT_DRUG, CONCOMITANT_DRUG, INTERACTING_DRUG = "1", "2", "3"
 SERIOUS_LABEL, NON_SERIOUS_LABEL = "Serious", "Non-serious"
 MALE_LABEL, FEMALE_LABEL = "Male", "Female"
 UNKNOWN_LABEL = "Unknown"
 SERIOUSNESS_LABELS = {SERIOUS: SERIOUS_LABEL, NON_SERIOUS: NON_SERIOUS_LABEL}
 SEX_LABELS = {MALE: MALE_LABEL, FEMALE: FEMALE_LABEL}
 
+# The codes of the age units decade, year, month and day, and their length in years.
+AGE_UNIT_YEARS = "801"
+YEARS_PER_AGE_UNIT = {"800": 10.0, AGE_UNIT_YEARS: 1.0, "802": 1 / 12, "804": 1 / 365.25}
+
 # Inclusive bounds outside which a receipt year or an age is probably a data-entry fault.
 PLAUSIBLE_YEARS = (2000, 2025)
 PLAUSIBLE_AGES = (0, 120)

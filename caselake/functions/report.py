@@ -51,6 +51,11 @@ def drug_attributes(entry: Column) -> dict[str, Column]:
     }
 
 
+def drug_entries(*members: str) -> Column:
+    """``patient.drug`` cut down to some members, which lets the scan skip the others."""
+    return F.arrays_zip(*(F.col("patient.drug")[name].alias(name) for name in members))
+
+
 def entry_names() -> Column:
     """The cleaned name of every drug entry, repeats and nulls included."""
     return F.transform(PRODUCT_PATH, product_name)

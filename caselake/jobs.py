@@ -9,6 +9,7 @@ from caselake.plans.analysis.reactions import (
     pivot_year_drug,
     reaction_profile,
     report_level_profile,
+    top_reaction_rows,
     top_reactions_for_drug,
 )
 from caselake.plans.analysis.sketches import approx_distinct_counts
@@ -21,8 +22,14 @@ from caselake.plans.analysis.view import (
 )
 from caselake.plans.cases.duplicates import duplicate_case_clusters, similar_report_pairs
 from caselake.plans.cases.versions import current_reports, followup_changes, report_version_history
-from caselake.plans.layers.backups import archive_overwrite_by_term, replay_archive
-from caselake.plans.layers.gold import build_gold, build_gold_strict
+from caselake.plans.layers.backups import archive_overwrite_by_term, replay_archive, verify_archive
+from caselake.plans.layers.gold import (
+    build_gold,
+    build_gold_strict,
+    gold_drugs,
+    gold_reactions,
+    gold_reports,
+)
 from caselake.plans.layers.incremental import (
     backfill_late_years,
     merge_drug_dimension,
@@ -43,8 +50,19 @@ from caselake.plans.models.matching import probabilistic_case_matching
 from caselake.plans.models.predictions import age_imputation, seriousness_model
 from caselake.plans.models.shrinkage import shrunk_signal_scores
 from caselake.plans.quality.drug_names import drug_name_variants, resolve_drug_names
-from caselake.plans.quality.fields import field_quality, json_schema_drift, sender_quality
-from caselake.plans.quality.flattening import dropped_records, fanout_audit, flatten_drug_entries
+from caselake.plans.quality.fields import (
+    age_unit_audit,
+    clean_report_fields,
+    field_quality,
+    json_schema_drift,
+    sender_quality,
+)
+from caselake.plans.quality.flattening import (
+    dropped_records,
+    fanout_audit,
+    flatten_drug_entries,
+    flatten_reaction_entries,
+)
 from caselake.plans.quality.reconciliation import layer_reconciliation, warehouse_sanity_report
 from caselake.plans.quality.search_overlap import search_term_overlap
 from caselake.plans.quality.star_checks import (
@@ -53,7 +71,11 @@ from caselake.plans.quality.star_checks import (
     check_unique_keys,
     load_star_checked,
 )
-from caselake.plans.signals.comedication import comedication_ranking, interaction_screen
+from caselake.plans.signals.comedication import (
+    comedication_ranking,
+    drug_role_shares,
+    interaction_screen,
+)
 from caselake.plans.signals.disproportionality import (
     disproportionality_signals,
     signal_first_detection,
@@ -73,6 +95,7 @@ from caselake.streaming.reports import stream_pair_alerts, stream_upsert_reports
 __all__ = [
     "adjusted_seriousness_effects",
     "age_imputation",
+    "age_unit_audit",
     "analysis_overview",
     "approx_age_quantiles",
     "approx_distinct_counts",
@@ -85,6 +108,7 @@ __all__ = [
     "check_foreign_keys",
     "check_not_null",
     "check_unique_keys",
+    "clean_report_fields",
     "comedication_ranking",
     "current_reports",
     "demographic_cube",
@@ -92,14 +116,19 @@ __all__ = [
     "dropped_records",
     "drug_name_variants",
     "drug_reaction_counts",
+    "drug_role_shares",
     "duplicate_case_clusters",
     "fanout_audit",
     "fetch_from_service",
     "fetch_outcomes",
     "field_quality",
     "flatten_drug_entries",
+    "flatten_reaction_entries",
     "followup_changes",
     "frequent_reaction_sets",
+    "gold_drugs",
+    "gold_reactions",
+    "gold_reports",
     "indication_profile",
     "ingest_from_corpus",
     "ingest_reports",
@@ -147,7 +176,9 @@ __all__ = [
     "stream_upsert_reports",
     "stream_warehouse",
     "therapy_to_report_days",
+    "top_reaction_rows",
     "top_reactions_for_drug",
+    "verify_archive",
     "view_profile",
     "warehouse_sanity_report",
 ]

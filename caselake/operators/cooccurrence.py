@@ -35,7 +35,7 @@ class Cooccurrence:
             margin = margin.where(value.isNotNull() if dimension in dimensions else value.isNull())
         return margin.select(*self.strata, *dimensions, F.col("count").alias(name))
 
-    def attach(self, rows: DataFrame, **margins: Sequence[str]) -> DataFrame:
+    def attach(self, rows: DataFrame, /, **margins: Sequence[str]) -> DataFrame:
         """Add to ``rows`` a named count for each given list of dimensions, 0 where none occurs."""
         for name, dimensions in margins.items():
             counts, keys = self.counts(name, *dimensions), [*self.strata, *dimensions]

@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining = _simplified(edges.toDF("node", "neighbour"))
     contractions = []
-    for seed in count():
-        contractions.append(_choose_leaders(remaining, seed))
+    for number in count():
+        # A hash serves two passes: a hub takes its best neighbour's, then draws in all the others.
+        contractions.append(_choose_leaders(remaining, seed=number // 2))
         for end in ("node", "neighbour"):
             leaders = contractions[-1].toDF(end, "leader")
             remaining = skew_join(remaining, leaders, [end]).drop(end)

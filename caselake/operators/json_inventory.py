@@ -8,6 +8,7 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -55,19 +56,14 @@ def path_inventory(rows: DataFrame, document: str, seen_at: str) -> DataFrame:
 
 
 def _typed_paths(root: object) -> list[tuple[str, type]]:
-    found, containers = [], [("$", root)] if isinstance(root, (dict, list)) else []
-    while containers:
-        path, container = containers.pop()
-        if type(container) is dict:
-            children = [(f"{path}.{name}", value) for name, value in container.items()]
-        else:
-            children = [(f"{path}[]", value) for value in container]
-        for child in children:
-            kind = type(child[1])
-            found.append((child[0], kind))
-            if kind is dict or kind is list:
-                containers.append(child)
-    return found
+    """The path and Python type of every value below ``root``."""
+    visited = [("$", root)]
+    for path, value in visited:
+        if type(value) is dict:
+            visited += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif type(value) is list:
+            visited += zip(repeat(f"{path}[]"), value)
+    return [(path, type(value)) for path, value in visited[1:]]
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,14 +79,11 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last_seen.update(present)
             if len(last_seen) > len(first_seen):
                 first_seen.update((key, seen_at) for key in present if key not in first_seen)
-        rows = [
-            (_valid(key[0]), _TYPE_NAMES[key[1]], n, documents[key], first_seen[key], last_seen[key])
-            for key, n in occurrences.items()
+        figures = (occurrences, documents, first_seen, last_seen)
+        columns = [
+            # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
+            [path.encode(errors="replace") for path, _ in occurrences],
+            [_TYPE_NAMES[kind] for _, kind in occurrences],
+            *([figure[key] for key in occurrences] for figure in figures),
         ]
-        if rows:
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=layout)
-
-
-def _valid(path: str) -> str:
-    """JSON can escape half a surrogate pair, which UTF-8 cannot hold."""
-    return path.encode(errors="replace").decode()
+        yield pa.record_batch(columns, schema=layout)

@@ -1,4 +1,4 @@
-"""Top-k selection. Every task keeps its own leaders, so only a few rows are ever brought together."""
+"""Top-k selection. Every task keeps its own leaders, so few rows are ever brought together."""
 
 from collections.abc import Sequence
 

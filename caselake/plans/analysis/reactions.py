@@ -13,7 +13,7 @@ from caselake.domain import TARGET_PRODUCTS
 from caselake.functions.expressions import percentage, round_half_even, total
 from caselake.operators.ranking import ascending, top_rows
 from caselake.sources.lake import read_star
-from caselake.star import Star
+from caselake.star import VIEW_COLUMNS, Star
 
 
 def leading_terms(counts: DataFrame, weight: str, products: Sequence[str], k: int) -> DataFrame:
@@ -88,6 +88,15 @@ def count_matrix(star: Star, products: Sequence[str] = TARGET_PRODUCTS, k: int =
     )
 
 
+def rows_of_leading_terms(star: Star, k: int = 10) -> DataFrame:
+    """The view rows of the top ``k`` terms, each with the rank of its term."""
+    counts = star.tally("reaction_term").dropna().groupBy("reaction_term")
+    counts = counts.agg(F.sum("view_rows").alias("n"))
+    leaders = top_rows(counts, [F.desc("n"), "reaction_term"], k, "reaction_rank").drop("n")
+    rows = star.view().join(F.broadcast(leaders), "reaction_term")
+    return rows.select("reaction_rank", *VIEW_COLUMNS)
+
+
 def year_matrix(star: Star, products: Sequence[str] = TARGET_PRODUCTS) -> DataFrame:
     """View rows by year received and product."""
     rows = star.tally("receive_year", "drug_name").dropna()
@@ -172,6 +181,11 @@ def pivot_reaction_drug(
     return count_matrix(read_star(spark, data_dir), products, k)
 
 
+def top_reaction_rows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Drill down from the profile: all view rows that have one of the most common reactions."""
+    return rows_of_leading_terms(read_star(spark, data_dir), k)
+
+
 def pivot_year_drug(
     spark: SparkSession, data_dir: str, products: Sequence[str] = TARGET_PRODUCTS
 ) -> DataFrame:

@@ -22,6 +22,9 @@ REACTION_PROFILE_SQL = f"WITH {STAR_VIEW}, {PROFILE_OF_VIEW}"
 
 PIVOT_REACTION_DRUG_SQL = f"WITH {STAR_VIEW}, {_TOP_TEN} SELECT * FROM top_ten"
 
+TOP_REACTION_ROWS_SQL = f"""WITH {STAR_VIEW}, {_TOP_TEN}
+SELECT reaction_rank, star_view.* FROM star_view JOIN top_ten USING (reaction_term)"""
+
 PIVOT_YEAR_DRUG_SQL = f"""WITH {STAR_VIEW}
 SELECT receive_year, {_COUNTS} FROM star_view
 WHERE receive_year IS NOT NULL AND drug_name IS NOT NULL GROUP BY receive_year"""

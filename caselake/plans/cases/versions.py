@@ -12,6 +12,7 @@ from caselake.functions import report
 from caselake.operators.numbering import greatest_before, least_after, ordered_slices
 from caselake.sources.corpus import read_corpus
 from caselake.sources.lake import Lake
+from caselake.workspace import materialize
 
 
 def _deliveries(corpus: DataFrame) -> DataFrame:
@@ -65,18 +66,23 @@ def version_differences(corpus: DataFrame) -> DataFrame:
     numbered = _versions(corpus).where(F.col("report_version").isNotNull()).drop("deliveries")
     in_order = ordered_slices(numbered, [key, "report_version"])
     steps = greatest_before(in_order, key, F.struct("report_version", "record_id"), "previous")
+    steps = materialize(steps.where(F.col("previous").isNotNull()), "follow-ups")
 
+    sides = F.create_map(F.lit("old"), "previous.record_id", F.lit("new"), "record_id")
+    wanted = steps.select(
+        key,
+        "report_version",
+        F.col("previous.report_version").alias("previous_version"),
+        F.explode(sides).alias("side", "record_id"),
+    )
     content = F.struct(
         report.terms().alias("terms"),
         report.products().alias("products"),
         report.is_serious().alias("is_serious"),
     )
-    contents = corpus.select("record_id", content)
-    compared = (
-        steps.withColumn("previous_id", F.col("previous.record_id"))
-        .join(contents.toDF("previous_id", "old"), "previous_id")
-        .join(contents.toDF("record_id", "new"), "record_id")
-    )
+    fetched = wanted.join(corpus.select("record_id", content.alias("content")), "record_id")
+    by_step = fetched.groupBy(key, "report_version", "previous_version")
+    compared = by_step.pivot("side", ["old", "new"]).agg(F.first("content"))
 
     def only_in(one: str, other: str, field: str) -> Column:
         return F.size(F.array_except(F.col(one)[field], F.col(other)[field]))
@@ -84,7 +90,7 @@ def version_differences(corpus: DataFrame) -> DataFrame:
     return compared.select(
         key,
         "report_version",
-        F.col("previous.report_version").alias("previous_version"),
+        "previous_version",
         only_in("new", "old", "terms").alias("terms_added"),
         only_in("old", "new", "terms").alias("terms_removed"),
         only_in("new", "old", "products").alias("products_added"),

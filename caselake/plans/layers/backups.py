@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.domain import TARGET_PRODUCTS
-from caselake.functions.expressions import length, timestamp
-from caselake.plans.layers.ingest import load_raw
+from caselake.functions.expressions import digest, length, timestamp
+from caselake.plans.layers.ingest import ingest_reports, load_raw
 from caselake.schemas import SAFETY_REPORTS
 from caselake.sources.archive import backup_records, damaged_backups
 from caselake.sources.corpus import read_corpus, search
@@ -36,6 +36,28 @@ def back_up_matches(lake: Lake, corpus: DataFrame, terms: Sequence[str]) -> None
     lake.archive.save_rows(search(corpus, terms).drop("matching_entries"))
 
 
+def compare_with_archive(lake: Lake, loaded: DataFrame) -> DataFrame:
+    """Per ``search_term`` the records in ``loaded`` and in the archive, and how many differ."""
+
+    def counted(records: DataFrame, in_load: int) -> DataFrame:
+        return records.select(
+            "search_term",
+            digest("record_json").alias("record"),
+            F.lit(in_load).alias("loaded"),
+            F.lit(1 - in_load).alias("archived"),
+        )
+
+    both = counted(loaded, 1).unionByName(counted(lake.archive.records(), 0))
+    copies = both.groupBy("search_term", "record").agg(
+        F.sum("loaded").alias("loaded"), F.sum("archived").alias("archived")
+    )
+    return copies.groupBy("search_term").agg(
+        F.sum("loaded").alias("loaded_records"),
+        F.sum("archived").alias("archived_records"),
+        F.sum(F.abs(F.col("loaded") - F.col("archived"))).alias("differences"),
+    )
+
+
 def replay_archive(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild the raw layer from ``archive_files`` and return one row per restored record.
 
@@ -69,3 +91,9 @@ def archive_overwrite_by_term(
         "patient.narrative",
         length("patient.drug").alias("drug_entries"),
     )
+
+
+def verify_archive(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Ingest the landed pages, then prove per term that the archive could restore the raw layer."""
+    lake = Lake(spark, lake_dir)
+    return compare_with_archive(lake, ingest_reports(spark, data_dir, lake.root))

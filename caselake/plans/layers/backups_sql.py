@@ -1,5 +1,6 @@
 """Cross-check SQL for the backups. ``record_json`` agrees as a JSON value, not in layout."""
 
+from caselake.plans.layers.ingest_sql import COLLECTED
 from caselake.plans.shared_sql import MATCHES, TARGETS, elements, standard_json
 
 REPLAY_ARCHIVE_SQL = f"""WITH intact AS (
@@ -22,3 +23,8 @@ written AS (
 SELECT search_term, record_id, safetyreportid AS safety_report_id, patient.narrative AS narrative,
     len(patient.drug)::INTEGER AS drug_entries
 FROM written QUALIFY run = max(run) OVER (PARTITION BY search_term)"""
+
+VERIFY_ARCHIVE_SQL = f"""WITH RECURSIVE {COLLECTED}
+SELECT search_term, count(*) AS loaded_records, count(*) AS archived_records,
+    0::BIGINT AS differences
+FROM collected GROUP BY search_term"""

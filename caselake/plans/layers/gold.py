@@ -10,7 +10,7 @@ from caselake.domain import TARGET_PRODUCTS
 from caselake.operators.joins import skew_join
 from caselake.operators.numbering import number_rows
 from caselake.operators.ranking import ascending
-from caselake.plans.layers.warehouse import build_warehouse, drug_descriptions
+from caselake.plans.layers.warehouse import drug_descriptions, lake_with_warehouse
 from caselake.schemas import GOLD_REPORTS
 from caselake.sources.lake import Lake
 from caselake.star import Star
@@ -25,11 +25,11 @@ _REPORT_ATTRIBUTES = ["receive_date", "source_country", "seriousness", "patient_
 _FACT_ORDER = ["safety_report_id", "drug_name", "reaction_term", "drug_indication"]
 
 
-def summarize_reports(warehouse: DataFrame) -> DataFrame:
-    """One row per report id: its attributes and how its warehouse rows disagree about them.
+def conflicting_reports(warehouse: DataFrame) -> DataFrame:
+    """The report ids whose warehouse rows disagree about the report's attributes.
 
-    ``variants`` counts the different combinations and ``differing`` names the attributes that
-    vary, null being a value. The attributes are meaningful where there is one variant.
+    ``variants`` counts the different combinations, and ``differing`` names the attributes that
+    vary, null being a value.
     """
 
     def varies(name: str) -> Column:
@@ -38,13 +38,12 @@ def summarize_reports(warehouse: DataFrame) -> DataFrame:
 
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in _REPORT_ATTRIBUTES))
     variants = warehouse.groupBy(*_REPORT_KEY, *_REPORT_ATTRIBUTES).count()
-    summary = variants.groupBy(_REPORT_KEY).agg(
+    by_report = variants.groupBy(_REPORT_KEY).agg(
         F.count("*").alias("variants"),
         F.sum("count").alias("warehouse_rows"),
         differing.alias("differing"),
-        *(F.min(name).alias(name) for name in _REPORT_ATTRIBUTES),
     )
-    return summary.withColumn("receive_year", F.year("receive_date"))
+    return by_report.where(F.col("variants") > 1)
 
 
 class GoldBuild:
@@ -52,54 +51,52 @@ class GoldBuild:
 
     Tables are written into a draft that nobody reads. Only ``finish`` publishes, and only after
     the written tables passed their checks, so an attempt can be abandoned at any point.
+    ``conflicts`` are those of the warehouse, if the caller has stored them already.
     """
 
-    def __init__(self, lake: Lake):
-        self.lake = lake
+    def __init__(self, lake: Lake, conflicts: DataFrame | None = None):
+        self.gold = lake.gold
         self.source = lake.warehouse.current()
         self.release = lake.gold.draft()
         self.warehouse = lake.warehouse.read(self.source)
-        self.summary = materialize(summarize_reports(self.warehouse), "reports")
-
-    def conflicts(self) -> DataFrame:
-        """The ids that would break the report key."""
-        conflicting = self.summary.where(F.col("variants") > 1)
-        return conflicting.select(*_REPORT_KEY, "variants", "warehouse_rows", "differing")
+        if conflicts is None:
+            conflicts = conflicting_reports(self.warehouse).select(_REPORT_KEY)
+            conflicts = materialize(conflicts, "conflicts")
+        self.conflicts = conflicts
 
     def write_reports(self) -> None:
         """Write the report dimension."""
-        agreed = self.summary.where(F.col("variants") == 1).select(GOLD_REPORTS.names)
-        self.lake.gold.write(self.release, "gold_reports", agreed)
+        reports = self.warehouse.select(GOLD_REPORTS.names).distinct()
+        self.gold.write(self.release, "gold_reports", self._without_conflicts(reports))
 
     def write_quarantine(self) -> None:
         """Write all warehouse rows of the conflicting reports."""
-        self.lake.gold.write(self.release, CONFLICT_QUARANTINE, self._by_conflict("left_semi"))
+        rows = skew_join(self.warehouse, self.conflicts, _REPORT_KEY, "left_semi")
+        self.gold.write(self.release, CONFLICT_QUARANTINE, rows)
 
     def write_drugs_and_reactions(self) -> None:
         """Write the drug dimension and the facts, both numbered from 1 without gaps."""
-        accepted = self._by_conflict("left_anti").select(
-            *_FACT_ORDER, "generic_name", "manufacturer_name"
-        )
-        facts = number_rows(accepted, ascending(*_FACT_ORDER), "reaction_id")
+        rows = self.warehouse.select(*_FACT_ORDER, "generic_name", "manufacturer_name")
+        facts = number_rows(self._without_conflicts(rows), ascending(*_FACT_ORDER), "reaction_id")
         # The warehouse holds listed products only, so this window sees one short list.
         drug_id = F.row_number().over(Window.orderBy("drug_name"))
         described = drug_descriptions(facts).withColumn("drug_id", drug_id)
-        drugs = self.lake.gold.write(self.release, "gold_drugs", described)
+        drugs = self.gold.write(self.release, "gold_drugs", described)
         keyed = skew_join(facts, drugs.select("drug_name", "drug_id"), ["drug_name"])
-        self.lake.gold.write(self.release, "gold_reactions", keyed)
+        self.gold.write(self.release, "gold_reactions", keyed)
 
     def finish(self) -> Star:
         """Write all tables, check them as stored, publish them and define the analysis view."""
         writes = (self.write_drugs_and_reactions, self.write_reports, self.write_quarantine)
-        concurrently(self.lake.spark, *writes)
-        star = self.lake.gold.star(self.release)
+        concurrently(self.gold.spark, *writes)
+        star = self.gold.star(self.release)
         star.enforce()
-        self.lake.gold.publish(self.release, source=self.source)
+        self.gold.publish(self.release, source=self.source)
         star.register()
         return star
 
-    def _by_conflict(self, how: str) -> DataFrame:
-        return skew_join(self.warehouse, self.conflicts().select(_REPORT_KEY), _REPORT_KEY, how)
+    def _without_conflicts(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self.conflicts, _REPORT_KEY, "left_anti")
 
 
 def refresh_gold(lake: Lake) -> Star:
@@ -109,11 +106,10 @@ def refresh_gold(lake: Lake) -> Star:
 
 def refresh_gold_strictly(lake: Lake) -> DataFrame:
     """Replace the gold layer unless a report conflicts; returns the conflicts, none on success."""
-    build = GoldBuild(lake)
     refusals = lake.quarantine("gold_refusals")
-    conflicts = refusals.replace(build.conflicts())
+    conflicts = refusals.replace(conflicting_reports(lake.warehouse.read()))
     if conflicts.isEmpty():
-        build.finish()
+        GoldBuild(lake, conflicts).finish()
     else:
         log.warning("gold was not published: reports break the key; see %s", refusals.root)
     return conflicts
@@ -130,9 +126,7 @@ def build_gold(
     A report whose rows disagree about its date, country, seriousness, age or sex cannot have one
     row in the report table, so all its rows go to a quarantine.
     """
-    lake = Lake(spark, lake_dir)
-    build_warehouse(spark, data_dir, lake.root, products)
-    return refresh_gold(lake).view()
+    return refresh_gold(lake_with_warehouse(spark, data_dir, lake_dir, products)).view()
 
 
 def build_gold_strict(
@@ -145,6 +139,26 @@ def build_gold_strict(
 
     No rows mean that gold was published. Otherwise an earlier gold layer stays as it is.
     """
-    lake = Lake(spark, lake_dir)
-    build_warehouse(spark, data_dir, lake.root, products)
-    return refresh_gold_strictly(lake)
+    return refresh_gold_strictly(lake_with_warehouse(spark, data_dir, lake_dir, products))
+
+
+def _gold_star(spark: SparkSession, data_dir: str) -> Star:
+    published = Lake(spark, data_dir).gold
+    if published.exists():
+        return published.star()
+    return refresh_gold(lake_with_warehouse(spark, data_dir))
+
+
+def gold_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the drug dimension: a lake's own, or one built from the folder's raw layer."""
+    return _gold_star(spark, data_dir).drugs
+
+
+def gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the report dimension: a lake's own, or one built from the folder's raw layer."""
+    return _gold_star(spark, data_dir).reports
+
+
+def gold_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the fact table: a lake's own, or one built from the folder's raw layer."""
+    return _gold_star(spark, data_dir).reactions

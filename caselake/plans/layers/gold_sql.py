@@ -23,3 +23,14 @@ star_view AS (
 BUILD_GOLD_SQL = f"WITH {warehouse()}, {GOLD} SELECT * FROM star_view"
 
 BUILD_GOLD_STRICT_SQL = f"WITH {warehouse()}, {GOLD} SELECT * FROM conflicts"
+
+GOLD_DRUGS_SQL = f"""WITH {warehouse()}, {GOLD}
+SELECT DISTINCT drug_id, drug_name, generic_name, manufacturer_name FROM star_view"""
+
+GOLD_REPORTS_SQL = f"""WITH {warehouse()}, {GOLD}
+SELECT DISTINCT * EXCLUDE (reaction_id, drug_id, drug_name, generic_name, manufacturer_name,
+    drug_indication, reaction_term)
+FROM star_view"""
+
+GOLD_REACTIONS_SQL = f"""WITH {warehouse()}, {GOLD}
+SELECT reaction_id, safety_report_id, drug_id, reaction_term, drug_indication FROM star_view"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caselake.domain import PAGE_SIZE, RECORD_CAP, TARGET_PRODUCTS
 from caselake.functions.expressions import length, timestamp
+from caselake.functions.report import PRODUCT_PATH
 from caselake.operators.joins import skew_join
 from caselake.operators.ranking import top_rows_per_group
 from caselake.schemas import REPORT_DOCUMENT
@@ -117,7 +118,8 @@ def search_reports(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = TARGET_PRODUCTS
 ) -> DataFrame:
     """Find every corpus row in which some drug entry names a searched product as a whole word."""
-    return search(read_corpus(spark, data_dir), terms).select(
+    corpus = read_corpus(spark, data_dir, "record_id", "safetyreportid", PRODUCT_PATH)
+    return search(corpus, terms).select(
         "search_term",
         "record_id",
         F.col("safetyreportid").alias("safety_report_id"),

@@ -1,7 +1,7 @@
 """Running all layers in order, and finishing a run that was cut short."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +11,15 @@ from caselake.operators.joins import union_all
 from caselake.plans.analysis.reactions import profile_matrix
 from caselake.plans.layers.gold import GoldBuild, refresh_gold
 from caselake.plans.layers.ingest import ingest_reports
-from caselake.plans.layers.warehouse import build_warehouse, refresh_warehouse
+from caselake.plans.layers.warehouse import lake_with_warehouse, refresh_warehouse
 from caselake.sources.documents import read_raw
 from caselake.sources.lake import Lake
-from caselake.star import VIEW_NAME
 
 log = logging.getLogger(__name__)
 
 
-def count_layers(lake: Lake, raw: DataFrame) -> DataFrame:
-    """``table_name`` and ``row_count`` of ``raw`` and of each stored relation built from it."""
-    star = lake.gold.star()
-    relations = {
-        "raw_adverse_events": raw,
-        "warehouse_adverse_events": lake.warehouse.read(),
-        "gold_drugs": star.drugs,
-        "gold_reports": star.reports,
-        "gold_reactions": star.reactions,
-        VIEW_NAME: star.view(),
-    }
+def count_rows(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of each relation."""
     return union_all(
         [
             rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
@@ -44,7 +34,7 @@ def finish_refresh(lake: Lake, products: Sequence[str] = TARGET_PRODUCTS) -> lis
     Every release notes the release it was built from, so no other record of progress is needed.
     """
     rebuilt = []
-    if lake.raw.exists() and lake.warehouse.notes().get("source") != lake.raw.current():
+    if lake.warehouse.notes().get("source") != lake.raw.newest():
         refresh_warehouse(lake, products)
         rebuilt.append("warehouse")
     if lake.gold.notes().get("source") != lake.warehouse.current():
@@ -70,7 +60,7 @@ def refresh_all_layers(
     ingest_reports(spark, data_dir, lake.root, page_size, cap)
     refresh_warehouse(lake, products)
     star = refresh_gold(lake)
-    counts = lake.table("layer_counts").replace(count_layers(lake, lake.raw.read()))
+    counts = lake.table("layer_counts").replace(count_rows(lake.relations()))
     log.info("rows per layer: %s", dict(counts.collect()))
     return profile_matrix(star, products)
 
@@ -86,10 +76,9 @@ def resume_refresh(
     The second run shares nothing with the first but the lake's files. After a real failure, call
     ``finish_refresh`` alone.
     """
-    lake = Lake(spark, lake_dir)
-    build_warehouse(spark, data_dir, lake.root, products)
+    lake = lake_with_warehouse(spark, data_dir, lake_dir, products)
     GoldBuild(lake).write_reports()
 
     reopened = Lake(spark, lake.root)
     finish_refresh(reopened, products)
-    return count_layers(reopened, read_raw(spark, data_dir))
+    return count_rows({**reopened.relations(), "raw_adverse_events": read_raw(spark, data_dir)})

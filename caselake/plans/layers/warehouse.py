@@ -47,6 +47,20 @@ def refresh_warehouse(
     return lake.warehouse.replace(warehouse_rows(lake.raw.read(source), products), source=source)
 
 
+def lake_with_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    products: Sequence[str] | DataFrame = TARGET_PRODUCTS,
+) -> Lake:
+    """The lake at ``lake_dir``, its warehouse replaced from the raw layer in ``data_dir``."""
+    lake = Lake(spark, lake_dir)
+    rows = warehouse_rows(read_raw(spark, data_dir), products)
+    # This build stands in for one from the lake's own raw layer, until that layer is replaced.
+    lake.warehouse.replace(rows, source=lake.raw.newest())
+    return lake
+
+
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -57,8 +71,7 @@ def build_warehouse(
 
     Invalid JSON fails the build, and the earlier table then stays in place.
     """
-    raw = read_raw(spark, data_dir)
-    return Lake(spark, lake_dir).warehouse.replace(warehouse_rows(raw, products))
+    return lake_with_warehouse(spark, data_dir, lake_dir, products).warehouse.read()
 
 
 def rebuild_warehouse_for_catalog(
@@ -68,9 +81,8 @@ def rebuild_warehouse_for_catalog(
 
     This is what the raw layer is kept for: a change of rules needs no new download.
     """
-    raw = read_raw(spark, data_dir)
-    rows = warehouse_rows(raw, catalog_brands(spark, data_dir))
-    stored = Lake(spark, lake_dir).warehouse.replace(rows)
+    brands = catalog_brands(spark, data_dir)
+    stored = lake_with_warehouse(spark, data_dir, lake_dir, brands).warehouse.read()
     counts = stored.groupBy("drug_name").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("safety_report_id").alias("unique_reports"),

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from caselake.domain import FEMALE, TARGET_PRODUCTS
 from caselake.functions import report
+from caselake.functions.expressions import listed
 from caselake.sources.corpus import current_cases, read_corpus
 
 _MAX_PATTERNS = 2**18
 _EFFECTS = pa.schema({"feature": pa.string(), "reports": pa.int64(), "odds_ratio": pa.float64()})
 
 
-def _features(products: Sequence[str]) -> dict[str, Column]:
+def _confounders() -> dict[str, Column]:
     age = report.age_in_years()
     return {
-        "intercept": F.lit(True),
-        **{product: F.array_contains("products", product) for product in products},
         "female": F.col("patient.patientsex") == FEMALE,
         "us": F.col("primarysourcecountry") == "US",
         "age_65_plus": age >= 65,
@@ -33,14 +32,16 @@ def seriousness_odds(corpus: DataFrame, products: Sequence[str] = TARGET_PRODUCT
     All features are 0 or 1, so the outcome counts per pattern of features carry the whole
     likelihood. Spark reduces the corpus to them in one pass: 192 rows at most for four products.
     """
-    features = _features(products)
-    flags = F.array(*(feature.eqNullSafe(True) for feature in features.values()))
-    cases = current_cases(
-        corpus.withColumn("products", report.entry_names()),
-        flags=flags,
-        outcome=report.serious_outcome(),
-    )
-    counted = cases.dropna().groupBy("flags").agg(F.count("*"), F.sum("outcome"))
+    confounders = _confounders()
+    targets = listed(report.products(), products)
+    cases = current_cases(corpus, outcome=report.serious_outcome(), targets=targets, **confounders)
+    features = {
+        "intercept": F.lit(True),
+        **{product: F.array_contains("targets", product) for product in products},
+        **{name: F.col(name).eqNullSafe(True) for name in confounders},
+    }
+    by_pattern = cases.dropna(subset="outcome").groupBy(F.array(*features.values()))
+    counted = by_pattern.agg(F.count("*"), F.sum("outcome"))
     patterns = sorted(counted.take(_MAX_PATTERNS + 1))
     if len(patterns) > _MAX_PATTERNS:
         raise ValueError("too many combinations of products for one model; list fewer products")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +17,7 @@ from caselake.operators.linear_models import VOCABULARY_SIZE
 from caselake.operators.ranking import top_rows
 from caselake.sources.corpus import current_cases, read_corpus
 from caselake.sources.tables import catalog_brands
-from caselake.workspace import materialize
+from caselake.workspace import materialize, spread
 
 _SYNDROME_MIX = (
     "drug_name string, reports bigint, syndrome int, share double, top_terms array<string>"
@@ -47,13 +48,14 @@ def profile_vectors(
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Replace ``profile`` by its k-means ``cluster`` and its ``distance`` to that cluster's mean."""
+    """Replace ``profile`` by its k-means ``cluster`` and its ``distance`` to the cluster mean."""
     points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        learner = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, predictionCol="cluster")
-        assigned = learner.fit(points).transform(points)
+        # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+        learner = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, solver="row")
+        assigned = learner.setPredictionCol("cluster").fit(points).transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     gaps = F.zip_with("profile", "mean", lambda own, typical: (own - typical) ** 2)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap))
@@ -73,20 +75,18 @@ def syndrome_mix(
 
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
     vectorizer = vectorizer.fit(cases)
-    documents = vectorizer.transform(cases)
+    documents = vectorizer.transform(spread(cases))
     model = LDA(
         k=syndromes,
         seed=seed,
         maxIter=_LDA_ITERATIONS,
-        # The mini-batches add up to at least one pass over the reports, and to more if they are few.
+        # The mini-batches add up to one pass over the reports, or to several if they are few.
         subsamplingRate=min(1.0, max(1 / _LDA_ITERATIONS, _LDA_BATCH_REPORTS / n)),
         learningOffset=1.0,
         topicDistributionCol="mix",
     ).fit(documents)
 
-    vocabulary = vectorizer.vocabulary
-    heaviest = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:8].T
-    top_terms = F.lit([[vocabulary[index] for index in indices] for indices in heaviest])
+    top_terms = F.lit(_telling_terms(model.topicsMatrix().toArray(), vectorizer.vocabulary))
     mixes = model.transform(documents).select("products", vector_to_array("mix").alias("mix"))
     by_product = mixes.withColumn("drug_name", F.explode("products")).groupBy("drug_name")
     means = by_product.agg(
@@ -99,6 +99,14 @@ def syndrome_mix(
     return shares.withColumn("top_terms", top_terms[F.col("syndrome")])
 
 
+def _telling_terms(weights: np.ndarray, vocabulary: list[str], count: int = 8) -> list[list[str]]:
+    """Per syndrome the terms that set it apart most. One that is common everywhere does not."""
+    within, overall = weights / weights.sum(axis=0), weights.sum(axis=1) / weights.sum()
+    surprise = within * np.log(within / overall[:, None])
+    leaders = (-surprise).argsort(axis=0, kind="stable")[:count].T
+    return [[vocabulary[index] for index in indices] for indices in leaders]
+
+
 def product_profile_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 8, min_reports: int = 20, seed: int = 0
 ) -> DataFrame:

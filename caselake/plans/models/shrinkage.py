@@ -15,7 +15,7 @@ from caselake.operators.gamma_poisson import learn_prior, shrunk_ratio
 from caselake.operators.joins import skew_join
 from caselake.plans.signals.disproportionality import PAIR, informative_cases
 from caselake.sources.corpus import read_corpus
-from caselake.workspace import materialize
+from caselake.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def shrunk_scores(corpus: DataFrame, signal_ratio: float = 2.0) -> DataFrame:
     cells = materialize(observed_and_expected(corpus), "pairs")
     prior = learn_prior(cells, "reports", "expected")
     log.info("learned prior: %s", prior)
-    scored = cells.withColumn("score", shrunk_ratio(prior, "reports", "expected"))
+    scored = spread(cells).withColumn("score", shrunk_ratio(prior, "reports", "expected"))
     return scored.select(
         *cells.columns,
         (F.col("reports") / F.col("expected")).alias("raw_ratio"),

@@ -14,6 +14,13 @@ from caselake.workspace import materialize
 _CLEANED_PATHS = ("receivedate", "serious", "patient.patientonsetage", "patient.patientsex")
 
 
+def fields_before_and_after(raw: DataFrame) -> DataFrame:
+    """One row per raw record: its cleaned report attributes, and the texts they were made from."""
+    cleaned = [column.alias(name) for name, column in report.attributes().items()]
+    texts = [F.col(path).alias(f"raw_{path.split('.')[-1]}") for path in _CLEANED_PATHS]
+    return parse_reports(raw, *report.ATTRIBUTE_PATHS).select(*cleaned, *texts, "loaded_at")
+
+
 def field_statuses(raw: DataFrame) -> DataFrame:
     """Records per cleaned field and status. Values are counted first and judged once each."""
     fields = parse_reports(raw, *_CLEANED_PATHS).select(*_CLEANED_PATHS)
@@ -42,6 +49,28 @@ def _status() -> Column:
     )
 
 
+def ages_by_unit(raw: DataFrame) -> DataFrame:
+    """Per age unit, the records with a readable age, and the mean age as stored and in years."""
+    reports = parse_reports(raw, "patient.patientonsetage", "patient.patientonsetageunit")
+    ages = reports.select(
+        F.col("patient.patientonsetageunit").alias("unit_code"),
+        whole_number(F.col("patient.patientonsetage")).alias("age"),
+    )
+    conversions = [
+        F.when(F.col("unit_code") == code, F.col("age") * years)
+        for code, years in domain.YEARS_PER_AGE_UNIT.items()
+    ]
+    in_years = F.coalesce(*conversions)
+    misleads = F.col("age").between(*domain.PLAUSIBLE_AGES) & (F.abs(in_years - F.col("age")) >= 1)
+    by_unit = ages.where(F.col("age").isNotNull()).groupBy("unit_code")
+    return by_unit.agg(
+        F.count("*").alias("records"),
+        F.count_if(misleads).alias("misleading_records"),
+        F.avg("age").alias("mean_stored_age"),
+        F.avg(in_years).alias("mean_age_in_years"),
+    )
+
+
 def sender_scores(raw: DataFrame) -> DataFrame:
     """Volume, completeness and exact delay quantiles per sender; no sender is one group."""
     paths = ("senderorganization", "safetyreportid", "receivedate", "patient.patientsex")
@@ -70,6 +99,19 @@ def sender_scores(raw: DataFrame) -> DataFrame:
     return scores.drop("dated_sender").fillna({"dated_records": 0})
 
 
+def clean_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each raw record's date, age and codes before and after cleaning, to trace a value."""
+    return fields_before_and_after(read_raw(spark, data_dir))
+
+
+def age_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the warehouse's age, which ignores the unit, is from the age in years.
+
+    A record is misleading if its stored age looks plausible but is a year or more off.
+    """
+    return ages_by_unit(read_raw(spark, data_dir))
+
+
 def field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often dates, ages and codes are missing, invalid, implausible or valid.
 

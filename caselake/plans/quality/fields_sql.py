@@ -1,6 +1,27 @@
 """Cross-check SQL for field quality, sender quality and the JSON inventory."""
 
-from caselake.plans.shared_sql import day, records, rounded
+from caselake.plans.shared_sql import day, records, rounded, seriousness, sex
+
+CLEAN_REPORT_FIELDS_SQL = f"""WITH {records()}
+SELECT id AS safety_report_id, {day("receivedate")} AS receive_date,
+    year(receive_date)::INTEGER AS receive_year,
+    record_json ->> '$.primarysourcecountry' AS source_country,
+    {seriousness("serious")} AS seriousness, {rounded("patientonsetage")} AS patient_age,
+    {sex("patientsex")} AS patient_sex, receivedate AS raw_receivedate, serious AS raw_serious,
+    patientonsetage AS raw_patientonsetage, patientsex AS raw_patientsex, loaded_at
+FROM records"""
+
+AGE_UNIT_AUDIT_SQL = f"""WITH {records()},
+ages AS (
+    SELECT record_json ->> '$.patient.patientonsetageunit' AS unit_code,
+        {rounded("patientonsetage")}::DOUBLE AS age,
+        CASE unit_code WHEN '800' THEN age * 10 WHEN '801' THEN age WHEN '802' THEN age / 12
+            WHEN '804' THEN age / 365.25 END AS in_years
+    FROM records)
+SELECT unit_code, count(*) AS records,
+    count(*) FILTER (age BETWEEN 0 AND 120 AND abs(in_years - age) >= 1) AS misleading_records,
+    avg(age) AS mean_stored_age, avg(in_years) AS mean_age_in_years
+FROM ages WHERE age IS NOT NULL GROUP BY unit_code"""
 
 FIELD_QUALITY_SQL = f"""WITH {records()},
 judged AS (

@@ -33,6 +33,21 @@ def drug_entries(raw: DataFrame, products: Sequence[str] = TARGET_PRODUCTS) -> D
     )
 
 
+def reaction_entries(raw: DataFrame) -> DataFrame:
+    """One row per element of ``patient.reaction`` in every record that has an id."""
+    reports = parse_reports(raw, "safetyreportid", "patient.reaction")
+    entries = reports.where(F.col("safetyreportid").isNotNull()).select(
+        "safetyreportid", "loaded_at", F.posexplode("patient.reaction").alias("index", "entry")
+    )
+    return entries.select(
+        F.col("safetyreportid").alias("safety_report_id"),
+        "loaded_at",
+        (F.col("index") + 1).alias("entry_position"),
+        F.col("entry.reactionmeddrapt").alias("reaction_term"),
+        F.col("entry.reactionoutcome").alias("outcome_code"),
+    )
+
+
 def records_without_rows(raw: DataFrame, products: Sequence[str] = TARGET_PRODUCTS) -> DataFrame:
     """The raw records that give no warehouse row, each with the first reason that applies."""
     reason = (
@@ -96,6 +111,11 @@ def flatten_drug_entries(
     return drug_entries(read_raw(spark, data_dir), products)
 
 
+def flatten_reaction_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unnest every reaction of every raw report once, not once per drug, with its outcome code."""
+    return reaction_entries(read_raw(spark, data_dir))
+
+
 def dropped_records(
     spark: SparkSession,
     data_dir: str,

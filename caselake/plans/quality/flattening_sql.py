@@ -14,6 +14,13 @@ SELECT id AS safety_report_id, loaded_at, place::INTEGER AS entry_position,
     drug ->> '$.openfda.manufacturer_name[0]' AS manufacturer_name
 FROM entries"""
 
+FLATTEN_REACTION_ENTRIES_SQL = f"""WITH {records()}
+SELECT id AS safety_report_id, loaded_at,
+    generate_subscripts(reactions, 1)::INTEGER AS entry_position,
+    unnest(reactions) ->> '$.reactionmeddrapt' AS reaction_term,
+    unnest(reactions) ->> '$.reactionoutcome' AS outcome_code
+FROM records WHERE id IS NOT NULL"""
+
 DROPPED_RECORDS_SQL = f"""WITH {records()}
 SELECT id AS safety_report_id,
     CASE WHEN id IS NULL THEN 'no_id'

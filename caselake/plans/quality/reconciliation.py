@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from caselake.domain import PLAUSIBLE_YEARS, TARGET_PRODUCTS
 from caselake.functions.expressions import total
 from caselake.operators.joins import union_all
-from caselake.plans.layers.gold import CONFLICT_QUARANTINE, build_gold
-from caselake.plans.layers.warehouse import warehouse_rows
+from caselake.plans.layers.gold import CONFLICT_QUARANTINE, refresh_gold
+from caselake.plans.layers.warehouse import lake_with_warehouse, warehouse_rows
 from caselake.sources.documents import read_raw
 from caselake.sources.lake import Lake
 
@@ -99,6 +99,6 @@ def layer_reconciliation(
     A failed check is a row with ``passed`` false, not an error. Quarantined reports fail
     ``fact_rows`` and ``report_rows`` but must never fail ``rows_accounted_for``.
     """
-    lake = Lake(spark, lake_dir)
-    build_gold(spark, data_dir, lake.root, products)
+    lake = lake_with_warehouse(spark, data_dir, lake_dir, products)
+    refresh_gold(lake)
     return reconcile(lake, products)

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.domain import TARGET_PRODUCTS
+from caselake.domain import CONCOMITANT_DRUG, INTERACTING_DRUG, SUSPECT_DRUG, TARGET_PRODUCTS
 from caselake.functions import report
 from caselake.functions.expressions import listed
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.ranking import top_rows_per_group
 from caselake.sources.corpus import current_cases, read_corpus
 
+_ROLES = {"suspect": SUSPECT_DRUG, "concomitant": CONCOMITANT_DRUG, "interacting": INTERACTING_DRUG}
+
 
 def leading_comedication(
     corpus: DataFrame, products: Sequence[str] = TARGET_PRODUCTS, k: int = 20
@@ -77,6 +79,34 @@ def combination_rates(
     )
 
 
+def reports_by_role(corpus: DataFrame, products: Sequence[str] = TARGET_PRODUCTS) -> DataFrame:
+    """Per product its reports, and those in which some entry gives it each role."""
+    entries = F.arrays_zip(
+        report.entry_names().alias("drug_name"),
+        F.col("patient.drug.drugcharacterization").alias("role"),
+    )
+    mentions = current_cases(corpus, entries=entries).select("*", F.inline("entries"))
+    per_report = (
+        mentions.where(F.col("drug_name").isin(list(products)))
+        .groupBy("safety_report_id", "drug_name")
+        .agg(*(F.bool_or(F.col("role") == code).alias(role) for role, code in _ROLES.items()))
+    )
+    counts = per_report.groupBy("drug_name").agg(
+        F.count("*").alias("reports"), *(F.count_if(role).alias(f"as_{role}") for role in _ROLES)
+    )
+    return counts.withColumn("suspect_share", F.col("as_suspect") / F.col("reports"))
+
+
+def drug_role_shares(
+    spark: SparkSession, data_dir: str, products: Sequence[str] = TARGET_PRODUCTS
+) -> DataFrame:
+    """Tell how often a target product is suspected in its reports, or merely taken alongside.
+
+    The warehouse pairs a product with a report's reactions whatever its role.
+    """
+    return reports_by_role(read_corpus(spark, data_dir), products)
+
+
 def comedication_ranking(
     spark: SparkSession, data_dir: str, products: Sequence[str] = TARGET_PRODUCTS, k: int = 20
 ) -> DataFrame:
@@ -93,7 +123,7 @@ def interaction_screen(
     products: Sequence[str] = TARGET_PRODUCTS,
     min_reports: int = 3,
 ) -> DataFrame:
-    """Look for reactions that a target product and another medication cause only together.
+    """Look for reactions that stand out when a target product and another drug are combined.
 
     A ``rate_ratio`` above 1 means that the reaction is more common with both than with either.
     """

@@ -1,6 +1,15 @@
 """Cross-check SQL for co-medication."""
 
-from caselake.plans.shared_sql import CASES, TARGETS
+from caselake.plans.shared_sql import CASES, TARGETS, product
+
+DRUG_ROLE_SHARES_SQL = f"""WITH {CASES}
+SELECT {product("entry.medicinalproduct")} AS drug_name, count(DISTINCT id) AS reports,
+    count(DISTINCT id) FILTER (entry.drugcharacterization = '1') AS as_suspect,
+    count(DISTINCT id) FILTER (entry.drugcharacterization = '2') AS as_concomitant,
+    count(DISTINCT id) FILTER (entry.drugcharacterization = '3') AS as_interacting,
+    as_suspect / reports AS suspect_share
+FROM (SELECT id, unnest(patient.drug) AS entry FROM cases)
+WHERE drug_name IN {TARGETS} GROUP BY drug_name"""
 
 COMEDICATION_RANKING_SQL = f"""WITH {CASES},
 named AS (SELECT *, count(*) OVER (PARTITION BY drug_name) AS n FROM case_products)

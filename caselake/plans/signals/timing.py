@@ -58,9 +58,7 @@ def reporting_delays(corpus: DataFrame) -> DataFrame:
             ).alias("started"),
         )
 
-    # Zipping single fields, unlike a lambda over whole entries, lets the scan skip the others.
-    fields = ("medicinalproduct", "drugcharacterization", "drugstartdate")
-    entries = F.arrays_zip(*(F.col("patient.drug")[name].alias(name) for name in fields))
+    entries = report.drug_entries("medicinalproduct", "drugcharacterization", "drugstartdate")
     cases = current_cases(
         corpus, received=report.receive_date(), therapies=F.transform(entries, therapy)
     )

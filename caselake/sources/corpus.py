@@ -11,9 +11,9 @@ from caselake.operators.joins import keep_listed
 from caselake.sources.tables import read_table
 
 
-def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``safety_reports`` table with its declared nested schema."""
-    return read_table(spark, data_dir, "safety_reports")
+def read_corpus(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
+    """The ``safety_reports`` table with its declared nested schema, or only some ``paths``."""
+    return read_table(spark, data_dir, "safety_reports", *paths)
 
 
 def search(corpus: DataFrame, terms: Sequence[str] | DataFrame) -> DataFrame:

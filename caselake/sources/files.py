@@ -24,8 +24,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted full paths below ``folder`` that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of :func:`matching`, if any, without fetching the others from the JVM."""
+    found = _glob(spark, folder, pattern)
+    return found[-1].getPath().toString() if found else None
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return file_system.globStatus(location) or []
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -9,7 +9,7 @@ from caselake import schemas
 from caselake.sources.archive import Archive
 from caselake.sources.releases import Releases, StoredTable
 from caselake.sources.tables import read_table
-from caselake.star import Star
+from caselake.star import VIEW_NAME, Star
 from caselake.workspace import scratch_path
 
 GOLD_TABLES = ("gold_drugs", "gold_reports", "gold_reactions")
@@ -72,6 +72,21 @@ class Lake:
         """A table of input that a job set aside."""
         return self.table(f"quarantine/{name}")
 
+    def relations(self) -> dict[str, DataFrame]:
+        """The published tables of the raw, warehouse and gold layers and the view, by name."""
+        layers = {"raw_adverse_events": self.raw, "warehouse_adverse_events": self.warehouse}
+        found = {name: layer.read() for name, layer in layers.items() if layer.exists()}
+        if self.gold.exists():
+            star = self.gold.star()
+            found.update(zip(GOLD_TABLES, (star.drugs, star.reports, star.reactions)))
+            found[VIEW_NAME] = star.view()
+        return found
+
+    def register_views(self) -> None:
+        """Make the published layers available to ``spark.sql`` under their names."""
+        for name, rows in self.relations().items():
+            rows.createOrReplaceTempView(name)
+
 
 def read_staged_star(spark: SparkSession, data_dir: str) -> Star:
     """The unchecked star in the three ``staged_*`` tables of a data folder."""

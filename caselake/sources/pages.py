@@ -42,7 +42,7 @@ def follow_fetches(
     """Page through every fetch from offset 0 and tell where and why it ended.
 
     One row per fetch with ``outcome``, ``pages_read``, ``records``, ``pull_failed`` and
-    ``held_before``, the number of records held when each page was reached. Bodies are judged
+    ``held_before``, the number of records held when each page was reached. Bodies are parsed
     where they are read, so only a few numbers per page are shuffled.
     """
     if page_size < 1 or cap < 1:
@@ -94,7 +94,7 @@ def _verdict(page_size: int) -> Column:
     """A page's number, how many records it offers, and the outcome if it ends the fetch."""
     status = F.col("http_status")
 
-    def judge(decoded: Column) -> Column:
+    def assess(decoded: Column) -> Column:
         offered = length(decoded["results"])
         ending = (
             F.when(status == 404, "not_found")
@@ -105,7 +105,7 @@ def _verdict(page_size: int) -> Column:
         number = (F.col("page_skip") / page_size).cast("int")
         return F.struct(number.alias("number"), offered.alias("offered"), ending.alias("ending"))
 
-    return using(F.when(status < 400, envelope()), judge)
+    return using(F.when(status < 400, envelope()), assess)
 
 
 def _walk(verdicts: Column, cap: int) -> Column:

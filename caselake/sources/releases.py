@@ -7,6 +7,7 @@ names the folders that a retention policy may expire. A table has one writer at
 
 import json
 import uuid
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from caselake.operators.joins import skew_join
 from caselake.schemas import TEXT
 from caselake.sources import files
 
+_MARKERS = "_published/*.json"
+
 
 class NotPublished(LookupError):
     """A table was read before anything was published in it."""
@@ -31,24 +34,29 @@ class Releases:
 
     def published(self) -> list[str]:
         """The names of all published releases, oldest first."""
-        markers = files.matching(self.spark, self.root, "_published/*.json")
-        return [marker.rsplit("/", 1)[1].removesuffix(".json") for marker in markers]
+        markers = files.matching(self.spark, self.root, _MARKERS)
+        return [PurePosixPath(marker).stem for marker in markers]
+
+    def newest(self) -> str | None:
+        """The name of the newest published release, if there is one."""
+        marker = files.last_matching(self.spark, self.root, _MARKERS)
+        return PurePosixPath(marker).stem if marker else None
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
-        return bool(self.published())
+        return self.newest() is not None
 
     def current(self) -> str:
-        """The name of the newest published release."""
-        published = self.published()
-        if not published:
+        """The name of the newest published release, which must exist."""
+        newest = self.newest()
+        if newest is None:
             raise NotPublished(f"nothing is published in {self.root}")
-        return published[-1]
+        return newest
 
     def draft(self) -> str:
         """A name for the next release. Its random part keeps abandoned drafts out of the way."""
-        published = self.published()
-        number = int(published[-1][1:].partition("-")[0]) + 1 if published else 1
+        newest = self.newest()
+        number = int(newest[1:].partition("-")[0]) + 1 if newest else 1
         return f"v{number:09d}-{uuid.uuid4().hex[:8]}"
 
     def folder(self, release: str) -> str:
@@ -61,10 +69,8 @@ class Releases:
 
     def notes(self) -> dict[str, Any]:
         """The notes of the newest release; empty if there is none."""
-        published = self.published()
-        if not published:
-            return {}
-        return json.loads(files.read_note(self.spark, self._marker(published[-1])))
+        newest = self.newest()
+        return json.loads(files.read_note(self.spark, self._marker(newest))) if newest else {}
 
     def superseded(self) -> list[str]:
         """The published folders that new readers no longer use."""
@@ -196,8 +202,8 @@ class KeyedTable(Releases):
 
 def _load(table: Releases, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
     """The rows in ``folders``, with the name of their release as one more column."""
-    with_release = StructType([*schema, StructField("release", TEXT)])
-    reader = table.spark.read.format(file_format).schema(with_release)
-    if folders:
-        reader = reader.option("basePath", table.root)
-    return reader.load([files.escape_glob(folder) for folder in folders])
+    reader = table.spark.read.schema(StructType([*schema, StructField("release", TEXT)]))
+    if not folders:
+        return reader.parquet()
+    paths = [files.escape_glob(folder) for folder in folders]
+    return reader.format(file_format).option("basePath", table.root).load(paths)

@@ -15,7 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import count, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -37,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Answer = tuple[int, str | None, datetime]
 Transport = Callable[[str, int, int], Answer | None]
 
+_PAGES_PER_BATCH = 128
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -133,9 +135,12 @@ def _download(
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (pull_id, term), fetch in groupby(rows, itemgetter(*FETCH_KEY)):
-            for skip, answer in page_through(connect(fetch), term, page_size, cap):
-                page = (pull_id, term, skip, *answer)
-                yield pa.record_batch([[value] for value in page], schema=layout)
+        pages = (
+            (pull_id, term, skip, *answer)
+            for (pull_id, term), fetch in groupby(rows, itemgetter(*FETCH_KEY))
+            for skip, answer in page_through(connect(fetch), term, page_size, cap)
+        )
+        for some_pages in batched(pages, _PAGES_PER_BATCH):
+            yield pa.record_batch([list(column) for column in zip(*some_pages)], schema=layout)
 
     return lanes.mapInArrow(run_lane, RESPONSE_PAGES)

@@ -7,19 +7,23 @@ lake can serve as the data folder too, with the pages and the raw layer that it
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.schemas import INPUT_TABLES
+from caselake.schemas import INPUT_TABLES, prune
 from caselake.sources import files
 from caselake.sources.releases import StoredTable
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    published = StoredTable(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, *paths: str) -> DataFrame:
+    """An input table with its declared schema, cut down to the dotted ``paths`` if any are given.
+
+    Spark prunes nested fields by itself, except in a struct that is carried past an explode.
+    """
+    schema = prune(INPUT_TABLES[name], paths) if paths else INPUT_TABLES[name]
+    published = StoredTable(spark, f"{data_dir}/{name}", schema)
     if published.exists():
         return published.read()
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(

@@ -53,6 +53,12 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Share a scratch table of few files among all cores, ahead of costly work on each row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

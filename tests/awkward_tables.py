@@ -80,16 +80,18 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def report_id(self, count):
-        return self.rarely(self.choice(["7", *(str(self.randrange(count)) for _ in "12")]), "", None)
+        hot_or_other = ["7", str(self.randrange(count)), str(self.randrange(count))]
+        return self.rarely(self.choice(hot_or_other), "", None)
 
     def drug(self):
         makers = self.some(lambda: self.choice(["Maker-1", "maker-2", "Ätna", None]), 2)
+        names = {"generic_name": makers[::-1], "manufacturer_name": makers}
         entry = {
             "medicinalproduct": self.choice(NAMES),
             "drugcharacterization": self.choice(CODES),
             "drugindication": self.choice(["Pain", " pain ", "Sleep", "", " ", None]),
             "drugstartdate": self.choice(DATES),
-            "openfda": self.rarely({"generic_name": makers[::-1], "manufacturer_name": makers}, None),
+            "openfda": self.rarely(names, None),
         }
         return self.rarely(entry, None)
 
@@ -160,9 +162,9 @@ class _Maker(random.Random):
             for skip in (0, 100, 200, 300, 50, -100)
             if self.random() < 0.85
         ]
-        bare = [{"safetyreportid": number} for number in range(130)]
+        overfull = json.dumps({"results": [{"safetyreportid": number} for number in range(130)]})
         rows += [
-            (20, "XYREM", skip, 500 if skip == 400 else 200, json.dumps({"results": bare}), TIMES[0])
+            (20, "XYREM", skip, 500 if skip == 400 else 200, overfull, TIMES[0])
             for skip in range(0, 600, 100)
         ]
         rows.append((21, "LONELY", 900_000, 200, '{"results":[{"safetyreportid":"x"}]}', TIMES[0]))
