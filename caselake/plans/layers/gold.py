@@ -11,7 +11,7 @@ from caselake.operators.joins import skew_join
 from caselake.operators.numbering import number_rows
 from caselake.operators.ranking import ascending
 from caselake.plans.layers.warehouse import drug_descriptions, lake_with_warehouse
-from caselake.schemas import GOLD_REPORTS
+from caselake.schemas import GOLD_DRUGS, GOLD_REPORTS
 from caselake.sources.lake import Lake
 from caselake.star import Star
 from caselake.workspace import concurrently, materialize
@@ -74,21 +74,24 @@ class GoldBuild:
         rows = skew_join(self.warehouse, self.conflicts, _REPORT_KEY, "left_semi")
         self.gold.write(self.release, CONFLICT_QUARANTINE, rows)
 
-    def write_drugs_and_reactions(self) -> None:
-        """Write the drug dimension and the facts, both numbered from 1 without gaps."""
-        rows = self.warehouse.select(*_FACT_ORDER, "generic_name", "manufacturer_name")
-        facts = number_rows(self._without_conflicts(rows), ascending(*_FACT_ORDER), "reaction_id")
+    def write_drugs(self) -> DataFrame:
+        """Write and return the drug dimension, numbered from 1 in order of name."""
+        names = self.warehouse.select(*_REPORT_KEY, *GOLD_DRUGS.names[1:]).distinct()
+        described = drug_descriptions(self._without_conflicts(names))
         # The warehouse holds listed products only, so this window sees one short list.
         drug_id = F.row_number().over(Window.orderBy("drug_name"))
-        described = drug_descriptions(facts).withColumn("drug_id", drug_id)
-        drugs = self.gold.write(self.release, "gold_drugs", described)
-        keyed = skew_join(facts, drugs.select("drug_name", "drug_id"), ["drug_name"])
-        self.gold.write(self.release, "gold_reactions", keyed)
+        return self.gold.write(self.release, "gold_drugs", described.withColumn("drug_id", drug_id))
+
+    def number_facts(self) -> DataFrame:
+        """The accepted warehouse rows with a ``reaction_id`` from 1 without gaps."""
+        rows = self._without_conflicts(self.warehouse.select(_FACT_ORDER))
+        return number_rows(rows, ascending(*_FACT_ORDER), "reaction_id")
 
     def finish(self) -> Star:
         """Write all tables, check them as stored, publish them and define the analysis view."""
-        writes = (self.write_drugs_and_reactions, self.write_reports, self.write_quarantine)
-        concurrently(self.gold.spark, *writes)
+        steps = (self.number_facts, self.write_drugs, self.write_reports, self.write_quarantine)
+        facts, drugs, _, _ = concurrently(self.gold.spark, *steps)
+        self.gold.write(self.release, "gold_reactions", skew_join(facts, drugs, ["drug_name"]))
         star = self.gold.star(self.release)
         star.enforce()
         self.gold.publish(self.release, source=self.source)

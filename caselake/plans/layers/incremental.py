@@ -104,7 +104,7 @@ class DrugDimension:
     def merge(self, reports: DataFrame, batch_number: int) -> None:
         """Number the new products in a batch of corpus rows and update the known ones."""
         stored = self.read()
-        entry = F.explode(report.drug_entries("medicinalproduct", "openfda"))
+        entry = F.explode(report.drug_entries("medicinalproduct", "drugindication", "openfda"))
         entries = reports.select(entry.alias("entry"))
         named = entries.withColumns(report.drug_attributes(F.col("entry")))
         mentioned = drug_descriptions(named.where(F.col("drug_name") != ""))

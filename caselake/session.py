@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Report JSON compresses well and is costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Small shuffle partitions often fan out, as reports do into pairs of products and reactions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A refresh compiles several hundred classes, and batch after batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -141,8 +141,8 @@ def test_heavy_pairs_are_exact(spark, rng):
     }
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_similar_pairs_finds_exactly_the_qualifying_pairs(spark, rng, threshold, monkeypatch):
+@pytest.mark.parametrize("threshold, width", [(0.5, 2), (0.5, 4), (0.8, 4), (1.0, 4)])
+def test_similar_pairs_are_exactly_those_that_qualify(spark, rng, threshold, width, monkeypatch):
     monkeypatch.setattr("caselake.operators.similarity._COPIES_PER_TILE", 3)
     sets = [set(), *[{1, 2, 3, 4, 5, 6}] * 12]
     for size in [*range(1, 45), 70, 95, 100, 140]:
@@ -150,12 +150,13 @@ def test_similar_pairs_finds_exactly_the_qualifying_pairs(spark, rng, threshold,
         for _ in range(4):
             extra = rng.sample(range(3 * size + 3), rng.randint(0, size // 5 + 1))
             sets.append({*original[rng.randint(0, size // 4) :], *extra})
-    rows = [(key, key % 5 == 0, sorted(items)) for key, items in enumerate(sets)]
+    wards = [["a"], ["a"], ["a"], ["b"], ["a", "b"], []]
+    rows = [(key, rng.choice(wards), sorted(items)) for key, items in enumerate(sets)]
 
     expected = Counter()
-    for (a, block_a, _), (b, block_b, _) in combinations(rows[1:], 2):
+    for (a, wards_a, _), (b, wards_b, _) in combinations(rows[1:], 2):
         jaccard = Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
-        if block_a == block_b and jaccard >= Fraction(str(threshold)):
+        if set(wards_a) & set(wards_b) and jaccard >= Fraction(str(threshold)):
             expected[a, b, float(jaccard)] += 1
-    table = frame(spark, "id int, ward boolean, things array<int>", rows)
-    assert bag(similar_pairs(table, "id", "things", ["ward"], threshold)) == expected
+    table = frame(spark, "id int, wards array<string>, things array<int>", rows)
+    assert bag(similar_pairs(table, "id", "things", F.col("wards"), threshold, width)) == expected
