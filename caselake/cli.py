@@ -7,10 +7,12 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from caselake import jobs, maintenance
 from caselake.session import build_session
+from caselake.sources.releases import NotPublished
 
 _HELP = {
     "data_dir": "folder of the input tables, or a lake",
@@ -32,16 +34,24 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and show its result or write it as Parquet."""
+    """Run one command, and show its result or write it as Parquet.
+
+    Missing input, a bad argument or a refusal to publish exits with one line and status 1.
+    """
     options = vars(build_parser().parse_args(arguments))
-    run, master, output, show = map(options.pop, ("run", "master", "output", "show"))
+    run, output, show = map(options.pop, ("run", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("caselake").setLevel(logging.INFO)
-    result = run(build_session(master), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=120)
+    spark = build_session(options.pop("master"))
+    spark.sparkContext.setLogLevel(options.pop("spark_log"))
+    try:
+        result = run(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(show, truncate=120)
+    except (NotPublished, ValueError, AnalysisException) as problem:
+        raise SystemExit(f"caselake: {str(problem).strip().splitlines()[0]}") from problem
 
 
 def _add_command(
@@ -59,6 +69,7 @@ def _add_command(
             text = _HELP.get(name, f"default: {parameter.default}")
             parser.add_argument(flag, default=argparse.SUPPRESS, help=text, **parsing)
     parser.add_argument("--master", help="Spark master; default: the launcher's")
+    parser.add_argument("--spark-log", default="ERROR", help="Spark's log level; default: ERROR")
     parser.add_argument("--output", help="new folder to write the whole result to")
     parser.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
     parser.set_defaults(run=run)

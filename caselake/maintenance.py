@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from caselake.domain import TARGET_PRODUCTS
+from caselake.operators.constraints import ConstraintViolation
 from caselake.plans.layers.backups import restore_from_archive, restore_from_files
 from caselake.plans.layers.gold import refresh_gold, refresh_gold_strictly
 from caselake.plans.layers.refresh import finish_refresh
@@ -36,13 +37,15 @@ def warehouse(
 def gold(spark: SparkSession, lake_dir: str, strict: bool = False) -> DataFrame:
     """Rebuild gold from the stored warehouse and show its drugs.
 
-    With ``strict``, conflicting reports stop the build and are shown instead.
+    With ``strict``, conflicting reports fail the command instead of being set aside.
     """
     lake = Lake(spark, lake_dir)
     if not strict:
         return refresh_gold(lake).drugs
-    conflicts = refresh_gold_strictly(lake)
-    return lake.gold.star().drugs if conflicts.isEmpty() else conflicts
+    examples = [row.safety_report_id for row in refresh_gold_strictly(lake).take(5)]
+    if examples:
+        raise ConstraintViolation(f"reports break the report key, for example {examples}")
+    return lake.gold.star().drugs
 
 
 def resume(

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.operators.joins import flag_matches, skew_join
+from caselake.operators.joins import flag_matches, lookup_join
 
 
 class ConstraintViolation(ValueError):
@@ -47,7 +47,7 @@ def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The rows of ``child`` whose non-null ``column`` is in no row of ``parent``."""
     referring = child.where(F.col(column).isNotNull())
-    return skew_join(referring, parent.select(column).distinct(), [column], "left_anti")
+    return lookup_join(referring, parent.select(column).distinct(), [column], "left_anti")
 
 
 def sort_out(

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_BUCKETS = 4096
+_SALTS = 2048
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -25,6 +27,48 @@ def skew_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inne
     return tagged.join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a large stored table to a lookup: by broadcast if that is small, else with salting.
+
+    This does not wait for adaptive execution, which goes by bytes and so overlooks a flood of
+    identical rows that compress to nothing. ``how`` is inner, left, left_semi or left_anti.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), on, how)
+    return salted_join(facts, lookup, on, how)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files behind ``stored`` are within the session's broadcast threshold."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join with the facts of crowded keys spread over several tasks, at the cost of a key scan.
+
+    Facts are counted in a fixed number of hash buckets, and a bucket gets salts in proportion to
+    its share. Only the lookup rows of crowded buckets are repeated, once per salt.
+    """
+    bucket = F.pmod(F.xxhash64(*on), F.lit(_BUCKETS)).alias("_bucket")
+    sizes = facts.groupBy(bucket).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    salts = F.broadcast(sizes.select("_bucket", F.ceil(share * _SALTS).cast("int").alias("_salts")))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        with_salts = rows.select("*", bucket).join(salts, "_bucket")
+        return with_salts.select(*rows.columns, salt.alias("_salt"))
+
+    one_salt = F.spark_partition_id() % F.col("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    joined = skew_join(salted(facts, one_salt), salted(lookup, every_salt), [*on, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, on: list[str], flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether the row's key is in ``keys``, which has each at most once."""
     marked = keys.select(*on, F.lit(True).alias(flag))

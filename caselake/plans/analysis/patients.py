@@ -43,7 +43,7 @@ def report_cube(star: Star) -> DataFrame:
 def age_quantiles_by_term(star: Star) -> DataFrame:
     """The 10th, 50th and 90th percentile of the plausible ages in each term's view rows."""
     aged = star.reports.where(F.col("patient_age").between(*domain.PLAUSIBLE_AGES))
-    rows = replace(star, reports=aged).tally("reaction_term", "patient_age").dropna()
+    rows = Star(star.drugs, aged, star.reactions).tally("reaction_term", "patient_age").dropna()
     ages = histogram(rows, ["reaction_term"], "patient_age", weight="view_rows")
     return ages.groupBy("reaction_term").agg(
         F.sum("frequency").alias("row_count"),

@@ -5,6 +5,7 @@ in a ranking go to the term that sorts first.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -141,7 +142,7 @@ def report_shares(star: Star, products: Sequence[str] = TARGET_PRODUCTS, k: int
 def terms_by_indication(star: Star, k: int = 3) -> DataFrame:
     """The ``k`` terms in most reports for every drug and cleaned indication."""
     indication = F.nullif(F.upper(F.trim("drug_indication")), F.lit(""))
-    cleaned = Star(star.drugs, star.reports, star.reactions.withColumn("indication", indication))
+    cleaned = replace(star, reactions=star.reactions.withColumn("indication", indication))
     group = ["drug_name", "indication"]
     rows = cleaned.tally(*group, "reaction_term").where(F.col("drug_name").isNotNull())
     counts = rows.groupingSets([[*group, "reaction_term"], group], *group, "reaction_term").agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselake.functions.expressions import round_half_even, total
-from caselake.operators.joins import skew_join
+from caselake.operators.joins import lookup_join
 from caselake.operators.ranking import ascending, top_rows
 from caselake.sources.lake import read_star
 from caselake.star import VIEW_COLUMNS, VIEW_NAME, Star
@@ -43,8 +43,8 @@ def first_view_rows(star: Star, n: int = 5) -> DataFrame:
     are joined to the report attributes.
     """
     report_ids = star.reports.select("safety_report_id").distinct()
-    reported = skew_join(star.reactions, report_ids, ["safety_report_id"], "left_semi")
-    facts = skew_join(reported, star.drugs, ["drug_id"])
+    with_drug = lookup_join(star.reactions, star.drugs, ["drug_id"])
+    facts = lookup_join(with_drug, report_ids, ["safety_report_id"], "left_semi")
     fact_order = ascending(*(name for name in VIEW_COLUMNS if name in facts.columns))
     leaders = F.broadcast(facts.orderBy(fact_order).limit(n))
     rows = star.reports.join(leaders, "safety_report_id").select(VIEW_COLUMNS)

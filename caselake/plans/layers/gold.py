@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselake.domain import TARGET_PRODUCTS
-from caselake.operators.joins import skew_join
+from caselake.operators.joins import lookup_join, skew_join
 from caselake.operators.numbering import number_rows
 from caselake.operators.ranking import ascending
 from caselake.plans.layers.warehouse import drug_descriptions, lake_with_warehouse
-from caselake.schemas import GOLD_DRUGS, GOLD_REPORTS
+from caselake.schemas import GOLD_REPORTS
 from caselake.sources.lake import Lake
 from caselake.star import Star
 from caselake.workspace import concurrently, materialize
@@ -66,40 +66,40 @@ class GoldBuild:
 
     def write_reports(self) -> None:
         """Write the report dimension."""
-        reports = self.warehouse.select(GOLD_REPORTS.names).distinct()
-        self.gold.write(self.release, "gold_reports", self._without_conflicts(reports))
+        self.gold.write(self.release, "gold_reports", self._accepted_values(*GOLD_REPORTS.names))
 
     def write_quarantine(self) -> None:
         """Write all warehouse rows of the conflicting reports."""
-        rows = skew_join(self.warehouse, self.conflicts, _REPORT_KEY, "left_semi")
+        rows = lookup_join(self.warehouse, self.conflicts, _REPORT_KEY, "left_semi")
         self.gold.write(self.release, CONFLICT_QUARANTINE, rows)
 
     def write_drugs(self) -> DataFrame:
         """Write and return the drug dimension, numbered from 1 in order of name."""
-        names = self.warehouse.select(*_REPORT_KEY, *GOLD_DRUGS.names[1:]).distinct()
-        described = drug_descriptions(self._without_conflicts(names))
+        names = ("drug_name", "generic_name", "manufacturer_name")
+        described = drug_descriptions(self._accepted_values(*_REPORT_KEY, *names))
         # The warehouse holds listed products only, so this window sees one short list.
         drug_id = F.row_number().over(Window.orderBy("drug_name"))
         return self.gold.write(self.release, "gold_drugs", described.withColumn("drug_id", drug_id))
 
     def number_facts(self) -> DataFrame:
         """The accepted warehouse rows with a ``reaction_id`` from 1 without gaps."""
-        rows = self._without_conflicts(self.warehouse.select(_FACT_ORDER))
-        return number_rows(rows, ascending(*_FACT_ORDER), "reaction_id")
+        accepted = lookup_join(self.warehouse, self.conflicts, _REPORT_KEY, "left_anti")
+        return number_rows(accepted.select(_FACT_ORDER), ascending(*_FACT_ORDER), "reaction_id")
 
     def finish(self) -> Star:
         """Write all tables, check them as stored, publish them and define the analysis view."""
         steps = (self.number_facts, self.write_drugs, self.write_reports, self.write_quarantine)
         facts, drugs, _, _ = concurrently(self.gold.spark, *steps)
-        self.gold.write(self.release, "gold_reactions", skew_join(facts, drugs, ["drug_name"]))
-        star = self.gold.star(self.release)
-        star.enforce()
+        self.gold.write(self.release, "gold_reactions", lookup_join(facts, drugs, ["drug_name"]))
         self.gold.publish(self.release, source=self.source)
+        star = self.gold.star(self.release)
         star.register()
         return star
 
-    def _without_conflicts(self, rows: DataFrame) -> DataFrame:
-        return skew_join(rows, self.conflicts, _REPORT_KEY, "left_anti")
+    def _accepted_values(self, *columns: str) -> DataFrame:
+        """The distinct values of some columns, the id among them, in reports without conflict."""
+        values = self.warehouse.select(*columns).distinct()
+        return skew_join(values, self.conflicts, _REPORT_KEY, "left_anti")
 
 
 def refresh_gold(lake: Lake) -> Star:

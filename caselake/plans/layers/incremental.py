@@ -70,7 +70,7 @@ class MergedWarehouse:
         seen = records.select(_RECORD).union(receipts)
         newest = seen.groupBy(_REPORT).agg(F.max("loaded_at").alias("loaded_at"))
         winners = skew_join(records, newest, _REPORT_LOAD, "left_semi")
-        fresh = materialize(winners.join(receipts, _RECORD, "left_anti"), "records")
+        fresh = winners.join(receipts, _RECORD, "left_anti")
 
         same_load = skew_join(rivals, fresh.select(_REPORT_LOAD), _REPORT_LOAD, "left_semi")
         rows = union_all([conform(flatten_reports(fresh, self.products), self.SCHEMA), same_load])

@@ -1,9 +1,10 @@
 """Unsupervised structure: products with similar profiles, and reactions that form syndromes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import LDA, KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -17,11 +18,12 @@ from caselake.operators.linear_models import VOCABULARY_SIZE
 from caselake.operators.ranking import top_rows
 from caselake.sources.corpus import current_cases, read_corpus
 from caselake.sources.tables import catalog_brands
-from caselake.workspace import materialize, spread
+from caselake.workspace import concurrently, materialize, spread
 
 _SYNDROME_MIX = (
     "drug_name string, reports bigint, syndrome int, share double, top_terms array<string>"
 )
+_KMEANS_STARTS = 3
 _LDA_ITERATIONS = 30
 _LDA_BATCH_REPORTS = 10_000
 
@@ -53,9 +55,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> D
     if points.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
-        learner = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, solver="row")
-        assigned = learner.setPredictionCol("cluster").fit(points).transform(points)
+        assigned = _best_kmeans(points, clusters, seed).transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     gaps = F.zip_with("profile", "mean", lambda own, typical: (own - typical) ** 2)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap))
@@ -63,6 +63,18 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> D
     return with_means.select("drug_name", "reports", "cluster", distance.alias("distance"))
 
 
+def _best_kmeans(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """K-means ends in a local optimum, so the best of a few starts is taken."""
+
+    def fit(start: int) -> KMeansModel:
+        # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+        learner = KMeans(k=clusters, tol=0.0, maxIter=100, solver="row", predictionCol="cluster")
+        return learner.setSeed(seed * _KMEANS_STARTS + start).fit(points)
+
+    fits = (partial(fit, start) for start in range(_KMEANS_STARTS))
+    return min(concurrently(points.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
+
+
 def syndrome_mix(
     corpus: DataFrame, syndromes: int = 12, min_reports: int = 20, seed: int = 0
 ) -> DataFrame:

@@ -41,20 +41,16 @@ def match_to_catalog(corpus: DataFrame, catalog: DataFrame) -> DataFrame:
     counted = names.groupBy("product_text").agg(F.count("*").alias("entries"))
     texts = materialize(counted.withColumn("words", words(F.col("product_text"))), "names")
 
+    brands, generics = (_by_name(catalog, column) for column in ("brand_name", "generic_name"))
+    mentioned = texts.select("product_text", F.explode(F.array_distinct("words")).alias("name"))
     matches = (
-        _whole_word_matches(texts, catalog, "brand_name"),
-        _whole_word_matches(texts, catalog, "generic_name"),
-        _near_matches(texts, catalog),
-    )
-    found = union_all(
-        [
-            rows.select("product_text", F.lit(rank).alias("rank"), "product_id", "brand_name")
-            for rank, rows in enumerate(matches)
-        ]
+        skew_join(mentioned, brands, ["name"]),
+        skew_join(mentioned, generics, ["name"]),
+        _near_matches(texts, brands),
     )
+    found = union_all([rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate(matches)])
     per_method = found.groupBy("product_text", "rank").agg(
-        F.min(F.struct("product_id", "brand_name")).alias("lowest"),
-        F.count_distinct("product_id").cast("int").alias("candidates"),
+        F.min("lowest").alias("lowest"), F.sum("candidates").cast("int").alias("candidates")
     )
     best = per_method.groupBy("product_text").agg(
         F.min(F.struct("rank", "lowest", "candidates")).alias("best")
@@ -68,24 +64,27 @@ def match_to_catalog(corpus: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _whole_word_matches(texts: DataFrame, catalog: DataFrame, name_column: str) -> DataFrame:
-    mentioned = texts.select("product_text", F.explode(F.array_distinct("words")).alias("word"))
-    return skew_join(mentioned, catalog.withColumn("word", F.upper(name_column)), ["word"])
+def _by_name(catalog: DataFrame, column: str) -> DataFrame:
+    """One row per upper-cased name, so that a name with many products multiplies nothing."""
+    return catalog.groupBy(F.upper(column).alias("name")).agg(
+        F.min(F.struct("product_id", "brand_name")).alias("lowest"),
+        F.count("*").alias("candidates"),
+    )
 
 
-def _near_matches(texts: DataFrame, catalog: DataFrame) -> DataFrame:
+def _near_matches(texts: DataFrame, brands: DataFrame) -> DataFrame:
     """Words one edit apart become equal once at most one character is removed from each."""
-    longest_brand = catalog.agg(F.max(F.length(F.upper("brand_name")))).scalar()
+    longest_brand = brands.agg(F.max(F.length("name"))).scalar()
     first_words = texts.select("product_text", F.get("words", 0).alias("word")).where(
         F.length("word").between(_SHORTEST_NEAR_WORD, longest_brand + 1)
     )
-    brands = catalog.withColumn("brand", F.upper("brand_name"))
     candidates = skew_join(
         first_words.withColumn("stem", F.explode(_stems(F.col("word")))),
-        brands.withColumn("stem", F.explode(_stems(F.col("brand")))),
+        brands.withColumn("stem", F.explode(_stems(F.col("name")))),
         ["stem"],
     )
-    return candidates.where(F.levenshtein("word", "brand", threshold=1) == 1)
+    near = candidates.where(F.levenshtein("word", "name", threshold=1) == 1)
+    return near.select("product_text", *brands.columns).distinct()
 
 
 def _stems(word: Column) -> Column:

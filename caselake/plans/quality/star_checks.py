@@ -78,7 +78,6 @@ def load_valid_rows(star: Star, target: StoredStar) -> DataFrame:
         column: target.table(f"gold_{table}", release) for table, column in FOREIGN_KEYS.values()
     }
     counts.append(load("reactions", dimensions))
-    target.star(release).enforce()
     target.publish(release)
     return union_all(counts)
 

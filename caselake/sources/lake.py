@@ -1,6 +1,7 @@
 """The lake: one folder with the archive, the raw, warehouse and gold layers and side tables."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,9 +40,14 @@ class StoredStar(Releases):
         return reader.parquet(f"{self.folder(release or self.current())}/{name}")
 
     def star(self, release: str | None = None) -> Star:
-        """The star of the newest release, or of the one named."""
+        """The star of the newest release, or of the published one named."""
         release = release or self.current()
-        return Star(*(self.table(name, release) for name in GOLD_TABLES))
+        return Star(*(self.table(name, release) for name in GOLD_TABLES), checked=True)
+
+    def publish(self, release: str, **notes: Any) -> None:
+        """Publish a draft if its tables, as stored, keep all constraints; else raise."""
+        Star(*(self.table(name, release) for name in GOLD_TABLES)).enforce()
+        super().publish(release, **notes)
 
 
 class Lake:

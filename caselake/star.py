@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.constraints import ConstraintViolation
-from caselake.operators.joins import skew_join, union_all
+from caselake.operators.joins import fits_broadcast, lookup_join, skew_join, union_all
 from caselake.schemas import GOLD_DRUGS, GOLD_REPORTS
 
 VIEW_NAME = "gold_analysis_view"
@@ -35,16 +35,23 @@ REQUIRED_COLUMNS = {
 
 @dataclass(frozen=True)
 class Star:
-    """Two dimensions and a fact table. No method assumes that the constraints hold."""
+    """Two dimensions and a fact table.
+
+    Nothing is assumed about their keys unless ``checked`` says that these very tables passed
+    ``enforce``. That allows cheaper plans and changes no result.
+    """
 
     drugs: DataFrame
     reports: DataFrame
     reactions: DataFrame
+    checked: bool = False
 
     def view(self) -> DataFrame:
         """Every fact with its report and drug. Null keys match nothing; repeated keys multiply."""
-        with_report = skew_join(self.reactions, self.reports, ["safety_report_id"])
-        return skew_join(with_report, self.drugs, ["drug_id"]).select(VIEW_COLUMNS)
+        # Checked facts are all different, so they need no salt, which would stop filter pushdown.
+        join = skew_join if self.checked else lookup_join
+        with_drug = join(self.reactions, self.drugs, ["drug_id"])
+        return join(with_drug, self.reports, ["safety_report_id"]).select(VIEW_COLUMNS)
 
     def register(self, name: str = VIEW_NAME) -> DataFrame:
         """Define the view under ``name`` for SQL users, storing no rows, and query it."""
@@ -55,7 +62,7 @@ class Star:
         """The view cut down to ``safety_report_id`` and ``columns``, in weighted form.
 
         Each row stands for ``view_rows`` rows of the view, so aggregates sum that column instead
-        of counting. The tables are counted before they are joined: a report with millions of
+        of counting. Tables are counted before they are shuffled: a report with millions of
         facts, or one stored millions of times, enters the join as a handful of rows.
         """
 
@@ -63,11 +70,20 @@ class Star:
             own = [name for name in columns if name in table.columns and name not in keys]
             return table.groupBy(*keys, *own).agg(F.count("*").alias(weight))
 
-        facts = counted(self.reactions, "_facts", "safety_report_id", "drug_id")
-        reports = counted(self.reports, "_reports", "safety_report_id")
         drugs = counted(self.drugs, "_drugs", "drug_id")
-        joined = skew_join(facts.join(reports, "safety_report_id"), drugs, ["drug_id"])
+        reports = counted(self.reports, "_reports", "safety_report_id")
+        facts = self.reactions.withColumn("_facts", F.lit(1))
+        only_report_ids = set(columns).isdisjoint(self.reports.columns)
+        if only_report_ids and self.checked:
+            # Every fact has exactly one report, so the large join can be left out.
+            reported = facts.withColumn("_reports", F.lit(1))
+        elif only_report_ids and fits_broadcast(reports):
+            reported = facts.join(F.broadcast(reports), "safety_report_id")
+        else:
+            facts = counted(self.reactions, "_facts", "safety_report_id", "drug_id")
+            reported = facts.join(reports, "safety_report_id")
         weight = F.col("_facts") * F.col("_reports") * F.col("_drugs")
+        joined = skew_join(reported, drugs, ["drug_id"])
         return joined.select("safety_report_id", *columns, weight.alias("view_rows"))
 
     def enforce(self) -> None:

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from caselake import cli, jobs
-from tests.builders import bag
+from tests.builders import bag, raw_frame, report
 from tests.edge_reports import EDGE_REPORTS
 
 
@@ -46,3 +46,15 @@ def test_the_layers_can_be_built_one_command_at_a_time(spark, tmp_path, capsys):
     query = "SELECT drug_name FROM gold_analysis_view WHERE reaction_term = 'Headache'"
     cli.main(["lake", "sql", lake, query, "--output", result])
     assert bag(spark.read.parquet(result)) == {"XYREM": 2, "WAKIX": 1}
+
+
+def test_failures_exit_with_a_short_message(spark, lake):
+    with pytest.raises(SystemExit, match="nothing is published"):
+        cli.main(["lake", "gold", lake.root])
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        cli.main(["reaction_profile", lake.root])
+
+    lake.raw.replace(raw_frame(spark, [report("twice"), report("twice", serious="2")]))
+    cli.main(["lake", "warehouse", lake.root])
+    with pytest.raises(SystemExit, match="twice"):
+        cli.main(["lake", "gold", lake.root, "--strict"])

@@ -106,6 +106,13 @@ def test_distributions(built):
     assert set(bag(year_matrix(star))) == {(2020, 4, 0, 1, 0), (2021, 0, 2, 2, 0)}
 
 
+def test_a_checked_star_is_profiled_without_reading_its_reports(built):
+    checked = profile_matrix(built.gold.star())
+    unchecked = profile_matrix(replace(built.gold.star(), checked=False))
+    assert bag(checked) == bag(unchecked)
+    assert not any("gold_reports" in path for path in checked.inputFiles())
+
+
 def test_a_clean_build_reconciles(built):
     assert bag(reconcile(built), "passed") == {True: 6}
 

@@ -12,7 +12,7 @@ from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.graphs import ancestor_closure, connected_components
 from caselake.operators.heavy_hitters import heavy_pairs
 from caselake.operators.itemsets import frequent_itemsets, weighted_baskets
-from caselake.operators.joins import skew_join
+from caselake.operators.joins import salted_join, skew_join
 from caselake.operators.numbering import (
     SLICE,
     greatest_before,
@@ -83,6 +83,15 @@ def test_a_join_refuses_keys_that_would_hash_differently(spark):
         skew_join(frame(spark, "k int", []), frame(spark, "k long", []), ["k"])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(scattered_spark, rng, how):
+    facts = [(rng.choice([1, 1, None, rng.randrange(60)]), n % 7) for n in range(500)]
+    lookup = [(rng.choice([1, None, *range(30, 90)]), n) for n in range(80)] + [(1, 0)] * 2
+    facts = frame(scattered_spark, "k int, a int", facts)
+    lookup = frame(scattered_spark, "k int, b int", lookup)
+    assert bag(salted_join(facts, lookup, ["k"], how)) == bag(facts.join(lookup, "k", how))
+
+
 def test_cooccurrence_margins(spark):
     rows = [(["a", "b"], ["x"]), (["a"], ["x", "y"]), ([], ["y"]), (None, None)]
     table = Cooccurrence(frame(spark, "l array<string>, r array<string>", rows), one="l", two="r")

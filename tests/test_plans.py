@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caselake import jobs
-from caselake.operators.joins import skew_join
+from caselake.operators.joins import lookup_join, skew_join
 from caselake.operators.ranking import top_rows_per_group
 from caselake.plans.layers.warehouse import warehouse_rows
 from caselake.plans.quality.flattening import drug_entries, fanout_by_load, records_without_rows
@@ -84,6 +84,20 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, sample_dir):
+    session = spark.newSession()
+    assert "SortMergeJoin" not in plan_of(jobs.star_analysis_view(session, sample_dir))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    assert plan_of(jobs.star_analysis_view(session, sample_dir)).count("SortMergeJoin") == 1
+
+
+def test_a_flood_of_identical_facts_is_spread_over_tasks(scattered_spark):
+    facts = scattered_spark.range(0, 64_000, numPartitions=64).select(F.lit(5).alias("key"))
+    lookup = scattered_spark.range(100).select(F.col("id").cast("int").alias("key"))
+    per_task = bag(lookup_join(facts, lookup, ["key"]), F.spark_partition_id())
+    assert per_task.total() == 64_000 and max(per_task.values()) <= 16_000
+
+
 def test_a_key_repeated_on_both_sides_is_never_multiplied_out(spark):
     def copies(table, row):
         million_times = F.explode(F.array_repeat(F.lit(0), 10**6))
