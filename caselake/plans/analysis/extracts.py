@@ -1,13 +1,13 @@
 """Report-level extracts of the view: a sample for manual review and a table for modelling."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake import domain
-from caselake.operators.ranking import top_rows, top_rows_per_group
+from caselake.operators.ranking import top_rows_per_group
+from caselake.plans.analysis.reactions import most_common_terms
 from caselake.sources.lake import Lake, read_star
 from caselake.star import Star
 from caselake.workspace import materialize
@@ -36,36 +36,36 @@ def stratified_sample(star: Star, size: int = 25, seed: int = 0) -> DataFrame:
 def report_features(
     star: Star, products: Sequence[str] = domain.TARGET_PRODUCTS, k: int = 10
 ) -> DataFrame:
-    """One numeric row per report in the view, with flags for the ``k`` most common terms."""
+    """One numeric row per report in the view, with flags for the ``k`` most common terms.
+
+    The report rows and the facts of an id are each reduced to one row before they are joined.
+    """
     age = F.col("patient_age")
-    attributes = {
-        "is_serious": _flag("seriousness", domain.SERIOUS_LABEL, domain.NON_SERIOUS_LABEL),
-        "is_female": _flag("patient_sex", domain.FEMALE_LABEL, domain.MALE_LABEL),
-        "patient_age": F.when(age.between(*domain.PLAUSIBLE_AGES), age),
-    }
-    numeric = replace(star, reports=star.reports.withColumns(attributes))
-    rows = numeric.tally(*attributes, "receive_year", "drug_name", "reaction_term")
-    rows = materialize(rows, "view")
-
-    term_rows = rows.dropna(subset="reaction_term").groupBy("reaction_term").sum("view_rows")
-    leaders = top_rows(term_rows, [F.desc("sum(view_rows)"), "reaction_term"], k, "rank")
-    top_terms = [leader.reaction_term for leader in sorted(leaders.collect())]
+    attributes = star.reports.groupBy("safety_report_id").agg(
+        _any("seriousness", domain.SERIOUS_LABEL, domain.NON_SERIOUS_LABEL).alias("is_serious"),
+        _any("patient_sex", domain.FEMALE_LABEL, domain.MALE_LABEL).alias("is_female"),
+        F.max(F.when(age.between(*domain.PLAUSIBLE_AGES), age)).alias("patient_age"),
+        F.min("receive_year").alias("receive_year"),
+    )
 
     def has(column: str, value: str) -> Column:
         return F.max(F.col(column).eqNullSafe(value).cast("int"))
 
+    top_terms = [term for _, term in sorted(most_common_terms(star, k).collect())]
+    by_term = star.tally("drug_name", "reaction_term").groupBy("safety_report_id", "reaction_term")
+    mentions = by_term.agg(*(has("drug_name", p).alias(f"p{i}") for i, p in enumerate(products)))
     term_flags = F.array(*(has("reaction_term", term) for term in top_terms))
-    return rows.groupBy("safety_report_id").agg(
-        *(F.max(name).alias(name) for name in attributes),
-        F.min("receive_year").alias("receive_year"),
-        F.count_distinct("reaction_term").cast("int").alias("term_count"),
-        *(has("drug_name", product).alias(f"has_{product.lower()}") for product in products),
+    content = mentions.groupBy("safety_report_id").agg(
+        F.count("reaction_term").cast("int").alias("term_count"),
+        *(F.max(f"p{i}").alias(f"has_{p.lower()}") for i, p in enumerate(products)),
         term_flags.cast("array<int>").alias("top_reactions"),
     )
+    return attributes.join(content, "safety_report_id")
 
 
-def _flag(column: str, yes: str, no: str) -> Column:
-    return F.when(F.col(column) == yes, 1).when(F.col(column) == no, 0)
+def _any(column: str, yes: str, no: str) -> Column:
+    """1 if any row says ``yes``, else 0 if any says ``no``, else null."""
+    return F.max(F.when(F.col(column) == yes, 1).when(F.col(column) == no, 0))
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:

@@ -15,6 +15,7 @@ from caselake.functions.expressions import percentage, round_half_even, total
 from caselake.operators.ranking import ascending, top_rows
 from caselake.sources.lake import read_star
 from caselake.star import VIEW_COLUMNS, Star
+from caselake.workspace import materialize
 
 
 def leading_terms(counts: DataFrame, weight: str, products: Sequence[str], k: int) -> DataFrame:
@@ -89,12 +90,18 @@ def count_matrix(star: Star, products: Sequence[str] = TARGET_PRODUCTS, k: int =
     )
 
 
-def rows_of_leading_terms(star: Star, k: int = 10) -> DataFrame:
-    """The view rows of the top ``k`` terms, each with the rank of its term."""
+def most_common_terms(star: Star, k: int = 10) -> DataFrame:
+    """``reaction_rank`` and ``reaction_term`` of the ``k`` non-null terms with most view rows."""
     counts = star.tally("reaction_term").dropna().groupBy("reaction_term")
     counts = counts.agg(F.sum("view_rows").alias("n"))
-    leaders = top_rows(counts, [F.desc("n"), "reaction_term"], k, "reaction_rank").drop("n")
-    rows = star.view().join(F.broadcast(leaders), "reaction_term")
+    return top_rows(counts, [F.desc("n"), "reaction_term"], k, "reaction_rank").drop("n")
+
+
+def rows_of_leading_terms(star: Star, k: int = 10) -> DataFrame:
+    """The view rows of the top ``k`` terms, each with the rank of its term."""
+    leaders = F.broadcast(materialize(most_common_terms(star, k), "terms"))
+    facts = star.reactions.join(leaders, "reaction_term", "left_semi")
+    rows = replace(star, reactions=facts).view().join(leaders, "reaction_term")
     return rows.select("reaction_rank", *VIEW_COLUMNS)
 
 

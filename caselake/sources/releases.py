@@ -144,8 +144,9 @@ class PartitionedTable(Releases):
 class KeyedTable(Releases):
     """A table that is upserted by key, at a cost that follows the batch and not the table.
 
-    An upsert stores only its own rows, and reading hides the older rows of the same keys. After
-    ``max_changes`` upserts the table is rewritten in one piece, which keeps reads cheap.
+    An upsert stores only its own rows, and reading hides the older rows of the same keys. To keep
+    reads cheap, ``max_changes`` upserts are folded into one. The bulk of the table is rewritten
+    only once the changes have grown to a quarter of its size.
     """
 
     def __init__(
@@ -163,24 +164,17 @@ class KeyedTable(Releases):
 
     def upsert(self, rows: DataFrame) -> None:
         """For every key in ``rows``, which must not be null, replace all its stored rows."""
-        live = self._store(rows, on_top_of=self._live())
-        if len(live) > self.max_changes:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as a single release."""
-        self._store(self.read(), on_top_of=[])
+        base, *changes = self._store(rows, on_top_of=self._live())
+        if len(changes) < self.max_changes:
+            return
+        if 4 * sum(map(self._bytes, changes)) < self._bytes(base):
+            self._store(self._resolved(changes), on_top_of=[base])
+        else:
+            self._store(self.read(), on_top_of=[])
 
     def read(self) -> DataFrame:
         """The current rows; none before the first upsert."""
-        live = self._live()
-        rows = self._rows_of(live)
-        if len(live) > 1:
-            changed = self._rows_of(live[1:]).groupBy(self.key).agg(F.max("release").alias("last"))
-            rows = skew_join(rows, changed, self.key, "left").where(
-                F.col("release") == F.coalesce("last", "release")
-            )
-        return rows.select(self.schema.names)
+        return self._resolved(self._live())
 
     def superseded(self) -> list[str]:
         live = self._live()
@@ -189,6 +183,18 @@ class KeyedTable(Releases):
     def _live(self) -> list[str]:
         return self.notes().get("live", [])
 
+    def _bytes(self, release: str) -> int:
+        return files.size(self.spark, self.folder(release))
+
+    def _resolved(self, releases: list[str]) -> DataFrame:
+        """Each key's rows from the last of ``releases`` that has the key."""
+        rows = self._rows_of(releases)
+        if len(releases) > 1:
+            changed = self._rows_of(releases[1:]).groupBy(self.key)
+            rows = skew_join(rows, changed.agg(F.max("release").alias("last")), self.key, "left")
+            rows = rows.where(F.col("release") == F.coalesce("last", "release"))
+        return rows.select(self.schema.names)
+
     def _rows_of(self, releases: list[str]) -> DataFrame:
         return _load(self, [self.folder(release) for release in releases], self.schema, "parquet")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -77,19 +77,19 @@ def start_page_ingest(pages: DataFrame, lake: Lake, every: str | None = None) ->
     return start(writer, lake, "page_ingest", every, large_state=True)
 
 
-def _unwrapped(lake: Lake, destination: str, *columns: str | Column) -> DataFrame:
-    rows = _appended(lake, "streamed_pages", _UNWRAPPED)
-    return rows.where(F.col("destination") == destination).select(*PAGE_KEY, *columns)
-
-
-def ingested_records(lake: Lake) -> DataFrame:
-    """The raw table that ``start_page_ingest`` appends to."""
-    return _unwrapped(lake, "raw", "position", "safety_report_id", "record_json", "loaded_at")
+def ingested_records(lake: Lake, streaming: bool = False) -> DataFrame:
+    """The raw table that ``start_page_ingest`` appends to; as a stream it feeds the other jobs."""
+    reader = lake.spark.readStream if streaming else lake.spark.read
+    rows = reader.schema(_UNWRAPPED).parquet(lake.path("streamed_pages"))
+    records = rows.where(F.col("destination") == "raw")
+    return records.select(*PAGE_KEY, "position", "safety_report_id", "record_json", "loaded_at")
 
 
 def quarantined_pages(lake: Lake) -> DataFrame:
     """The pages that ``start_page_ingest`` set aside, each with its ``fault``."""
-    return _unwrapped(lake, "quarantine", "http_status", "fault", "body", "loaded_at")
+    rows = _appended(lake, "streamed_pages", _UNWRAPPED)
+    pages = rows.where(F.col("destination") == "quarantine")
+    return pages.select(*PAGE_KEY, "http_status", "fault", "body", "loaded_at")
 
 
 def start_warehouse(

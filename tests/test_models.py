@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caselake import jobs
 from caselake.operators.gamma_poisson import GammaMixture, learn_prior
+from caselake.plans.cases.duplicates import flagged_links
 from caselake.plans.models.effects import seriousness_odds
 from caselake.plans.models.groupings import syndrome_mix
 from caselake.plans.models.matching import unflagged_matches
@@ -224,3 +225,14 @@ def test_unflagged_duplicates_are_found_and_flagged_ones_are_not_repeated(spark)
     likely = matches[~is_copy & (matches.match_probability > 0.5)]
     assert set(zip(likely.report_a, likely.report_b)) == hidden
     assert len(matches[~is_copy]) > len(likely)
+
+
+def test_duplicates_whose_flags_are_withheld_are_found_again(spark, sample_dir):
+    corpus = read_corpus(spark, sample_dir)
+    is_recent = F.trim("receivedate") >= "2020"
+    unflagged = corpus.withColumn("duplicatenumb", F.when(~is_recent, F.col("duplicatenumb")))
+    every, kept = ({frozenset(link) for link in bag(flagged_links(c))} for c in (corpus, unflagged))
+    likely = unflagged_matches(unflagged).where("match_probability > 0.5")
+    found = {frozenset(pair) for pair in bag(likely, "report_a", "report_b")}
+    withheld = every - kept
+    assert len(withheld) > 20 and len(found & withheld) >= 0.75 * len(withheld)

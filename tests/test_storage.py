@@ -60,6 +60,17 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(spark, tmp_pat
     assert bag(table.read()) == {("a", 3): 1, ("b", 5): 1, ("c", 2): 1}
 
 
+def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table.upsert(rows(*((str(number), number) for number in range(20_000))))
+    bulk = table.folder(table.current())
+    for value in (-1, -2, -3):
+        table.upsert(rows(("7", value), (f"new{value}", value)))
+    assert len(table.superseded()) == 4 and bulk not in table.superseded()
+    assert table.read().count() == 20_003
+    assert bag(table.read().where("key = '7'")) == {("7", -3): 1}
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     stored = materialize(rows(("a", 1)))
     assert stored.inputFiles()

@@ -10,7 +10,7 @@ from caselake import jobs
 from caselake.sources.releases import KeyedTable
 from caselake.sources.tables import stream_table
 from caselake.streaming.counts import monthly_count_table, start_monthly_counts
-from caselake.streaming.layers import quarantined_pages
+from caselake.streaming.layers import ingested_records, quarantined_pages
 from caselake.streaming.reports import PairWatch
 from tests.awkward_tables import awkward_tables
 from tests.builders import bag, corpus_rows, page, raw_rows, report, write_table
@@ -95,6 +95,15 @@ def test_faulty_pages_are_quarantined_once(spark, lake, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_page_stream_feeds_the_next_stream(spark, lake, tmp_path):
+    for skip in (0, 100):
+        pages = [page(skip, [report(str(skip))]), page(skip, status=500, pull=2)]
+        write_table(tmp_path, "response_pages", pages)
+        jobs.stream_ingest_pages(spark, str(tmp_path), lake.root)
+        start_monthly_counts(ingested_records(lake, streaming=True), lake).awaitTermination()
+    assert bag(monthly_count_table(lake).read(), "records") == {2: 1}
+
+
 def test_a_running_stream_picks_up_late_records(spark, lake, tmp_path):
     write_table(tmp_path, "raw_adverse_events", raw_rows([report("1")]))
     raw = stream_table(spark, str(tmp_path), "raw_adverse_events")
