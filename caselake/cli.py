@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it as Parquet.
 
-    Missing input, a bad argument or a refusal to publish exits with one line and status 1.
+    Missing input, a bad argument, a failed pull or a refusal to publish exits with status 1.
     """
     options = vars(build_parser().parse_args(arguments))
     run, output, show = map(options.pop, ("run", "output", "show"))
@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(output)
         else:
             result.show(show, truncate=120)
-    except (NotPublished, ValueError, AnalysisException) as problem:
+    except (NotPublished, ValueError, ConnectionError, AnalysisException) as problem:
         raise SystemExit(f"caselake: {str(problem).strip().splitlines()[0]}") from problem
 
 

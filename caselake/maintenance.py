@@ -4,17 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caselake.domain import TARGET_PRODUCTS
+from caselake.domain import PAGE_SIZE, RECORD_CAP, TARGET_PRODUCTS
 from caselake.operators.constraints import ConstraintViolation
 from caselake.plans.layers.backups import restore_from_archive, restore_from_files
 from caselake.plans.layers.gold import refresh_gold, refresh_gold_strictly
+from caselake.plans.layers.ingest import FAILED_PULLS, ingest_pages, land_new_pull
 from caselake.plans.layers.refresh import finish_refresh
 from caselake.plans.layers.warehouse import refresh_warehouse
 from caselake.plans.quality.reconciliation import reconcile, warehouse_figures
 from caselake.sources.archive import read_backup_folder
 from caselake.sources.lake import Lake
+from caselake.sources.service import HttpTransport
 
-__all__ = ["restore", "warehouse", "gold", "resume", "check", "sql", "superseded"]
+__all__ = ["pull", "restore", "warehouse", "gold", "resume", "check", "sql", "superseded"]
+
+
+def pull(
+    spark: SparkSession,
+    lake_dir: str,
+    url: str,
+    terms: Sequence[str] = TARGET_PRODUCTS,
+    page_size: int = PAGE_SIZE,
+    cap: int = RECORD_CAP,
+    connections: int = 4,
+) -> DataFrame:
+    """Fetch the terms from the service at ``url``, archive the records and replace the raw layer.
+
+    If the service refuses any request, the command fails and the raw layer stays as it is.
+    """
+    lake = Lake(spark, lake_dir)
+    pages = land_new_pull(lake, HttpTransport(url), terms, page_size, cap, connections)
+    records = ingest_pages(lake, pages, page_size, cap)
+    failure = lake.quarantine(FAILED_PULLS).read().first()
+    if failure:
+        raise ConnectionError(f"the fetch of {failure.search_term} ended with {failure.outcome}")
+    return records.groupBy("search_term").count()
 
 
 def restore(spark: SparkSession, lake_dir: str, backup_dir: str | None = None) -> DataFrame:

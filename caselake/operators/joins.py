@@ -41,9 +41,13 @@ def lookup_join(
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind ``stored`` are within the session's broadcast threshold."""
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a stored table, filtered or aggregated or not, is within the broadcast threshold.
+
+    Without files behind it Spark's size is a guess, and a guess does not count.
+    """
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    threshold = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= threshold and bool(stored.inputFiles())
 
 
 def salted_join(

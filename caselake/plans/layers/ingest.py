@@ -17,12 +17,14 @@ from caselake.schemas import REPORT_DOCUMENT
 from caselake.sources.corpus import read_corpus, search
 from caselake.sources.lake import Lake
 from caselake.sources.pages import FAILURES, FETCH_KEY, collected_records, follow_fetches
-from caselake.sources.service import HttpTransport, fetch_pages, replay_pages
+from caselake.sources.service import HttpTransport, Transport, fetch_pages, replay_pages
 from caselake.sources.tables import catalog_brands, read_table
 from caselake.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+FAILED_PULLS = "failed_pulls"
+
 
 def load_raw(lake: Lake, records: DataFrame, archive: bool = False) -> DataFrame:
     """Replace the raw layer with ``records``, stamped with the load time, and return them.
@@ -41,6 +43,20 @@ def load_raw(lake: Lake, records: DataFrame, archive: bool = False) -> DataFrame
     return stored.drop("loaded_at")
 
 
+def land_new_pull(
+    lake: Lake,
+    transport: Transport,
+    terms: Sequence[str],
+    page_size: int = PAGE_SIZE,
+    cap: int = RECORD_CAP,
+    connections: int = 4,
+) -> DataFrame:
+    """Fetch ``terms`` as one pull, numbered by the clock, and make its answers the lake's pages."""
+    wanted = lake.spark.createDataFrame([(term,) for term in terms], "search_term string")
+    fetches = wanted.withColumn("pull_id", F.lit(time.time_ns() // 1000))
+    return lake.pages.replace(fetch_pages(fetches, transport, page_size, cap, connections))
+
+
 def ingest_pages(
     lake: Lake, pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = RECORD_CAP
 ) -> DataFrame:
@@ -48,7 +64,7 @@ def ingest_pages(
     fetches = follow_fetches(pages, page_size, cap)
 
     def report_failed_pulls() -> None:
-        quarantine = lake.quarantine("failed_pulls")
+        quarantine = lake.quarantine(FAILED_PULLS)
         culprits = fetches.where(F.col("outcome").isin(*FAILURES))
         failures = quarantine.replace(culprits.select(*FETCH_KEY, "outcome", "pages_read")).count()
         if failures:
@@ -77,13 +93,11 @@ def fetch_from_service(
     between the requests of a connection. Without it, ``response_pages`` stands in for the service
     and every recorded fetch is repeated. Returns the landed pages.
     """
+    lake = Lake(spark, lake_dir)
     if url:
-        wanted = spark.createDataFrame([(term,) for term in terms], "search_term string")
-        fetches = wanted.withColumn("pull_id", F.lit(time.time_ns() // 1000))
-        pages = fetch_pages(fetches, HttpTransport(url), page_size, cap, connections)
-    else:
-        pages = replay_pages(read_table(spark, data_dir, "response_pages"), page_size, cap)
-    return Lake(spark, lake_dir).pages.replace(pages)
+        return land_new_pull(lake, HttpTransport(url), terms, page_size, cap, connections)
+    recorded = read_table(spark, data_dir, "response_pages")
+    return lake.pages.replace(replay_pages(recorded, page_size, cap))
 
 
 def fetch_outcomes(

@@ -1,9 +1,10 @@
 """What all streaming jobs share: checkpoints, triggers, state settings and exact deduplication."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caselake.sources.lake import Lake
@@ -15,7 +16,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LANES = 64
 
 
 def start(
@@ -53,7 +53,14 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on one row per ``key``, however long after it the copies come.
 
     The state holds keys only. Streaming deduplication does not combine rows before its shuffle,
-    so it runs twice: first in lanes, which spreads a flood of copies, then on what is left.
+    so a flood of copies would all meet in one task. Each Arrow batch is therefore thinned first.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return in_lanes.dropDuplicates([*key, "_lane"]).dropDuplicates(list(key)).drop("_lane")
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

@@ -16,6 +16,16 @@ from caselake.schemas import INPUT_TABLES
 NEW_YEAR = datetime(2024, 1, 1)
 
 
+def scattered(spark):
+    """A session that treats small data as large, with no size-based broadcast, far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    return session
+
+
 def report(report_id, drugs=("XYREM",), terms=("Nausea",), patient=None, **members):
     """A report document. A drug is a name or a whole entry."""
     return {

@@ -9,7 +9,7 @@ from caselake.schemas import INPUT_TABLES
 from caselake.session import build_session
 from caselake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
-from tests.builders import write_table
+from tests.builders import scattered, write_table
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def scattered_spark(spark):
-    """A session that treats small data as large: no automatic broadcasts, no merged partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "7")
-    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
-    return session
+    return scattered(spark)
 
 
 @pytest.fixture

@@ -1,11 +1,11 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, on three sets of tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from caselake import jobs
-from caselake.workspace import concurrently
+from tests.builders import scattered
 from tests.cross_check import assert_agrees, same_json, same_json_but_for_nulls, sql_of
 
 JSON_FORMS = {
@@ -16,18 +16,28 @@ JSON_FORMS = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in jobs.__all__ if sql_of(getattr(jobs, name))])
-def test_job_agrees_with_its_sql(name, spark, scattered_spark, sample_dir, awkward_dir, empty_dir):
+def check(name, session, data_dir):
     job = getattr(jobs, name)
+    return assert_agrees(job(session, data_dir), data_dir, sql_of(job), JSON_FORMS.get(name, str))
+
 
-    def check(session, data_dir):
-        result = job(session, data_dir)
-        return assert_agrees(result, data_dir, sql_of(job), JSON_FORMS.get(name, str))
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The checks of all selected jobs, run ahead in a pool: one small job leaves cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            name: (
+                pool.submit(check, name, spark.newSession(), sample_dir),
+                pool.submit(check, name, scattered(spark), awkward_dir),
+                pool.submit(check, name, spark.newSession(), empty_dir),
+            )
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
 
-    sample_rows, awkward_rows, _ = concurrently(
-        spark,
-        partial(check, spark, sample_dir),
-        partial(check, scattered_spark, awkward_dir),
-        partial(check, spark.newSession(), empty_dir),
-    )
+
+@pytest.mark.parametrize("name", [name for name in jobs.__all__ if sql_of(getattr(jobs, name))])
+def test_job_agrees_with_its_sql(name, checks):
+    sample_rows, awkward_rows, _ = (outcome.result() for outcome in checks[name])
     assert sample_rows and awkward_rows

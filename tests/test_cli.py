@@ -5,7 +5,7 @@ import json
 import pytest
 
 from caselake import cli, jobs
-from tests.builders import bag, raw_frame, report
+from tests.builders import NEW_YEAR, bag, raw_frame, report
 from tests.edge_reports import EDGE_REPORTS
 
 
@@ -58,3 +58,18 @@ def test_failures_exit_with_a_short_message(spark, lake):
     cli.main(["lake", "warehouse", lake.root])
     with pytest.raises(SystemExit, match="twice"):
         cli.main(["lake", "gold", lake.root, "--strict"])
+
+
+def test_a_pull_loads_raw_unless_the_service_refuses(lake, monkeypatch):
+    answered_at = NEW_YEAR
+
+    def made_up_service(term, skip, limit):
+        status = 503 if term == "DOWN" else 404 if skip else 200
+        return status, json.dumps({"results": [{"safetyreportid": term}]}), answered_at
+
+    monkeypatch.setattr("caselake.maintenance.HttpTransport", lambda url: made_up_service)
+    command = ["lake", "pull", lake.root, "https://service.invalid", "--terms"]
+    cli.main([*command, "A", "B"])
+    with pytest.raises(SystemExit, match="DOWN ended with http_error"):
+        cli.main([*command, "C", "DOWN"])
+    assert lake.raw.read().count() == lake.archive.records().count() == 2

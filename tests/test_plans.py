@@ -11,8 +11,9 @@ from caselake.plans.quality.flattening import drug_entries, fanout_by_load, reco
 from caselake.plans.signals.disproportionality import informative_cases
 from caselake.sources.corpus import read_corpus
 from caselake.sources.documents import read_raw
+from caselake.sources.lake import read_star
 from caselake.star import Star
-from tests.builders import bag, frame
+from tests.builders import bag, frame, write_table
 
 
 def plan_of(rows):
@@ -109,3 +110,13 @@ def test_a_key_repeated_on_both_sides_is_never_multiplied_out(spark):
         copies("staged_reactions", (1, "hot", 1, "Nausea")),
     )
     assert bag(star.tally("reaction_term")) == {("hot", "Nausea", 10**12): 1}
+
+
+def test_a_small_stored_report_table_spares_the_facts_a_shuffle(spark, tmp_path):
+    write_table(tmp_path, "staged_drugs", [(1, "XYREM")])
+    write_table(tmp_path, "staged_reports", [("hot",)] * 1000)
+    write_table(tmp_path, "staged_reactions", [(1, "hot", 1, "Nausea")] * 1000)
+    tally = read_star(spark, str(tmp_path)).tally("reaction_term")
+    assert bag(tally) == {("hot", "Nausea", 1000): 1000}
+    shuffles = [line for line in plan_of(tally).splitlines() if "hashpartitioning" in line]
+    assert not any("reaction_term" in line for line in shuffles)
