@@ -1,13 +1,18 @@
-"""Relational constraints as queries that return what breaks them. Files enforce none."""
+"""Relational constraints as queries that return what breaks them. Files enforce none.
+
+Violations are rare, so the offending keys are found first, from the key column alone. Being few,
+they can usually be broadcast to pick out their rows, and the whole rows need no shuffle.
+"""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.joins import flag_matches, lookup_join
+from caselake.workspace import concurrently, materialize
 
 
 class ConstraintViolation(ValueError):
@@ -21,14 +26,16 @@ def repeated_values(table: DataFrame, column: str, allow_null: bool) -> DataFram
     the rows are mere copies of each other.
     """
     key = F.col(column)
-    copies = table.groupBy(table.columns).agg(F.count("*").alias("_copies"))
-    holders = copies.groupBy(column).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
-    broken = F.when(key.isNull(), not allow_null).otherwise(F.col("row_count") > 1)
-    return holders.where(broken).select(
-        key.cast("string").alias("key_value"), "row_count", "distinct_rows"
-    )
+    repeated = table.where(key.isNotNull()).groupBy(column).count().where(F.col("count") > 1)
+    holders = lookup_join(table, materialize(repeated, "keys"), [column], "left_semi")
+    if not allow_null:
+        holders = holders.unionByName(table.where(key.isNull()))
+    by_value = _distinct_rows(holders).groupBy(key.cast("string").alias("key_value"))
+    return by_value.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+
+def _distinct_rows(table: DataFrame) -> DataFrame:
+    return table.groupBy(table.columns).agg(F.count("*").alias("_copies"))
 
 
 def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,8 +53,12 @@ def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The rows of ``child`` whose non-null ``column`` is in no row of ``parent``."""
-    referring = child.where(F.col(column).isNotNull())
-    return lookup_join(referring, parent.select(column).distinct(), [column], "left_anti")
+    return lookup_join(child, _unknown_keys(child, parent, column), [column], "left_semi")
+
+
+def _unknown_keys(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    used, known = (table.select(column).dropna().distinct() for table in (child, parent))
+    return materialize(used.join(known, column, "left_anti"), "keys")
 
 
 def sort_out(
@@ -63,17 +74,22 @@ def sort_out(
     ``orphan`` if a column of ``parents`` is not found in its table, and else ``loaded``.
     """
     complete = reduce(and_, (F.col(column).isNotNull() for column in required), F.lit(True))
-    rows = table.groupBy(table.columns).agg(F.count("*").alias("_copies"))
-    contenders = rows.where(complete)
-
-    outcome = F.when(~complete, "null_required")
-    for column in unique:
-        shared = contenders.groupBy(column).count().where(F.col("count") > 1)
-        rows = flag_matches(rows, shared, [column], f"_shared_{column}")
-        outcome = outcome.when(F.col(f"_shared_{column}"), "duplicate_key")
-    for column, parent in parents.items():
-        rows = flag_matches(rows, parent, [column], f"_found_{column}")
-        outcome = outcome.when(~F.col(f"_found_{column}"), "orphan")
+    distinct = materialize(_distinct_rows(table), "rows")
+
+    def shared_keys(column: str) -> DataFrame:
+        holders = distinct.where(complete).groupBy(column).count()
+        return materialize(holders.where(F.col("count") > 1), "keys")
+
+    faults = [("duplicate_key", column) for column in unique] + [("orphan", c) for c in parents]
+    offending_keys = concurrently(
+        table.sparkSession,
+        *(partial(shared_keys, column) for column in unique),
+        *(partial(_unknown_keys, table, parent, column) for column, parent in parents.items()),
+    )
+    rows, outcome = distinct, F.when(~complete, "null_required")
+    for (fault, column), keys in zip(faults, offending_keys):
+        rows = flag_matches(rows, keys, [column], f"_{fault}_{column}")
+        outcome = outcome.when(F.col(f"_{fault}_{column}"), fault)
 
     def verdict(name: Column, row_count: Column) -> Column:
         return F.struct(name.alias("outcome"), row_count.cast("long").alias("row_count"))

@@ -1,13 +1,13 @@
 """Who the reports are about: breakdowns by sex and age."""
 
 from dataclasses import replace
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake import domain
 from caselake.operators.quantiles import histogram, quantile
+from caselake.operators.subtotals import with_subtotals
 from caselake.sources.lake import read_star
 from caselake.star import Star
 
@@ -26,14 +26,9 @@ def report_cube(star: Star) -> DataFrame:
     """Distinct and serious reports for every subset of drug, sex and age band."""
     banded = star.reports.withColumn("age_band", age_band(F.col("patient_age")))
     rows = replace(star, reports=banded).tally(*_CUBE, "seriousness")
-    subsets = [subset for size in range(len(_CUBE) + 1) for subset in combinations(_CUBE, size)]
-    # With the id in every grouping set, one pass leaves each report once in each of its cells.
-    members = rows.groupingSets(
-        [["safety_report_id", *subset] for subset in subsets], "safety_report_id", *_CUBE
-    ).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.bool_or(F.col("seriousness") == domain.SERIOUS_LABEL).alias("is_serious"),
-    )
+    in_cells = with_subtotals(rows, *_CUBE).groupBy("safety_report_id", "rolled_up", *_CUBE)
+    is_serious = F.bool_or(F.col("seriousness") == domain.SERIOUS_LABEL)
+    members = in_cells.agg(is_serious.alias("is_serious"))
     cells = members.groupBy("rolled_up", *_CUBE).agg(
         F.count("*").alias("reports"), F.count_if("is_serious").alias("serious_reports")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caselake.domain import TARGET_PRODUCTS
 from caselake.functions.expressions import percentage, round_half_even, total
 from caselake.operators.ranking import ascending, top_rows
+from caselake.operators.subtotals import with_subtotals
 from caselake.sources.lake import read_star
 from caselake.star import VIEW_COLUMNS, Star
 from caselake.workspace import materialize
@@ -36,6 +37,11 @@ def _sum_for(product: str, weight: str) -> Column:
     return total(F.when(F.col("drug_name") == product, F.col(weight)))
 
 
+def _with_total(rows: DataFrame) -> DataFrame:
+    """Each row once for its term, and once more with ``is_total`` for all terms together."""
+    return with_subtotals(rows, "reaction_term").withColumn("is_total", F.col("rolled_up") == 1)
+
+
 def _rank_below_total(per_term: DataFrame, k: int) -> DataFrame:
     """The grand total rides along as row 0 of the top-k, so the input is aggregated only once."""
     rankable = per_term.where(F.col("is_total") | F.col("reaction_term").isNotNull())
@@ -134,11 +140,8 @@ def report_shares(star: Star, products: Sequence[str] = TARGET_PRODUCTS, k: int
     """The top ``k`` terms by distinct reports, in percent of each product's reports."""
     drug = F.col("drug_name")
     rows = star.tally("drug_name", "reaction_term").where(drug.isin(list(products)))
-    report, report_and_term = ["safety_report_id"], ["safety_report_id", "reaction_term"]
-    mentions = rows.groupingSets([report_and_term, report], *report_and_term).agg(
-        (F.grouping("reaction_term") == 1).alias("is_total"),
-        F.array(*(F.bool_or(drug == product) for product in products)).alias("names"),
-    )
+    names = F.array(*(F.bool_or(drug == product) for product in products)).alias("names")
+    mentions = _with_total(rows).groupBy("safety_report_id", "is_total", "reaction_term").agg(names)
     per_term = mentions.groupBy("is_total", "reaction_term").agg(
         F.count("*").alias("overall"),
         F.array(*(F.count_if(F.col("names")[i]) for i in range(len(products)))).alias("with_term"),
@@ -152,10 +155,8 @@ def terms_by_indication(star: Star, k: int = 3) -> DataFrame:
     cleaned = replace(star, reactions=star.reactions.withColumn("indication", indication))
     group = ["drug_name", "indication"]
     rows = cleaned.tally(*group, "reaction_term").where(F.col("drug_name").isNotNull())
-    counts = rows.groupingSets([[*group, "reaction_term"], group], *group, "reaction_term").agg(
-        (F.grouping("reaction_term") == 1).alias("is_total"),
-        F.count_distinct("safety_report_id").alias("reports"),
-    )
+    by_term = _with_total(rows).groupBy(*group, "is_total", "reaction_term")
+    counts = by_term.agg(F.count_distinct("safety_report_id").alias("reports"))
     # A window holds one row per term of the dictionary, led by the total of its group.
     ranking = Window.partitionBy(group).orderBy(
         F.desc("is_total"), F.desc("reports"), "reaction_term"

@@ -1,6 +1,6 @@
 """Constraint checks for a star from storage that enforces none, and a load that makes them hold."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +10,27 @@ from caselake.operators.constraints import null_counts, orphans, repeated_values
 from caselake.operators.joins import union_all
 from caselake.sources.lake import Lake, StoredStar, read_staged_star
 from caselake.star import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, UNIQUE_KEYS, Star
-from caselake.workspace import concurrently, materialize
+from caselake.workspace import concurrently
 
 _KEYS = PRIMARY_KEYS | UNIQUE_KEYS
 
 
 def key_violations(star: Star) -> DataFrame:
     """Every value that breaks a primary key or a unique key, by ``constraint_name``."""
-    return union_all(
-        [
-            repeated_values(getattr(star, table), column, allow_null=name in UNIQUE_KEYS).select(
-                F.lit(name).alias("constraint_name"), "*"
-            )
-            for name, (table, column) in _KEYS.items()
-        ]
-    )
+
+    def violations(name: str) -> DataFrame:
+        table, column = _KEYS[name]
+        found = repeated_values(getattr(star, table), column, allow_null=name in UNIQUE_KEYS)
+        return found.select(F.lit(name).alias("constraint_name"), "*")
+
+    return _for_each_constraint(star, violations, _KEYS)
+
+
+def _for_each_constraint(
+    star: Star, violations: Callable[[str], DataFrame], names: Iterable[str]
+) -> DataFrame:
+    searches = (partial(violations, name) for name in names)
+    return union_all(concurrently(star.reactions.sparkSession, *searches))
 
 
 def missing_values(star: Star) -> DataFrame:
@@ -42,14 +48,14 @@ def missing_values(star: Star) -> DataFrame:
 
 def broken_references(star: Star) -> DataFrame:
     """Every fact once for each of its references that leads nowhere."""
-    return union_all(
-        [
-            orphans(star.reactions, getattr(star, parent), column).select(
-                F.lit(name).alias("constraint_name"), "reaction_id", "safety_report_id", "drug_id"
-            )
-            for name, (parent, column) in FOREIGN_KEYS.items()
-        ]
-    )
+
+    def violations(name: str) -> DataFrame:
+        parent, column = FOREIGN_KEYS[name]
+        return orphans(star.reactions, getattr(star, parent), column).select(
+            F.lit(name).alias("constraint_name"), "reaction_id", "safety_report_id", "drug_id"
+        )
+
+    return _for_each_constraint(star, violations, FOREIGN_KEYS)
 
 
 def load_valid_rows(star: Star, target: StoredStar) -> DataFrame:
@@ -63,14 +69,15 @@ def load_valid_rows(star: Star, target: StoredStar) -> DataFrame:
     def load(table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
         unique = [column for owner, column in _KEYS.values() if owner == table]
         verdicts = sort_out(getattr(star, table), REQUIRED_COLUMNS[table], unique, parents)
-        verdicts = materialize(verdicts, table)
         is_loaded = F.col("outcome") == "loaded"
-        concurrently(
+        loaded, rejected = concurrently(
             spark,
             partial(target.write, release, f"gold_{table}", verdicts.where(is_loaded)),
             partial(target.write, release, f"quarantine/{table}", verdicts.where(~is_loaded)),
         )
-        by_outcome = verdicts.groupBy(F.lit(f"staged_{table}").alias("table_name"), "outcome")
+        outcomes = rejected.select("outcome", "row_count")
+        outcomes = outcomes.union(loaded.select(F.lit("loaded"), F.lit(1)))
+        by_outcome = outcomes.groupBy(F.lit(f"staged_{table}").alias("table_name"), "outcome")
         return by_outcome.agg(F.sum("row_count").alias("row_count"))
 
     counts = concurrently(spark, partial(load, "drugs", {}), partial(load, "reports", {}))
