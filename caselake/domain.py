@@ -17,6 +17,15 @@ SEX_LABELS = {MALE: MALE_LABEL, FEMALE: FEMALE_LABEL}
 AGE_UNIT_YEARS = "801"
 YEARS_PER_AGE_UNIT = {"800": 10.0, AGE_UNIT_YEARS: 1.0, "802": 1 / 12, "804": 1 / 365.25}
 
+# The codes of a reaction's known outcomes, from the mildest to the gravest.
+OUTCOMES_BY_GRAVITY = {
+    "1": "recovered",
+    "2": "recovering",
+    "3": "not_recovered",
+    "4": "lasting_harm",
+    "5": "fatal",
+}
+
 # Inclusive bounds outside which a receipt year or an age is probably a data-entry fault.
 PLAUSIBLE_YEARS = (2000, 2025)
 PLAUSIBLE_AGES = (0, 120)

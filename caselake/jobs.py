@@ -86,7 +86,9 @@ from caselake.plans.signals.reaction_sets import (
     frequent_reaction_sets,
     reaction_hierarchy_rollup,
     reaction_pairs,
+    unlisted_reaction_terms,
 )
+from caselake.plans.signals.summaries import periodic_safety_summary, reaction_outcomes
 from caselake.plans.signals.timing import monthly_report_spikes, therapy_to_report_days
 from caselake.streaming.counts import stream_monthly_counts, stream_reaction_profile
 from caselake.streaming.layers import stream_dedup_records, stream_ingest_pages, stream_warehouse
@@ -140,6 +142,7 @@ __all__ = [
     "merge_drug_dimension",
     "merge_warehouse_loads",
     "monthly_report_spikes",
+    "periodic_safety_summary",
     "pivot_reaction_drug",
     "pivot_year_drug",
     "preview_rows",
@@ -147,6 +150,7 @@ __all__ = [
     "product_profile_clusters",
     "profile_similarity",
     "reaction_hierarchy_rollup",
+    "reaction_outcomes",
     "reaction_pairs",
     "reaction_profile",
     "reaction_syndromes",
@@ -178,6 +182,7 @@ __all__ = [
     "therapy_to_report_days",
     "top_reaction_rows",
     "top_reactions_for_drug",
+    "unlisted_reaction_terms",
     "verify_archive",
     "view_profile",
     "warehouse_sanity_report",

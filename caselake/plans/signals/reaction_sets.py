@@ -58,18 +58,26 @@ def recurring_term_sets(
     )
 
 
-def reports_by_dictionary_entry(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """For every dictionary row its depth and the distinct reports that reach it from below."""
+def _match_key(name: Column | str) -> Column:
+    return F.upper(F.trim(name))
+
 
-    def match_key(name: Column | str) -> Column:
-        return F.upper(F.trim(name))
+def terms_outside_dictionary(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The reported terms that match no dictionary row, with their reports and first receipt."""
+    cases = current_cases(corpus, terms=report.terms(), received=report.receive_date())
+    by_term = cases.withColumn("reaction_term", F.explode("terms")).groupBy("reaction_term")
+    counts = by_term.agg(F.count("*").alias("reports"), F.min("received").alias("first_received"))
+    return counts.join(dictionary, _match_key("reaction_term") == _match_key("term_name"), "anti")
 
+
+def reports_by_dictionary_entry(corpus: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For every dictionary row its depth and the distinct reports that reach it from below."""
     closure = ancestor_closure(dictionary.select("term_id", "parent_id"))
-    names = dictionary.select(F.col("term_id").alias("node"), match_key("term_name").alias("name"))
+    names = dictionary.select(F.col("term_id").alias("node"), _match_key("term_name").alias("name"))
     reach = skew_join(closure, names, ["node"]).select("name", F.col("ancestor").alias("term_id"))
 
     cases = current_cases(corpus, terms=report.terms(), is_serious=report.is_serious())
-    mentions = cases.withColumn("name", F.explode(F.transform("terms", match_key)))
+    mentions = cases.withColumn("name", F.explode(F.transform("terms", _match_key)))
     reached = skew_join(mentions, materialize(reach.distinct(), "reach"), ["name"])
     counts = (
         reached.select("safety_report_id", "is_serious", "term_id")
@@ -110,3 +118,9 @@ def reaction_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dictionary = read_table(spark, data_dir, "reaction_terms")
     return reports_by_dictionary_entry(read_corpus(spark, data_dir), dictionary)
+
+
+def unlisted_reaction_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reported terms that the dictionary lacks, and that the rollup therefore misses."""
+    dictionary = read_table(spark, data_dir, "reaction_terms")
+    return terms_outside_dictionary(read_corpus(spark, data_dir), dictionary)

@@ -41,3 +41,10 @@ counts AS (
     GROUP BY term_id)
 SELECT term_id, term_name, depth, coalesce(n, 0) AS reports, coalesce(grave, 0) AS serious_reports
 FROM reaction_terms JOIN depths USING (term_id) LEFT JOIN counts USING (term_id)"""
+
+UNLISTED_REACTION_TERMS_SQL = f"""WITH {CASES}
+SELECT reaction_term, count(*) AS reports, min(received) AS first_received
+FROM cases JOIN case_terms USING (id)
+WHERE upper(trim(reaction_term, ' '))
+    NOT IN (SELECT upper(trim(term_name, ' ')) FROM reaction_terms)
+GROUP BY reaction_term"""

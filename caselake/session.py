@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -25,8 +26,13 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Without ``master`` the launcher's choice holds."""
-    builder = SparkSession.builder.appName("caselake")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session, or join the running one.
+
+    The arguments win over what ``spark-submit`` was given, and that wins over the defaults.
+    """
+    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
+    # The launcher's settings can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll((DEFAULT_SETTINGS | chosen).items()))
+    launcher = SparkConf()
+    defaults = {key: value for key, value in DEFAULT_SETTINGS.items() if not launcher.contains(key)}
+    return SparkSession.builder.appName("caselake").config(map=defaults | chosen).getOrCreate()

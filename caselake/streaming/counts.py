@@ -19,7 +19,7 @@ from caselake.schemas import BIGINT, DATE, TEXT, record
 from caselake.sources.documents import parse_reports
 from caselake.sources.lake import Lake
 from caselake.sources.releases import KeyedTable
-from caselake.sources.tables import stream_table
+from caselake.sources.tables import DEFAULT_BATCH_BYTES, stream_table
 from caselake.streaming.runtime import start, upserting
 
 LATE_AFTER_DAYS = 90
@@ -82,12 +82,14 @@ def stream_reaction_profile(
     lake_dir: str | None = None,
     products: Sequence[str] = TARGET_PRODUCTS,
     k: int = 10,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the reaction profile up to date as raw records arrive, and return its final state.
 
     All terms are counted, not only the leading ones, because any of them may lead later.
     """
-    lake, raw = Lake(spark, lake_dir), stream_table(spark, data_dir, "raw_adverse_events")
+    lake = Lake(spark, lake_dir)
+    raw = stream_table(spark, data_dir, "raw_adverse_events", batch_bytes)
     start_pair_counts(raw, lake, products).awaitTermination()
     return live_profile(lake, products, k)
 
@@ -97,11 +99,13 @@ def stream_monthly_counts(
     data_dir: str,
     lake_dir: str | None = None,
     products: Sequence[str] = TARGET_PRODUCTS,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Count arriving records per target product and month received, and return the final counts.
 
     A record is late if it is loaded more than 90 days after it was received.
     """
-    lake, raw = Lake(spark, lake_dir), stream_table(spark, data_dir, "raw_adverse_events")
+    lake = Lake(spark, lake_dir)
+    raw = stream_table(spark, data_dir, "raw_adverse_events", batch_bytes)
     start_monthly_counts(raw, lake, products).awaitTermination()
     return monthly_count_table(lake).read()

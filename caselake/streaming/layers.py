@@ -14,7 +14,7 @@ from caselake.schemas import BIGINT, INT, TEXT, TIMESTAMP, WAREHOUSE, record
 from caselake.sources.documents import parse_reports
 from caselake.sources.lake import Lake
 from caselake.sources.pages import PAGE_KEY, envelope, page_records
-from caselake.sources.tables import stream_table
+from caselake.sources.tables import DEFAULT_BATCH_BYTES, stream_table
 from caselake.streaming.runtime import first_arrivals, start
 
 _UNWRAPPED = record(
@@ -111,14 +111,18 @@ def start_record_dedup(raw: DataFrame, lake: Lake, every: str | None = None) ->
 
 
 def stream_ingest_pages(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Unwrap response pages as they land and return the raw table that they were appended to.
 
     Copies of a page count once. There is no cap and no paging rule: a bad page stops nothing.
     """
     lake = Lake(spark, lake_dir)
-    start_page_ingest(stream_table(spark, data_dir, "response_pages"), lake).awaitTermination()
+    pages = stream_table(spark, data_dir, "response_pages", batch_bytes)
+    start_page_ingest(pages, lake).awaitTermination()
     return ingested_records(lake)
 
 
@@ -127,20 +131,26 @@ def stream_warehouse(
     data_dir: str,
     lake_dir: str | None = None,
     products: Sequence[str] = TARGET_PRODUCTS,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Flatten and clean raw records as they arrive; the table equals that of a batch build."""
-    lake, raw = Lake(spark, lake_dir), stream_table(spark, data_dir, "raw_adverse_events")
+    lake = Lake(spark, lake_dir)
+    raw = stream_table(spark, data_dir, "raw_adverse_events", batch_bytes)
     start_warehouse(raw, lake, products).awaitTermination()
     return _appended(lake, "streamed_warehouse", WAREHOUSE)
 
 
 def stream_dedup_records(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Pass each raw record on once, though several search terms or later loads deliver it again.
 
     Records compare as exact text, so two versions of a report are two records.
     """
     lake = Lake(spark, lake_dir)
-    start_record_dedup(stream_table(spark, data_dir, "raw_adverse_events"), lake).awaitTermination()
+    raw = stream_table(spark, data_dir, "raw_adverse_events", batch_bytes)
+    start_record_dedup(raw, lake).awaitTermination()
     return _appended(lake, "distinct_records", _DISTINCT_RECORDS)

@@ -15,7 +15,7 @@ from caselake.schemas import BIGINT, GOLD_REPORTS, INT, TEXT, record
 from caselake.sources.corpus import current_cases
 from caselake.sources.lake import Lake
 from caselake.sources.releases import KeyedTable
-from caselake.sources.tables import stream_table
+from caselake.sources.tables import DEFAULT_BATCH_BYTES, stream_table
 from caselake.streaming.runtime import start, upserting
 
 _CURRENT_REPORTS = StructType([*GOLD_REPORTS, *record(report_version=INT, record_id=BIGINT)])
@@ -103,7 +103,10 @@ class PairWatch:
 
 
 def stream_upsert_reports(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Maintain the report table from a stream of follow-ups and return it.
 
@@ -111,7 +114,8 @@ def stream_upsert_reports(
     older version that arrives late overwrites nothing.
     """
     lake = Lake(spark, lake_dir)
-    start_report_upserts(stream_table(spark, data_dir, "safety_reports"), lake).awaitTermination()
+    corpus = stream_table(spark, data_dir, "safety_reports", batch_bytes)
+    start_report_upserts(corpus, lake).awaitTermination()
     return report_table(lake).read()
 
 
@@ -121,11 +125,12 @@ def stream_pair_alerts(
     lake_dir: str | None = None,
     products: Sequence[str] = TARGET_PRODUCTS,
     min_reports: int = 3,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Alert as soon as a product and a reaction are in three serious reports; return all alerts.
 
     ``reports_at_alert`` is the number of different reports at the end of the triggering batch.
     """
     watch = PairWatch(Lake(spark, lake_dir), products, min_reports)
-    watch.start(stream_table(spark, data_dir, "safety_reports")).awaitTermination()
+    watch.start(stream_table(spark, data_dir, "safety_reports", batch_bytes)).awaitTermination()
     return watch.alerts().drop("alert_batch")

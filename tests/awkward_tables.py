@@ -97,7 +97,8 @@ class _Maker(random.Random):
 
     def document(self, ids):
         def reaction():
-            return self.rarely({"reactionmeddrapt": self.choice(TERMS)}, None)
+            term, outcome = self.choice(TERMS), self.choice([*"123456", "", None])
+            return self.rarely({"reactionmeddrapt": term, "reactionoutcome": outcome}, None)
 
         patient = {
             "patientonsetage": self.choice(AGES),

@@ -1,7 +1,9 @@
 """Field cleaning and JSON decoding, value by value. The damaged texts are made up."""
 
 import json
+import random
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,20 @@ def test_whole_number(results_of):
     assert results_of(whole_number, expected) == expected
 
 
+def test_whole_number_agrees_with_decimal_arithmetic_on_random_text(results_of):
+    def exact(text):
+        try:
+            number = Decimal(text)
+        except InvalidOperation:
+            return None
+        rounded = number.to_integral_value(ROUND_HALF_UP)
+        return int(rounded) if -(2**31) <= rounded < 2**31 else None
+
+    rng = random.Random(1)
+    texts = {"".join(rng.choices("00145599..e-+ ", k=rng.randint(1, 8))) for _ in range(20_000)}
+    assert results_of(whole_number, texts) == {text: exact(text) for text in texts}
+
+
 def test_only_exact_codes_get_a_label(results_of):
     expected = {"1": "Serious", "2": "Non-serious", **dict.fromkeys(["01", " 1", None], "Unknown")}
     assert results_of(lambda code: label(code, SERIOUSNESS_LABELS), expected) == expected

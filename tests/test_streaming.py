@@ -9,7 +9,7 @@ import pytest
 from caselake import jobs
 from caselake.sources.releases import KeyedTable
 from caselake.sources.tables import stream_table
-from caselake.streaming.counts import monthly_count_table, start_monthly_counts
+from caselake.streaming.counts import monthly_count_table, pair_count_table, start_monthly_counts
 from caselake.streaming.layers import ingested_records, quarantined_pages
 from caselake.streaming.reports import PairWatch
 from tests.awkward_tables import awkward_tables
@@ -53,6 +53,12 @@ def test_restarts_and_a_replay_change_nothing(name, lake, tmp_path):
     assert assert_agrees(result, tmp_path, sql_of(job), same_json)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, lake, awkward_dir):
+    result = jobs.stream_reaction_profile(spark, awkward_dir, lake.root, batch_bytes=1)
+    assert len(pair_count_table(lake).published()) == 3
+    assert assert_agrees(result, awkward_dir, sql_of(jobs.stream_reaction_profile))
+
+
 def test_each_record_passes_once(lake, tmp_path):
     table = "raw_adverse_events"
     rows, result = run_in_instalments(jobs.stream_dedup_records, table, lake, tmp_path)
