@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.joins import skew_join
-from caselake.workspace import materialize
+from caselake.workspace import materialize, spread
+
+_FIRST_ITEMS_PER_STRIP = 128
 
 
 def weighted_baskets(rows: DataFrame, items: str, measures: Sequence[str] = ()) -> DataFrame:
@@ -31,16 +33,45 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> li
     without their subsets being listed.
     """
     measures = [name for name in baskets.columns if name != "items"]
-    sums = [F.sum(name).alias(name) for name in measures]
-    levels, itemset = [], []
-    occurrences = baskets.withColumnRenamed("items", "later_items")
-    for size in range(1, max_size + 1):
-        itemset = [*itemset, f"item_{size}"]
-        extended = occurrences.select("*", F.posexplode("later_items").alias("at", itemset[-1]))
-        counted = extended.groupBy(itemset).agg(*sums)
-        levels.append(materialize(counted.where(F.col("support") >= min_support), "itemsets"))
 
-        survivors = skew_join(extended, levels[-1].select(itemset), itemset, "left_semi")
-        rest = F.slice("later_items", F.col("at") + 2, F.size("later_items"))
-        occurrences = survivors.select(*itemset, *measures, rest.alias("later_items"))
+    def frequent(occurrences: DataFrame, itemset: list[str]) -> DataFrame:
+        counted = occurrences.groupBy(itemset).agg(*(F.sum(name).alias(name) for name in measures))
+        return materialize(counted.where(F.col("support") >= min_support), "itemsets")
+
+    itemset = ["item_1"]
+    levels = [frequent(baskets.withColumn("item_1", F.explode("items")), itemset)]
+    strips = spread(_rarest_first(_in_strips(baskets), levels[0]))
+    extended = _extended(strips, "item_1").where(F.col("at") % F.col("strips") == F.col("strip"))
+    for size in range(2, max_size + 1):
+        rest = F.slice("items", F.col("at") + 2, F.size("items")).alias("items")
+        extended = _extended(extended.select(*itemset, *measures, rest), f"item_{size}")
+        itemset = [*itemset, f"item_{size}"]
+        level = frequent(extended, itemset)
+        extended = skew_join(extended, level.select(itemset), itemset, "left_semi")
+        ascending = F.sort_array(F.array(*itemset))
+        levels.append(level.withColumns({name: ascending[i] for i, name in enumerate(itemset)}))
     return levels
+
+
+def _extended(occurrences: DataFrame, item: str) -> DataFrame:
+    return occurrences.select("*", F.posexplode("items").alias("at", item))
+
+
+def _in_strips(baskets: DataFrame) -> DataFrame:
+    """A long basket several times over, so that different tasks start from different items."""
+    counted = baskets.withColumn("strips", F.ceil(F.size("items") / _FIRST_ITEMS_PER_STRIP))
+    return counted.withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+
+
+def _rarest_first(baskets: DataFrame, frequent_items: DataFrame) -> DataFrame:
+    """The baskets with only their frequent items, from rare to common.
+
+    A frequent set nearly always ends in a common item, so few items are left to extend it with.
+    """
+    numbered = baskets.withColumn("basket", F.monotonically_increasing_id())
+    entries = numbered.withColumn("item", F.explode("items")).drop("items")
+    supports = frequent_items.select("item_1", "support").toDF("item", "item_support")
+    items = F.sort_array(F.collect_list(F.struct("item_support", "item")))["item"].alias("items")
+    rated = skew_join(entries, supports, ["item"])
+    trimmed = rated.groupBy(numbered.drop("items").columns).agg(items)
+    return materialize(trimmed.where(F.size("items") > 1).drop("basket"), "baskets")

@@ -128,7 +128,9 @@ def test_ancestors_stop_at_cycles_and_unknown_parents(spark, rng):
     assert bag(ancestor_closure(frame(spark, "n int, p int", parents.items()))) == Counter(expected)
 
 
-def test_frequent_itemsets_count_long_baskets_in_full(spark, rng):
+@pytest.mark.parametrize("strip", [4, 128])
+def test_frequent_itemsets_count_long_baskets_in_full(spark, rng, strip, monkeypatch):
+    monkeypatch.setattr("caselake.operators.itemsets._FIRST_ITEMS_PER_STRIP", strip)
     baskets = [rng.sample(range(9), rng.randrange(6)) for _ in range(150)]
     baskets += [list(range(5, 25))] * 5 + [[0, 1, *range(100, 130)]]
     rows = frame(spark, "basket array<int>", [(basket,) for basket in baskets])
