@@ -68,6 +68,7 @@ def _rarest_first(baskets: DataFrame, frequent_items: DataFrame) -> DataFrame:
 
     A frequent set nearly always ends in a common item, so few items are left to extend it with.
     """
+    # The baskets are read from files, so a retried task gives them the same numbers.
     numbered = baskets.withColumn("basket", F.monotonically_increasing_id())
     entries = numbered.withColumn("item", F.explode("items")).drop("items")
     supports = frequent_items.select("item_1", "support").toDF("item", "item_support")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselake.operators.constraints import ConstraintViolation
@@ -66,25 +66,25 @@ class Star:
         facts, or one stored millions of times, enters the join as a handful of rows.
         """
 
-        def counted(table: DataFrame, weight: str, *keys: str) -> DataFrame:
-            own = [name for name in columns if name in table.columns and name not in keys]
-            return table.groupBy(*keys, *own).agg(F.count("*").alias(weight))
+        def counted(table: DataFrame, key: str, weight: Column) -> DataFrame:
+            own = [name for name in columns if name in table.columns and name != key]
+            return table.groupBy(key, *own).agg(weight)
 
-        drugs = counted(self.drugs, "_drugs", "drug_id")
-        reports = counted(self.reports, "_reports", "safety_report_id")
-        facts = self.reactions.withColumn("_facts", F.lit(1))
+        # Drugs are joined first, so that a filter on them thins the facts before any shuffle.
+        drugs = counted(self.drugs, "drug_id", F.count("*").alias("_facts"))
+        facts = skew_join(self.reactions, drugs, ["drug_id"])
+        reports = counted(self.reports, "safety_report_id", F.count("*").alias("_reports"))
         only_report_ids = set(columns).isdisjoint(self.reports.columns)
         if only_report_ids and self.checked:
             # Every fact has exactly one report, so the large join can be left out.
-            reported = facts.withColumn("_reports", F.lit(1))
+            joined = facts.withColumn("_reports", F.lit(1))
         elif only_report_ids and fits_broadcast(reports):
-            reported = facts.join(F.broadcast(reports), "safety_report_id")
+            joined = facts.join(F.broadcast(reports), "safety_report_id")
         else:
-            facts = counted(self.reactions, "_facts", "safety_report_id", "drug_id")
-            reported = facts.join(reports, "safety_report_id")
-        weight = F.col("_facts") * F.col("_reports") * F.col("_drugs")
-        joined = skew_join(reported, drugs, ["drug_id"])
-        return joined.select("safety_report_id", *columns, weight.alias("view_rows"))
+            facts = counted(facts, "safety_report_id", F.sum("_facts").alias("_facts"))
+            joined = facts.join(reports, "safety_report_id")
+        view_rows = F.col("_facts") * F.col("_reports")
+        return joined.select("safety_report_id", *columns, view_rows.alias("view_rows"))
 
     def enforce(self) -> None:
         """Raise ``ConstraintViolation``, with examples, unless every constraint holds.

@@ -62,6 +62,11 @@ def test_an_analysis_scans_each_table_once(spark, sample_dir, name):
     assert plan_of(getattr(jobs, name)(spark, sample_dir)).count("FileScan") == 3
 
 
+def test_a_product_filter_reaches_the_scan_of_the_drugs(verbose_spark, sample_dir):
+    plan = plan_of(jobs.top_reactions_for_drug(verbose_spark, sample_dir, product="WAKIX"))
+    assert "EqualTo(drug_name,WAKIX)" in plan
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark):
     rows = spark.range(0, 100, numPartitions=4).withColumn("group", F.col("id") % 2)
     plan = plan_of(top_rows_per_group(rows, ["group"], ["id"], 3, "rank"))
