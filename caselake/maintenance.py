@@ -94,8 +94,10 @@ def sql(spark: SparkSession, lake_dir: str, query: str) -> DataFrame:
 
 
 def superseded(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """List the folders of replaced releases of the layers, for a retention policy to expire."""
+    """List the layers' replaced and never published folders, for a retention policy to expire."""
     lake = Lake(spark, lake_dir)
-    layers = (lake.pages, lake.archive, lake.raw, lake.warehouse, lake.gold, lake.loaded_star)
-    folders = [(folder,) for layer in layers for folder in layer.superseded()]
-    return spark.createDataFrame(folders, "folder string")
+    folders = []
+    for layer in (lake.pages, lake.archive, lake.raw, lake.warehouse, lake.gold, lake.loaded_star):
+        folders += [(folder, "replaced") for folder in layer.superseded()]
+        folders += [(folder, "unpublished") for folder in layer.unpublished()]
+    return spark.createDataFrame(folders, "folder string, state string")

@@ -15,17 +15,21 @@ class Cooccurrence:
     ``sets`` maps a dimension to an array without nulls or repeats. Each array gets a null element
     that means "anything", so one aggregation yields the joint counts and every margin. Tasks
     count before they shuffle, and the stored result grows with the vocabularies, not the rows.
-    Counts are kept apart by the non-null columns in ``strata``.
+    Counts are kept apart by the non-null columns in ``strata``. Those below ``min_count`` are not
+    stored; the margins of a stored count are at least as large, so they are all there.
     """
 
-    def __init__(self, rows: DataFrame, strata: Sequence[str] = (), **sets: Column | str):
+    def __init__(
+        self, rows: DataFrame, strata: Sequence[str] = (), min_count: int = 1, **sets: Column | str
+    ):
         self.strata = list(strata)
         self.dimensions = list(sets)
         padded = [F.array_append(array, F.lit(None)).alias(name) for name, array in sets.items()]
         combinations = rows.select(*strata, *padded)
         for name in sets:
             combinations = combinations.withColumn(name, F.explode_outer(name))
-        self._counts = materialize(combinations.groupBy(*strata, *sets).count(), "counts")
+        counts = combinations.groupBy(*strata, *sets).count()
+        self._counts = materialize(counts.where(F.col("count") >= min_count), "counts")
 
     def counts(self, name: str, *dimensions: str) -> DataFrame:
         """The number of rows, as ``name``, per stratum and combination of ``dimensions``."""

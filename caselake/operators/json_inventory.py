@@ -33,7 +33,6 @@ _TYPE_NAMES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -68,11 +67,12 @@ def _typed_paths(root: object) -> list[tuple[str, type]]:
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     layout = to_arrow_schema(_SUMMARY)
+    decoder = json.JSONDecoder(parse_int=float)
     for batch in batches:
         occurrences, documents, first_seen, last_seen = Counter(), Counter(), {}, {}
         in_time_order = batch.sort_by(batch.schema.names[1])
         for text, seen_at in zip(*in_time_order.to_pydict().values()):
-            found = _typed_paths(json.loads(text))
+            found = _typed_paths(decoder.decode(text))
             present = dict.fromkeys(found, seen_at)
             occurrences.update(found)
             documents.update(present.keys())

@@ -7,7 +7,7 @@ from caselake.functions.expressions import round_half_even, total
 from caselake.operators.joins import lookup_join
 from caselake.operators.ranking import ascending, top_rows
 from caselake.sources.lake import read_star
-from caselake.star import VIEW_COLUMNS, VIEW_NAME, Star
+from caselake.star import VIEW_COLUMNS, Star
 
 _JOIN_KEYS = ("safety_report_id", "drug_id")
 _DIMENSIONS = ["drug_name", "seriousness", "receive_year"]
@@ -92,7 +92,9 @@ def _listing_order() -> Column:
     return F.when(is_year, F.col("value").try_cast("long")).otherwise(-F.col("row_count"))
 
 
-def star_analysis_view(spark: SparkSession, data_dir: str, name: str = VIEW_NAME) -> DataFrame:
+def star_analysis_view(
+    spark: SparkSession, data_dir: str, name: str = "star_analysis_view"
+) -> DataFrame:
     """Expose the star as one flat view called ``name`` for SQL users, and return its rows."""
     return read_star(spark, data_dir).register(name)
 

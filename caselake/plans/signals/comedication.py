@@ -48,13 +48,13 @@ def combination_rates(
     targets = listed("products", products)
     table = Cooccurrence(
         cases.where(F.size("terms") > 0),
+        min_count=min_reports,
         drug_name=targets,
         other_drug=F.array_except("products", targets),
         reaction_term="terms",
     )
-    triples = table.counts("reports", *table.dimensions).where(F.col("reports") >= min_reports)
     counted = table.attach(
-        triples,
+        table.counts("reports", *table.dimensions),
         pair_reports=["drug_name", "other_drug"],
         target=["drug_name"],
         target_with_term=["drug_name", "reaction_term"],

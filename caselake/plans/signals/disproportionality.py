@@ -51,8 +51,9 @@ def _cells(data_type: str) -> list[Column]:
 
 def pair_measures(corpus: DataFrame, min_reports: int = 3) -> DataFrame:
     """The cells, ratios and chi-square of every pair in at least ``min_reports`` reports."""
-    table = Cooccurrence(informative_cases(corpus), drug_name="products", reaction_term="terms")
-    pairs = table.counts("a", *PAIR).where(F.col("a") >= min_reports)
+    cases = informative_cases(corpus)
+    table = Cooccurrence(cases, min_count=min_reports, drug_name="products", reaction_term="terms")
+    pairs = table.counts("a", *PAIR)
     a, b, c, d = cells = _cells("double")
     odds_ratio = F.try_divide(a * d, b * c)
     standard_error = F.sqrt(sum(F.try_divide(F.lit(1), cell) for cell in cells))

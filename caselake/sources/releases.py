@@ -76,6 +76,15 @@ class Releases:
         """The published folders that new readers no longer use."""
         return [self.folder(release) for release in self.published()[:-1]]
 
+    def unpublished(self) -> list[str]:
+        """The folders of drafts: abandoned ones, and that of a job which is writing right now."""
+        published = set(self.published())
+        written = files.matching(self.spark, self.root, self._folder_pattern())
+        return [folder for folder in written if folder.rpartition("=")[2] not in published]
+
+    def _folder_pattern(self) -> str:
+        return "release=*"
+
     def _marker(self, release: str) -> str:
         return f"{self.root}/_published/{release}.json"
 
@@ -131,9 +140,12 @@ class PartitionedTable(Releases):
     def superseded(self) -> list[str]:
         return self._folders()[1]
 
+    def _folder_pattern(self) -> str:
+        return f"{self.column}=*/release=*"
+
     def _folders(self) -> tuple[list[str], list[str]]:
         published = set(self.published())
-        written = files.matching(self.spark, self.root, f"{self.column}=*/release=*")
+        written = files.matching(self.spark, self.root, self._folder_pattern())
         folders = [folder for folder in written if folder.rpartition("=")[2] in published]
         if not self.replacing:
             return folders, []

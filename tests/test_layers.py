@@ -17,7 +17,7 @@ from caselake.plans.quality.flattening import records_without_rows
 from caselake.plans.quality.reconciliation import reconcile, warehouse_figures
 from caselake.sources.lake import Lake
 from caselake.sources.releases import NotPublished
-from tests.builders import bag, files_in, page, raw_frame, report, write_table
+from tests.builders import bag, files_in, page, raw_frame, raw_rows, report, write_table
 from tests.edge_reports import EDGE_REPORTS, TWO_SPELLINGS
 
 CONFLICTING = {**TWO_SPELLINGS, "serious": "2"}
@@ -210,3 +210,25 @@ def test_a_checked_load_stores_every_row_somewhere(spark, lake, awkward_dir):
         rejected = lake.loaded_star.table(f"quarantine/{table}").groupBy("outcome").sum("row_count")
         stored = dict(rejected.collect(), loaded=lake.loaded_star.table(f"gold_{table}").count())
         assert stored == {o: n for name, o, n in outcomes if name == f"staged_{table}"}
+
+
+def test_a_rebuild_with_new_rules_leaves_no_old_row(spark, lake, tmp_path):
+    write_table(tmp_path, "raw_adverse_events", raw_rows(EDGE_REPORTS))
+    write_table(tmp_path, "product_catalog", [(1, "Aspirin"), (2, "ASPIRIN"), (3, None)])
+    jobs.build_warehouse(spark, str(tmp_path), lake.root)
+    jobs.rebuild_warehouse_for_catalog(spark, str(tmp_path), lake.root)
+    assert bag(lake.warehouse.read(), "drug_name") == {"ASPIRIN": 2}
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("current_reports", "current_reports"),
+        ("report_version_history", "report_version_history"),
+        ("report_feature_table", "report_features"),
+        ("dropped_records", "quarantine/dropped_records"),
+    ],
+)
+def test_side_tables_are_stored_in_the_lake(spark, lake, awkward_dir, name, table):
+    returned = getattr(jobs, name)(spark, awkward_dir, lake.root)
+    assert lake.table(table).read().count() == returned.count() > 0

@@ -76,3 +76,9 @@ def test_rankings_take_a_product_and_a_length(spark, sample_dir):
     counts = jobs.drug_reaction_counts(spark, sample_dir).where("drug_name = 'WAKIX'").collect()
     ranking = jobs.top_reactions_for_drug(spark, sample_dir, product="WAKIX", k=3).collect()
     assert [row.n for row in sorted(ranking)] == sorted((row.n for row in counts), reverse=True)[:3]
+
+
+def test_the_view_is_registered_under_the_given_name(spark, sample_dir):
+    rows = jobs.star_analysis_view(spark, sample_dir, name="my_view")
+    assert spark.catalog.getTable("my_view").isTemporary
+    assert spark.sql("SELECT count(*) FROM my_view").first()[0] == rows.count()

@@ -31,6 +31,7 @@ def test_a_draft_is_invisible_and_old_releases_stay_readable(spark, tmp_path, ro
     assert bag(first) == {("a", 1): 1}
     assert before.items() <= files_in(tmp_path).items()
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True]
+    assert bag(spark.read.parquet(*table.unpublished())) == {("abandoned", 0): 1}
 
 
 def test_partitions_are_replaced_one_by_one(spark, tmp_path, rows, monkeypatch):
@@ -43,7 +44,7 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path, rows, monkeypatch):
         crash_before_publishing.setattr(table, "publish", lambda release: None)
         table.write(rows(("007", 9)))
     assert bag(table.read(SCHEMA)) == {("007", 1): 1, (odd, 3): 1}
-    assert len(table.superseded()) == 1
+    assert len(table.superseded()) == len(table.unpublished()) == 1
 
 
 def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(spark, tmp_path, rows):
