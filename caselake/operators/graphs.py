@@ -53,7 +53,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("node", "neighbour")).alias("node"), F.least(*tickets).alias("offer")
     )
     leaders = offers.groupBy("node").agg(F.min("offer")["holder"].alias("leader"))
-    return materialize(leaders, "leaders")
+    # Following each leader to its own leader shortens chains by two thirds instead of a half.
+    followed = skew_join(leaders, leaders.toDF("leader", "next"), ["leader"])
+    return materialize(followed.select("node", F.col("next").alias("leader")), "leaders")
 
 
 def ancestor_closure(parents: DataFrame) -> DataFrame:
