@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
         raise OSError(f"could not create {path}")
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent`` that is removed when the block is left."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

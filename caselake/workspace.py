@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,12 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in a folder that this run creates and that goes away when the run ends."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _run_folders_lock:
         if owner not in _run_folders:
             _run_folders[owner] = files.make_temporary_folder(spark, parent, "caselake")
-    return f"{_run_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[owner]
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
@@ -47,10 +52,19 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     The result has no lineage and outlives lost executors. Spark also sees its true size, so it
     is broadcast in a join only when it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables are removed when the block is left."""
+    with files.passing_folder(spark, _run_folder(spark), "interim") as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def spread(stored: DataFrame) -> DataFrame:
