@@ -20,25 +20,38 @@ _HELP = {
 }
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a job, or one of the maintenance commands under ``lake``."""
+    run_command(build_parser(), arguments)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, and the maintenance commands under ``lake``."""
-    parser = argparse.ArgumentParser(prog="caselake", description="Adverse-event jobs on Spark.")
+    return job_parser("caselake", "Adverse-event jobs on Spark.", jobs, lake=maintenance)
+
+
+def job_parser(
+    program: str, description: str, module: types.ModuleType, **groups: types.ModuleType
+) -> argparse.ArgumentParser:
+    """A parser for the functions that ``module`` exports, and those of ``groups`` by group."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="command")
-    lake = commands.add_parser("lake", help="Maintain or query an existing lake.")
-    lake_commands = lake.add_subparsers(required=True, metavar="command")
-    for name in maintenance.__all__:
-        _add_command(lake_commands.add_parser, getattr(maintenance, name))
-    for name in jobs.__all__:
-        _add_command(commands.add_parser, getattr(jobs, name))
+    for title, members in groups.items():
+        group = commands.add_parser(title, help=inspect.getdoc(members).splitlines()[0])
+        group_commands = group.add_subparsers(required=True, metavar="command")
+        for name in members.__all__:
+            _add_command(group_commands.add_parser, getattr(members, name))
+    for name in module.__all__:
+        _add_command(commands.add_parser, getattr(module, name))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it as Parquet.
 
     Missing input, a bad argument, a failed pull or a refusal to publish exits with status 1.
     """
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     run, output, show = map(options.pop, ("run", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("caselake").setLevel(logging.INFO)
