@@ -10,7 +10,7 @@ Operators read ``doc_id`` and ``text``. Unless one says otherwise:
 - An empty table gives an empty result with the usual columns.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,20 +43,12 @@ def document_key() -> list[Column]:
     ]
 
 
-def attach(
-    docs: DataFrame, results: DataFrame, how: str = "left", key: Sequence[Column] = ()
-) -> DataFrame:
-    """Join ``results``, which have one row per ``key`` (by default ``KEY``), to ``docs``."""
-    wrapped = docs.select(*(key or document_key()), F.struct("*").alias("_row"))
-    on = wrapped.columns[:-1]
-    added = [name for name in results.columns if name not in on]
+def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``results``, which have at most one row per ``KEY``, to ``docs``."""
+    wrapped = docs.select(*document_key(), F.struct("*").alias("_row"))
+    added = [name for name in results.columns if name not in KEY]
     own = [F.col("_row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return skew_join(wrapped, results, on, how).select(*own, *added)
-
-
-def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
-    """Add the named fields of the struct ``result`` as columns."""
-    return rows.withColumns({name: result[name] for name in names})
+    return skew_join(wrapped, results, KEY, how).select(*own, *added)
 
 
 @contextmanager

@@ -1,15 +1,47 @@
 """Each operator applied to the whole of its table in a data folder, with production settings.
 
-The jobs return one compact, comparable record per row, with digests in place of long outputs.
-Call the operators themselves for the texts, ids and spans.
+The jobs return compact, comparable records, with digests in place of long outputs. Call the
+operators themselves for the texts, ids and spans.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.llm import bpe, language, neighbours, quality
 from caselake.llm.documents import text_bytes
+from caselake.llm.licenses import scan_licenses
 from caselake.llm.near_duplicates import group_near_duplicates
+from caselake.llm.packing import pack_documents
+from caselake.llm.pii import redact, train_span_model
+from caselake.llm.pii_examples import synthetic_examples
 from caselake.llm.repeats import remove_repeats
+from caselake.llm.urls import judge_urls
+from caselake.llm.vocabulary import load_vocabulary
+from caselake.llm.web import opts_out
+
+__all__ = [
+    "repeated_passages",
+    "token_round_trip",
+    "embedding_neighbours",
+    "text_languages",
+    "packed_pieces",
+    "quality_verdicts",
+    "license_matches",
+    "url_verdicts",
+    "personal_data",
+    "near_duplicate_groups",
+]
+
+# The address policy, as host, path and verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -29,6 +61,115 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = 100)
     )
 
 
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    vocabulary = load_vocabulary(tokenizer)
+    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 5, relaxation: float = 1.5, query_step: int = 50
+) -> DataFrame:
+    """The nearest of all embeddings to each one whose id is a multiple of ``query_step``."""
+    vectors = read(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % query_step == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), queries, k, relaxation)
+
+
+def text_languages(
+    spark: SparkSession, data_dir: str, wanted: Sequence[str] | None = None
+) -> DataFrame:
+    """The language of every document and every web page; a row has one of the two ids."""
+    docs, pages = read(spark, data_dir, "documents"), read(spark, data_dir, "pages")
+    evidence = docs.select("doc_id", *language.document_evidence()).unionByName(
+        pages.select("page_id", *language.page_evidence()), allowMissingColumns=True
+    )
+    verdicts = language.identify_languages(evidence, language.train_text_model(docs), wanted)
+    return verdicts.select(
+        "doc_id", "page_id", "host", "declared", "text_language", "language", "confidence", "kept"
+    )
+
+
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    tiers: Sequence[int] = (256, 512, 1024),
+    tokenizer: str | None = None,
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    docs = read(spark, data_dir, "documents")
+    return pack_documents(docs, load_vocabulary(tokenizer), tiers).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "context_size",
+        "step_id",
+    )
+
+
+def quality_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    stratum: str = "lang",
+    max_false_rejection: float = 0.05,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Each document's quality measures, and its verdict under cutoffs certified on ``labels``."""
+    measures = quality.measure_documents(read(spark, data_dir, "documents"), stratum)
+    labels = read(spark, data_dir, "labels")
+    cutoffs = quality.calibrate(measures, labels, max_false_rejection, confidence)
+    return quality.judge(measures, cutoffs).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
+    )
+
+
+def license_matches(spark: SparkSession, data_dir: str, min_coverage: float = 0.7) -> DataFrame:
+    """Every licence text or notice with its span, and a row of nulls for a document without."""
+    scanned = scan_licenses(read(spark, data_dir, "documents"), min_coverage=min_coverage)
+    return scanned.select("doc_id", F.inline_outer("licenses"))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[Sequence[str]] = URL_RULES
+) -> DataFrame:
+    """Allow or block every page: by the rules, or else by whether its address ever opted out."""
+    pages = read(spark, data_dir, "pages")
+    policy = spark.createDataFrame(list(rules), "host string, path string, verdict string")
+    judged = judge_urls(pages.select("page_id", "url"), policy, pages.where(opts_out("html")))
+    return judged.drop("url")
+
+
+def personal_data(spark: SparkSession, data_dir: str, min_precision: float = 0.97) -> DataFrame:
+    """The spans of personal data in each document, with counts of those the fixed rules find."""
+
+    def written(spans: Column) -> Column:
+        parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda it: it["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["base"])
+    return redact(docs, train_span_model(synthetic_examples(docs), min_precision)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(written(base), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     groups = group_near_duplicates(read(spark, data_dir, "documents"), min_percent)
