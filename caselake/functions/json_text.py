@@ -1,14 +1,19 @@
 """Reading JSON text whose shape is usually, but not always, the expected one.
 
-``from_json`` is the fastest parser Spark has because it skips what is not asked for, but one
-stray scalar in a list of objects makes it lose the whole list. The variant type copes with any
-shape at up to three times the cost. So every text takes the fast way first, and only the few
-irregular ones are parsed again as variants.
+``from_json`` is fast because it skips what is not asked for, but one stray scalar in a list of
+objects makes it lose the whole list. So every text takes the fast way first, and only the few
+irregular ones are taken apart again, one level at a time. Both ways use the same parser, so a
+value means the same in either.
+
+Asked for text, the parser returns a string without its quotes and anything else as JSON. To tell
+the two apart, the slow way first marks all strings.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from caselake.functions.expressions import using
 from caselake.schemas import TEXT, record
@@ -16,67 +21,96 @@ from caselake.schemas import TEXT, record
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "irregular",
 }
 
+# Random, so that no input holds them by accident or by design. They never reach a result.
+_OPEN, _CLOSE, _STRING_MARK, _NUMBER_MARK = (f"m{uuid.uuid4().hex[-15:]}" for _ in range(4))
 
-def _enclosed(text: Column) -> Column:
-    """Both parsers ignore whatever follows the first value; inside an envelope they cannot."""
-    return F.concat(F.lit('{"value":'), text, F.lit(',"read_to_the_end":true}'))
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    envelope = record(value=data_type, read_to_the_end=BooleanType(), irregular=TEXT)
-    return F.from_json(_enclosed(text), envelope, _STANDARD_JSON)
-
-
-def _is_whole(envelope: Column) -> Column:
-    return F.try_variant_get(envelope, "$.read_to_the_end", "boolean").isNotNull()
-
-
-def _any_shape(text: Column, path: str, type_name: str) -> Column:
-    return using(
-        F.try_parse_json(_enclosed(text)),
-        lambda envelope: F.when(
-            _is_whole(envelope), F.try_variant_get(envelope, f"$.value{path}", type_name)
-        ),
-    )
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_IN_STRING}"(?=\s*+:))*+")({_IN_STRING}")'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_IN_STRING}")*+)([0-9eE.+-]++)'
+# The parser passes fractions through a double, which may alter those that look like this.
+_FRAGILE_NUMBER = r"[0-9](?:[eE][-+]?[0-9]|[0-9.]{15})"
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON value, of any kind. Never null."""
-    return _is_whole(F.try_parse_json(_enclosed(text)))
+    return _parsed(text, TEXT).isNotNull()
 
 
 def decode(text: Column, data_type: DataType) -> Column:
     """``text`` as a value of a type made of structs, arrays and strings.
 
     Null unless the text is exactly one valid JSON value of the right kind. Within it, numbers
-    read as text, and a member or element of the wrong shape is null without harming the rest.
+    read as text, a member or element of the wrong shape is null without harming the rest, and
+    of members with one name the last counts.
     """
-    return using(
-        _typed(text, data_type),
-        lambda typed: F.when(
-            typed["irregular"].isNull() & typed["read_to_the_end"], typed["value"]
-        ).otherwise(_any_shape(text, "", data_type.simpleString())),
-    )
+    piecemeal = _piecemeal(_parsed(_with_marked_strings(text), TEXT)[0], data_type)
+    return F.coalesce(_parsed(text, data_type), F.array(piecemeal))[0]
 
 
 def element_texts(text: Column, decoded: Column, member: str | None = None) -> Column:
     """One line of JSON for each element of the array that is ``text``, or its ``member``.
 
-    ``decoded`` is the same array as :func:`decode` gives it with struct elements. Its nulls
-    reveal elements that are no objects, which the fast parser would return without quotes.
+    Each is equal to its element as a JSON value, to the last digit of every number. ``decoded``
+    is the same array as :func:`decode` gives it with struct elements. Its nulls reveal elements
+    that are no objects, which the fast way would return without quotes.
     """
-    texts = ArrayType(TEXT)
-    if member:
-        objects = _typed(text, record(**{member: texts}))["value"][member]
-    else:
-        objects = _typed(text, texts)["value"]
-    mixed = F.transform(
-        _any_shape(text, f".{member}" if member else "", "array<variant>"),
-        lambda element: F.coalesce(F.to_json(element), F.lit("null")),
-    )
-    return F.when(F.forall(decoded, lambda element: element.isNotNull()), objects).when(
-        decoded.isNotNull(), mixed
+
+    def elements(source: Column) -> Column:
+        if member:
+            return _parsed(source, record(**{member: ArrayType(TEXT)}))[0][member]
+        return _parsed(source, ArrayType(TEXT))[0]
+
+    def restored(element: Column) -> Column:
+        bare = F.regexp_replace(element, f'"?{_NUMBER_MARK}"?|{_STRING_MARK}', "")
+        quoted = F.regexp_replace(F.to_json(F.array(bare)), r"\A\[|\]\z", "")
+        is_string = element.startswith(_STRING_MARK)
+        return F.when(element.isNull(), "null").when(is_string, quoted).otherwise(bare)
+
+    wrapped = f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"'
+    marked = F.regexp_replace(_with_marked_strings(text), _NEXT_NUMBER, wrapped)
+    plain = F.forall(decoded, lambda element: element.isNotNull()) & ~text.rlike(_FRAGILE_NUMBER)
+    return F.when(plain, elements(text)).when(
+        decoded.isNotNull(), F.transform(elements(marked), restored)
     )
+
+
+def _parsed(text: Column, data_type: DataType) -> Column:
+    """An array of the one value in ``text``; null unless it is valid and wholly fits the type.
+
+    The parser ignores whatever follows a first value. So the text is read inside an envelope,
+    which must come out with exactly its own two members.
+    """
+    enclosed = F.concat(F.lit(f'{{"members":{{"{_OPEN}":'), text, F.lit(f',"{_CLOSE}":null}}}}'))
+    envelope = record(members=MapType(TEXT, data_type), irregular=TEXT)
+
+    def content(parsed: Column) -> Column:
+        whole = F.map_keys(parsed["members"]) == F.lit([_OPEN, _CLOSE])
+        return F.when(parsed["irregular"].isNull() & whole, F.array(parsed["members"][_OPEN]))
+
+    return using(F.from_json(enclosed, envelope, _STANDARD_JSON), content)
+
+
+def _with_marked_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+
+
+def _piecemeal(marked: Column, data_type: DataType) -> Column:
+    """A value from its marked text: each container is split into texts, and each part in turn."""
+
+    def split(opening: str, shallow: DataType) -> Column:
+        return F.when(marked.startswith(opening), F.from_json(marked, shallow, _STANDARD_JSON))
+
+    def assembled(members: Column) -> Column:
+        fields = (_piecemeal(members[it.name], it.dataType).alias(it.name) for it in data_type)
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    if isinstance(data_type, StructType):
+        return using(split("{", record(**dict.fromkeys(data_type.names, TEXT))), assembled)
+    if isinstance(data_type, ArrayType):
+        parts = split("[", ArrayType(TEXT))
+        return F.transform(parts, lambda part: _piecemeal(part, data_type.elementType))
+    return F.replace(marked, F.lit(_STRING_MARK))

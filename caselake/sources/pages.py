@@ -12,24 +12,23 @@ from caselake.domain import PAGE_SIZE, RECORD_CAP
 from caselake.functions.expressions import length, using
 from caselake.functions.json_text import decode, element_texts
 from caselake.operators.joins import flag_matches
-from caselake.schemas import TEXT, record
+from caselake.schemas import INT, TEXT, record
 from caselake.workspace import materialize
 
 FETCH_KEY = ["pull_id", "search_term"]
 PAGE_KEY = [*FETCH_KEY, "page_skip"]
 FAILURES = ("http_error", "bad_body")
 
-_ENVELOPE = record(results=ArrayType(record(safetyreportid=TEXT)))
+_RESULTS = ArrayType(record(safetyreportid=TEXT))
 
 
 def envelope() -> Column:
     """The page's ``body`` with the ids of its results; null unless it is a valid JSON object."""
-    return decode(F.col("body"), _ENVELOPE)
+    return decode(F.col("body"), record(results=_RESULTS))
 
 
-def page_records(decoded: Column) -> Column:
-    """The results of a page, given its :func:`envelope`, as an array of ids and JSON texts."""
-    results = decoded["results"]
+def page_records(results: Column) -> Column:
+    """A page's records as ids and JSON texts, given the ``results`` of its :func:`envelope`."""
     return F.arrays_zip(
         results["safetyreportid"].alias("safety_report_id"),
         element_texts(F.col("body"), results, "results").alias("record_json"),
@@ -42,8 +41,8 @@ def follow_fetches(
     """Page through every fetch from offset 0 and tell where and why it ended.
 
     One row per fetch with ``outcome``, ``pages_read``, ``records``, ``pull_failed`` and
-    ``held_before``, the number of records held when each page was reached. Bodies are parsed
-    where they are read, so only a few numbers per page are shuffled.
+    ``reached``: for each page read, the number of records ``held`` before it and the ids of its
+    ``results``. Bodies are parsed where they are read, and are not shuffled.
     """
     if page_size < 1 or cap < 1:
         raise ValueError("page_size and cap must be positive")
@@ -61,9 +60,9 @@ def follow_fetches(
         ended.select(
             *FETCH_KEY,
             F.coalesce("end.outcome", F.lit("missing_page")).alias("outcome"),
-            length("end.held_before").alias("pages_read"),
+            length("end.reached").alias("pages_read"),
             "end.records",
-            "end.held_before",
+            "end.reached",
         ),
         "fetches",
     )
@@ -77,33 +76,34 @@ def collected_records(
     """The records that the ``fetches`` of sound pulls hold, numbered by ``seq`` in each fetch."""
     reached = (
         fetches.where(~F.col("pull_failed"))
-        .select(*FETCH_KEY, "records", F.posexplode("held_before").alias("number", "held"))
+        .select(*FETCH_KEY, "records", F.posexplode("reached").alias("number", "page"))
+        .select(*FETCH_KEY, "records", "number", "page.*")
         .where(F.col("held") < F.col("records"))
         .withColumn("page_skip", F.col("number") * page_size)
     )
     # Dropping copies and joining use the same key, so the bodies are shuffled once.
     bodies = pages.where(F.col("http_status") < 400).dropDuplicates(PAGE_KEY)
     elements = bodies.join(reached, PAGE_KEY).select(
-        *FETCH_KEY, "records", "held", F.posexplode(using(envelope(), page_records))
+        *FETCH_KEY, "records", "held", F.posexplode(page_records(F.col("results")))
     )
     numbered = elements.withColumn("seq", F.col("held") + F.col("pos") + 1)
     return numbered.where(F.col("seq") <= F.col("records")).select(*FETCH_KEY, "seq", "col.*")
 
 
 def _verdict(page_size: int) -> Column:
-    """A page's number, how many records it offers, and the outcome if it ends the fetch."""
+    """A page's number, the ids that it offers, and the outcome if it ends the fetch."""
     status = F.col("http_status")
 
     def assess(decoded: Column) -> Column:
-        offered = length(decoded["results"])
+        results = decoded["results"]
         ending = (
             F.when(status == 404, "not_found")
             .when(status >= 400, "http_error")
             .when(decoded.isNull(), "bad_body")
-            .when(offered == 0, "empty")
+            .when(length(results) == 0, "empty")
         )
         number = (F.col("page_skip") / page_size).cast("int")
-        return F.struct(number.alias("number"), offered.alias("offered"), ending.alias("ending"))
+        return F.struct(number.alias("number"), results.alias("results"), ending.alias("ending"))
 
     return using(F.when(status < 400, envelope()), assess)
 
@@ -111,20 +111,19 @@ def _verdict(page_size: int) -> Column:
 def _walk(verdicts: Column, cap: int) -> Column:
     """Fold the sorted verdicts of a fetch. The outcome stays null if the next page is absent."""
 
-    def state(outcome: Column, records: Column, held_before: Column) -> Column:
-        return F.struct(
-            outcome.alias("outcome"), records.alias("records"), held_before.alias("held_before")
-        )
+    def state(outcome: Column, records: Column, reached: Column) -> Column:
+        return F.struct(outcome.alias("outcome"), records.alias("records"), reached.alias("reached"))
 
     def turn_page(so_far: Column, page: Column) -> Column:
-        is_next = so_far["outcome"].isNull() & (page["number"] == length(so_far["held_before"]))
-        held = so_far["records"] + page["offered"]
+        is_next = so_far["outcome"].isNull() & (page["number"] == length(so_far["reached"]))
+        held = so_far["records"] + length(page["results"])
+        turned = F.struct(so_far["records"].alias("held"), page["results"].alias("results"))
         after = state(
             F.coalesce(page["ending"], F.when(held >= cap, "cap")),
             F.least(held, F.lit(cap)),
-            F.array_append(so_far["held_before"], so_far["records"]),
+            F.array_append(so_far["reached"], turned),
         )
         return F.when(is_next, after).otherwise(so_far)
 
-    start = state(F.lit(None).cast("string"), F.lit(0), F.array().cast("array<int>"))
-    return F.aggregate(verdicts, start, turn_page)
+    no_pages = F.array().cast(ArrayType(record(held=INT, results=_RESULTS)))
+    return F.aggregate(verdicts, state(F.lit(None).cast("string"), F.lit(0), no_pages), turn_page)

@@ -51,7 +51,8 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     rows = (
         pages.withColumn("decoded", F.when(status == 200, envelope()))
         .withColumn("fault", fault)
-        .withColumns({"records": page_records(decoded), "body": F.when(is_faulty, F.col("body"))})
+        .withColumn("records", page_records(decoded["results"]))
+        .withColumn("body", F.when(is_faulty, F.col("body")))
         .select("*", F.posexplode_outer("records").alias("index", "record"))
         .where(is_faulty | F.col("index").isNotNull())
     )

@@ -98,6 +98,7 @@ def test_a_stray_element_does_not_harm_its_neighbours(results_of):
 
 def test_only_one_standard_json_value_is_valid(results_of):
     invalid = ["", " ", "[{}", "[{}][{}]", "[{}] x", "[{}]}", "[{},]", "[{'a':1}]", "[NaN]", None]
+    invalid += ['[{}], "x": 1', "[{}]}}", '[{}]},"members":{"x":[{}]', '[{}, 1], "x": 1']
     assert not any(results_of(is_json, invalid).values())
     assert results_of(lambda text: decode(text, ITEMS), invalid) == dict.fromkeys(invalid)
     assert all(results_of(is_json, ["null", "3", ' {"a": []}\n']).values())
@@ -109,3 +110,33 @@ def test_elements_come_back_as_equal_json_on_one_line(results_of):
     found = results_of(lambda text: element_texts(text, decode(text, ITEMS)), texts)
     assert [[json.loads(line) for line in found[text]] for text in texts] == arrays
     assert not any("\n" in line for lines in found.values() for line in lines)
+
+
+def test_a_value_means_the_same_next_to_a_stray_element(results_of):
+    expected = {
+        '{"name": 1.0}': "1.0",
+        '{"name": true}': "true",
+        '{"name": "a", "name": "b"}': "b",
+        '{"name" : "q\\": \\\\"}': 'q": \\',
+        '{"name": {"x": ["y"]}}': '{"x":["y"]}',
+        '"{\\"name\\": \\"quoted\\"}"': None,
+    }
+    for tail in ("", ", 5"):
+        texts = {f"[{element}{tail}]": name for element, name in expected.items()}
+        assert results_of(lambda text: decode(text, ITEMS)[0]["name"], texts) == texts
+
+
+def test_elements_keep_every_digit(results_of):
+    expected = {
+        '[{"a": 0.12345678901234567890123, "b": "1e9"}]': [
+            '{"a":0.12345678901234567890123,"b":"1e9"}'
+        ],
+        '[{"a": [1e400, -2, true]}]': ['{"a":[1e400,-2,true]}'],
+        '[1e400, "true", true, "[1]", null]': ["1e400", '"true"', "true", '"[1]"', "null"],
+    }
+    assert results_of(lambda text: element_texts(text, decode(text, ITEMS)), expected) == expected
+
+
+def test_a_very_long_irregular_text_is_read(results_of):
+    text = json.dumps([{"name": '"\\' * 200_000}, 1, *[{"x": [0]}] * 50_000])
+    assert results_of(lambda it: F.length(decode(it, ITEMS)[0]["name"]), [text]) == {text: 400_000}
