@@ -18,7 +18,12 @@ from caselake.operators.joins import skew_join
 from caselake.schemas import TEXT
 from caselake.sources import files
 
-_MARKERS = "_published/*.json"
+_MARKERS_PER_FOLDER = 1000
+# Spark's JSON writer would cut times to milliseconds. Other formats ignore these options.
+_EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 class NotPublished(LookupError):
@@ -34,13 +39,18 @@ class Releases:
 
     def published(self) -> list[str]:
         """The names of all published releases, oldest first."""
-        markers = files.matching(self.spark, self.root, _MARKERS)
-        return [PurePosixPath(marker).stem for marker in markers]
+        return [
+            PurePosixPath(marker).stem
+            for folder in self._marker_folders()
+            for marker in files.matching(self.spark, folder, "*.json")
+        ]
 
     def newest(self) -> str | None:
         """The name of the newest published release, if there is one."""
-        marker = files.last_matching(self.spark, self.root, _MARKERS)
-        return PurePosixPath(marker).stem if marker else None
+        for folder in reversed(self._marker_folders()):
+            if marker := files.last_matching(self.spark, folder, "*.json"):
+                return PurePosixPath(marker).stem
+        return None
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -56,7 +66,7 @@ class Releases:
     def draft(self) -> str:
         """A name for the next release. Its random part keeps abandoned drafts out of the way."""
         newest = self.newest()
-        number = int(newest[1:].partition("-")[0]) + 1 if newest else 1
+        number = _number_of(newest) + 1 if newest else 1
         return f"v{number:09d}-{uuid.uuid4().hex[:8]}"
 
     def folder(self, release: str) -> str:
@@ -86,7 +96,14 @@ class Releases:
         return "release=*"
 
     def _marker(self, release: str) -> str:
-        return f"{self.root}/_published/{release}.json"
+        """Later markers go to further folders, so finding the newest never lists them all."""
+        volume = _number_of(release) // _MARKERS_PER_FOLDER
+        folder = f"_published/later/{volume:06d}" if volume else "_published"
+        return f"{self.root}/{folder}/{release}.json"
+
+    def _marker_folders(self) -> list[str]:
+        first = f"{self.root}/_published"
+        return [first, *files.matching(self.spark, first, "later/*")]
 
 
 class StoredTable(Releases):
@@ -128,8 +145,8 @@ class PartitionedTable(Releases):
     def write(self, rows: DataFrame, file_format: str = "parquet") -> None:
         """Write ``rows`` and publish all their partitions at once."""
         release = self.draft()
-        writer = rows.withColumn("release", F.lit(release)).write.mode("append")
-        writer.partitionBy(self.column, "release").format(file_format).save(self.root)
+        writer = rows.withColumn("release", F.lit(release)).write.options(**_EXACT_TIMES)
+        writer.partitionBy(self.column, "release").save(self.root, file_format, "append")
         self.publish(release)
 
     def read(self, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -218,6 +235,10 @@ class KeyedTable(Releases):
         return live
 
 
+def _number_of(release: str) -> int:
+    return int(release[1:].partition("-")[0])
+
+
 def _load(table: Releases, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
     """The rows in ``folders``, with the name of their release as one more column."""
     reader = table.spark.read.schema(StructType([*schema, StructField("release", TEXT)]))

@@ -154,7 +154,8 @@ def test_backup_files_are_restored_whole_or_not_at_all(spark, lake, tmp_path):
 
 def test_typed_rows_survive_the_archive(spark, lake):
     narrative = {"narrative": 'line one\r\n"two" \\ 😀 '}
-    corpus = corpus_frame(spark, [report("1", ["XYREM", None], patient=narrative), report(None)])
+    precise = report(None, published_at=NEW_YEAR.replace(microsecond=373649))
+    corpus = corpus_frame(spark, [report("1", ["XYREM", None], patient=narrative), precise])
     back_up_matches(lake, corpus, ["xyrem"])
     back_up_matches(lake, corpus, ["WAKIX"])
     restored = lake.archive.rows(SAFETY_REPORTS).drop("search_term")
@@ -172,3 +173,30 @@ def test_corpus_ingest_takes_terms_and_cap(spark, lake, tmp_path):
     }
     jobs.ingest_from_corpus(spark, str(tmp_path), lake.root, ["NOTHING"])
     assert lake.raw.read().count() == 3
+
+
+def test_a_tail_makes_a_body_invalid_and_odd_members_do_not(spark, tmp_path):
+    # These texts are damaged on purpose.
+    odd = '[{"safetyreportid": "0", "safetyreportid": "1", "n": 1e400}, 5]'
+    pages = [
+        page(0, body=f'{{"results": {odd}}}'),
+        page(0, ids("1", "2"), term="WAKIX"),
+        page(0, ids("3"), term="XYWAV"),
+        page(0, body='{"results": [{"safetyreportid": "3"}]}, "meta": {}', pull=2),
+    ]
+    backups = [("a.json", odd, NEW_YEAR), ("b.json", '[{"safetyreportid": "3"}], "x": 1', NEW_YEAR)]
+    write_table(tmp_path, "response_pages", pages)
+    write_table(tmp_path, "archive_files", backups)
+    data_dir = str(tmp_path)
+
+    records = {("1", '{"safetyreportid":"0","safetyreportid":"1","n":1e400}'): 1, (None, "5"): 1}
+    ingested = jobs.ingest_reports(spark, data_dir).where("search_term = 'XYREM'")
+    for rows in (ingested, jobs.replay_archive(spark, data_dir)):
+        assert bag(rows, "safety_report_id", "record_json") == records
+    failed = jobs.fetch_outcomes(spark, data_dir).where("pull_failed")
+    assert bag(failed, "pull_id", "outcome") == {(2, "bad_body"): 1}
+    assert bag(jobs.search_term_overlap(spark, data_dir)) == {
+        ("WAKIX", "XYREM", 2, 1, 1, 0.5): 1,
+        ("WAKIX", "XYWAV", 2, 1, 0, 0.0): 1,
+        ("XYREM", "XYWAV", 1, 1, 0, 0.0): 1,
+    }

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from caselake.schemas import INT, TEXT, record
+from caselake.sources import releases
 from caselake.sources.releases import KeyedTable, NotPublished, PartitionedTable, StoredTable
 from caselake.workspace import materialize, shared_folder
 from tests.builders import bag, files_in, frame
@@ -86,3 +87,14 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     assert shared_folder(session("local[2]")).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
+
+
+def test_markers_are_spread_over_folders_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "_MARKERS_PER_FOLDER", 3)
+    table, names = releases.Releases(spark, str(tmp_path)), []
+    for number in range(8):
+        names.append(table.draft())
+        table.publish(names[-1], number=number)
+    (tmp_path / "_published" / "later" / "000003").mkdir()
+    assert (table.published(), table.notes()) == (names, {"number": 7})
+    assert len({marker.parent for marker in tmp_path.rglob("*.json")}) == 3
