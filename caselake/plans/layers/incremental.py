@@ -126,7 +126,9 @@ class DrugDimension:
 
 
 class YearlyWarehouse:
-    """A warehouse in one folder per ``receive_year``, to which whole loads are added."""
+    """A warehouse in one folder per ``receive_year``, to which loads are added."""
+
+    SCHEMA = MergedWarehouse.SCHEMA
 
     def __init__(self, lake: Lake, products: Sequence[str] = TARGET_PRODUCTS):
         root = lake.path("warehouse_by_year")
@@ -138,11 +140,19 @@ class YearlyWarehouse:
         return self.table.read(WAREHOUSE)
 
     def add_loads(self, raw: DataFrame) -> None:
-        """Add the loads that are not stored yet. A late report adds a file to its own year."""
-        stored_loads = self.read().select("loaded_at").distinct()
-        new_records = skew_join(raw, materialize(stored_loads, "loads"), ["loaded_at"], "left_anti")
-        rows = warehouse_rows(new_records, self.products)
-        self.table.write(rows.hint("rebalance", "receive_year"))
+        """Add the records that are not stored yet. A late report adds a file to its own year.
+
+        A record is known by its load and its text, so a load may come in several batches, and
+        batches may overlap or be replayed. Copies of a record count within one batch only.
+        """
+        earliest = raw.agg(F.min("loaded_at").cast("string")).first()[0]
+        # Earlier loads cannot hold these records, so the scan skips their files.
+        rivals = self.table.read(self.SCHEMA).where(F.col("loaded_at") >= timestamp(earliest))
+        stored = materialize(rivals.select("loaded_at", "record_digest").distinct(), "stored")
+        records = raw.withColumn("record_digest", digest("record_json"))
+        fresh = skew_join(records, stored, stored.columns, "left_anti")
+        rows = flatten_reports(parse_reports(fresh, *WAREHOUSE_PATHS), self.products)
+        self.table.write(conform(rows, self.SCHEMA).hint("rebalance", "receive_year"))
 
 
 def merge_warehouse_loads(

@@ -85,9 +85,13 @@ class PairWatch:
         return drugs.withColumn("reaction_term", F.explode("reaction_term"))
 
     def record(self, sightings: DataFrame, batch_id: int) -> None:
-        """Add one batch of sightings, and store the alerts that it triggers."""
+        """Add one batch of sightings, and store the alerts that it triggers.
+
+        Only the pairs in the batch are written, however many others are waiting.
+        """
         news = skew_join(sightings.distinct(), self.alerts().select(_PAIR), _PAIR, "left_anti")
-        known = self.table.read().select(*_PAIR, F.explode("witnesses").alias("witness"))
+        touched = skew_join(self.table.read(), news.persist().select(_PAIR), _PAIR, "left_semi")
+        known = touched.select(*_PAIR, F.explode("witnesses").alias("witness"))
         evidence = news.unionByName(known).distinct().persist()
         try:
             counts = evidence.groupBy(_PAIR).agg(F.count("*").alias("reports_at_alert"))
@@ -100,6 +104,7 @@ class PairWatch:
             self.table.upsert(changes)
         finally:
             evidence.unpersist()
+            news.unpersist()
 
 
 def stream_upsert_reports(

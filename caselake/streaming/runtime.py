@@ -1,10 +1,11 @@
 """What all streaming jobs share: checkpoints, triggers, state settings and exact deduplication."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caselake.sources.lake import Lake
@@ -54,13 +55,13 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The state holds keys only. Streaming deduplication does not combine rows before its shuffle,
     so a flood of copies would all meet in one task. Each Arrow batch is therefore thinned first.
+    Only the keys go to Python for that; the other columns stay in the JVM.
     """
-    key = list(key)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch if len(firsts) == len(batch) else batch.take(firsts["_row_min"].to_numpy())
+    def is_first(keys: pa.Array) -> pa.Array:
+        table, places = pa.Table.from_struct_array(keys), np.arange(len(keys))
+        groups = table.append_column("_row", [places]).group_by(table.column_names, False)
+        return pa.array(np.isin(places, groups.aggregate([("_row", "min")])["_row_min"]))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
+    first_in_batch = F.arrow_udf(is_first, "boolean").asNondeterministic()
+    return stream.where(first_in_batch(F.struct(*key))).dropDuplicates(list(key))

@@ -56,3 +56,11 @@ def test_a_backfill_touches_only_the_years_it_has(spark, lake, tmp_path):
         warehouse.add_loads(raw_frame(spark, [dated[0], dated[2]], TUESDAY))
         assert bag(warehouse.read(), "receive_year") == {2010: 2, 2020: 1, None: 2}
     assert before and files_in(quiet_year) == before
+
+
+def test_both_halves_of_a_load_are_kept_once(spark, lake):
+    warehouse = YearlyWarehouse(lake)
+    a, b, c = map(report, "abc")
+    for batch in ([a, a, b], [c], [a, a, b, c], []):
+        warehouse.add_loads(raw_frame(spark, batch, MONDAY))
+    assert bag(warehouse.read(), "safety_report_id") == {"a": 2, "b": 1, "c": 1}

@@ -13,7 +13,7 @@ from caselake.streaming.counts import monthly_count_table, pair_count_table, sta
 from caselake.streaming.layers import ingested_records, quarantined_pages
 from caselake.streaming.reports import PairWatch
 from tests.awkward_tables import awkward_tables
-from tests.builders import bag, corpus_rows, page, raw_rows, report, write_table
+from tests.builders import bag, corpus_frame, corpus_rows, page, raw_rows, report, write_table
 from tests.cross_check import assert_agrees, run_sql, same_json, sql_of
 
 INPUTS = {
@@ -133,3 +133,12 @@ def test_a_batch_whose_write_failed_is_not_lost(spark, lake, tmp_path, monkeypat
         outage.setattr(KeyedTable, "upsert", refuse)
         jobs.stream_upsert_reports(spark, str(tmp_path), lake.root)
     assert jobs.stream_upsert_reports(spark, str(tmp_path), lake.root).count() == 2
+
+
+def test_a_batch_writes_only_its_own_pairs(spark, lake):
+    watch = PairWatch(lake)
+    batches = [report("1", terms=map(str, range(1000)))], [report("2", terms=["7"])]
+    for number, documents in enumerate(batches):
+        watch.record(watch.sightings(corpus_frame(spark, documents)), number)
+    [written] = spark.read.parquet(watch.table.folder(watch.table.current())).collect()
+    assert (written.reaction_term, sorted(written.witnesses)) == ("7", ["1", "2"])
