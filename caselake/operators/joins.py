@@ -1,11 +1,16 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caselake.functions.expressions import total
+from caselake.sources import files
+
 _KEY_HASH = "_key_hash"
 _BUCKETS = 4096
 _SALTS = 2048
@@ -43,11 +48,28 @@ def lookup_join(
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table, filtered or aggregated or not, is within the broadcast threshold.
 
-    Without files behind it Spark's size is a guess, and a guess does not count.
+    Small files prove nothing, since millions of copies compress to kilobytes. So if the files
+    are small, the rows are measured as well, at the size they have in memory.
     """
-    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    threshold = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return size <= threshold and bool(stored.inputFiles())
+    spark = stored.sparkSession
+    limit, on_disk = _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"), 0
+    for path in stored.inputFiles():
+        on_disk += files.size(spark, unquote(path))
+        if on_disk > limit:
+            return False
+
+    def width(name: str, kind: str) -> Column:
+        content = F.to_json(name) if "<" in kind else F.col(name)
+        varies = "<" in kind or kind in ("string", "binary")
+        return F.coalesce(F.octet_length(content), F.lit(0)) + 8 if varies else F.lit(8)
+
+    row_bytes = sum((width(*column) for column in stored.dtypes), F.lit(8))
+    return on_disk > 0 and stored.agg(total(row_bytes)).first()[0] <= limit
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)\s*([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def salted_join(

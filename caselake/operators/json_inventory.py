@@ -1,89 +1,94 @@
 """An inventory of the paths and types in a column of JSON documents of unknown shape.
 
-Column expressions cannot recurse to an unknown depth, so this one walk is done in Python. Each
-Arrow batch is summarised on the spot, and Spark combines the summaries.
+Each document is opened level by level inside its own row, in the JVM, until no container is left.
+Only the counts per path and type are shuffled.
 """
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from caselake.schemas import BIGINT, TEXT, TIMESTAMP, record
-
-# The walk travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY = record(
-    path=TEXT,
-    json_type=TEXT,
-    occurrences=BIGINT,
-    documents=BIGINT,
-    first_seen=TIMESTAMP,
-    last_seen=TIMESTAMP,
-)
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+
+from caselake.functions.expressions import using
+
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 
 
 def path_inventory(rows: DataFrame, document: str, seen_at: str) -> DataFrame:
     """One row per ``path``, such as ``$.a[].b``, and ``json_type`` found below any root.
 
     Gives its ``occurrences``, the ``documents`` that have it, and ``first_seen`` and
-    ``last_seen``, the extremes of ``seen_at`` over these. Neither input column may be null.
+    ``last_seen``, the extremes of ``seen_at`` over these. A null document has no paths.
     """
-    summaries = rows.select(document, seen_at).mapInArrow(_summarize, _SUMMARY)
-    return summaries.groupBy("path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("documents").alias("documents"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+
+    def marking_firsts(ordered: Column) -> Column:
+        def marked(sighting: Column, place: Column) -> Column:
+            is_first = ~sighting.eqNullSafe(F.get(ordered, place - 1))
+            return F.struct(sighting.alias("sighting"), is_first.alias("is_first"))
+
+        return F.transform(ordered, marked)
+
+    sightings = using(F.sort_array(_sightings(F.col(document))), marking_firsts)
+    by_sighting = rows.select(F.inline(sightings), F.col(seen_at).alias("at")).groupBy("sighting")
+    counted = by_sighting.agg(
+        F.count("*").alias("occurrences"),
+        F.count_if("is_first").alias("documents"),
+        F.min("at").alias("first_seen"),
+        F.max("at").alias("last_seen"),
     )
+    parts = F.split("sighting", " ", 2)
+    return counted.select(parts[1].alias("path"), parts[0].alias("json_type"), *counted.columns[1:])
+
+
+def _sightings(text: Column) -> Column:
+    """The type, a blank and the path of every value below the root."""
+
+    def state(containers: Column, found: Column) -> Column:
+        return F.struct(containers.alias("containers"), found.alias("found"))
+
+    def descend(so_far: Column, _: Column) -> Column:
+        def visited(nodes: Column) -> Column:
+            found = F.transform(nodes, lambda node: F.concat_ws(" ", _type_of(node), node["path"]))
+            return state(F.filter(nodes, _is_container), F.concat(so_far["found"], found))
+
+        deeper = using(F.flatten(F.transform(so_far["containers"], _children)), visited)
+        return F.when(F.size(so_far["containers"]) > 0, deeper).otherwise(so_far)
+
+    root = using(F.parse_json(text), lambda value: _node(F.lit("$"), value))
+    start = state(F.filter(F.array(root), _is_container), F.array().cast("array<string>"))
+    # A document cannot be deeper than it has opening brackets.
+    levels = F.regexp_extract_all(text, F.lit(r"[\[{]"), 0)
+    return F.aggregate(levels, start, descend)["found"]
 
 
-def _typed_paths(root: object) -> list[tuple[str, type]]:
-    """The path and Python type of every value below ``root``."""
-    visited = [("$", root)]
-    for path, value in visited:
-        if type(value) is dict:
-            visited += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif type(value) is list:
-            visited += zip(repeat(f"{path}[]"), value)
-    return [(path, type(value)) for path, value in visited[1:]]
-
-
-def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout = to_arrow_schema(_SUMMARY)
-    decoder = json.JSONDecoder(parse_int=float)
-    for batch in batches:
-        occurrences, documents, first_seen, last_seen = Counter(), Counter(), {}, {}
-        in_time_order = batch.sort_by(batch.schema.names[1])
-        for text, seen_at in zip(*in_time_order.to_pydict().values()):
-            found = _typed_paths(decoder.decode(text))
-            present = dict.fromkeys(found, seen_at)
-            occurrences.update(found)
-            documents.update(present.keys())
-            last_seen.update(present)
-            if len(last_seen) > len(first_seen):
-                first_seen.update((key, seen_at) for key in present if key not in first_seen)
-        figures = (occurrences, documents, first_seen, last_seen)
-        columns = [
-            # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
-            [path.encode(errors="replace") for path, _ in occurrences],
-            [_TYPE_NAMES[kind] for _, kind in occurrences],
-            *([figure[key] for key in occurrences] for figure in figures),
-        ]
-        yield pa.record_batch(columns, schema=layout)
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        F.try_variant_get(value, "$", _OBJECT).alias("members"),
+        F.try_variant_get(value, "$", _ARRAY).alias("elements"),
+    )
+
+
+def _is_container(node: Column) -> Column:
+    return node["members"].isNotNull() | node["elements"].isNotNull()
+
+
+def _children(node: Column) -> Column:
+    def member(entry: Column) -> Column:
+        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"])
+
+    def element(value: Column) -> Column:
+        return _node(F.concat(node["path"], F.lit("[]")), value)
+
+    members = F.transform(F.map_entries(node["members"]), member)
+    return F.coalesce(members, F.transform(node["elements"], element))
+
+
+def _type_of(node: Column) -> Column:
+    names = F.map_from_arrays(
+        F.lit(["STRING", "BOOLEAN", "VOID"]), F.lit(["string", "boolean", "null"])
+    )
+    return (
+        F.when(node["members"].isNotNull(), "object")
+        .when(node["elements"].isNotNull(), "array")
+        .otherwise(F.coalesce(names[F.schema_of_variant(node["value"])], F.lit("number")))
+    )

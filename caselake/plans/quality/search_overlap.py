@@ -3,48 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.operators.joins import skew_join
 from caselake.sources.pages import envelope
 from caselake.sources.tables import read_table
 from caselake.workspace import materialize
 
+_TERMS_PER_TILE = 256
+
 
 def term_overlap(pages: DataFrame) -> DataFrame:
     """The overlap matrix of the search terms, one row per pair.
 
-    Reports are never paired. They are counted by the set of terms that found them, and the
-    matrix is filled from these few sets, whose size the list of search terms bounds.
+    Nothing is gathered: shared reports are counted by a join that can be split, and the matrix
+    is laid out in tiles of a few hundred terms.
     """
     found = pages.where(F.col("http_status") == 200).select(
         "search_term", F.explode(envelope()["results"]["safetyreportid"]).alias("report")
     )
-    terms = F.sort_array(F.collect_set("search_term")).alias("terms")
-    by_report = found.dropna().groupBy("report").agg(terms)
-    term_sets = materialize(by_report.groupBy("terms").count(), "term-sets")
-
-    shared = (
-        _ascending_pairs(term_sets, "terms")
-        .groupBy(F.col("a").alias("term_a"), F.col("b").alias("term_b"))
-        .agg(F.sum("count").alias("shared_reports"))
-    )
-    members = term_sets.select(F.explode("terms").alias("term"), "count")
-    sizes = members.groupBy("term").agg(F.sum("count").alias("reports"))
-    all_terms = sizes.agg(F.sort_array(F.collect_list(F.struct("term", "reports"))).alias("terms"))
-    matrix = _ascending_pairs(all_terms, "terms").select(
-        F.col("a.term").alias("term_a"),
-        F.col("b.term").alias("term_b"),
-        F.col("a.reports").alias("reports_a"),
-        F.col("b.reports").alias("reports_b"),
+    members = materialize(found.dropna().distinct(), "members")
+    ascending = F.col("term_a") < F.col("term_b")
+    sides = (members.toDF(term, "report") for term in ("term_a", "term_b"))
+    by_pair = skew_join(*sides, ["report"]).where(ascending).groupBy("term_a", "term_b")
+    shared = by_pair.agg(F.count("*").alias("shared_reports"))
+
+    sizes = materialize(members.groupBy("search_term").count(), "terms")
+    n_tiles = sizes.count() // _TERMS_PER_TILE + 1
+    own = F.pmod(F.hash("search_term"), F.lit(n_tiles))
+    tiled = sizes.select("*", own, F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    matrix = tiled.toDF("term_a", "reports_a", "row", "column").join(
+        tiled.toDF("term_b", "reports_b", "column", "row"), ["row", "column"]
     )
-    filled = matrix.join(shared, ["term_a", "term_b"], "left").fillna({"shared_reports": 0})
+    pairs = matrix.where(ascending).select("term_a", "term_b", "reports_a", "reports_b")
+    filled = pairs.join(shared, ["term_a", "term_b"], "left").fillna({"shared_reports": 0})
     either = F.col("reports_a") + F.col("reports_b") - F.col("shared_reports")
     return filled.withColumn("jaccard", F.col("shared_reports") / either)
 
 
-def _ascending_pairs(rows: DataFrame, array: str) -> DataFrame:
-    firsts = rows.select("*", F.posexplode(array).alias("index", "a"))
-    return firsts.withColumn("b", F.explode(F.slice(array, F.col("index") + 2, F.size(array))))
-
-
 def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, over all readable pages of all pulls, how many reports two search terms share."""
     return term_overlap(read_table(spark, data_dir, "response_pages"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caselake import jobs
-from caselake.operators.joins import lookup_join, skew_join
+from caselake.operators.joins import fits_broadcast, lookup_join, skew_join
 from caselake.operators.ranking import top_rows_per_group
 from caselake.plans.layers.warehouse import warehouse_rows
 from caselake.plans.quality.flattening import drug_entries, fanout_by_load, records_without_rows
@@ -13,6 +13,7 @@ from caselake.sources.corpus import read_corpus
 from caselake.sources.documents import read_raw
 from caselake.sources.lake import read_star
 from caselake.star import Star
+from caselake.workspace import materialize
 from tests.builders import bag, frame, write_table
 
 
@@ -37,7 +38,9 @@ def test_the_warehouse_needs_no_shuffle_and_no_python(spark, sample_dir):
     "transform", [warehouse_rows, drug_entries, records_without_rows, fanout_by_load]
 )
 def test_a_regular_record_is_parsed_once(spark, sample_dir, transform):
-    assert plan_of(transform(read_raw(spark, sample_dir))).count("from_json(") == 1
+    # The other calls of the parser read marked text, which only irregular records are turned into.
+    plan = plan_of(transform(read_raw(spark, sample_dir)))
+    assert plan.count("from_json(StructField(members,MapType(StringType,StructType") == 1
 
 
 def test_a_filter_on_load_time_reaches_the_scan(verbose_spark, sample_dir):
@@ -125,3 +128,19 @@ def test_a_small_stored_report_table_spares_the_facts_a_shuffle(spark, tmp_path)
     assert bag(tally) == {("hot", "Nausea", 1000): 1000}
     shuffles = [line for line in plan_of(tally).splitlines() if "hashpartitioning" in line]
     assert not any("reaction_term" in line for line in shuffles)
+
+
+def test_a_flood_of_copies_is_not_broadcast_however_well_it_compresses(spark):
+    copies = materialize(spark.range(3_000_000).select(F.lit("same").alias("key")))
+    assert not fits_broadcast(copies)
+    assert fits_broadcast(copies.groupBy("key").count())
+
+
+def test_the_json_inventory_stays_in_the_jvm(spark, sample_dir):
+    plan = plan_of(jobs.json_schema_drift(spark, sample_dir))
+    assert "Python" not in plan and "Arrow" not in plan and plan.count("Exchange") == 1
+
+
+def test_the_overlap_matrix_is_not_made_in_one_task(spark, sample_dir):
+    plan = plan_of(jobs.search_term_overlap(spark, sample_dir))
+    assert "SinglePartition" not in plan and "collect_" not in plan and "Cartesian" not in plan
