@@ -1,18 +1,33 @@
 """Regularised linear models over sets of text tokens, trained with MLlib."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the size of a model, which every task receives. Rarer tokens get no weight of their own.
-VOCABULARY_SIZE = 2**16
-
+# Bounds the size of a model, which every task receives, however many tokens there are.
+_BUCKETS = 2**22
 _ITERATIONS = 30
 
 
+def bucket_of(token: Column) -> Column:
+    """The hash bucket that stands for a token. Tokens may share one, but none is left out."""
+    return F.pmod(F.xxhash64(token), F.lit(_BUCKETS)).cast("string")
+
+
+def with_buckets(rows: DataFrame, tokens: str) -> DataFrame:
+    """Add ``buckets``, those of the array ``tokens``."""
+    return rows.withColumn("buckets", F.transform(tokens, bucket_of))
+
+
+def fit_features(bucketed: DataFrame) -> CountVectorizerModel:
+    """Give every bucket in use a place in the vector ``features``, which keeps models compact."""
+    settings = {"inputCol": "buckets", "outputCol": "features", "binary": True}
+    return CountVectorizer(vocabSize=_BUCKETS, **settings).fit(bucketed)
+
+
 def predict_from_tokens(
     training: DataFrame, unseen: DataFrame, classify: bool, penalty: float, default: float
 ) -> DataFrame:
@@ -26,9 +41,8 @@ def predict_from_tokens(
     if lowest == highest:
         return unseen.withColumn("prediction", F.lit(float(lowest if n else default)))
 
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(training)
+    training = with_buckets(training, "tokens")
+    vectorizer = fit_features(training)
     settings = {"regParam": penalty / n, "standardization": False, "maxIter": _ITERATIONS}
     if classify:
         learner = LogisticRegression(family="binomial", **settings)
@@ -37,5 +51,5 @@ def predict_from_tokens(
         learner = LinearRegression(solver="l-bfgs", **settings)
         prediction = F.col("prediction")
     model = learner.fit(vectorizer.transform(training))
-    scored = model.transform(vectorizer.transform(unseen))
+    scored = model.transform(vectorizer.transform(with_buckets(unseen, "tokens")))
     return scored.select(*unseen.columns, prediction.alias("prediction"))

@@ -11,8 +11,8 @@ from caselake.domain import FEMALE, TARGET_PRODUCTS
 from caselake.functions import report
 from caselake.functions.expressions import listed
 from caselake.sources.corpus import current_cases, read_corpus
+from caselake.workspace import materialize
 
-_MAX_PATTERNS = 2**18
 _EFFECTS = pa.schema({"feature": pa.string(), "reports": pa.int64(), "odds_ratio": pa.float64()})
 
 
@@ -40,39 +40,57 @@ def seriousness_odds(corpus: DataFrame, products: Sequence[str] = TARGET_PRODUCT
         **{product: F.array_contains("targets", product) for product in products},
         **{name: F.col(name).eqNullSafe(True) for name in confounders},
     }
-    by_pattern = cases.dropna(subset="outcome").groupBy(F.array(*features.values()))
-    counted = by_pattern.agg(F.count("*"), F.sum("outcome"))
-    patterns = sorted(counted.take(_MAX_PATTERNS + 1))
-    if len(patterns) > _MAX_PATTERNS:
-        raise ValueError("too many combinations of products for one model; list fewer products")
-
+    places = F.array(*(F.when(holds, place) for place, holds in enumerate(features.values())))
+    by_pattern = cases.dropna(subset="outcome").groupBy(F.array_compact(places).alias("active"))
+    counted = by_pattern.agg(F.count("*").alias("trials"), F.sum("outcome").alias("successes"))
+    patterns = materialize(counted, "patterns")
+
+    by_feature = patterns.withColumn("place", F.explode("active")).groupBy("place")
+    reports, serious = np.zeros((2, len(features)), np.int64)
+    for place, trials, successes in by_feature.sum("trials", "successes").collect():
+        reports[place], serious[place] = trials, successes
     effects = _EFFECTS.empty_table()
-    if 0 < sum(serious for _, _, serious in patterns) < sum(n for _, n, _ in patterns):
-        design, reports, serious = (np.array(column, dtype=np.int64) for column in zip(*patterns))
-        odds_ratios = np.exp(fit_ridge_logistic(design, reports, serious))
-        effects = pa.table([list(features), reports @ design, odds_ratios], schema=_EFFECTS)
+    if 0 < serious[0] < reports[0]:
+        odds_ratios = np.exp(fit_ridge_logistic(patterns, len(features)))
+        effects = pa.table([list(features), reports, odds_ratios], schema=_EFFECTS)
     return corpus.sparkSession.createDataFrame(effects)
 
 
-def fit_ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
+def fit_ridge_logistic(patterns: DataFrame, n_features: int) -> np.ndarray:
     """Minimise the log loss plus half the squared coefficients, the first one's excepted.
 
-    Newton's method; steps are kept to one unit of log odds so that it cannot overshoot far.
+    ``patterns`` has the places of the ``active`` features, ``trials`` and ``successes``. This is
+    Newton's method: Spark sums the derivatives over any number of patterns, and only a matrix of
+    features by features is collected. No coefficient moves by more than 1 in a step.
     """
-    ridge = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
-    coefficients = np.zeros(design.shape[1])
+    ridge = np.diag([0.0] + [1.0] * (n_features - 1))
+    coefficients = np.zeros(n_features)
     for _ in range(500):
-        chance = 1 / (1 + np.exp(-design @ coefficients))
-        gradient = design.T @ (trials * chance - successes) + ridge @ coefficients
-        curvature = (design.T * (trials * chance * (1 - chance))) @ design + ridge
+        gradient, curvature = ridge @ coefficients, ridge.copy()
+        for row, column, slope, bend in _derivatives(patterns, coefficients).collect():
+            curvature[row, column] += bend
+            gradient[row] += slope if row == column else 0.0
         step = np.linalg.solve(curvature, gradient)
-        shift = np.abs(design @ step).max()
+        shift = np.abs(step).max()
         coefficients -= step / max(1.0, shift)
-        if shift < 1e-9:
+        if shift < 1e-7:
             return coefficients
     raise ArithmeticError("the logistic regression did not converge")
 
 
+def _derivatives(patterns: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    weights = F.lit(coefficients)
+    log_odds = F.aggregate("active", F.lit(0.0), lambda so_far, place: so_far + weights[place])
+    chance, trials = F.col("chance"), F.col("trials")
+    return (
+        patterns.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
+        .withColumn("row", F.explode("active"))
+        .withColumn("column", F.explode("active"))
+        .groupBy("row", "column")
+        .agg(F.sum(trials * chance - F.col("successes")), F.sum(trials * chance * (1 - chance)))
+    )
+
+
 def adjusted_seriousness_effects(
     spark: SparkSession, data_dir: str, products: Sequence[str] = TARGET_PRODUCTS
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import LDA, KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from caselake.functions import report
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.joins import keep_listed
-from caselake.operators.linear_models import VOCABULARY_SIZE
+from caselake.operators.linear_models import bucket_of, fit_features, with_buckets
 from caselake.operators.ranking import top_rows
 from caselake.sources.corpus import current_cases, read_corpus
 from caselake.sources.tables import catalog_brands
@@ -24,8 +23,6 @@ _SYNDROME_MIX = (
     "drug_name string, reports bigint, syndrome int, share double, top_terms array<string>"
 )
 _KMEANS_STARTS = 3
-_LDA_ITERATIONS = 30
-_LDA_BATCH_REPORTS = 10_000
 
 
 def profile_vectors(
@@ -76,49 +73,56 @@ def _best_kmeans(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
 
 
 def syndrome_mix(
-    corpus: DataFrame, syndromes: int = 12, min_reports: int = 20, seed: int = 0
+    corpus: DataFrame, syndromes: int = 12, passes: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Per well-reported product and latent syndrome, the mean ``share`` of it in the reports."""
+    """Per product and latent syndrome, the mean ``share`` of it in the reports with a term."""
     cases = current_cases(corpus, products=report.products(), terms=report.terms())
     cases = materialize(cases.where(F.size("terms") > 0), "cases")
-    n = cases.count()
-    if not n:
+    if cases.isEmpty():
         return corpus.sparkSession.createDataFrame([], _SYNDROME_MIX)
 
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    vectorizer = vectorizer.fit(cases)
-    documents = vectorizer.transform(spread(cases))
+    bucketed = with_buckets(spread(cases), "terms")
+    vectorizer = fit_features(bucketed)
+    documents = vectorizer.transform(bucketed)
     model = LDA(
         k=syndromes,
         seed=seed,
-        maxIter=_LDA_ITERATIONS,
-        # The mini-batches add up to one pass over the reports, or to several if they are few.
-        subsamplingRate=min(1.0, max(1 / _LDA_ITERATIONS, _LDA_BATCH_REPORTS / n)),
+        maxIter=passes,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         topicDistributionCol="mix",
     ).fit(documents)
 
-    top_terms = F.lit(_telling_terms(model.topicsMatrix().toArray(), vectorizer.vocabulary))
+    leaders = _telling_buckets(model.topicsMatrix().toArray(), vectorizer.vocabulary)
+    top_terms = F.lit(_named(leaders, cases))
     mixes = model.transform(documents).select("products", vector_to_array("mix").alias("mix"))
     by_product = mixes.withColumn("drug_name", F.explode("products")).groupBy("drug_name")
     means = by_product.agg(
         F.count("*").alias("reports"),
         F.array(*(F.avg(F.col("mix")[index]) for index in range(syndromes))).alias("mix"),
     )
-    shares = means.where(F.col("reports") >= min_reports).select(
-        "drug_name", "reports", F.posexplode("mix").alias("syndrome", "share")
-    )
+    shares = means.select("drug_name", "reports", F.posexplode("mix").alias("syndrome", "share"))
     return shares.withColumn("top_terms", top_terms[F.col("syndrome")])
 
 
-def _telling_terms(weights: np.ndarray, vocabulary: list[str], count: int = 8) -> list[list[str]]:
-    """Per syndrome the terms that set it apart most. One that is common everywhere does not."""
+def _telling_buckets(weights: np.ndarray, vocabulary: list[str], count: int = 8) -> list[list[str]]:
+    """Per syndrome the buckets that set it apart most. One that is common everywhere does not."""
     within, overall = weights / weights.sum(axis=0), weights.sum(axis=1) / weights.sum()
     surprise = within * np.log(within / overall[:, None])
     leaders = (-surprise).argsort(axis=0, kind="stable")[:count].T
     return [[vocabulary[index] for index in indices] for indices in leaders]
 
 
+def _named(leaders: list[list[str]], cases: DataFrame) -> list[list[str]]:
+    """The most reported term of each bucket in place of the bucket."""
+    terms = cases.select(F.explode("terms").alias("term"))
+    wanted = terms.withColumn("bucket", bucket_of(F.col("term"))).where(
+        F.col("bucket").isin([bucket for buckets in leaders for bucket in buckets])
+    )
+    names = dict(wanted.groupBy("bucket").agg(F.mode("term", deterministic=True)).collect())
+    return [[names[bucket] for bucket in buckets] for buckets in leaders]
+
+
 def product_profile_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 8, min_reports: int = 20, seed: int = 0
 ) -> DataFrame:
@@ -129,12 +133,13 @@ def product_profile_clusters(
 
 
 def reaction_syndromes(
-    spark: SparkSession, data_dir: str, syndromes: int = 12, min_reports: int = 20, seed: int = 0
+    spark: SparkSession, data_dir: str, syndromes: int = 12, passes: int = 20, seed: int = 0
 ) -> DataFrame:
     """Discover overlapping syndromes among the reactions and give each product's mix of them.
 
     This is latent Dirichlet allocation with reports as documents and terms as words, so a term
     may belong to several syndromes. ``top_terms`` describes a syndrome, and the shares of a
-    product add up to 1.
+    product add up to 1. Each of the ``passes`` reads every report. Every product is listed, and
+    ``reports`` tells how much its mix rests on.
     """
-    return syndrome_mix(read_corpus(spark, data_dir), syndromes, min_reports, seed)
+    return syndrome_mix(read_corpus(spark, data_dir), syndromes, passes, seed)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caselake import jobs
 from caselake.operators.gamma_poisson import GammaMixture, learn_prior
+from caselake.operators.linear_models import predict_from_tokens
 from caselake.plans.cases.duplicates import flagged_links
 from caselake.plans.models.effects import seriousness_odds
 from caselake.plans.models.groupings import syndrome_mix
@@ -138,8 +139,10 @@ def test_planted_syndromes_are_recovered(spark):
         syndrome = rng.choice(sorted(planted))
         drugs = [syndrome] if syndrome == "SLEEP" else [syndrome, "BOTH"]
         documents.append(report(str(number), drugs, rng.sample(planted[syndrome], 5)))
+    documents.append(report("once", ["RARE"], ["Seen once"]))
     mix = syndrome_mix(corpus_frame(spark, documents), syndromes=4).toPandas()
 
+    assert set(mix.drug_name) == {*planted, "BOTH", "RARE"}
     assert mix.groupby("drug_name").share.sum().to_numpy() == pytest.approx(1)
     mix["theme"] = [terms[0].split()[0] for terms in mix.top_terms]
     shares = mix.groupby(["drug_name", "theme"]).share.sum()
@@ -221,7 +224,7 @@ def test_unflagged_duplicates_are_found_and_flagged_ones_are_not_repeated(spark)
 
     matches = unflagged_matches(corpus_frame(spark, documents + flood)).toPandas()
     is_copy = matches.report_a.str.startswith("copy")
-    assert matches[is_copy].report_a.tolist() == ["copy-000"] * 199
+    assert is_copy.sum() == math.comb(200, 2) and not matches.duplicated().any()
     likely = matches[~is_copy & (matches.match_probability > 0.5)]
     assert set(zip(likely.report_a, likely.report_b)) == hidden
     assert len(matches[~is_copy]) > len(likely)
@@ -236,3 +239,35 @@ def test_duplicates_whose_flags_are_withheld_are_found_again(spark, sample_dir):
     found = {frozenset(pair) for pair in bag(likely, "report_a", "report_b")}
     withheld = every - kept
     assert len(withheld) > 20 and len(found & withheld) >= 0.75 * len(withheld)
+
+
+def test_no_single_field_is_needed_for_a_pair_to_be_scored(spark):
+    def pair(name, age, terms=("x", "y"), **changes):
+        usual = {"primarysourcecountry": "US", "receivedate": "20200115"}
+        first = report(f"{name}-1", [name], [name + term for term in "xy"], person(age), **usual)
+        listed = [[name] if terms else [], [name + term for term in terms]]
+        return [first, report(f"{name}-2", *listed, person(age), **usual | changes)]
+
+    documents = [
+        *pair("undated", 20, receivedate=None),
+        *pair("stateless", 30, primarysourcecountry=None),
+        *pair("late", 40, receivedate="20200802"),
+        *pair("bare", 50, terms=()),
+        *pair("copied", 60, terms="xyz", receivedate="20200116"),
+    ]
+    documents.append({**documents[-2], "safetyreportid": "copied-3"})
+    names = "undated", "stateless", "late", "bare", "copied"
+    expected = [(f"{name}-1", f"{name}-2") for name in names]
+    expected += [("copied-1", "copied-3"), ("copied-2", "copied-3")]
+    matches = unflagged_matches(corpus_frame(spark, documents))
+    assert bag(matches, "report_a", "report_b") == dict.fromkeys(expected, 1)
+
+
+def test_the_rarest_of_very_many_tokens_still_moves_a_prediction(spark):
+    common = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda n: F.concat_ws("-", "id", n))
+    crowd = spark.range(700).select(common.alias("tokens"), F.explode(F.lit([0, 1])).alias("label"))
+    training = crowd.union(spark.createDataFrame([(["rare"], 1)]))
+    unseen = spark.createDataFrame([(["rare"],), (["new"],)], "tokens array<string>")
+    scored = predict_from_tokens(training, unseen, True, penalty=1.0, default=0.5)
+    chances = {tokens[0]: chance for tokens, chance in scored.collect()}
+    assert chances["rare"] > chances["new"] + 0.05

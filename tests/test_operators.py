@@ -8,6 +8,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from caselake.operators import similarity
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.graphs import ancestor_closure, connected_components
 from caselake.operators.heavy_hitters import heavy_pairs
@@ -171,3 +172,16 @@ def test_similar_pairs_are_exactly_those_that_qualify(spark, rng, threshold, wid
             expected[a, b, float(jaccard)] += 1
     table = frame(spark, "id int, wards array<string>, things array<int>", rows)
     assert bag(similar_pairs(table, "id", "things", F.col("wards"), threshold, width)) == expected
+
+
+def test_short_sets_with_one_common_item_never_meet(spark, monkeypatch):
+    def counting_join(left, right, on, how="inner"):
+        if on == ["signature"]:
+            meetings.append(skew_join(left, right, on, how).count())
+        return skew_join(left, right, on, how)
+
+    meetings = []
+    monkeypatch.setattr(similarity, "skew_join", counting_join)
+    sets = spark.range(1000).withColumn("things", F.array(F.lit(-1), "id"))
+    assert similar_pairs(sets, "id", "things", F.lit([0]), 0.5).isEmpty()
+    assert meetings == [1000]
