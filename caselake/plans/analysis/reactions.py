@@ -173,14 +173,19 @@ def terms_by_indication(star: Star, k: int = 3) -> DataFrame:
 
 
 def reaction_profile(
-    spark: SparkSession, data_dir: str, products: Sequence[str] = TARGET_PRODUCTS, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    products: Sequence[str] = TARGET_PRODUCTS,
+    k: int = 10,
+    digits: int | None = 1,
 ) -> DataFrame:
     """Compare the products: for the most common reactions, the percentage of each one's rows.
 
     Percentages make products of very different volume comparable. Rows without a term count in
-    the denominator. A product that has none of the terms is null throughout.
+    the denominator. A product that has none of the terms is null throughout. With ``digits`` of
+    None, nothing is rounded.
     """
-    return profile_matrix(read_star(spark, data_dir), products, k)
+    return profile_matrix(read_star(spark, data_dir), products, k, digits)
 
 
 def pivot_reaction_drug(

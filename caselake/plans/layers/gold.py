@@ -1,7 +1,7 @@
 """The gold layer: the warehouse normalised into a star whose constraints are known to hold."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,14 @@ _REPORT_ATTRIBUTES = ["receive_date", "source_country", "seriousness", "patient_
 _FACT_ORDER = ["safety_report_id", "drug_name", "reaction_term", "drug_indication"]
 
 
-def conflicting_reports(warehouse: DataFrame) -> DataFrame:
-    """The report ids whose warehouse rows disagree about the report's attributes.
+def summarize_reports(warehouse: DataFrame) -> DataFrame:
+    """Store the row ``count`` per report and drug as described; conflicts and dimensions follow."""
+    drug = "drug_name", "generic_name", "manufacturer_name"
+    return materialize(warehouse.groupBy(*GOLD_REPORTS.names, *drug).count(), "report-summary")
+
+
+def conflicting_reports(summary: DataFrame) -> DataFrame:
+    """The report ids whose rows in :func:`summarize_reports` disagree about their attributes.
 
     ``variants`` counts the different combinations, and ``differing`` names the attributes that
     vary, null being a value.
@@ -37,7 +43,7 @@ def conflicting_reports(warehouse: DataFrame) -> DataFrame:
         return partly_null | (F.min(name) != F.max(name))
 
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in _REPORT_ATTRIBUTES))
-    variants = warehouse.groupBy(*_REPORT_KEY, *_REPORT_ATTRIBUTES).count()
+    variants = summary.groupBy(*_REPORT_KEY, *_REPORT_ATTRIBUTES).agg(F.sum("count").alias("count"))
     by_report = variants.groupBy(_REPORT_KEY).agg(
         F.count("*").alias("variants"),
         F.sum("count").alias("warehouse_rows"),
@@ -51,22 +57,22 @@ class GoldBuild:
 
     Tables are written into a draft that nobody reads. Only ``finish`` publishes, and only after
     the written tables passed their checks, so an attempt can be abandoned at any point.
-    ``conflicts`` are those of the warehouse, if the caller has stored them already.
     """
 
-    def __init__(self, lake: Lake, conflicts: DataFrame | None = None):
+    def __init__(self, lake: Lake):
         self.gold = lake.gold
         self.source = lake.warehouse.current()
         self.release = lake.gold.draft()
         self.warehouse = lake.warehouse.read(self.source)
-        if conflicts is None:
-            conflicts = conflicting_reports(self.warehouse).select(_REPORT_KEY)
-            conflicts = materialize(conflicts, "conflicts")
-        self.conflicts = conflicts
+        summary = summarize_reports(self.warehouse)
+        self.conflict_details = conflicting_reports(summary)
+        self.conflicts = materialize(self.conflict_details.select(_REPORT_KEY), "conflicts")
+        self.accepted = skew_join(summary, self.conflicts, _REPORT_KEY, "left_anti")
 
-    def write_reports(self) -> None:
-        """Write the report dimension."""
-        self.gold.write(self.release, "gold_reports", self._accepted_values(*GOLD_REPORTS.names))
+    def write_reports(self) -> DataFrame:
+        """Write and return the report dimension."""
+        reports = self.accepted.select(GOLD_REPORTS.names).distinct()
+        return self.gold.write(self.release, "gold_reports", reports)
 
     def write_quarantine(self) -> None:
         """Write all warehouse rows of the conflicting reports."""
@@ -75,8 +81,7 @@ class GoldBuild:
 
     def write_drugs(self) -> DataFrame:
         """Write and return the drug dimension, numbered from 1 in order of name."""
-        names = ("drug_name", "generic_name", "manufacturer_name")
-        described = drug_descriptions(self._accepted_values(*_REPORT_KEY, *names))
+        described = drug_descriptions(self.accepted)
         # The warehouse holds listed products only, so this window sees one short list.
         drug_id = F.row_number().over(Window.orderBy("drug_name"))
         return self.gold.write(self.release, "gold_drugs", described.withColumn("drug_id", drug_id))
@@ -96,11 +101,6 @@ class GoldBuild:
         star.register()
         return star
 
-    def _accepted_values(self, *columns: str) -> DataFrame:
-        """The distinct values of some columns, the id among them, in reports without conflict."""
-        values = self.warehouse.select(*columns).distinct()
-        return skew_join(values, self.conflicts, _REPORT_KEY, "left_anti")
-
 
 def refresh_gold(lake: Lake) -> Star:
     """Replace the gold layer from the stored warehouse, setting conflicting reports aside."""
@@ -109,10 +109,10 @@ def refresh_gold(lake: Lake) -> Star:
 
 def refresh_gold_strictly(lake: Lake) -> DataFrame:
     """Replace the gold layer unless a report conflicts; returns the conflicts, none on success."""
-    refusals = lake.quarantine("gold_refusals")
-    conflicts = refusals.replace(conflicting_reports(lake.warehouse.read()))
+    build, refusals = GoldBuild(lake), lake.quarantine("gold_refusals")
+    conflicts = refusals.replace(build.conflict_details)
     if conflicts.isEmpty():
-        GoldBuild(lake, conflicts).finish()
+        build.finish()
     else:
         log.warning("gold was not published: reports break the key; see %s", refusals.root)
     return conflicts
@@ -145,23 +145,25 @@ def build_gold_strict(
     return refresh_gold_strictly(lake_with_warehouse(spark, data_dir, lake_dir, products))
 
 
-def _gold_star(spark: SparkSession, data_dir: str) -> Star:
+def _gold_table(
+    spark: SparkSession, data_dir: str, name: str, build: Callable[[GoldBuild], DataFrame]
+) -> DataFrame:
     published = Lake(spark, data_dir).gold
     if published.exists():
-        return published.star()
-    return refresh_gold(lake_with_warehouse(spark, data_dir))
+        return published.table(name)
+    return build(GoldBuild(lake_with_warehouse(spark, data_dir)))
 
 
 def gold_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the drug dimension: a lake's own, or one built from the folder's raw layer."""
-    return _gold_star(spark, data_dir).drugs
+    return _gold_table(spark, data_dir, "gold_drugs", GoldBuild.write_drugs)
 
 
 def gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the report dimension: a lake's own, or one built from the folder's raw layer."""
-    return _gold_star(spark, data_dir).reports
+    return _gold_table(spark, data_dir, "gold_reports", GoldBuild.write_reports)
 
 
 def gold_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the fact table: a lake's own, or one built from the folder's raw layer."""
-    return _gold_star(spark, data_dir).reactions
+    return _gold_table(spark, data_dir, "gold_reactions", lambda build: build.finish().reactions)

@@ -16,15 +16,22 @@ from caselake.sources.lake import Lake
 
 def warehouse_figures(warehouse: DataFrame) -> DataFrame:
     """Rows, distinct counts and date range per drug, and for the whole table as drug ``ALL``."""
+    # Reports and terms are told apart first, so that only their summaries are rolled up.
+    keys = "safety_report_id", "reaction_term"
+    summaries = warehouse.groupingSets([["drug_name", key] for key in keys], "drug_name", *keys).agg(
+        F.count("*").alias("rows"),
+        F.min("receive_date").alias("earliest"),
+        F.max("receive_date").alias("latest"),
+    )
     # A row of nulls adds to no figure, but gives even an empty table its total.
-    padded = warehouse.unionByName(warehouse.sparkSession.range(1), allowMissingColumns=True)
+    padded = summaries.unionByName(warehouse.sparkSession.range(1), allowMissingColumns=True)
     figures = padded.rollup("drug_name").agg(
         (F.grouping("drug_name") == 1).alias("is_total"),
-        F.count("safety_report_id").alias("row_count"),
+        total(F.when(F.col("safety_report_id").isNotNull(), F.col("rows"))).alias("row_count"),
         F.count_distinct("safety_report_id").alias("unique_reports"),
         F.count_distinct("reaction_term").alias("unique_reactions"),
-        F.min("receive_date").alias("earliest_report"),
-        F.max("receive_date").alias("latest_report"),
+        F.min("earliest").alias("earliest_report"),
+        F.max("latest").alias("latest_report"),
     )
     # One row per listed product is left, so a single window is enough.
     listing = Window.orderBy(F.desc("is_total"), F.desc("row_count"), "drug_name")

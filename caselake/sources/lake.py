@@ -1,5 +1,6 @@
 """The lake: one folder with the archive, the raw, warehouse and gold layers and side tables."""
 
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -13,6 +14,9 @@ from caselake.sources.tables import read_table
 from caselake.star import VIEW_NAME, Star
 from caselake.workspace import scratch_path
 
+log = logging.getLogger(__name__)
+
+STARS = ("gold", "loaded_star")
 GOLD_TABLES = ("gold_drugs", "gold_reports", "gold_reactions")
 STAGED_TABLES = ("staged_drugs", "staged_reports", "staged_reactions")
 
@@ -100,9 +104,15 @@ def read_staged_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star to analyse: the published one if the folder is a lake, else the staged tables."""
+    """The star to analyse: the published one if the folder is a lake, else the staged tables.
+
+    A lake can hold two stars. ``<lake>/gold`` or ``<lake>/loaded_star`` chooses one of them.
+    """
+    parent, _, name = str(data_dir).rstrip("/").rpartition("/")
+    if name in STARS and (chosen := getattr(Lake(spark, parent or "."), name)).exists():
+        return chosen.star()
     lake = Lake(spark, data_dir)
-    for stored in (lake.gold, lake.loaded_star):
-        if stored.exists():
-            return stored.star()
-    return read_staged_star(spark, data_dir)
+    published = [stored for name in STARS if (stored := getattr(lake, name)).exists()]
+    if len(published) > 1:
+        log.warning("analysing %s; name %s for the other star", *(it.root for it in published))
+    return published[0].star() if published else read_staged_star(spark, data_dir)

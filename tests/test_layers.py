@@ -232,3 +232,11 @@ def test_a_rebuild_with_new_rules_leaves_no_old_row(spark, lake, tmp_path):
 def test_side_tables_are_stored_in_the_lake(spark, lake, awkward_dir, name, table):
     returned = getattr(jobs, name)(spark, awkward_dir, lake.root)
     assert lake.table(table).read().count() == returned.count() > 0
+
+
+def test_either_star_of_a_lake_can_be_chosen(spark, lake, awkward_dir):
+    jobs.build_gold(spark, awkward_dir, lake.root)
+    jobs.load_star_checked(spark, awkward_dir, lake.root)
+    stars = {"": lake.gold, "/gold": lake.gold, "/loaded_star": lake.loaded_star}
+    for suffix, stored in stars.items():
+        assert bag(jobs.star_analysis_view(spark, lake.root + suffix)) == bag(stored.star().view())
