@@ -12,12 +12,7 @@ from caselake.functions import report
 from caselake.functions.expressions import digest, timestamp
 from caselake.operators.joins import skew_join, union_all
 from caselake.operators.numbering import number_rows
-from caselake.plans.layers.warehouse import (
-    WAREHOUSE_PATHS,
-    drug_descriptions,
-    flatten_reports,
-    warehouse_rows,
-)
+from caselake.plans.layers.warehouse import WAREHOUSE_PATHS, drug_descriptions, flatten_reports
 from caselake.schemas import BIGINT, INT, TEXT, WAREHOUSE, conform, record
 from caselake.sources.corpus import read_corpus
 from caselake.sources.documents import parse_reports, read_raw

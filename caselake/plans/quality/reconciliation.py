@@ -18,7 +18,8 @@ def warehouse_figures(warehouse: DataFrame) -> DataFrame:
     """Rows, distinct counts and date range per drug, and for the whole table as drug ``ALL``."""
     # Reports and terms are told apart first, so that only their summaries are rolled up.
     keys = "safety_report_id", "reaction_term"
-    summaries = warehouse.groupingSets([["drug_name", key] for key in keys], "drug_name", *keys).agg(
+    by_key = warehouse.groupingSets([["drug_name", key] for key in keys], "drug_name", *keys)
+    summaries = by_key.agg(
         F.count("*").alias("rows"),
         F.min("receive_date").alias("earliest"),
         F.max("receive_date").alias("latest"),

@@ -112,7 +112,9 @@ def _walk(verdicts: Column, cap: int) -> Column:
     """Fold the sorted verdicts of a fetch. The outcome stays null if the next page is absent."""
 
     def state(outcome: Column, records: Column, reached: Column) -> Column:
-        return F.struct(outcome.alias("outcome"), records.alias("records"), reached.alias("reached"))
+        return F.struct(
+            outcome.alias("outcome"), records.alias("records"), reached.alias("reached")
+        )
 
     def turn_page(so_far: Column, page: Column) -> Column:
         is_next = so_far["outcome"].isNull() & (page["number"] == length(so_far["reached"]))

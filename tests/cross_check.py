@@ -8,8 +8,6 @@ from pathlib import Path
 
 import duckdb
 
-from caselake.schemas import INPUT_TABLES
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -34,11 +32,9 @@ def sql_of(job):
 def run_sql(data_dir, sql):
     """The column names and Spark types, and the rows, of a query over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(source)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(source)).create_view(path.stem)
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(data_type)) for data_type in result.types]
         return list(zip(result.columns, types)), result.fetchall()

@@ -45,7 +45,7 @@ TABLES = {
                     receivedate="20231222",
                     senderorganization="S",
                 ),
-                report(None, ["XYREM,"], [], {"patientsex": 2}, receivedate="19991231", serious="3"),
+                report(None, ["XYREM,"], [], {"patientsex": 2}, receivedate="19991231", serious=3),
             ]
         ),
         *raw_rows([{"safetyreportid": "8", "receivedate": "20230230"}], NEXT_LOAD),
