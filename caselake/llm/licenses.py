@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from caselake.llm.arrays import (
     flat_bytes,
@@ -35,14 +36,17 @@ _MIN_VOTE_SHARE = 0.1
 _MAX_TEMPLATE_WORDS = 2_000_000
 _MATCH, _MISS = 2, -1
 
-_FIELDS = {
-    "license_id": "string",
-    "family": "string",
-    "coverage": "double",
-    "start": "int64",
-    "end": "int64",
-}
-_MATCHES = "array<struct<license_id: string, family: string, coverage: double, start: long, end: long>>"
+_MATCHES = pa.list_(
+    pa.struct(
+        {
+            "license_id": pa.string(),
+            "family": pa.string(),
+            "coverage": pa.float64(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+        }
+    )
+)
 
 
 class Alignment(NamedTuple):
@@ -62,19 +66,18 @@ def scan_licenses(
     ``start`` and ``end`` in code points. Case, punctuation and line breaks do not matter. Where
     templates compete for a passage the best fit wins, and on a tie the one listed first.
 
-    A null or empty text has no matches. Rows are independent, so repeated ones stay, and a column
-    called ``licenses`` is replaced. Templates need three words each and may have two million in
-    all, which bounds the index.
+    A null or empty text has no matches. Rows are independent, so repeated ones stay and an empty
+    table stays empty. A column called ``licenses`` is replaced. Templates need three words each
+    and may have two million in all, which bounds the index.
     """
     index = _Index.of(templates)
-    result_type = pa.list_(pa.struct(_FIELDS))
 
     def scan(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
             for _, data, offsets in text_blocks(texts):
-                yield pa.array(_scan_block(index, data, offsets, min_coverage), result_type)
+                yield pa.array(_scan_block(index, data, offsets, min_coverage), _MATCHES)
 
-    return docs.withColumn("licenses", F.arrow_udf(scan, _MATCHES)(text_bytes()))
+    return docs.withColumn("licenses", F.arrow_udf(scan, from_arrow_type(_MATCHES))(text_bytes()))
 
 
 def banded_alignment(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> Alignment:
@@ -116,6 +119,9 @@ class _Entry:
     n_fingerprints: int
 
 
+_Match = tuple[_Entry, Alignment]
+
+
 @dataclass(frozen=True)
 class _Index:
     entries: list[_Entry]
@@ -178,7 +184,8 @@ def _scan_block(index: _Index, data: np.ndarray, offsets: np.ndarray, min_covera
             first, last = firsts[text] + alignment.in_text[[0, -1]]
             span = points[np.array([starts[first], ends[last]]) - offsets[text]]
             coverage = len(alignment.in_template) / len(entry.words)
-            matches[text].append((entry.template.license_id, entry.template.family, coverage, *span))
+            license_id, family, _ = entry.template
+            matches[text].append((license_id, family, coverage, *span))
     return matches
 
 
@@ -203,10 +210,10 @@ def _occurrences(
                 exhausted.add(diagonal)
 
 
-def _winners(rivals: list[tuple[_Entry, Alignment]], n_words: int) -> list[tuple[_Entry, Alignment]]:
+def _winners(rivals: list[_Match], n_words: int) -> list[_Match]:
     """The best-fitting matches that do not overlap, in order of position."""
 
-    def misfit(rival: tuple[_Entry, Alignment]) -> int:
+    def misfit(rival: _Match) -> int:
         entry, alignment = rival
         return len(entry.words) - len(alignment.in_template) - alignment.score
 

@@ -8,10 +8,11 @@
    meet in tiles of bounded size, where each in turn is the hub of a further star.
 
 Every edge is confirmed on the full sets, and only edges that join something new leave a tile.
+Work is linear in the members that resemble their hub. For the others it grows with their number
+times the bucket's size, which is the price of losing no link; tiles spread it over the cluster.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -52,7 +53,8 @@ def group_near_duplicates(
     more. ``component_id`` is the least id that links lead to, or null if none of the group has
     an id, and ``kept`` marks the group's first document. A text without words, null included,
     is linked with nothing. Texts of any length are read whole. Repeated rows are one document,
-    counted in ``n_rows``, and other columns are ignored; see :mod:`caselake.llm.documents`.
+    counted in ``n_rows``; for ties and null ids see :mod:`caselake.llm.documents`. Other columns
+    are ignored, and an empty table gives no rows.
 
     No link is false. One of similarity ``s`` is overlooked with a chance of about
     ``(1 - s ** band_rows) ** bands``: by default 5e-5 at 0.8 and 4e-7 at 0.85. ``block_size`` is
@@ -100,7 +102,8 @@ def _sketches(docs: DataFrame, shingle_words: int, bands: int, band_rows: int) -
         digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
         buckets = band_buckets(signatures(shingles, bounds, bands * band_rows), bands)[sizes > 0]
         lists = list_array(buckets.ravel(), offsets_of(bands * (sizes > 0)))
-        return pa.StructArray.from_arrays([sizes, digests, lists], ["n_shingles", "node", "buckets"])
+        fields = {"n_shingles": sizes, "node": digests, "buckets": lists}
+        return pa.record_batch(fields).to_struct_array()
 
     def sketch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sketch_block(*block) for _, *block in text_blocks(texts)])

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from caselake.llm.arrays import text_blocks
 from caselake.llm.boosting import BoostedTrees, fit_calibration, fit_trees, sigmoid
@@ -23,10 +24,6 @@ from caselake.llm.documents import text_bytes
 from caselake.llm.pii_examples import Example
 from caselake.llm.pii_spans import KINDS, TRIGGER, Span, base_spans, candidate_spans, span_features
 
-_FINDING = (
-    "spans array<struct<kind: string, start: long, end: long, probability: double, base: boolean>>,"
-    " redacted string"
-)
 _SPAN_FIELDS = {
     "kind": pa.string(),
     "start": pa.int64(),
@@ -34,7 +31,7 @@ _SPAN_FIELDS = {
     "probability": pa.float64(),
     "base": pa.bool_(),
 }
-_FINDING_TYPE = pa.struct({"spans": pa.list_(pa.struct(_SPAN_FIELDS)), "redacted": pa.string()})
+_FINDING = pa.struct({"spans": pa.list_(pa.struct(_SPAN_FIELDS)), "redacted": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -88,7 +85,8 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     base spans can, are redacted as one.
 
     Texts are read whole. A null or empty one has no spans and stays as it is. Rows are
-    independent, so repeated ones stay; columns with the names of the results are replaced.
+    independent, so repeated ones stay and an empty table stays empty. Columns with the names of
+    the results are replaced.
     """
 
     def inspect(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -96,7 +94,7 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
             for rows, *_ in text_blocks(texts):
                 yield _findings(texts[rows], model)
 
-    finding = F.arrow_udf(inspect, _FINDING)(text_bytes())
+    finding = F.arrow_udf(inspect, from_arrow_type(_FINDING))(text_bytes())
     return docs.withColumns(
         {"spans": finding["spans"], "redacted": F.coalesce(finding["redacted"], "text")}
     )
@@ -117,7 +115,7 @@ def _findings(block: pa.Array, model: SpanModel) -> pa.Array:
     for row, text in texts.items():
         if spans := _select(text, accepted[row]):
             findings[row] = spans, _redacted(text, spans)
-    return pa.array(findings, _FINDING_TYPE)
+    return pa.array(findings, _FINDING)
 
 
 def _select(text: str, accepted: dict[Span, float]) -> list[tuple]:

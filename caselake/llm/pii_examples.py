@@ -27,7 +27,7 @@ _ALPHABETS = {
 # Shapes that are personal wherever they stand.
 _EVIDENT = {
     "email": ["*.*@*.com", "*##@*.*.org", "* [at] * [dot] net", "*.*(at)*.de"],
-    "ip": ["%#.1##.%.1##", "1##.%#.%#.%", "2##.1##.1##.%#", "2001:db8::~~~:~~~~", "~~~~:" * 7 + "~"],
+    "ip": ["%#.1##.%.1##", "1##.%#.%#.%", "2##.1##.1##.%#", "2001:db8::~~:~~~~", "~~~~:" * 7 + "~"],
     "card": ["4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "37## ###### #####"],
     "phone": [
         *("+1 (%##) %##-####", "(%##) %##-####", "%##-%##-####", "%##.%##.####"),

@@ -1,8 +1,9 @@
 r"""The cut of texts into words that byte-level BPE starts from, on whole blocks of bytes.
 
-It gives the matches of ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``
-without a regular expression: words start where the class of character changes, with corrections
-for white space and contractions.
+Words start where the class of character changes, with corrections for white space and
+contractions. That gives the matches of this pattern without running it::
+
+    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 """
 
 import re

@@ -30,7 +30,7 @@ def prose(seed, n_words, language="en"):
 
 def texts_frame(spark, texts):
     """Documents from texts, numbered from 0, or from pairs of id and text."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [it if isinstance(it, tuple) else (number, it) for number, it in enumerate(texts)]
     return frame(spark, "doc_id long, text string", rows).repartition(3)
 
 

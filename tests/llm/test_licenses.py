@@ -62,7 +62,8 @@ def test_edited_and_reformatted_text_is_found_with_its_coverage(spark):
 
 def test_look_alikes_are_left_alone_and_every_occurrence_counts(spark):
     texts = ["Released under the Frob License.", "all rights", "reserved"]
-    texts.append("All rights reserved. " * 30 + prose(3, 200_000) + " Released under the MIT License")
+    long = prose(3, 200_000)
+    texts.append("All rights reserved. " * 30 + f"{long} Released under the MIT License")
     *clean, many = scan(spark, texts)
     assert clean == [[], [], []]
     assert [name for name, *_ in many] == ["LicenseRef-all-rights-reserved"] * 30 + ["MIT"]

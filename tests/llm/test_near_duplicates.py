@@ -12,6 +12,7 @@ from caselake.llm.arrays import flat_bytes
 from caselake.llm.minhash import shingle_sets, signatures
 from caselake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.builders import bag
+from tests.cross_check import assert_agrees, sql_of
 from tests.llm.samples import prose, sample_texts, texts_frame, with_clashes
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "kept"
@@ -89,5 +90,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_groups_the_sample_corpus(spark, sample_dir):
-    expected = brute_force(sample_texts(spark, sample_dir), 85)
-    assert bag(jobs.near_duplicate_groups(spark, sample_dir)) == expected
+    result = jobs.near_duplicate_groups(spark, sample_dir)
+    assert bag(result) == brute_force(sample_texts(spark, sample_dir), 85)
+    assert_agrees(result, sample_dir, sql_of(jobs.near_duplicate_groups))

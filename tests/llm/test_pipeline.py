@@ -57,7 +57,8 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_the_command_line_works_where_executors_cannot_import_the_library(spark, tmp_path):
-    data_dir = write_documents(spark, tmp_path, [(7, "Released under the MIT License", *[None] * 3)])
+    rows = [(7, "Released under the MIT License", None, None, None)]
+    data_dir = write_documents(spark, tmp_path, rows)
     root = str(Path(corpus_pipeline.__file__).parent)
     launch = f"import runpy, sys; sys.path.append({root!r})\n"
     launch += "runpy.run_module('caselake.llm', run_name='__main__')"

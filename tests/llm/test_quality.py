@@ -80,6 +80,6 @@ def test_the_job_keeps_good_documents_and_rejects_junk(spark, data_root):
     result = jobs.quality_verdicts(spark, data_dir)
     expected = {(key, *brute_force(text)): 1 for key, text in sample_texts(spark, data_dir).items()}
     assert bag(result, "doc_id", *BASE) == expected
-    judged = result.where(~F.col("base_failed")).join(jobs.read(spark, data_dir, "labels"), "doc_id")
+    judged = result.where("NOT base_failed").join(jobs.read(spark, data_dir, "labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.95 and kept[0] < 0.1

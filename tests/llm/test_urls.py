@@ -10,6 +10,7 @@ from caselake.llm import jobs
 from caselake.llm.bloom_cascade import build_cascade
 from caselake.llm.urls import judge_urls
 from tests.builders import bag, frame
+from tests.cross_check import assert_agrees, sql_of
 from tests.llm.samples import with_clashes
 
 RULES = "host string, path string, verdict string"
@@ -64,16 +65,18 @@ def test_empty_tables(spark):
 
 def test_an_address_that_opted_out_once_is_blocked_in_every_crawl(spark, tmp_path):
     opt_out = '<meta content="noai, nofollow" name="robots">'
-    rows = [(1, "http://a.net/x", opt_out), (2, "https://a.net/x?y", None), (3, "http://a.net/", "")]
+    rows = [(1, "http://a.net/x", opt_out), (2, "https://a.net/x?y", None), (3, "ftp://a.net/", "")]
     pages = frame(spark, "page_id long, url string, html string", rows)
     pages.write.parquet(str(tmp_path / "pages.parquet"))
-    verdicts = bag(jobs.url_verdicts(spark, str(tmp_path)), "page_id", "verdict")
-    assert set(verdicts) == {(1, "block"), (2, "block"), (3, "allow")}
+    result = jobs.url_verdicts(spark, str(tmp_path))
+    assert set(bag(result, "page_id", "verdict")) == {(1, "block"), (2, "block"), (3, "allow")}
+    assert_agrees(result, tmp_path, sql_of(jobs.url_verdicts))
 
 
 def test_the_job_judges_the_sample_pages_without_a_shuffle(spark, sample_dir, capsys):
     pages = jobs.read(spark, sample_dir, "pages").select("page_id", "url").collect()
     result = jobs.url_verdicts(spark, sample_dir)
     assert bag(result) == {(key, *brute_force(url, jobs.URL_RULES)): 1 for key, url in pages}
+    assert_agrees(result, sample_dir, sql_of(jobs.url_verdicts))
     result.explain()
     assert not re.search("Join|Exchange", capsys.readouterr().out)
