@@ -1,5 +1,6 @@
 """Every job in one place. Each takes ``(spark, data_dir, ...)`` and returns a DataFrame."""
 
+from caselake.plans.analysis.differences import profile_difference_tests
 from caselake.plans.analysis.extracts import report_feature_table, review_sample
 from caselake.plans.analysis.patients import approx_age_quantiles, demographic_cube
 from caselake.plans.analysis.reactions import (
@@ -20,6 +21,7 @@ from caselake.plans.analysis.view import (
     star_analysis_view,
     view_profile,
 )
+from caselake.plans.cases.case_star import build_case_star
 from caselake.plans.cases.duplicates import duplicate_case_clusters, similar_report_pairs
 from caselake.plans.cases.versions import current_reports, followup_changes, report_version_history
 from caselake.plans.layers.backups import archive_overwrite_by_term, replay_archive, verify_archive
@@ -43,7 +45,9 @@ from caselake.plans.layers.ingest import (
     search_reports,
 )
 from caselake.plans.layers.refresh import refresh_all_layers, resume_refresh
+from caselake.plans.layers.release_changes import compare_gold_releases
 from caselake.plans.layers.warehouse import build_warehouse, rebuild_warehouse_for_catalog
+from caselake.plans.models.attribution import comedication_adjusted_profile
 from caselake.plans.models.effects import adjusted_seriousness_effects
 from caselake.plans.models.groupings import product_profile_clusters, reaction_syndromes
 from caselake.plans.models.matching import probabilistic_case_matching
@@ -104,6 +108,7 @@ __all__ = [
     "approx_frequent_pairs",
     "archive_overwrite_by_term",
     "backfill_late_years",
+    "build_case_star",
     "build_gold",
     "build_gold_strict",
     "build_warehouse",
@@ -111,7 +116,9 @@ __all__ = [
     "check_not_null",
     "check_unique_keys",
     "clean_report_fields",
+    "comedication_adjusted_profile",
     "comedication_ranking",
+    "compare_gold_releases",
     "current_reports",
     "demographic_cube",
     "disproportionality_signals",
@@ -148,6 +155,7 @@ __all__ = [
     "preview_rows",
     "probabilistic_case_matching",
     "product_profile_clusters",
+    "profile_difference_tests",
     "profile_similarity",
     "reaction_hierarchy_rollup",
     "reaction_outcomes",

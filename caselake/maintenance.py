@@ -6,17 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caselake.domain import PAGE_SIZE, RECORD_CAP, TARGET_PRODUCTS
 from caselake.operators.constraints import ConstraintViolation
+from caselake.plans.cases.case_star import CaseStar
 from caselake.plans.layers.backups import restore_from_archive, restore_from_files
 from caselake.plans.layers.gold import refresh_gold, refresh_gold_strictly
 from caselake.plans.layers.ingest import FAILED_PULLS, ingest_pages, land_new_pull
 from caselake.plans.layers.refresh import finish_refresh
+from caselake.plans.layers.release_changes import compare_releases
 from caselake.plans.layers.warehouse import refresh_warehouse
 from caselake.plans.quality.reconciliation import reconcile, warehouse_figures
 from caselake.sources.archive import read_backup_folder
 from caselake.sources.lake import Lake
 from caselake.sources.service import HttpTransport
 
-__all__ = ["pull", "restore", "warehouse", "gold", "resume", "check", "sql", "superseded"]
+__all__ = [
+    "pull",
+    "restore",
+    "warehouse",
+    "gold",
+    "resume",
+    "check",
+    "sql",
+    "releases",
+    "compare",
+    "superseded",
+]
 
 
 def pull(
@@ -93,11 +106,23 @@ def sql(spark: SparkSession, lake_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
+def releases(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """List the published releases of the gold layer, oldest first."""
+    names = [(name,) for name in Lake(spark, lake_dir).gold.published()]
+    return spark.createDataFrame(names, "release string")
+
+
+def compare(spark: SparkSession, lake_dir: str, before: str, after: str) -> DataFrame:
+    """Show how reports and reaction profiles changed between two gold releases."""
+    return compare_releases(Lake(spark, lake_dir), before, after)
+
+
 def superseded(spark: SparkSession, lake_dir: str) -> DataFrame:
     """List the layers' replaced and never published folders, for a retention policy to expire."""
     lake = Lake(spark, lake_dir)
     folders = []
-    for layer in (lake.pages, lake.archive, lake.raw, lake.warehouse, lake.gold, lake.loaded_star):
+    stars = lake.gold, lake.loaded_star, CaseStar(lake)
+    for layer in (lake.pages, lake.archive, lake.raw, lake.warehouse, *stars):
         folders += [(folder, "replaced") for folder in layer.superseded()]
         folders += [(folder, "unpublished") for folder in layer.unpublished()]
     return spark.createDataFrame(folders, "folder string, state string")

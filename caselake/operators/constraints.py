@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.operators.joins import flag_matches, lookup_join
+from caselake.operators.joins import flag_matches, lookup_join, union_all
 from caselake.workspace import concurrently, materialize
 
 
@@ -19,6 +19,27 @@ class ConstraintViolation(ValueError):
     """Rows that were about to be published break a declared constraint."""
 
 
+def enforce_keys(*keys: tuple[str, DataFrame, str, Sequence[DataFrame]]) -> None:
+    """Raise ``ConstraintViolation``, with examples, unless all ``keys`` hold.
+
+    A key is a table's name, its rows, the key column, and the tables that refer to it. It holds
+    if each value in use is not null and belongs to exactly one row, which one aggregation checks.
+    """
+    breaches = []
+    for table, rows, column, referrers in keys:
+        uses = rows.select(column, F.lit(1).alias("owners"))
+        for referrer in referrers:
+            uses = uses.union(referrer.select(column, F.lit(0)))
+        owned = uses.groupBy(column).agg(F.sum("owners").alias("owners"))
+        broken = owned.where(F.col(column).isNull() | (F.col("owners") != 1))
+        value = F.col(column).cast("string")
+        message = F.format_string(f"%s rows of {table} have {column} %s", "owners", value)
+        breaches.append(broken.select(message.alias("message")))
+    examples = union_all(breaches).orderBy("message").take(10)
+    if examples:
+        raise ConstraintViolation("; ".join(example.message for example in examples))
+
+
 def repeated_values(table: DataFrame, column: str, allow_null: bool) -> DataFrame:
     """The values of ``column`` held by several rows, and null unless it is allowed.
 

@@ -1,7 +1,7 @@
 """The lake: one folder with the archive, the raw, warehouse and gold layers and side tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,15 @@ GOLD_TABLES = ("gold_drugs", "gold_reports", "gold_reactions")
 STAGED_TABLES = ("staged_drugs", "staged_reports", "staged_reactions")
 
 
-class StoredStar(Releases):
-    """The three gold tables, in the given types, and their quarantine: published together."""
+class TableSet(Releases):
+    """Several tables that are published together. Those in ``declared`` get their types from it."""
 
-    def __init__(self, spark: SparkSession, root: str, types: Sequence[StructType]):
+    def __init__(self, spark: SparkSession, root: str, declared: Mapping[str, StructType]):
         super().__init__(spark, root)
-        self.declared = dict(zip(GOLD_TABLES, types))
+        self.declared = declared
 
     def write(self, release: str, name: str, rows: DataFrame) -> DataFrame:
-        """Write one table of a draft, a gold table in its declared types; returns it as stored."""
+        """Write one table of a draft, and return it as stored."""
         if name in self.declared:
             rows = schemas.conform(rows, self.declared[name])
         path = f"{self.folder(release)}/{name}"
@@ -43,6 +43,13 @@ class StoredStar(Releases):
             reader = reader.schema(self.declared[name])
         return reader.parquet(f"{self.folder(release or self.current())}/{name}")
 
+
+class StoredStar(TableSet):
+    """The three gold tables, in the given types, and their quarantine."""
+
+    def __init__(self, spark: SparkSession, root: str, types: Sequence[StructType]):
+        super().__init__(spark, root, dict(zip(GOLD_TABLES, types)))
+
     def star(self, release: str | None = None) -> Star:
         """The star of the newest release, or of the published one named."""
         release = release or self.current()

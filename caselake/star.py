@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.operators.constraints import ConstraintViolation
-from caselake.operators.joins import fits_broadcast, lookup_join, skew_join, union_all
+from caselake.operators.constraints import enforce_keys
+from caselake.operators.joins import fits_broadcast, lookup_join, skew_join
 from caselake.schemas import GOLD_DRUGS, GOLD_REPORTS
 
 VIEW_NAME = "gold_analysis_view"
@@ -87,20 +87,10 @@ class Star:
         return joined.select("safety_report_id", *columns, view_rows.alias("view_rows"))
 
     def enforce(self) -> None:
-        """Raise ``ConstraintViolation``, with examples, unless every constraint holds.
-
-        Together the constraints say that each key value in use, whether as a key or in a fact,
-        is not null and belongs to exactly one row. One aggregation per key checks that.
-        """
-        breaches = []
-        for table, column in (*PRIMARY_KEYS.values(), *UNIQUE_KEYS.values()):
-            uses = getattr(self, table).select(column, F.lit(1).alias("owners"))
-            if (table, column) in FOREIGN_KEYS.values():
-                uses = uses.union(self.reactions.select(column, F.lit(0)))
-            owned = uses.groupBy(column).agg(F.sum("owners").alias("owners"))
-            broken = owned.where(F.col(column).isNull() | (F.col("owners") != 1))
-            message = F.format_string(f"%s rows of {table} have {column} %s", "owners", column)
-            breaches.append(broken.select(message.alias("message")))
-        examples = union_all(breaches).orderBy("message").take(10)
-        if examples:
-            raise ConstraintViolation("; ".join(example.message for example in examples))
+        """Raise ``ConstraintViolation``, with examples, unless every constraint holds."""
+        referred_to = {key: [self.reactions] for key in FOREIGN_KEYS.values()}
+        keys = [
+            (table, getattr(self, table), column, referred_to.get((table, column), []))
+            for table, column in (*PRIMARY_KEYS.values(), *UNIQUE_KEYS.values())
+        ]
+        enforce_keys(*keys)

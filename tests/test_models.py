@@ -30,6 +30,7 @@ MODELS = [
     "product_profile_clusters",
     "adjusted_seriousness_effects",
     "shrunk_signal_scores",
+    "comedication_adjusted_profile",
     "reaction_syndromes",
     "probabilistic_case_matching",
 ]
@@ -111,6 +112,26 @@ def test_effects_minimise_the_penalised_loss(spark, request, folder):
     assert effects.reports.tolist() == design.sum(axis=0).tolist()
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_excess_rates_are_those_of_a_dense_ridge_regression(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    cases = of_cases(data_dir, "SELECT products, terms FROM cases WHERE len(terms) > 0")
+    design, outcomes = (
+        pd.DataFrame([dict.fromkeys(it, 1.0) for it in side]).fillna(0) for side in zip(*cases)
+    )
+    design = design.filter([brand for (brand,) in run_sql(data_dir, BRANDS)[1]]).assign(base=1.0)
+    together = design.T @ outcomes
+    ridge = np.diag(design.columns != "base")
+    rates = together * 0 + np.linalg.solve(design.T @ design + ridge, together)
+
+    found = jobs.comedication_adjusted_profile(spark, data_dir).collect()
+    assert len(found) == np.count_nonzero(together.drop("base"))
+    sizes = design.sum()
+    for drug, term, *figures in found:
+        expected = together.at[drug, term], sizes[drug], rates.at[drug, term]
+        assert figures == pytest.approx(expected, abs=1e-9)
+
+
 def test_clusters_are_tight_and_their_distances_true(spark, sample_dir):
     cases = of_cases(sample_dir, "SELECT products, terms FROM cases")
     term_counts = Counter(term for _, terms in cases for term in terms)

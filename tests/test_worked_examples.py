@@ -2,11 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from math import comb
 
 import pytest
 
 from caselake import jobs
-from tests.builders import NEW_YEAR, corpus_rows, raw_rows, report, write_table
+from caselake.functions.distributions import fisher_p_value
+from tests.builders import NEW_YEAR, corpus_rows, frame, raw_rows, report, write_table
 
 XYREM, WAKIX = (1, "XYREM", "oxybate", None), (2, "WAKIX", None, None)
 ANNA = ("a", date(2020, 5, 1), 2020, "US", "Serious", 30, "Female")
@@ -181,6 +183,15 @@ EXPECTED = {
         ("1", 1, 3, NEW_YEAR, date(2020, 1, 15), "Serious", 2, 2),
         ("2", 3, 1, NEW_YEAR, date(2020, 3, 20), "Non-serious", 1, 1),
     ],
+    "build_case_star": [
+        *(
+            ("1", name, term, 1, "1", date(2020, 1, 15), None, "Serious", None, "Unknown")
+            for name in ("XYREM", "WAKIX")
+            for term in ("Nausea", "Odd")
+        ),
+        ("2", "XYREM", "Nausea", 1, "2", date(2020, 3, 20), None, "Non-serious", None, "Unknown"),
+    ],
+    "compare_gold_releases": [("XYREM", "Rash", 0, 2, None, 100.0, 1, 0)],
     "followup_changes": [("1", 3, 1, 1, 1, 1, 1, True)],
     "monthly_report_spikes": [
         ("XYREM", date(2020, 1, 1), 1, None, False),
@@ -254,3 +265,13 @@ def test_the_inventory_follows_nested_arrays_nulls_dotted_names_and_any_depth(sp
             ("$" + ".d e" * 60, "boolean", *later),
         ]
     )
+
+
+def test_fisher_tails_are_exact_even_when_tiny(spark):
+    tables = [(3, 4, 1, 4), (0, 1, 1, 1), (5, 5, 7, 7), (900, 4000, 40, 3000), (50, 99, 51, 101)]
+    rows = frame(spark, "a long, total_a long, b long, total_b long", tables)
+    p_value = fisher_p_value(*(rows[name] for name in rows.columns))
+    for a, total_a, b, total_b, found in rows.select("*", p_value).collect():
+        ways = [comb(total_a, k) * comb(total_b, a + b - k) for k in range(a + b + 1)]
+        exact = min(1, 2 * min(sum(ways[: a + 1]), sum(ways[a:])) / sum(ways))
+        assert found == pytest.approx(exact, rel=1e-9, abs=0)
