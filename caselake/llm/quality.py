@@ -20,8 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caselake.functions.distributions import log_choose
 from caselake.llm.documents import whole_text
-from caselake.llm.text_measures import let, text_measures
+from caselake.llm.text_measures import text_measures
 from caselake.operators.joins import skew_join
 from caselake.workspace import materialize
 
@@ -59,7 +60,7 @@ def measure_documents(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     A text fails the base rules if it is too short or mostly repeats itself; a null or empty one
     has no words and so fails. Texts are read whole. Every row gives one row, repeated or without
-    an id, and a null stratum is a stratum. Other columns are ignored.
+    an id, so an empty table gives none. A null stratum is a stratum. Other columns are ignored.
     """
     measured = docs.select(
         F.col("doc_id").cast("long"),
@@ -125,22 +126,13 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     """
 
     def term(count: Column) -> Column:
-        ways = _log_factorial(trials) - _log_factorial(count) - _log_factorial(trials - count)
+        ways = log_choose(trials, count)
         return F.exp(ways + count * math.log(chance) + (trials - count) * math.log1p(-chance))
 
     lowest = F.greatest(successes - F.ceil(10 * F.sqrt(trials * chance)) - 20, F.lit(0))
     return F.aggregate(F.sequence(lowest, successes), F.lit(0.0), lambda sum_, k: sum_ + term(k))
 
 
-def _log_factorial(count: Column) -> Column:
-    def of(n: Column) -> Column:
-        series = 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
-        stirling = n * F.log(n) - n + F.log(math.tau * n) / 2 + series
-        return F.when(n <= 20, F.log(F.factorial(n.cast("int")))).otherwise(stirling)
-
-    return let(count.cast("double"), of)
-
-
 def _examples(measures: DataFrame, labels: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     verdicts = labels.select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"))
     good = F.max("good").alias("good")

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caselake.functions.expressions import using
+
 _SPACE = r"\x20\x09-\x0D"
 _WINDOW = 3
 
@@ -36,12 +38,7 @@ def text_measures(text: Column) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, not again for each element of a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return using(all_words, lambda words: using(worded_lines, lambda lines: counts(words, lines)))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -72,4 +69,4 @@ def _with_a_twin(values: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(values), twinned)
+    return using(F.sort_array(values), twinned)

@@ -34,9 +34,9 @@ def judge_urls(
 
     An address that is null or has no ``://`` has an empty host and path and is allowed. A rule
     without a path covers the host, and one without a host or a known verdict is skipped.
-    Addresses may be of any length and lists empty or repetitive. Repeated rows stay, and columns
-    with the names of the results are replaced. ``pages`` is read twice and must not change
-    meanwhile. ``max_bytes`` bounds the cascade, which every task receives.
+    Addresses may be of any length and lists empty or repetitive. Repeated rows stay, an empty
+    table stays empty, and columns with the names of the results are replaced. ``pages`` is read
+    twice and must not change meanwhile. ``max_bytes`` bounds the cascade that every task gets.
     """
     rules = _normalised(rules)
     most_labels, path_lengths = rules.agg(
