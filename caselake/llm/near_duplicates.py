@@ -8,11 +8,11 @@
    meet in tiles of bounded size, where each in turn is the hub of a further star.
 
 Every edge is confirmed on the full sets, and only edges that join something new leave a tile.
-Work is linear in the members that resemble their hub. For the others it grows with their number
-times the bucket's size, which is the price of losing no link; tiles spread it over the cluster.
+Work is linear in the members that resemble their hub or have much text of their own. For the rest
+it grows with their number times the bucket's size, which is the price of losing no link.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -36,6 +36,8 @@ from caselake.operators.joins import skew_join
 from caselake.workspace import concurrently, interim_tables, materialize
 
 _BLOCK_SHINGLES = 250_000
+# The bits of a member's kind. Two members that have a bit in common need no comparison.
+_IN_LARGEST_PARTY, _LONER, _KINDS = 1, 2, 4
 _SKETCH = "n_shingles long, node binary, buckets array<long>"
 
 
@@ -75,7 +77,8 @@ def group_near_duplicates(
             lambda: store(_full_sets(docs, sketches, ranks, shingle_words)),
         )
         stars = store(_confirmed_stars(spokes, sets, min_percent))
-        seats = _tile_seats(spokes, stars, block_size, store)
+        contenders = store(_contenders(spokes, stars, sets, min_percent, block_size))
+        seats = _tile_seats(contenders, block_size)
         links = stars.select("node", "hub.node").union(_tile_links(seats, sets, min_percent))
         return materialize(_groups(sketches, connected_components(links)), "near-duplicates")
 
@@ -127,7 +130,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 def _spokes(members: DataFrame, ranks: DataFrame) -> DataFrame:
     """Every member of a bucket but its hub, with the rank of the ``hub``."""
     hubs = skew_join(members, ranks, ["node"]).groupBy("bucket").agg(F.min("rank").alias("hub"))
-    spokes = skew_join(members.drop("mates"), hubs, ["bucket"])
+    spokes = skew_join(members, hubs, ["bucket"])
     return spokes.where(F.col("node") != F.col("hub.node"))
 
 
@@ -159,46 +162,80 @@ def _confirmed_stars(spokes: DataFrame, sets: DataFrame, min_percent: int) -> Da
     return pairs.where(_similar(common, both_sizes, min_percent)).select("node", "hub")
 
 
-def _tile_seats(
-    spokes: DataFrame, stars: DataFrame, block_size: int, store: Callable[[DataFrame], DataFrame]
+def _contenders(
+    spokes: DataFrame, stars: DataFrame, sets: DataFrame, min_percent: int, block_size: int
 ) -> DataFrame:
-    """``tile``, ``node`` and ``party``, such that bucket mates of different parties share a tile.
+    """The members that may have further links, with their ``party`` and whether a ``loner``.
 
-    A party is the nodes with the same best confirmed hub, which need no further comparison. The
-    largest party of a bucket is cut into ``inner`` blocks and the rest into ``outer`` ones. A
-    tile pairs an outer block with another block, so a huge party is never compared with itself.
+    A party is the nodes with the same best confirmed hub, which are connected already. In crowded
+    buckets it also pays to count each member's own shingles, which no other member has: they add
+    to every union and to no intersection. Loners have so many that two of them cannot be linked,
+    like pages that share only a template.
     """
+    is_crowded = F.col("mates") > block_size
+    crowd = spokes.where(is_crowded).select("node").distinct()
+    shingles = skew_join(sets, crowd, ["node"], "left_semi").select("node", F.explode("shingles"))
+    holders = shingles.groupBy("col").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = holders.where(F.col("n") == 1).groupBy("node").agg(F.count("*").alias("own"))
     parties = stars.groupBy("node").agg(F.min("hub")["node"].alias("party"))
-    joined = skew_join(spokes.drop("hub"), parties, ["node"], "left")
-    members = store(joined.withColumn("party", F.coalesce("party", "node")))
+    rated = skew_join(spokes, parties.join(own, "node", "full"), ["node"], "left")
 
-    room = F.greatest("n_shingles", F.lit(max(1, _BLOCK_SHINGLES // block_size)))
+    size = F.col("n_shingles")
+    shareable = size - F.coalesce(F.when(is_crowded, F.col("own")), F.lit(0))
+    return rated.where(_similar(shareable, size + shareable, min_percent)).select(
+        "bucket",
+        "node",
+        "n_shingles",
+        F.coalesce("party", "node").alias("party"),
+        (~_similar(shareable, 2 * size, min_percent)).alias("loner"),
+    )
+
+
+def _tile_seats(members: DataFrame, block_size: int) -> DataFrame:
+    """``tile``, ``node`` and ``party``, such that bucket mates that need comparing share a tile.
+
+    Each kind of member is cut into blocks, and a tile is a pair of blocks. Neither a huge party
+    nor a host of loners is ever paired with itself.
+    """
+
+    def blocks_of(other: int) -> Column:
+        count = F.when(kind.bitwiseAND(other) == 0, F.col("blocks")[other]).otherwise(0)
+        return F.transform(F.array_repeat(F.lit(other), count), lambda it, n: n * _KINDS + it)
+
+    in_largest = (F.col("party") == F.col("largest")).cast("int")
+    kind = _IN_LARGEST_PARTY * in_largest + _LONER * F.col("loner").cast("int")
+    block = F.pmod(F.hash("node"), F.col("blocks")[kind]) * _KINDS + kind
+    planned = skew_join(members, _block_counts(members, block_size), ["bucket"])
+    seats = planned.withColumn("partner", F.explode(F.concat(*map(blocks_of, range(_KINDS)))))
+    tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
+    return seats.select(tile.alias("tile"), "node", "party")
+
+
+def _block_counts(members: DataFrame, block_size: int) -> DataFrame:
+    """For each bucket of several parties the ``largest``, and the ``blocks`` of each kind."""
+    least_room = max(1, _BLOCK_SHINGLES // block_size)
+    room = F.least(F.greatest("n_shingles", F.lit(least_room)), F.lit(_BLOCK_SHINGLES))
     by_party = members.groupBy("bucket", "party").agg(
-        F.sum(F.least(room, F.lit(_BLOCK_SHINGLES))).alias("room"),
+        F.sum(F.when(F.col("loner"), 0).otherwise(room)).alias("others"),
+        F.sum(F.when(F.col("loner"), room).otherwise(0)).alias("loners"),
         *(F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in ("low", "high")),
     )
+    party = F.struct(F.col("others") + F.col("loners"), "party", "others", "loners")
     by_bucket = by_party.groupBy("bucket").agg(
-        F.max(F.struct("room", "party")).alias("largest"),
-        F.sum("room").alias("room"),
+        F.count("*").alias("parties"),
+        F.max(party).alias("top"),
+        *(F.sum(side).alias(side) for side in ("others", "loners")),
         F.struct(F.bit_xor("low"), F.bit_xor("high")).alias("roster"),
     )
-    plan = F.struct(
-        "bucket",
-        F.col("largest.party").alias("largest"),
-        F.ceil(F.col("largest.room") / _BLOCK_SHINGLES).alias("inner"),
-        F.ceil((F.col("room") - F.col("largest.room")) / _BLOCK_SHINGLES).alias("outer"),
-    )
+    blocks = [
+        F.ceil(taken / _BLOCK_SHINGLES).cast("int")
+        for side in ("others", "loners")
+        for taken in (F.col(side) - F.col("top")[side], F.col("top")[side])
+    ]
+    plan = F.struct("bucket", F.col("top.party").alias("largest"), F.array(*blocks).alias("blocks"))
     # A small group tends to fill the same bucket in band after band, and one of those is enough.
-    divided = by_bucket.where(F.col("room") > F.col("largest.room"))
-    plans = divided.groupBy("roster").agg(F.min(plan).alias("plan")).select("plan.*")
-
-    inner, outer, ticket = F.col("inner"), F.col("outer"), F.xxhash64("node")
-    is_inner = F.col("party") == F.col("largest")
-    block = F.when(is_inner, outer + F.pmod(ticket, inner)).otherwise(F.pmod(ticket, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    seats = skew_join(members, plans, ["bucket"]).withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
-    return seats.select(tile.alias("tile"), "node", "party")
+    divided = by_bucket.where(F.col("parties") > 1)
+    return divided.groupBy("roster").agg(F.min(plan).alias("plan")).select("plan.*")
 
 
 def _tile_links(seats: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caselake.llm import jobs
+from caselake.llm import jobs, near_duplicates
 from caselake.llm.arrays import flat_bytes
 from caselake.llm.minhash import shingle_sets, signatures
 from caselake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -68,6 +68,20 @@ def test_loose_families_and_chains_match_all_pairs(spark, percent, block_size):
     assert bag(groups, *COLUMNS) == brute_force(dict(enumerate(texts)), percent)
 
 
+def test_a_crowd_on_one_template_takes_linear_work_yet_loses_no_link(spark, monkeypatch):
+    def checking(seats, *arguments):
+        # Pairing all blocks would give each of the 3,000 texts over a thousand seats.
+        assert seats.count() < 3000 * 50
+        return tile_links(seats, *arguments)
+
+    tile_links = near_duplicates._tile_links
+    monkeypatch.setattr(near_duplicates, "_tile_links", checking)
+    texts = [f"{prose(0, 200)} page{number} {prose(number, 20)}" for number in range(1, 3000)]
+    docs = texts_frame(spark, [*texts, f"{texts[7]} more"])
+    groups = group_near_duplicates(docs, 85, block_size=8)
+    assert bag(groups.where("NOT kept"), "doc_id", "component_id") == {(2999, 7): 1}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def counting(prefix, n_shingles):
         return " ".join(f"{prefix}{number}" for number in range(n_shingles + 4))
