@@ -11,7 +11,8 @@ shuffle many times the corpus, so suffixes are first dealt into shards that no r
 4. A crowded anchor is salted over many shards. Stretches that still hold an earliest window
    there go through the steps again, this time anchored on whole windows.
 
-Hashes only route: every repeat is established on the bytes themselves.
+Anchors only route: a repeat is established on the bytes themselves. Of identical texts only the
+first takes part, since the others have nothing of their own.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caselake.functions.expressions import digest
 from caselake.llm.arrays import (
     GOLDEN,
     changes,
@@ -39,7 +41,7 @@ from caselake.llm.arrays import (
 )
 from caselake.llm.documents import KEY, attach, document_key, releasing_shuffles, text_bytes
 from caselake.llm.suffix_array import sorted_buckets
-from caselake.operators.joins import union_all
+from caselake.operators.joins import skew_join, union_all
 from caselake.workspace import interim_tables, materialize
 
 _ANCHOR_BYTES = 32
@@ -88,29 +90,49 @@ def repeated_spans(docs: DataFrame, min_length: int = 100, crowd: int = 8192) ->
     pieces = docs.select(
         *document_key(), F.lit(0).cast("long").alias("start"), text_bytes().alias("bytes")
     )
-    anchor_length, found = min(_ANCHOR_BYTES, max(8, min_length // 2)), []
+    anchor_length = min(_ANCHOR_BYTES, max(8, min_length // 2))
     with releasing_shuffles(spark), interim_tables(spark) as store:
-        while not found or not pieces.isEmpty():
-            outcomes = store(_sort_pass(pieces, min_length, anchor_length, crowd, store))
-            found.append(outcomes.where(F.col("bytes").isNull()))
-            pieces, anchor_length = outcomes.where(F.col("bytes").isNotNull()), min_length
+        found = [store(_whole_copies(pieces, min_length))]
+        scanned = skew_join(pieces, found[0], KEY, "left_anti")
+        while True:
+            stretches = _shared_stretches(scanned, min_length, anchor_length, crowd, store)
+            outcomes = store(_sort_suffixes(pieces, stretches, min_length))
+            found.append(outcomes.where(F.col("bytes").isNull()).drop("bytes"))
+            scanned = pieces = outcomes.where(F.col("bytes").isNotNull()).drop("end")
+            anchor_length = min_length
+            if pieces.isEmpty():
+                break
         spans = F.collect_list(F.struct("start", "end"))
         merged = F.arrow_udf(_merged_spans, _SPANS)(spans).alias("removed")
         return materialize(union_all(found).groupBy(KEY).agg(merged), "repeats")
 
 
-def _sort_pass(
+def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
+    """A span over each text that is long enough to count and equals an earlier one."""
+    size = F.length("bytes").cast("long").alias("end")
+    long_enough = texts.where(size >= length)
+    contents = long_enough.select(*KEY, "start", size, digest("bytes").alias("content")).distinct()
+    firsts = contents.groupBy("content").agg(F.min(F.struct(*KEY)).alias("first"))
+    later = skew_join(contents, firsts, ["content"]).where(F.struct(*KEY) != F.col("first"))
+    return later.select(*KEY, "start", "end")
+
+
+def _piece() -> Column:
+    """A short name for a piece of text. Two pieces with one name only cause needless sorting."""
+    return F.xxhash64(*KEY, "start").alias("piece")
+
+
+def _shared_stretches(
     pieces: DataFrame,
     length: int,
     anchor_length: int,
     crowd: int,
     store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Repeated spans, which have no ``bytes``, and the pieces that need another pass."""
-    pieces = pieces.select(F.xxhash64(*KEY, "start").alias("piece"), *KEY, "start", "bytes")
+    """For each ``piece`` the ``stretches`` whose anchor recurs, with the route to their shard."""
     with interim_tables(pieces.sparkSession) as store_briefly:
         scan = partial(_scan_stretches, length=length, anchor_length=anchor_length)
-        stretches = store_briefly(pieces.select("piece", "bytes").mapInArrow(scan, _STRETCHES))
+        stretches = store_briefly(pieces.select(_piece(), "bytes").mapInArrow(scan, _STRETCHES))
         totals = stretches.groupBy("anchor").agg(
             F.sum("occurrences").alias("total"), F.ceil(F.count("*") / crowd).alias("salts")
         )
@@ -119,9 +141,14 @@ def _sort_pass(
         salted = F.col("salts") > 1
         stretch = F.struct(route.alias("route"), "first", "windows", salted.alias("salted"))
         listed = F.collect_set(stretch).alias("stretches")
-        wanted = store(stretches.join(shared, "anchor").groupBy("piece").agg(listed))
+        return store(stretches.join(shared, "anchor").groupBy("piece").agg(listed))
+
+
+def _sort_suffixes(pieces: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """Repeated spans, which have no ``bytes``, and the pieces that need another pass."""
     return (
-        pieces.join(wanted, "piece")
+        pieces.select("*", _piece())
+        .join(stretches, "piece")
         .mapInArrow(partial(_cut_segments, length=length), _SEGMENTS)
         .repartition("route")
         .sortWithinPartitions("route", *KEY, "start")

@@ -70,6 +70,7 @@ def test_shared_periodic_and_long_texts_match_brute_force(spark, length, crowd):
         for _ in range(90)
     ]
     long = prose(9, 40_000)
+    texts += [*[prose(8, 50)[: length - 1], prose(7, 50)[:length]] * 2]
     texts += [None, "", *[passages[0] * 2] * 45, long + long[70_001:170_000], "x" * 70_000]
     assert outcome(spark, texts, length, crowd) == list(brute_force(texts, length))
 
