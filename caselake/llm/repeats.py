@@ -8,8 +8,8 @@ shuffle many times the corpus, so suffixes are first dealt into shards that no r
 2. Stretches whose anchor occurs only once cannot repeat, and are left alone.
 3. The others are shuffled by anchor, with their bytes. Each shard's suffix array is built one
    bucket at a time. Equal windows are neighbours in it, and all but the earliest are repeats.
-4. A crowded anchor is salted over many shards. Stretches that still hold an earliest window
-   there go through the steps again, this time anchored on whole windows.
+4. A crowded anchor is salted over many shards. The windows that are the earliest of their kind
+   there go through the steps again, this time as their own anchors.
 
 Anchors only route: a repeat is established on the bytes themselves. Of identical texts only the
 first takes part, since the others have nothing of their own.
@@ -55,7 +55,7 @@ _SEGMENTS = "route long, _id long, _variant long, start long, salted boolean, by
 _OUTCOMES = "_id long, _variant long, start long, end long, bytes binary"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 8192) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 2048) -> DataFrame:
     """Cut every byte covered by a string of ``min_length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings are
@@ -82,7 +82,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 8192) ->
     )
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 100, crowd: int = 8192) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_length: int = 100, crowd: int = 2048) -> DataFrame:
     """``KEY`` and ``removed`` for the documents from which :func:`remove_repeats` cuts."""
     if min_length < 8 or crowd < 4:
         raise ValueError("min_length must be at least 8 and crowd at least 4")
@@ -235,28 +235,35 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
         shifts = shard["start"].to_numpy() - offsets[:-1]
         origins = (_document_ranks(shard) << 32) + shifts
-        prefixes = np.ndarray(max(len(text) - length + 1, 0), f"S{length}", text, strides=(1,))
-
-        repeated = np.zeros(len(text), bool)
-        for suffixes in sorted_buckets(text, windows):
-            fresh = changes(prefixes[suffixes])
-            places = origins[segment[suffixes]] + suffixes
-            earliest = np.minimum.reduceat(places, np.flatnonzero(fresh))
-            repeated[suffixes] = places > earliest[np.cumsum(fresh) - 1]
-
-        firsts, lasts = marked_runs(repeated, offsets)
-        hit = segment[firsts]
-        spans = firsts + shifts[hit], lasts + shifts[hit] + length - 1
-        yield _outcomes(shard.select(KEY).take(hit), *spans, pa.nulls(len(hit), pa.binary()))
-
-        leading = np.bincount(segment[windows[~repeated[windows]]], minlength=len(shard)) > 0
-        again = shard.filter(leading & shard["salted"].to_numpy(zero_copy_only=False))
-        yield _outcomes(again, again["start"], pa.nulls(len(again), pa.int64()), again["bytes"])
+        repeated = _later_windows(text, windows, origins[segment], length)
+        undecided = np.zeros(len(text), bool)
+        undecided[windows] = shard["salted"].to_numpy(zero_copy_only=False)[segment[windows]]
+
+        for marked, is_final in ((repeated, True), (undecided & ~repeated, False)):
+            starts, ends = marked_runs(marked, offsets)
+            hit, ends = segment[starts], ends + length - 1
+            parts = (None if is_final else text[a:b].tobytes() for a, b in zip(starts, ends))
+            yield pa.record_batch(
+                {
+                    **{name: shard[name].take(hit) for name in KEY},
+                    "start": starts + shifts[hit],
+                    "end": ends + shifts[hit],
+                    "bytes": pa.array(parts, pa.binary()),
+                }
+            )
 
 
-def _outcomes(segments: pa.RecordBatch, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    names = [*KEY, "start", "end", "bytes"]
-    return pa.record_batch([*segments.select(KEY).columns, *columns], names=names)
+def _later_windows(
+    text: np.ndarray, windows: np.ndarray, origins: np.ndarray, length: int
+) -> np.ndarray:
+    """Mark the windows that equal an earlier one. Position plus origin is the corpus's order."""
+    prefixes = np.ndarray(max(len(text) - length + 1, 0), f"S{length}", text, strides=(1,))
+    later = np.zeros(len(text), bool)
+    for suffixes in sorted_buckets(text, windows):
+        fresh, places = changes(prefixes[suffixes]), origins[suffixes] + suffixes
+        earliest = np.minimum.reduceat(places, np.flatnonzero(fresh))
+        later[suffixes] = places > earliest[np.cumsum(fresh) - 1]
+    return later
 
 
 def _document_ranks(shard: pa.RecordBatch) -> np.ndarray:
