@@ -40,23 +40,30 @@ _LONG_WORD = 64
 _REMEMBERED_WORDS = 2**18
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids``, packed, and ``n_tokens`` for the whole of each ``text``.
 
+    ``round_trip`` also adds ``decoded`` as :func:`decode` would, without a second Python worker.
+
     A null or empty text has no tokens, the string of a special token becomes that token, and
     bytes that are not UTF-8 are read as U+FFFD. Texts and words may be of any length. Rows are
-    independent, so repeated ones stay; columns with the names of the results are replaced.
+    independent, so repeated ones stay; columns with the names of the results are replaced. An
+    empty table stays empty.
     """
-    trie = Trie.of(vocabulary)
+    trie, names = Trie.of(vocabulary), ["ids", "spelled"] if round_trip else ["ids"]
 
     def encode_all(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary, trie)
         for texts in arrays:
             for _, ids, offsets in encoder.encode(texts):
-                yield binary_array(ids.astype(ID_TYPE), offsets)
+                spelled = [_spelled(vocabulary, ids, offsets)] if round_trip else []
+                packed = binary_array(ids.astype(ID_TYPE), offsets)
+                yield pa.StructArray.from_arrays([packed, *spelled], names)
 
-    encoded = docs.withColumn("token_ids", F.arrow_udf(encode_all, "binary")(encodable_text()))
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("long"))
+    result = F.arrow_udf(encode_all, ", ".join(f"{it} binary" for it in names))(encodable_text())
+    n_tokens = (F.length(result["ids"]) / ID_TYPE.itemsize).cast("long")
+    decoded = {"decoded": _as_text(result["spelled"])} if round_trip else {}
+    return docs.withColumns({"token_ids": result["ids"], "n_tokens": n_tokens, **decoded})
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -64,17 +71,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null gives an empty text, unknown ids give nothing, and broken characters give U+FFFD.
     """
-    spellings, bounds = vocabulary.spellings
-    unknown, bounds = len(bounds) - 1, np.append(bounds, bounds[-1])
 
     def decode_all(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in arrays:
             for _, data, offsets in text_blocks(packed):
-                text, ends = take_items(spellings, bounds, np.minimum(data.view(ID_TYPE), unknown))
-                yield binary_array(text, ends[offsets // ID_TYPE.itemsize])
+                yield _spelled(vocabulary, data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
+
+    return rows.withColumn("decoded", _as_text(F.arrow_udf(decode_all, "binary")("token_ids")))
+
+
+def _spelled(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    spellings, bounds = vocabulary.spellings
+    unknown, bounds = len(bounds) - 1, np.append(bounds, bounds[-1])
+    text, ends = take_items(spellings, bounds, np.minimum(ids, unknown))
+    return binary_array(text, ends[offsets])
+
 
-    decoded = F.arrow_udf(decode_all, "binary")("token_ids").cast("string")
-    return rows.withColumn("decoded", F.make_valid_utf8(decoded))
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
 
 
 def unpacked(token_ids: Column | str) -> Column:
@@ -148,8 +162,8 @@ class Encoder:
         places = np.flatnonzero(slots >= 0)
         tokens, words = slots[places], owners(offsets)[places]
         inner = np.flatnonzero(words[1:] == words[:-1])
-        failing = np.zeros(len(starts), bool)
-        failing[words[inner[~compatible(self._vocabulary, tokens[inner], tokens[inner + 1])]]] = True
+        fits = compatible(self._vocabulary, tokens[inner], tokens[inner + 1])
+        failing = np.bincount(words[inner[~fits]], minlength=len(starts)) > 0
 
         repaired = merge_words(self._vocabulary, data, starts[failing], sizes[failing])
         slots = np.where(np.repeat(failing, sizes), repaired, slots)

@@ -63,9 +63,8 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = 100)
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read(spark, data_dir, "documents")
+    return bpe.encode(docs, load_vocabulary(tokenizer), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
