@@ -27,6 +27,8 @@ from caselake.llm.documents import KEY, document_key, whole_text
 from caselake.llm.vocabulary import Vocabulary
 
 _ROW_BYTES = 256
+# Each shard has a task of its own, and beyond this many they share the tasks evenly.
+_MAX_TASKS = 2**16
 _PIECE = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 _PLACEMENT = "sequence_id long, offset long, context_size long, step_id long"
 
@@ -81,6 +83,7 @@ def pack_documents(
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("tiers must be positive, and a step must hold a window of the longest")
     total = docs.agg(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0] or 0
+    n_shards = total // shard_bytes + 1
     # Ids cross the shuffle in the narrowest type that holds them all.
     narrow = np.min_scalar_type(max(len(vocabulary.birth_ranks), separator_id))
     trie = Trie.of(vocabulary)
@@ -100,8 +103,8 @@ def pack_documents(
     return (
         docs.select(*document_key(), F.col("doc_id").cast("long"), encodable_text().alias("text"))
         .mapInArrow(cut, f"_id long, _variant long, {_PIECE}")
-        .withColumn("shard", F.pmod(F.xxhash64(*KEY, "start"), F.lit(total // shard_bytes + 1)))
-        .repartition("shard")
+        .withColumn("shard", F.pmod(F.xxhash64(*KEY, "start"), F.lit(n_shards)))
+        .repartitionById(min(n_shards, _MAX_TASKS), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", *KEY, "start")
         .mapInArrow(place, f"{_PIECE}, {_PLACEMENT}")
     )
