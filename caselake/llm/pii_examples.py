@@ -8,7 +8,7 @@ import random
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from caselake.llm.documents import whole_text
@@ -55,9 +55,11 @@ _HARMLESS = [
 def synthetic_examples(
     docs: DataFrame, n_examples: int = 3000, max_snippets: int = 500, seed: int = 0
 ) -> list[Example]:
-    """``n_examples`` marked texts, built on the words of at most ``max_snippets`` documents."""
-    snippets = docs.select(F.substring(whole_text(), 1, 200).alias("snippet"))
-    drawn = snippets.orderBy(F.xxhash64(F.lit(seed), "snippet")).limit(max_snippets).collect()
+    """``n_examples`` marked texts, with filler from at most ``max_snippets`` documents.
+
+    Both bounds concern training only; the model is then applied to every text in full.
+    """
+    drawn = _sample(docs.select(F.left(whole_text(), F.lit(200)).alias("snippet")), max_snippets)
     words = [word for row in drawn for word in row.snippet.split() if word.isalpha()]
     words += "some plain words stand in where the corpus offers nothing better".split()
     chooser = random.Random(seed)
@@ -66,14 +68,20 @@ def synthetic_examples(
 
 def marked_examples(marked: DataFrame, max_examples: int = 5000) -> list[Example]:
     """A repeatable sample of at most ``max_examples`` rows of ``text`` and true ``spans``."""
-    rows = marked.select(whole_text().alias("text"), "spans")
-    drawn = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
+    drawn = _sample(marked.select(whole_text().alias("text"), "spans"), max_examples)
     return [
         (row.text, [Span(span.kind, span.start, span.end) for span in row.spans or []])
         for row in drawn
     ]
 
 
+def _sample(rows: DataFrame, size: int) -> list[Row]:
+    """Up to ``size`` distinct rows. A first sieve keeps each task from offering that many."""
+    ticket = F.xxhash64(*rows.columns)
+    sieved = rows.where(ticket % (rows.count() // (4 * size) + 1) == 0)
+    return sieved.distinct().orderBy(ticket).limit(size).collect()
+
+
 def _example(chooser: random.Random, words: list[str]) -> Example:
     text, spans = "", []
     for _ in range(2):
