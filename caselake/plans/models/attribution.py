@@ -39,7 +39,7 @@ def excess_rates(corpus: DataFrame, products: DataFrame, max_products: int = 10_
     gram[places(together["a"]), places(together["b"])] = together["n"].to_numpy()
     # Centring the counts takes the unpenalised intercept out of the system.
     sizes = gram.diagonal()
-    inverse = np.linalg.inv(gram - np.outer(sizes, sizes) / n_reports + np.eye(len(names)))
+    inverse = _inverted(gram - np.outer(sizes, sizes) / n_reports + np.eye(len(names)))
     by_chance = inverse @ sizes / n_reports
 
     def solve(term: pa.Table) -> pa.Table:
@@ -54,6 +54,21 @@ def excess_rates(corpus: DataFrame, products: DataFrame, max_products: int = 10_
     return pairs.groupBy("reaction_term").applyInArrow(solve, f"{result}, excess_rate double")
 
 
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by halves and their Schur complement.
+
+    One large call to LAPACK can stall for minutes when its threads compete with Spark for cores.
+    """
+    if len(matrix) <= 80:
+        return np.linalg.inv(matrix)
+    half = len(matrix) // 2
+    upper, coupling = _inverted(matrix[:half, :half]), matrix[:half, half:]
+    weights = upper @ coupling
+    lower = _inverted(matrix[half:, half:] - coupling.T @ weights)
+    corner = -weights @ lower
+    return np.block([[upper - corner @ weights.T, corner], [corner.T, lower]])
+
+
 def comedication_adjusted_profile(
     spark: SparkSession, data_dir: str, max_products: int = 10_000
 ) -> DataFrame:
