@@ -1,49 +1,70 @@
-"""Nearest neighbours by cosine, with a vantage-point tree for each shard (Yianilos, 1993).
+"""Nearest neighbours by cosine, with a vantage-point tree for each shard.
 
-Vectors are dealt into shards by the hash of their id, so a crowd of equal vectors spreads evenly.
-A tree measures the distance between unit vectors, which is a metric and orders them as the cosine
-does. Blocks of queries walk each tree together, and only ``k`` rows per query leave a shard.
+A small tree, the crown, cuts the space into regions. A region is dealt into as many shards as its
+size asks for, by the hash of the ids, so a crowd of equal vectors spreads evenly. Then:
 
-The tree is the order of a shard's rows. A node is a range of slots: its first half lies within
-``radius`` of the vector at slot ``vantage``, and its second half, whose first row holds those two
-values, lies beyond.
+1. Queries with equal vectors become one.
+2. Each searches the trees of its own region, which tells how far away its neighbours can be.
+3. It then goes only to the regions that the triangle inequality cannot rule out at that distance.
+
+Queries walk a tree in blocks, and only a few rows for each leave a shard. The same factor relaxes
+the pruning in the crown and in the shards, so it governs the shuffle as well as the arithmetic.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caselake.llm.documents import releasing_shuffles
+from caselake.llm.vantage_trees import Crown, grow_tree, search_tree
+from caselake.operators.joins import skew_join
 from caselake.operators.ranking import top_rows_per_group
-from caselake.workspace import materialize
+from caselake.workspace import interim_tables, materialize
 
-_LEAF_SIZE = 64
-# Rounding in the distance between almost equal unit vectors stays below this.
-_SLACK = 1e-6
-_VECTORS = "vec_id long, vector array<double>, dimension int"
+_REGION = ["dimension", "region"]
+_SAMPLE_COMPONENTS = 2**22
+_SAMPLED_PER_REGION = 16
+_QUERIES_ROUTED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """A stored table of all vectors in tree order, and the number of its shards."""
+    """All vectors stored in tree order, the number of ``shards`` of each region, and the crown."""
 
     rows: DataFrame
-    n_shards: int
+    regions: DataFrame
+    crown: Crown
 
 
-def build_index(vectors: DataFrame, shard_size: int = 16_384) -> VantageIndex:
+def build_index(
+    vectors: DataFrame, shard_size: int = 16_384, sample_size: int = 65_536
+) -> VantageIndex:
     """Index every usable row of ``vec_id`` and ``embedding``; other columns are ignored.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a
     null or non-finite component. Of the vectors that share an id, the least stands for it.
+
+    Only the crown is fitted on a sample: at most ``sample_size`` vectors of the commonest length,
+    and 32 MB. The crown, which every task gets, is at most a sixteenth of that.
     """
-    n_shards = vectors.count() // shard_size + 1
-    sharded = _usable(vectors).withColumn("shard", _dealt(n_shards))
-    layout = f"{_VECTORS}, shard long, slot long, vantage long, radius double"
-    trees = sharded.groupBy("shard", "dimension").applyInArrow(_grow_tree, layout)
-    return VantageIndex(materialize(trees, "vantage-trees"), n_shards)
+    if shard_size < 1 or sample_size < 1:
+        raise ValueError("shard_size and sample_size must be positive")
+    spark, crown = vectors.sparkSession, _fit_crown(_sound(vectors), shard_size, sample_size)
+    with releasing_shuffles(spark), interim_tables(spark) as store:
+        placed = store(_usable(vectors).withColumn("region", _home(crown)))
+        regions = materialize(_parts(placed, shard_size, "shards"), "regions")
+        sharded = skew_join(placed, regions, _REGION).withColumn("shard", _dealt("shards"))
+        sharded = sharded.drop("shards")
+        nodes = StructType.fromDDL("slot long, vantage long, radius double")
+        layout = StructType([*sharded.schema, *nodes])
+        trees = sharded.groupBy(*_REGION, "shard").applyInArrow(grow_tree, layout)
+        return VantageIndex(materialize(trees, "vantage-trees"), regions, crown)
 
 
 def nearest_neighbours(
@@ -56,29 +77,38 @@ def nearest_neighbours(
     """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of each query's ``k`` nearest found.
 
     A branch is skipped when the triangle inequality's bound on its distance, times
-    ``relaxation``, exceeds that of the ``k``-th neighbour so far. So 1 is exact search, and no
+    ``relaxation``, exceeds that of the last neighbour so far. So 1 is exact search, and no
     neighbour found is more than ``relaxation`` times as far as the true one of its rank.
 
     Queries are usable as in :func:`build_index`. Their candidates are the vectors of the same
     length with another id; if these are fewer than ``k``, all are returned. Ties go to the
     smaller id. An empty index or query table gives no rows.
     """
-    if k < 1 or relaxation < 1:
-        raise ValueError("k and relaxation must be at least 1")
-    n_blocks = queries.count() // block_size + 1
-    cell = "shard", "block", "dimension"
-    trees = index.rows.withColumn("block", _each_of(n_blocks))
-    asked = _usable(queries).withColumn("block", _dealt(n_blocks))
-    asked = asked.withColumn("shard", _each_of(index.n_shards))
-
-    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        walk = _Walk(tree.sort_by("slot"), block, k, relaxation)
-        return walk.run() if len(tree) and len(block) else walk.found()
-
-    cells = trees.groupBy(*cell).cogroup(asked.groupBy(*cell))
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-    ranked = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    if min(k, relaxation, block_size) < 1:
+        raise ValueError("k, relaxation and block_size must be at least 1")
+    spark = queries.sparkSession
+    # Equal queries share their neighbours, one of which may be a query's own row.
+    wanted = k + 1
+    with releasing_shuffles(spark), interim_tables(spark) as store:
+        visit = partial(_visit, index, wanted, relaxation, block_size, store)
+        asked = store(_usable(queries).withColumn("home", _home(index.crown)))
+        firsts = asked.groupBy("vector", "dimension", "home").agg(F.min("vec_id").alias("vec_id"))
+        at_home = firsts.withColumns({"region": F.col("home"), "floor": F.lit(-np.inf)})
+        near = store(_best(visit(at_home), wanted))
+
+        floors = near.where(F.col("rank") == wanted).select("query_id", "score")
+        bounded = skew_join(firsts, floors.toDF("vec_id", "floor"), ["vec_id"], "left")
+        bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(-np.inf)))
+        routed = store(bounded.withColumn("regions", _within_reach(index.crown, relaxation)))
+        abroad = routed.withColumn("region", F.explode(F.array_remove("regions", F.col("home"))))
+        found = _best(near.drop("rank").unionByName(visit(abroad)), wanted)
+
+        answers = found.select(F.col("query_id").alias("first"), "vec_id", "score")
+        speakers = routed.select("vector", F.col("vec_id").alias("first"))
+        askers = skew_join(asked, speakers, ["vector"]).select("vec_id", "first")
+        offers = skew_join(askers.toDF("query_id", "first"), answers, ["first"])
+        result = _best(offers.where(F.col("query_id") != F.col("vec_id")), k)
+        return materialize(result, "neighbours")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -87,120 +117,90 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1 - missed / max(exact.count(), 1)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
-    square = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part)
+def _sound(vectors: DataFrame) -> DataFrame:
+    """Floats are widened only in the tasks, which halves the index and its shuffles."""
+    single = dict(vectors.dtypes).get("embedding") == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    doubles = F.col("vector").cast("array<double>")
+    square = F.aggregate(doubles, F.lit(0.0), lambda total, part: total + part * part)
     sound = rows.where(F.col("vec_id").isNotNull() & square.between(5e-324, np.finfo(float).max))
-    unique = sound.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return sound.withColumn("dimension", F.size("vector"))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    unique = _sound(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     return unique.withColumn("dimension", F.size("vector"))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as rows of a matrix, and their lengths."""
-    flat = rows["vector"].combine_chunks().flatten().to_numpy()
-    vectors = flat.reshape(len(rows), len(flat) // max(len(rows), 1))
-    return vectors, np.sqrt(np.einsum("nd,nd->n", vectors, vectors))
-
-
-def _distance(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
-
-
-def _grow_tree(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    vectors, norms = _matrix(rows)
-    units, order = vectors / norms[:, None], np.arange(len(rows))
-    vantages, radii = np.zeros(len(rows), np.int64), np.zeros(len(rows))
-    nodes = [(0, len(rows))]
-    for low, high in nodes:
-        if high - low > _LEAF_SIZE:
-            points, middle = units[order[low:high]], (low + high) // 2
-            # A point on the rim sees the others at the most varied distances.
-            rim = (points @ points.mean(axis=0)).argmin()
-            distances = _distance(points @ points[rim])
-            outwards = distances.argsort(kind="stable")
-            vantages[middle], radii[middle] = order[low + rim], distances[outwards[middle - low]]
-            order[low:high] = order[low:high][outwards]
-            nodes += [(low, middle), (middle, high)]
-    rows = rows.take(order).append_column("slot", [np.arange(len(rows))])
-    rows = rows.append_column("vantage", [order.argsort()[vantages]])
-    return rows.append_column("radius", [radii])
-
-
-class _Walk:
-    """A block of queries on its way through one tree, with the best neighbours met so far."""
-
-    def __init__(self, tree: pa.Table, block: pa.Table, k: int, relaxation: float):
-        self._ids, self._query_ids = tree["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        self._vantages, self._radii = tree["vantage"].to_numpy(), tree["radius"].to_numpy()
-        self._vectors, self._norms = _matrix(tree)
-        self._queries, self._query_norms = _matrix(block)
-        self._relaxation = relaxation
-        self._best_scores = np.full((len(block), k), -np.inf)
-        self._best_ids = np.zeros((len(block), k), np.int64)
-        self._homes = np.full(len(block), -1)
-
-    def run(self) -> pa.Table:
-        """Each query first visits its own leaf, which gives it a distance to prune the rest by."""
-        everyone = np.arange(len(self._queries))
-        self._go_home(0, len(self._ids), everyone)
-        self._explore(0, len(self._ids), everyone, np.zeros(len(everyone)))
-        return self.found()
-
-    def found(self) -> pa.Table:
-        queries, places = np.nonzero(np.isfinite(self._best_scores))
-        ids, scores = self._best_ids[queries, places], self._best_scores[queries, places]
-        return pa.table({"query_id": self._query_ids[queries], "vec_id": ids, "score": scores})
-
-    def _go_home(self, low: int, high: int, who: np.ndarray) -> None:
-        if high - low <= _LEAF_SIZE:
-            self._homes[who] = low
-            self._scan(low, high, who)
-        elif len(who):
-            middle = (low + high) // 2
-            outside = self._beyond_radius(middle, who) >= 0
-            self._go_home(low, middle, who[~outside])
-            self._go_home(middle, high, who[outside])
-
-    def _explore(self, low: int, high: int, who: np.ndarray, bounds: np.ndarray) -> None:
-        reach = _distance(self._best_scores[who, -1])
-        hopeful = (bounds - 3 * _SLACK) * self._relaxation <= reach
-        who, bounds = who[hopeful], bounds[hopeful]
-        if high - low <= _LEAF_SIZE:
-            self._scan(low, high, who[self._homes[who] != low])
-        elif len(who):
-            middle = (low + high) // 2
-            beyond = self._beyond_radius(middle, who)
-            self._explore(low, middle, who, np.maximum(bounds, beyond))
-            self._explore(middle, high, who, np.maximum(bounds, -beyond))
-
-    def _beyond_radius(self, node: int, who: np.ndarray) -> np.ndarray:
-        vantage = self._vantages[node]
-        products = self._queries[who] @ self._vectors[vantage]
-        cosines = products / (self._query_norms[who] * self._norms[vantage])
-        return _distance(cosines) - self._radii[node]
-
-    def _scan(self, low: int, high: int, who: np.ndarray) -> None:
-        leaf, ids = self._vectors[low:high], self._ids[low:high]
-        norms = np.outer(self._query_norms[who], self._norms[low:high])
-        rough = (self._queries[who] @ leaf.T / norms).max(axis=1)
-        improving = rough >= self._best_scores[who, -1] - _SLACK
-        who = who[improving]
-        # Unlike a matrix product, this rounds alike wherever a vector stands, so copies tie.
-        scores = np.einsum("qd,nd->qn", self._queries[who], leaf) / norms[improving]
-        scores[self._query_ids[who, None] == ids] = -np.inf
-        ids = np.hstack([self._best_ids[who], np.broadcast_to(ids, scores.shape)])
-        scores = np.hstack([self._best_scores[who], scores])
-        leaders = np.lexsort((ids, -scores))[:, : self._best_ids.shape[1]]
-        self._best_ids[who] = np.take_along_axis(ids, leaders, 1)
-        self._best_scores[who] = np.take_along_axis(scores, leaders, 1)
+def _fit_crown(vectors: DataFrame, shard_size: int, sample_size: int) -> Crown:
+    """A crown with about one region for each shard, as far as the sample can place them."""
+    lengths = vectors.groupBy("dimension").count()
+    dimension, total = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 1)
+    size = min(sample_size, _SAMPLE_COMPONENTS // dimension)
+    ticket = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(total))
+    drawn = vectors.where((F.col("dimension") == dimension) & (ticket < size))
+    sample = drawn.orderBy(ticket, "vector").limit(size).select("vector").toArrow()
+    needed = ((total - 1) // shard_size).bit_length()
+    supported = (len(sample) // (2 * _SAMPLED_PER_REGION)).bit_length()
+    return Crown.fit(sample["vector"].combine_chunks(), min(needed, supported))
+
+
+def _home(crown: Crown) -> Column:
+    def homes(vectors: pa.Array) -> pa.Array:
+        return crown.homes(vectors)
+
+    return F.arrow_udf(homes, "int")("vector")
+
+
+def _within_reach(crown: Crown, relaxation: float) -> Column:
+    def regions(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, floors in batches:
+            for first in range(0, len(vectors), _QUERIES_ROUTED_AT_ONCE):
+                rows = slice(first, first + _QUERIES_ROUTED_AT_ONCE)
+                yield crown.within_reach(vectors[rows], floors[rows], relaxation)
+
+    return F.arrow_udf(regions, "array<int>")("vector", "floor")
+
+
+def _visit(
+    index: VantageIndex,
+    k: int,
+    relaxation: float,
+    block_size: int,
+    store: Callable[[DataFrame], DataFrame],
+    visits: DataFrame,
+) -> DataFrame:
+    """What each shard of a ``region`` offers to the queries that go there."""
+
+    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
+        return search_tree(tree, block, k, relaxation)
+
+    visits = visits.select(*_REGION, "vec_id", "vector", "floor")
+    plan = store(skew_join(_parts(visits, block_size, "blocks"), index.regions, _REGION))
+    trees = skew_join(index.rows, plan, _REGION).withColumn("block", _each_of("blocks"))
+    asked = skew_join(visits, plan, _REGION).withColumn("block", _dealt("blocks"))
+    asked = asked.withColumn("shard", _each_of("shards"))
+    tree_cells, query_cells = (
+        side.drop("blocks", "shards").groupBy(*_REGION, "shard", "block") for side in (trees, asked)
+    )
+    cells = tree_cells.cogroup(query_cells)
+    return cells.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+    """Into how many parts of about ``size`` the rows of each region must be dealt."""
+    return rows.groupBy(_REGION).agg(F.ceil(F.count("*") / size).alias(name))
+
+
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts)
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from caselake.llm import jobs
+from caselake.llm import jobs, neighbours
 from caselake.llm.neighbours import build_index, nearest_neighbours, recall
 from tests.builders import frame
 from tests.llm.samples import with_clashes
@@ -37,6 +37,28 @@ def test_factor_one_is_exact_and_a_large_one_prunes_too_much(spark):
     assert recall(nearest_neighbours(index, queries, relaxation=50), exact) < 0.9
 
 
+def test_exact_search_skips_far_regions_and_asks_once_for_equal_queries(spark, monkeypatch):
+    def counting(*arguments):
+        visits.append(arguments[-1].count())
+        return visit(*arguments)
+
+    visit, visits = neighbours._visit, []
+    monkeypatch.setattr(neighbours, "_visit", counting)
+    chooser = np.random.default_rng(1)
+    points = chooser.normal(size=(50, 32))[chooser.integers(50, size=9000)]
+    points += chooser.normal(scale=0.01, size=points.shape)
+    points[::3] = points[0]
+    strays = [(9000, [1.0, 0.0]), (9001, [0.0, 1.0])]
+    vectors = vectors_frame(spark, [*enumerate(points.tolist()), *strays])
+    index = build_index(vectors, shard_size=150, sample_size=3000)
+    result = nearest_neighbours(index, vectors.where("vec_id % 10 = 0"), relaxation=1)
+    assert found(result) == [*brute_force(points, range(0, 9000, 10)), (9000, 1, 9001, 0.0)]
+
+    sizes = [row["count"] for row in index.rows.groupBy("region", "shard").count().collect()]
+    assert sum(sizes) == 9002 and max(sizes) < 2 * 150
+    assert visits[0] == 602 and sum(visits) < 602 * index.regions.count() / 5
+
+
 def test_unusable_and_repeated_rows_ties_and_other_lengths(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, -1.0]), (None, [1.0, 0.0])]
