@@ -4,30 +4,29 @@ A small tree, the crown, cuts the space into regions. A region is dealt into as
 size asks for, by the hash of the ids, so a crowd of equal vectors spreads evenly. Then:
 
 1. Queries with equal vectors become one.
-2. Each searches the trees of its own region, which tells how far away its neighbours can be.
+2. Each searches one tree of its own region, which tells how far away its neighbours can be.
 3. It then goes only to the regions that the triangle inequality cannot rule out at that distance.
 
 Queries walk a tree in blocks, and only a few rows for each leave a shard. The same factor relaxes
 the pruning in the crown and in the shards, so it governs the shuffle as well as the arithmetic.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caselake.functions.expressions import digest
 from caselake.llm.documents import releasing_shuffles
-from caselake.llm.vantage_trees import Crown, grow_tree, search_tree
+from caselake.llm.vantage_trees import ROOT, Crown, grow_tree, search_tree
 from caselake.operators.joins import skew_join
-from caselake.operators.ranking import top_rows_per_group
-from caselake.workspace import interim_tables, materialize
+from caselake.workspace import materialize
 
-_REGION = ["dimension", "region"]
+_SHARD = ["dimension", "region", "shard"]
+_FOUND = "found array<struct<vec_id: long, score: double>>"
 _SAMPLE_COMPONENTS = 2**22
 _SAMPLED_PER_REGION = 16
 _QUERIES_ROUTED_AT_ONCE = 256
@@ -35,11 +34,11 @@ _QUERIES_ROUTED_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """All vectors stored in tree order, the number of ``shards`` of each region, and the crown."""
+    """All vectors stored in tree order, the crown, and the ``shards`` of each of its nodes."""
 
     rows: DataFrame
-    regions: DataFrame
     crown: Crown
+    shards: np.ndarray
 
 
 def build_index(
@@ -55,16 +54,12 @@ def build_index(
     """
     if shard_size < 1 or sample_size < 1:
         raise ValueError("shard_size and sample_size must be positive")
-    spark, crown = vectors.sparkSession, _fit_crown(_sound(vectors), shard_size, sample_size)
-    with releasing_shuffles(spark), interim_tables(spark) as store:
-        placed = store(_usable(vectors).withColumn("region", _home(crown)))
-        regions = materialize(_parts(placed, shard_size, "shards"), "regions")
-        sharded = skew_join(placed, regions, _REGION).withColumn("shard", _dealt("shards"))
-        sharded = sharded.drop("shards")
-        nodes = StructType.fromDDL("slot long, vantage long, radius double")
-        layout = StructType([*sharded.schema, *nodes])
-        trees = sharded.groupBy(*_REGION, "shard").applyInArrow(grow_tree, layout)
-        return VantageIndex(materialize(trees, "vantage-trees"), regions, crown)
+    with releasing_shuffles(vectors.sparkSession):
+        crown, shards = _plan_regions(_sound(vectors), shard_size, sample_size)
+        sharded = _placed(vectors, crown).withColumn("shard", _dealt("vec_id", shards))
+        layout = _extended(sharded, "slot long, vantage long, radius double")
+        trees = sharded.groupBy(_SHARD).applyInArrow(grow_tree, layout)
+        return VantageIndex(materialize(trees, "vantage-trees"), crown, shards)
 
 
 def nearest_neighbours(
@@ -86,29 +81,23 @@ def nearest_neighbours(
     """
     if min(k, relaxation, block_size) < 1:
         raise ValueError("k, relaxation and block_size must be at least 1")
-    spark = queries.sparkSession
+    name = digest(F.to_json("vector"))
     # Equal queries share their neighbours, one of which may be a query's own row.
-    wanted = k + 1
-    with releasing_shuffles(spark), interim_tables(spark) as store:
-        visit = partial(_visit, index, wanted, relaxation, block_size, store)
-        asked = store(_usable(queries).withColumn("home", _home(index.crown)))
-        firsts = asked.groupBy("vector", "dimension", "home").agg(F.min("vec_id").alias("vec_id"))
-        at_home = firsts.withColumns({"region": F.col("home"), "floor": F.lit(-np.inf)})
-        near = store(_best(visit(at_home), wanted))
-
-        floors = near.where(F.col("rank") == wanted).select("query_id", "score")
-        bounded = skew_join(firsts, floors.toDF("vec_id", "floor"), ["vec_id"], "left")
-        bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(-np.inf)))
-        routed = store(bounded.withColumn("regions", _within_reach(index.crown, relaxation)))
-        abroad = routed.withColumn("region", F.explode(F.array_remove("regions", F.col("home"))))
-        found = _best(near.drop("rank").unionByName(visit(abroad)), wanted)
-
-        answers = found.select(F.col("query_id").alias("first"), "vec_id", "score")
-        speakers = routed.select("vector", F.col("vec_id").alias("first"))
-        askers = skew_join(asked, speakers, ["vector"]).select("vec_id", "first")
-        offers = skew_join(askers.toDF("query_id", "first"), answers, ["first"])
-        result = _best(offers.where(F.col("query_id") != F.col("vec_id")), k)
-        return materialize(result, "neighbours")
+    settings = k + 1, relaxation, block_size
+    with releasing_shuffles(queries.sparkSession):
+        asked = materialize(_placed(queries, index.crown).withColumn("query", name), "queries")
+        scouted = materialize(_search_at_home(index, asked, *settings), "first-neighbours")
+    offers = scouted.select("query", "found").union(_search_further(index, scouted, *settings))
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    ranked = offers.select("query", F.inline("found")).withColumn("place", place)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found")
+    answers = ranked.where(F.col("place") <= k + 1).groupBy("query").agg(in_order)
+
+    askers = asked.select("query", F.col("vec_id").alias("query_id"))
+    others = F.slice(F.filter("found", lambda it: it["vec_id"] != F.col("query_id")), 1, k)
+    result = skew_join(askers, answers, ["query"]).select("query_id", F.posexplode(others))
+    return result.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -128,79 +117,101 @@ def _sound(vectors: DataFrame) -> DataFrame:
     return sound.withColumn("dimension", F.size("vector"))
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    unique = _sound(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return unique.withColumn("dimension", F.size("vector"))
+def _placed(vectors: DataFrame, crown: Crown) -> DataFrame:
+    """The usable vector of each id, with its ``dimension`` and ``region``."""
+
+    def homes(column: pa.Array) -> pa.Array:
+        return crown.homes(column)
 
+    placed = _sound(vectors).withColumn("region", F.arrow_udf(homes, "int")("vector"))
+    least = F.min(F.struct("vector", "dimension", "region")).alias("least")
+    return placed.groupBy("vec_id").agg(least).select("vec_id", "least.*")
 
-def _fit_crown(vectors: DataFrame, shard_size: int, sample_size: int) -> Crown:
-    """A crown with about one region for each shard, as far as the sample can place them."""
+
+def _plan_regions(
+    vectors: DataFrame, shard_size: int, sample_size: int
+) -> tuple[Crown, np.ndarray]:
+    """A crown with about a region per shard, if the sample allows, and the shards each needs."""
     lengths = vectors.groupBy("dimension").count()
-    dimension, total = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 1)
+    n_rows, commonest = lengths.agg(F.sum("count"), F.max(F.array("count", "dimension"))).first()
+    total, dimension = commonest or (1, 1)
     size = min(sample_size, _SAMPLE_COMPONENTS // dimension)
     ticket = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(total))
     drawn = vectors.where((F.col("dimension") == dimension) & (ticket < size))
-    sample = drawn.orderBy(ticket, "vector").limit(size).select("vector").toArrow()
+    sample = drawn.orderBy(ticket, "vector").limit(size).toArrow()["vector"].combine_chunks()
+
     needed = ((total - 1) // shard_size).bit_length()
     supported = (len(sample) // (2 * _SAMPLED_PER_REGION)).bit_length()
-    return Crown.fit(sample["vector"].combine_chunks(), min(needed, supported))
-
+    crown = Crown.fit(sample, min(needed, supported))
+    sampled = np.bincount(crown.homes(sample), minlength=2 * len(crown.radii))
+    expected = sampled * total // max(len(sample), 1)
+    expected[ROOT] += (n_rows or 0) - expected.sum()
+    return crown, np.maximum(-(-expected // shard_size), 1)
 
-def _home(crown: Crown) -> Column:
-    def homes(vectors: pa.Array) -> pa.Array:
-        return crown.homes(vectors)
-
-    return F.arrow_udf(homes, "int")("vector")
 
+def _search_at_home(
+    index: VantageIndex, asked: DataFrame, k: int, relaxation: float, block_size: int
+) -> DataFrame:
+    """Each different query with what one shard of its region offers, and the ``regions`` left."""
+    blocks = -(-_demand(index, asked) // (index.shards * block_size))
+    visits = asked.drop("vec_id").dropDuplicates(["query"])
+    visits = visits.withColumn("shard", _dealt("query", index.shards))
+    crown = index.crown
 
-def _within_reach(crown: Crown, relaxation: float) -> Column:
-    def regions(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for vectors, floors in batches:
-            for first in range(0, len(vectors), _QUERIES_ROUTED_AT_ONCE):
-                rows = slice(first, first + _QUERIES_ROUTED_AT_ONCE)
-                yield crown.within_reach(vectors[rows], floors[rows], relaxation)
+    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
+        found, floors = search_tree(tree, block, k, relaxation).columns
+        rows = block.drop("floor").append_column("found", found).append_column("floor", floors)
+        parts = rows.to_batches(_QUERIES_ROUTED_AT_ONCE)
+        regions = [crown.within_reach(it["vector"], it["floor"], relaxation) for it in parts]
+        return rows.append_column("regions", pa.chunked_array(regions, pa.list_(pa.int32())))
 
-    return F.arrow_udf(regions, "array<int>")("vector", "floor")
+    layout = _extended(visits, f"block long, {_FOUND}, floor double, regions array<int>")
+    cells = _cells(index, visits.withColumn("floor", F.lit(-np.inf)), blocks)
+    return cells.applyInArrow(search, layout)
 
 
-def _visit(
-    index: VantageIndex,
-    k: int,
-    relaxation: float,
-    block_size: int,
-    store: Callable[[DataFrame], DataFrame],
-    visits: DataFrame,
+def _search_further(
+    index: VantageIndex, scouted: DataFrame, k: int, relaxation: float, block_size: int
 ) -> DataFrame:
-    """What each shard of a ``region`` offers to the queries that go there."""
+    """What each other shard of its own region and of those within reach offers to a query."""
 
     def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        return search_tree(tree, block, k, relaxation)
+        found = search_tree(tree, block, k, relaxation)["found"]
+        return pa.table({"query": block["query"], "found": found})
+
+    region = F.explode(F.array_union("regions", F.array("region"))).alias("region")
+    place = F.struct("region", "shard")
+    trips = scouted.select("query", "vector", "dimension", "floor", place.alias("home"), region)
+    visits = trips.withColumn("shard", _each_of(index.shards)).where(place != F.col("home"))
+    cells = _cells(index, visits.drop("home"), -(-_demand(index, trips) // block_size))
+    return cells.applyInArrow(search, f"query binary, {_FOUND}")
+
 
-    visits = visits.select(*_REGION, "vec_id", "vector", "floor")
-    plan = store(skew_join(_parts(visits, block_size, "blocks"), index.regions, _REGION))
-    trees = skew_join(index.rows, plan, _REGION).withColumn("block", _each_of("blocks"))
-    asked = skew_join(visits, plan, _REGION).withColumn("block", _dealt("blocks"))
-    asked = asked.withColumn("shard", _each_of("shards"))
-    tree_cells, query_cells = (
-        side.drop("blocks", "shards").groupBy(*_REGION, "shard", "block") for side in (trees, asked)
-    )
-    cells = tree_cells.cogroup(query_cells)
-    return cells.applyInArrow(search, "query_id long, vec_id long, score double")
+def _demand(index: VantageIndex, visits: DataFrame) -> np.ndarray:
+    """About how many different queries go to each node of the crown; 0 only if none does."""
+    demand = np.zeros_like(index.shards)
+    for region, count in visits.groupBy("region").agg(F.approx_count_distinct("query")).collect():
+        demand[region] = max(count, 1)
+    return demand
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    ranked = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+def _cells(index: VantageIndex, visits: DataFrame, blocks: np.ndarray) -> PandasCogroupedOps:
+    """Each tree together with each of the ``blocks`` into which its visitors are dealt."""
+    trees = index.rows.withColumn("block", _each_of(blocks))
+    dealt = visits.withColumn("block", _dealt(F.hash("query"), blocks))
+    return trees.groupBy(*_SHARD, "block").cogroup(dealt.groupBy(*_SHARD, "block"))
 
 
-def _parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Into how many parts of about ``size`` the rows of each region must be dealt."""
-    return rows.groupBy(_REGION).agg(F.ceil(F.count("*") / size).alias(name))
+def _dealt(key: Column | str, parts: np.ndarray) -> Column:
+    """One of the ``parts`` that the row's region has."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)[F.col("region")])
 
 
-def _dealt(parts: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), parts)
+def _each_of(parts: np.ndarray) -> Column:
+    """All of the ``parts`` that the row's region has, which may be none."""
+    count = F.lit(parts)[F.col("region")]
+    return F.explode(F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)))
 
 
-def _each_of(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+def _extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])

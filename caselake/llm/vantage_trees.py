@@ -16,6 +16,8 @@ import pyarrow as pa
 
 from caselake.llm.arrays import list_array, offsets_of
 
+ROOT = 1
+
 _LEAF_SIZE = 64
 # Rounding in the distance between almost equal unit vectors stays below this.
 _SLACK = 1e-6
@@ -25,7 +27,7 @@ _SLACK = 1e-6
 class Crown:
     """The levels above the shards' trees. Node ``n`` has the children ``2n`` and ``2n + 1``.
 
-    Its leaves are the regions. Vectors of another length than the crown's stay at the root, 1.
+    Its leaves are the regions. Vectors of another length than the crown's stay at ``ROOT``.
     """
 
     vantages: np.ndarray
@@ -46,7 +48,7 @@ class Crown:
     def homes(self, vectors: pa.Array) -> pa.Array:
         """The region in which each vector lies."""
         rows, units = self._fitting(vectors)
-        nodes = np.ones(len(vectors), np.int32)
+        nodes = np.full(len(vectors), ROOT, np.int32)
         for _ in range(len(self.radii).bit_length() - 1):
             here = nodes[rows]
             distances = _distance(np.einsum("nd,nd->n", units, self.vantages[here]))
@@ -89,7 +91,10 @@ def grow_tree(rows: pa.Table) -> pa.Table:
 
 
 def search_tree(tree: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    """``query_id``, ``vec_id`` and ``score`` of up to ``k`` neighbours for each query."""
+    """A row for each ``vector`` and ``floor`` of a block: up to ``k`` ``found``, and its new floor.
+
+    Neighbours have ``vec_id`` and ``score``. One that only equals the floor counts, for the tie.
+    """
     walk = _Walk(tree.sort_by("slot"), block, k, relaxation)
     return walk.run() if len(tree) and len(block) else walk.found()
 
@@ -128,7 +133,7 @@ class _Walk:
     """A block of queries on its way through one tree, with the best neighbours met so far."""
 
     def __init__(self, tree: pa.Table, block: pa.Table, k: int, relaxation: float):
-        self._ids, self._query_ids = tree["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+        self._ids = tree["vec_id"].to_numpy()
         self._vantages, self._radii = tree["vantage"].to_numpy(), tree["radius"].to_numpy()
         self._vectors, self._norms = _matrix(tree["vector"].combine_chunks())
         self._queries, self._query_norms = _matrix(block["vector"].combine_chunks())
@@ -147,9 +152,10 @@ class _Walk:
 
     def found(self) -> pa.Table:
         worthy = np.isfinite(self._best_scores) & (self._best_scores >= self._floors[:, None])
-        queries, places = np.nonzero(worthy)
-        ids, scores = self._best_ids[queries, places], self._best_scores[queries, places]
-        return pa.table({"query_id": self._query_ids[queries], "vec_id": ids, "score": scores})
+        fields = self._best_ids[worthy], self._best_scores[worthy]
+        neighbours = pa.StructArray.from_arrays(fields, ["vec_id", "score"])
+        found = list_array(neighbours, offsets_of(worthy.sum(axis=1)))
+        return pa.table({"found": found, "floor": self._floors})
 
     def _go_home(self, low: int, high: int, who: np.ndarray) -> None:
         if high - low <= _LEAF_SIZE:

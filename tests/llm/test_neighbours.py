@@ -38,12 +38,12 @@ def test_factor_one_is_exact_and_a_large_one_prunes_too_much(spark):
 
 
 def test_exact_search_skips_far_regions_and_asks_once_for_equal_queries(spark, monkeypatch):
-    def counting(*arguments):
-        visits.append(arguments[-1].count())
-        return visit(*arguments)
+    def counting(index, visitors, blocks):
+        visits.append(visitors.count())
+        return cells(index, visitors, blocks)
 
-    visit, visits = neighbours._visit, []
-    monkeypatch.setattr(neighbours, "_visit", counting)
+    cells, visits = neighbours._cells, []
+    monkeypatch.setattr(neighbours, "_cells", counting)
     chooser = np.random.default_rng(1)
     points = chooser.normal(size=(50, 32))[chooser.integers(50, size=9000)]
     points += chooser.normal(scale=0.01, size=points.shape)
@@ -56,7 +56,7 @@ def test_exact_search_skips_far_regions_and_asks_once_for_equal_queries(spark, m
 
     sizes = [row["count"] for row in index.rows.groupBy("region", "shard").count().collect()]
     assert sum(sizes) == 9002 and max(sizes) < 2 * 150
-    assert visits[0] == 602 and sum(visits) < 602 * index.regions.count() / 5
+    assert visits[0] == 602 and sum(visits) < 602 * len(sizes) / 5
 
 
 def test_unusable_and_repeated_rows_ties_and_other_lengths(spark):
