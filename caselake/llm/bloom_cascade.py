@@ -23,6 +23,10 @@ _BITS_PER_KEY = 10
 _PROBES = 7
 
 
+class CascadeTooLarge(ValueError):
+    """The list is too long for a cascade that every task can hold."""
+
+
 @dataclass(frozen=True)
 class Cascade:
     """The bits of each level, in 64-bit words."""
@@ -60,7 +64,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 2**27
         while n_keys := held.count():
             n_words = -(-n_keys * _BITS_PER_KEY // 64)
             if 8 * (n_words + sum(map(len, levels))) > max_bytes:
-                raise ValueError(f"the cascade needs more than {max_bytes} bytes")
+                raise CascadeTooLarge(f"the cascade needs more than {max_bytes} bytes")
             levels.append(_fill_level(held, len(levels), n_words))
             mistaken = _passing(others, len(levels) - 1, levels[-1]).distinct().exceptAll(held)
             held, others = store(mistaken), held

@@ -2,20 +2,26 @@
 
 Each address spells out every key under which a list could mention it. Those keys, over the whole
 corpus, are the cascade's universe, so judging the pages is exact and needs no join: a host with a
-third of all pages costs no more than any other.
+third of all pages costs no more than any other. Only lists too long for a cascade in every task
+are looked up by joins, with the same verdicts.
 """
 
+import logging
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.llm.bloom_cascade import build_cascade
+from caselake.llm.bloom_cascade import CascadeTooLarge, build_cascade
 from caselake.llm.web import url_host, url_path
+from caselake.operators.joins import skew_join
+
+log = logging.getLogger(__name__)
 
 VERDICTS = "allow", "block"
 
 _PAGE = "page"
+_ADDRESS = ["host", "path"]
 _RESULTS = "host", "path", "rule", "verdict"
 
 
@@ -36,7 +42,8 @@ def judge_urls(
     without a path covers the host, and one without a host or a known verdict is skipped.
     Addresses may be of any length and lists empty or repetitive. Repeated rows stay, an empty
     table stays empty, and columns with the names of the results are replaced. ``pages`` is read
-    twice and must not change meanwhile. ``max_bytes`` bounds the cascade that every task gets.
+    twice and must not change meanwhile. ``max_bytes`` bounds the cascade that every task gets,
+    and has no effect on the result.
     """
     rules = _normalised(rules)
     most_labels, path_lengths = rules.agg(
@@ -50,14 +57,16 @@ def judge_urls(
 
     parsed = pages.select(
         F.struct("*").alias("row"), url_host("url").alias("host"), url_path("url").alias("path")
-    ).withColumn("mentions", _mentions(most_labels or 1, sorted(path_lengths) or [0]))
-    keys = F.transform("mentions", lambda mention: _key(mention["kind"], mention["name"]))
-    cascade = build_cascade(listed, parsed.select(F.explode(keys)), max_bytes)
-
-    probed = parsed.withColumn("flags", cascade.listed(keys))
-    hits = F.filter("mentions", lambda _, place: F.col("flags")[place])
-    best = F.array_max(F.filter(hits, lambda hit: hit["kind"] != _PAGE))
-    fallback = F.when(F.size(hits) > 0, "block").otherwise("allow")
+    )
+    mentions = _mentions(most_labels or 1, sorted(path_lengths) or [0])
+    try:
+        probed = _hits_by_cascade(parsed, mentions, listed, max_bytes)
+    except CascadeTooLarge as reason:
+        log.warning("%s, so the lists are joined instead", reason)
+        probed = _hits_by_joins(parsed, mentions, listed)
+
+    best = F.array_max(F.filter("hits", lambda hit: hit["kind"] != _PAGE))
+    fallback = F.when(F.size("hits") > 0, "block").otherwise("allow")
     return probed.select(
         *(F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in _RESULTS),
         "host",
@@ -67,6 +76,26 @@ def judge_urls(
     )
 
 
+def _hits_by_cascade(
+    parsed: DataFrame, mentions: Column, listed: DataFrame, max_bytes: int
+) -> DataFrame:
+    """Add ``hits``: those ``mentions`` of each address that are ``listed``."""
+    spelled = parsed.withColumn("mentions", mentions)
+    keys = F.transform("mentions", lambda mention: _key(mention["kind"], mention["name"]))
+    cascade = build_cascade(listed, spelled.select(F.explode(keys)), max_bytes)
+    probed = spelled.withColumn("flags", cascade.listed(keys))
+    return probed.withColumn("hits", F.filter("mentions", lambda _, place: F.col("flags")[place]))
+
+
+def _hits_by_joins(parsed: DataFrame, mentions: Column, listed: DataFrame) -> DataFrame:
+    """The same, or null for no hits. Each address is looked up once, however many pages have it."""
+    spelled = parsed.select(_ADDRESS).distinct().withColumn("hit", F.explode(mentions))
+    keyed = spelled.withColumn("key", _key(F.col("hit.kind"), F.col("hit.name")))
+    found = skew_join(keyed, listed.toDF("key").distinct(), ["key"], "left_semi")
+    hits = found.groupBy(_ADDRESS).agg(F.collect_list("hit").alias("hits"))
+    return skew_join(parsed, hits, _ADDRESS, "left")
+
+
 def _normalised(rules: DataFrame) -> DataFrame:
     host = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
     path = F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")

@@ -40,7 +40,8 @@ def test_the_cascade_is_exact_and_small(spark):
         build_cascade(universe, universe, max_bytes=1000)
 
 
-def test_odd_addresses_rules_and_lists(spark):
+@pytest.mark.parametrize("max_bytes", [2**20, 8])
+def test_odd_addresses_rules_and_lists_of_any_length(spark, caplog, max_bytes):
     urls = [None, "", "example.org/es/", "://", "http://org", "http://org/", "x://a.org?b=/es/"]
     urls += ["HTTP://M.Example.ORG/es/x#y", "http://notexample.org/es/", "http://example.org/ES/"]
     urls += ["http://example.org:80/es/", "http://É.com/de/\n", "a?u=http://b.com/fr/://c/"]
@@ -52,7 +53,9 @@ def test_odd_addresses_rules_and_lists(spark):
         with_clashes(frame(spark, "url string", [(url,) for url in urls])),
         frame(spark, RULES, sloppy),
         frame(spark, "url string", [("http://SPAM.net/x",), ("http://org/",), (None,)]),
+        max_bytes,
     )
+    assert ("joined instead" in caplog.text) == (max_bytes == 8)
     expected = Counter((url, *brute_force(url, rules, ["spam.net/x"])) for url in urls)
     assert bag(result, "url", "host", "path", "rule", "verdict") == expected
 
