@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.functions import report
+from caselake.operators.joins import skew_join
 from caselake.operators.numbering import greatest_before, least_after, ordered_slices
-from caselake.sources.corpus import read_corpus
+from caselake.sources.corpus import CURRENT_REPORTS, read_corpus
 from caselake.sources.lake import Lake
 from caselake.workspace import materialize
 
@@ -32,14 +33,26 @@ def _versions(corpus: DataFrame) -> DataFrame:
 
 
 def current_rows(corpus: DataFrame) -> DataFrame:
-    """The whole winning row of each report, with its numbers of ``deliveries`` and ``versions``."""
-    winners = _versions(corpus).groupBy("safety_report_id")
-    winners = winners.agg(
-        F.max(F.struct("report_version", "record_id"))["record_id"].alias("record_id"),
+    """The whole winning row of each report, with its numbers of ``deliveries`` and ``versions``.
+
+    Most reports are delivered once and win unopposed. Only the others are joined back, so the
+    documents are spared a shuffle for as long as Spark measures those few as small.
+    """
+    winners = _versions(corpus).groupBy(F.col("safety_report_id").alias("safetyreportid"))
+    contested = winners.agg(
+        F.max(F.struct("report_version", "record_id"))["record_id"].alias("winner"),
         F.sum("deliveries").alias("deliveries"),
         F.count("report_version").alias("versions"),
+    ).where(F.col("deliveries") > 1)
+    identified = corpus.where(F.col("safetyreportid").isNotNull())
+    rows = skew_join(identified, materialize(contested, "contested"), ["safetyreportid"], "left")
+    numbered = F.col("safetyreportversion").isNotNull().cast("long")
+    return rows.where(F.col("record_id") == F.coalesce("winner", "record_id")).select(
+        "record_id",
+        *corpus.drop("record_id").columns,
+        F.coalesce("deliveries", F.lit(1)).alias("deliveries"),
+        F.coalesce("versions", numbered).alias("versions"),
     )
-    return corpus.join(winners.drop("safety_report_id"), "record_id")
 
 
 def validity_periods(corpus: DataFrame) -> DataFrame:
@@ -105,7 +118,7 @@ def current_reports(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     The whole rows, nested fields included, are stored as ``current_reports``; a summary of each
     is returned. Nothing is filled in from other versions.
     """
-    table = Lake(spark, lake_dir).table("current_reports")
+    table = Lake(spark, lake_dir).table(CURRENT_REPORTS)
     stored = table.replace(current_rows(read_corpus(spark, data_dir)))
     return stored.withColumns(report.attributes()).select(
         "safety_report_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caselake.functions import report
 from caselake.functions.expressions import listed
 from caselake.operators.cooccurrence import Cooccurrence
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 from caselake.sources.tables import catalog_brands
 from caselake.workspace import concurrently, materialize
 
@@ -77,4 +77,4 @@ def comedication_adjusted_profile(
     ``excess_rate`` is how much likelier a report is to have the term when it names the product,
     all other products being equal. For a mere bystander it is near zero.
     """
-    return excess_rates(read_corpus(spark, data_dir), catalog_brands(spark, data_dir), max_products)
+    return excess_rates(read_cases(spark, data_dir), catalog_brands(spark, data_dir), max_products)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caselake.domain import FEMALE, TARGET_PRODUCTS
 from caselake.functions import report
 from caselake.functions.expressions import listed
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 from caselake.workspace import materialize
 
 _EFFECTS = pa.schema({"feature": pa.string(), "reports": pa.int64(), "odds_ratio": pa.float64()})
@@ -98,4 +98,4 @@ def adjusted_seriousness_effects(
 
     A light ridge penalty keeps the estimate finite for a product with very few reports.
     """
-    return seriousness_odds(read_corpus(spark, data_dir), products)
+    return seriousness_odds(read_cases(spark, data_dir), products)

@@ -15,7 +15,7 @@ from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.joins import keep_listed
 from caselake.operators.linear_models import bucket_of, fit_features, with_buckets
 from caselake.operators.ranking import top_rows
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 from caselake.sources.tables import catalog_brands
 from caselake.workspace import concurrently, materialize, spread
 
@@ -127,7 +127,7 @@ def product_profile_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 8, min_reports: int = 20, seed: int = 0
 ) -> DataFrame:
     """Group catalogue products by how often they show each of the 100 most common reactions."""
-    corpus, brands = read_corpus(spark, data_dir), catalog_brands(spark, data_dir)
+    corpus, brands = read_cases(spark, data_dir), catalog_brands(spark, data_dir)
     profiles = profile_vectors(corpus, brands, min_reports=min_reports)
     return cluster_profiles(profiles, clusters, seed)
 
@@ -142,4 +142,4 @@ def reaction_syndromes(
     product add up to 1. Each of the ``passes`` reads every report. Every product is listed, and
     ``reports`` tells how much its mix rests on.
     """
-    return syndrome_mix(read_corpus(spark, data_dir), syndromes, passes, seed)
+    return syndrome_mix(read_cases(spark, data_dir), syndromes, passes, seed)

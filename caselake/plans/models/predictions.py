@@ -9,7 +9,7 @@ from caselake.domain import PLAUSIBLE_AGES
 from caselake.functions import report
 from caselake.functions.expressions import tagged
 from caselake.operators.linear_models import predict_from_tokens
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 from caselake.workspace import materialize
 
 DEFAULT_CUTOFF = "2024-01-01"
@@ -75,7 +75,7 @@ def seriousness_model(
     A logistic regression on reactions, drugs, age, sex and country learns from the reports before
     ``cutoff``. A later report's own ``label`` is returned for comparison but never learned from.
     """
-    return seriousness_scores(read_corpus(spark, data_dir), cutoff)
+    return seriousness_scores(read_cases(spark, data_dir), cutoff)
 
 
 def age_imputation(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -83,4 +83,4 @@ def age_imputation(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUT
 
     Reports from ``cutoff`` on are estimated even if their age is known, which measures the error.
     """
-    return estimated_ages(read_corpus(spark, data_dir), cutoff)
+    return estimated_ages(read_cases(spark, data_dir), cutoff)

@@ -14,7 +14,7 @@ from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.gamma_poisson import learn_prior, shrunk_ratio
 from caselake.operators.joins import skew_join
 from caselake.plans.signals.disproportionality import PAIR, informative_cases
-from caselake.sources.corpus import read_corpus
+from caselake.sources.corpus import read_cases
 from caselake.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
@@ -76,4 +76,4 @@ def shrunk_signal_scores(
     ``eb05`` to ``eb95`` its 90% credible interval. A pair ``is_signal`` if even ``eb05`` reaches
     ``signal_ratio``. Expectations are adjusted for sex and five-year period.
     """
-    return shrunk_scores(read_corpus(spark, data_dir), signal_ratio)
+    return shrunk_scores(read_cases(spark, data_dir), signal_ratio)

@@ -10,7 +10,7 @@ from caselake.functions import report
 from caselake.functions.expressions import listed
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.ranking import top_rows_per_group
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 
 _ROLES = {"suspect": SUSPECT_DRUG, "concomitant": CONCOMITANT_DRUG, "interacting": INTERACTING_DRUG}
 
@@ -104,7 +104,7 @@ def drug_role_shares(
 
     The warehouse pairs a product with a report's reactions whatever its role.
     """
-    return reports_by_role(read_corpus(spark, data_dir), products)
+    return reports_by_role(read_cases(spark, data_dir), products)
 
 
 def comedication_ranking(
@@ -114,7 +114,7 @@ def comedication_ranking(
 
     ``lift`` compares their ``share`` of the target's reports with their share of all reports.
     """
-    return leading_comedication(read_corpus(spark, data_dir), products, k)
+    return leading_comedication(read_cases(spark, data_dir), products, k)
 
 
 def interaction_screen(
@@ -127,4 +127,4 @@ def interaction_screen(
 
     A ``rate_ratio`` above 1 means that the reaction is more common with both than with either.
     """
-    return combination_rates(read_corpus(spark, data_dir), products, min_reports)
+    return combination_rates(read_cases(spark, data_dir), products, min_reports)

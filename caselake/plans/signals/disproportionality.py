@@ -15,7 +15,7 @@ from caselake.functions import report
 from caselake.functions.expressions import listed
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.joins import skew_join
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 
 PAIR = ["drug_name", "reaction_term"]
 MARGINS = {"with_drug": ["drug_name"], "with_term": ["reaction_term"], "n": []}
@@ -140,7 +140,7 @@ def disproportionality_signals(
     Gives the proportional reporting ratio, the reporting odds ratio with its lower 95% bound, and
     chi-square. A measure whose formula divides by zero is null.
     """
-    return pair_measures(read_corpus(spark, data_dir), min_reports)
+    return pair_measures(read_cases(spark, data_dir), min_reports)
 
 
 def stratified_signals(
@@ -150,7 +150,7 @@ def stratified_signals(
     min_reports: int = 3,
 ) -> DataFrame:
     """Give each target product's reporting odds ratios adjusted for sex and year received."""
-    return adjusted_odds_ratios(read_corpus(spark, data_dir), products, min_reports)
+    return adjusted_odds_ratios(read_cases(spark, data_dir), products, min_reports)
 
 
 def signal_first_detection(
@@ -163,4 +163,4 @@ def signal_first_detection(
 
     A pair stands out with three reports and a proportional reporting ratio of at least 2.
     """
-    return first_signals(read_corpus(spark, data_dir), products, years)
+    return first_signals(read_cases(spark, data_dir), products, years)

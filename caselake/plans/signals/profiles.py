@@ -11,7 +11,7 @@ from caselake.functions import report
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.heavy_hitters import heavy_pairs
 from caselake.operators.joins import skew_join
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases, read_corpus
 
 
 def profile_cosines(
@@ -64,7 +64,7 @@ def profile_similarity(
     min_reports: int = 20,
 ) -> DataFrame:
     """Quantify how alike the reaction profiles of each target and each well-reported drug are."""
-    return profile_cosines(read_corpus(spark, data_dir), products, min_reports)
+    return profile_cosines(read_cases(spark, data_dir), products, min_reports)
 
 
 def approx_frequent_pairs(

@@ -11,7 +11,7 @@ from caselake.functions.expressions import total
 from caselake.operators.graphs import ancestor_closure
 from caselake.operators.itemsets import frequent_itemsets, weighted_baskets
 from caselake.operators.joins import skew_join, union_all
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 from caselake.sources.tables import read_table
 from caselake.workspace import materialize
 
@@ -94,7 +94,7 @@ def reports_by_dictionary_entry(corpus: DataFrame, dictionary: DataFrame) -> Dat
 
 def reaction_pairs(spark: SparkSession, data_dir: str, min_reports: int = 5) -> DataFrame:
     """Measure which reactions are reported together, over all products."""
-    return associated_terms(read_corpus(spark, data_dir), min_reports)
+    return associated_terms(read_cases(spark, data_dir), min_reports)
 
 
 def frequent_reaction_sets(
@@ -108,7 +108,7 @@ def frequent_reaction_sets(
 
     ``support`` is the set's share of the reports that have any term.
     """
-    return recurring_term_sets(read_corpus(spark, data_dir), min_reports, min_share, max_size)
+    return recurring_term_sets(read_cases(spark, data_dir), min_reports, min_share, max_size)
 
 
 def reaction_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +117,10 @@ def reaction_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Reported terms match dictionary names regardless of case and outer spaces.
     """
     dictionary = read_table(spark, data_dir, "reaction_terms")
-    return reports_by_dictionary_entry(read_corpus(spark, data_dir), dictionary)
+    return reports_by_dictionary_entry(read_cases(spark, data_dir), dictionary)
 
 
 def unlisted_reaction_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reported terms that the dictionary lacks, and that the rollup therefore misses."""
     dictionary = read_table(spark, data_dir, "reaction_terms")
-    return terms_outside_dictionary(read_corpus(spark, data_dir), dictionary)
+    return terms_outside_dictionary(read_cases(spark, data_dir), dictionary)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caselake.domain import OUTCOMES_BY_GRAVITY, TARGET_PRODUCTS
 from caselake.functions import report
 from caselake.functions.expressions import listed
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases, read_corpus
 
 
 def period_tabulation(
@@ -80,4 +80,4 @@ def reaction_outcomes(
     spark: SparkSession, data_dir: str, products: Sequence[str] = TARGET_PRODUCTS
 ) -> DataFrame:
     """Show how each reaction reported with a target product ended, from recovered to fatal."""
-    return outcomes_by_pair(read_corpus(spark, data_dir), products)
+    return outcomes_by_pair(read_cases(spark, data_dir), products)

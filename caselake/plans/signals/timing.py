@@ -11,7 +11,7 @@ from caselake.functions.cleaning import compact_date, product_name
 from caselake.functions.expressions import total
 from caselake.operators.joins import keep_listed
 from caselake.operators.quantiles import histogram, quantile
-from caselake.sources.corpus import current_cases, read_corpus
+from caselake.sources.corpus import current_cases, read_cases
 from caselake.sources.tables import catalog_brands
 
 _BASELINE_MONTHS = 12
@@ -91,7 +91,7 @@ def monthly_report_spikes(
     A spike has at least ``min_reports`` and more than ``factor`` times the baseline. A product's
     first twelve months have no baseline and never spike.
     """
-    corpus, brands = read_corpus(spark, data_dir), catalog_brands(spark, data_dir)
+    corpus, brands = read_cases(spark, data_dir), catalog_brands(spark, data_dir)
     return monthly_volumes(corpus, brands, min_reports, factor, years)
 
 
@@ -100,4 +100,4 @@ def therapy_to_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Start dates without a day, and therapies that began after the report came in, are left out.
     """
-    return reporting_delays(read_corpus(spark, data_dir))
+    return reporting_delays(read_cases(spark, data_dir))

@@ -8,14 +8,33 @@ from pyspark.sql import functions as F
 from caselake.functions import report
 from caselake.functions.cleaning import words
 from caselake.operators.joins import keep_listed
+from caselake.schemas import SAFETY_REPORTS
+from caselake.sources import files
+from caselake.sources.releases import StoredTable
 from caselake.sources.tables import read_table
 
+CURRENT_REPORTS = "current_reports"
+# A column that only :func:`read_cases` adds, to rows that need no choice among versions.
+_SETTLED = "_is_current"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     """The ``safety_reports`` table with its declared nested schema, or only some ``paths``."""
     return read_table(spark, data_dir, "safety_reports", *paths)
 
 
+def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input of a job that needs only current versions, for :func:`current_cases`.
+
+    That is the folder's corpus, which cannot be stale. A lake without one offers its published
+    ``current_reports`` instead, so that many jobs share one choice among versions.
+    """
+    stored = StoredTable(spark, f"{data_dir}/{CURRENT_REPORTS}", SAFETY_REPORTS)
+    if stored.exists() and not files.matching(spark, str(data_dir), "safety_reports*"):
+        return stored.read().withColumn(_SETTLED, F.lit(True))
+    return read_corpus(spark, data_dir)
+
+
 def search(corpus: DataFrame, terms: Sequence[str] | DataFrame) -> DataFrame:
     """Each corpus row once per term that is a whole word, in any case, of one of its drug names.
 
@@ -41,7 +60,8 @@ def current_cases(corpus: DataFrame, **fields: Column) -> DataFrame:
     """One row per report id, with ``fields`` computed on its current version.
 
     The fields are computed before the shuffle and versions are reduced in every task, so little
-    data moves and a report with very many deliveries does not load a single task.
+    data moves and a report with very many deliveries does not load a single task. Stored current
+    rows from :func:`read_cases` are not shuffled at all.
     """
     values = F.struct(*(column.alias(name) for name, column in fields.items()))
     versions = corpus.where(F.col("safetyreportid").isNotNull()).select(
@@ -49,5 +69,7 @@ def current_cases(corpus: DataFrame, **fields: Column) -> DataFrame:
         values.alias("fields"),
         report.precedence().alias("precedence"),
     )
+    if _SETTLED in corpus.columns:
+        return versions.select("safety_report_id", "fields.*")
     newest = F.max_by("fields", "precedence").alias("fields")
     return versions.groupBy("safety_report_id").agg(newest).select("safety_report_id", "fields.*")

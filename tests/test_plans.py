@@ -9,12 +9,12 @@ from caselake.operators.ranking import top_rows_per_group
 from caselake.plans.layers.warehouse import warehouse_rows
 from caselake.plans.quality.flattening import drug_entries, fanout_by_load, records_without_rows
 from caselake.plans.signals.disproportionality import informative_cases
-from caselake.sources.corpus import read_corpus
+from caselake.sources.corpus import read_cases, read_corpus
 from caselake.sources.documents import read_raw
 from caselake.sources.lake import read_star
 from caselake.star import Star
 from caselake.workspace import materialize
-from tests.builders import bag, frame, write_table
+from tests.builders import bag, corpus_rows, frame, report, write_table
 
 
 def plan_of(rows):
@@ -49,6 +49,22 @@ def test_a_filter_on_load_time_reaches_the_scan(verbose_spark, sample_dir):
     assert "GreaterThanOrEqual(loaded_at" in plan_of(recent).split("PushedFilters")[1]
 
 
+def test_statistics_on_a_lake_start_from_its_current_reports(verbose_spark, awkward_dir, lake):
+    jobs.current_reports(verbose_spark, awkward_dir, lake.root)
+    plan = plan_of(informative_cases(read_cases(verbose_spark, lake.root)))
+    assert "Exchange" not in plan and "narrative" not in plan.split("ReadSchema")[1]
+    for job in (jobs.disproportionality_signals, jobs.drug_role_shares, jobs.reaction_outcomes):
+        expected = bag(job(verbose_spark, awkward_dir))
+        assert expected and bag(job(verbose_spark, lake.root)) == expected
+
+
+def test_a_corpus_wins_over_current_reports_stored_beside_it(spark, tmp_path):
+    write_table(tmp_path, "safety_reports", corpus_rows([report("1")]))
+    jobs.current_reports(spark, str(tmp_path), str(tmp_path))
+    write_table(tmp_path, "safety_reports", corpus_rows([report("2")], first_id=2))
+    assert bag(read_cases(spark, str(tmp_path)), "safetyreportid") == {"1": 1, "2": 1}
+
+
 def test_corpus_scans_skip_the_nested_fields_that_are_not_used(verbose_spark, sample_dir):
     for rows in (
         informative_cases(read_corpus(verbose_spark, sample_dir)),
