@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from caselake import jobs
 from caselake.operators.gamma_poisson import GammaMixture, learn_prior
 from caselake.operators.linear_models import predict_from_tokens
-from caselake.plans.cases.duplicates import flagged_links
+from caselake.plans.cases.duplicates import flagged_cases, flagged_links
 from caselake.plans.models.effects import seriousness_odds
 from caselake.plans.models.groupings import syndrome_mix
-from caselake.plans.models.matching import unflagged_matches
+from caselake.plans.models.matching import case_profiles, learn_model, unflagged_matches
 from caselake.plans.models.predictions import estimated_ages, seriousness_scores
 from caselake.plans.shared_sql import BRANDS, CASES
 from caselake.sources.corpus import read_corpus
@@ -284,6 +284,57 @@ def test_no_single_field_is_needed_for_a_pair_to_be_scored(spark):
     assert bag(matches, "report_a", "report_b") == dict.fromkeys(expected, 1)
 
 
+def test_a_copy_without_reactions_is_scored(spark):
+    def pair(name, age, drugs, **changes):
+        usual = {"primarysourcecountry": "US", "receivedate": "20200115"}
+        terms = [f"{name} {number}" for number in range(7)]
+        first = report(f"{name}-1", [name], terms, person(age), **usual)
+        return [first, report(f"{name}-2", drugs, [], person(age), **usual | changes)]
+
+    documents = [
+        *pair("next", 20, ["next"], receivedate="20200116"),
+        *pair("empty", 30, [], receivedate="20200116"),
+        *pair("adrift", 40, ["adrift"], receivedate=None, primarysourcecountry=None),
+    ]
+    expected = [(f"{name}-1", f"{name}-2") for name in ("next", "empty", "adrift")]
+    matches = unflagged_matches(corpus_frame(spark, documents))
+    assert bag(matches, "report_a", "report_b") == dict.fromkeys(expected, 1)
+
+
+def weights_of_all_pairs(table, model):
+    total = 0
+    for field, bits in model.weights.items():
+        values = table[field]
+        if field in ("products", "terms"):
+            holds = pd.get_dummies(values.explode()).groupby(level=0).sum().to_numpy(float)
+            shared, sizes = holds @ holds.T, values.map(len).replace(0, np.nan).to_numpy()
+            gaps = 1 - shared / (sizes[:, None] + sizes - shared)
+        else:
+            is_code = field in ("sex", "country")
+            numbers = (values.rank(method="dense") if is_code else values).to_numpy(float)
+            gaps = abs(numbers[:, None] - numbers)
+        limits = sorted(float(level.split()[1]) for level in bits if level != "apart")
+        gains = [*(bits[f"within {limit:g}"] for limit in limits), bits.get("apart", 0)]
+        total += np.select([gaps <= limit for limit in (*limits, np.inf)], gains)
+    return total
+
+
+@pytest.mark.parametrize("settings", [{}, {"min_overlap": 1.0, "complete_from": 0.01}])
+def test_likely_pairs_are_those_found_by_scoring_all_pairs(spark, sample_dir, settings):
+    corpus, bar = read_corpus(spark, sample_dir), settings.get("complete_from", 0.5)
+    profiles = case_profiles(corpus)
+    model = learn_model(profiles, flagged_links(corpus))
+    table = profiles.select("report", "profile.*").withColumn("received", F.unix_date("received"))
+    table = table.toPandas()
+    chances = 1 / (1 + 2 ** -(weights_of_all_pairs(table, model) + model.prior))
+    case = {name: case_id for name, case_id, _ in flagged_cases(corpus).collect()}
+    likely = table.report.to_numpy()[np.argwhere(chances >= bar)]
+    expected = Counter((a, b) for a, b in likely if a < b and case[a] != case[b])
+
+    found = unflagged_matches(corpus, **settings).collect()
+    assert expected and Counter((a, b) for a, b, _, chance in found if chance >= bar) == expected
+
+
 def test_the_rarest_of_very_many_tokens_still_moves_a_prediction(spark):
     common = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda n: F.concat_ws("-", "id", n))
     crowd = spark.range(700).select(common.alias("tokens"), F.explode(F.lit([0, 1])).alias("label"))
