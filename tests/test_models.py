@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -301,6 +302,22 @@ def test_a_copy_without_reactions_is_scored(spark):
     assert bag(matches, "report_a", "report_b") == dict.fromkeys(expected, 1)
 
 
+def test_a_copy_without_age_or_sex_is_scored_at_any_date(spark):
+    whole, ageless, sexless = person(40), {"patientsex": "2"}, person(40, None)
+    patients = combinations_with_replacement([whole, ageless, sexless, {}], 2)
+    days = "20200115", "20200802", None
+    documents, expected = [], []
+    for number, ((one, other), day, terms) in enumerate(product(patients, days, ("x", "xyz"))):
+        drugs, listed = [f"DRUG{number}"], [f"{term} {number}" for term in terms]
+        documents.append(report(f"{number}-1", drugs, listed, one))
+        documents.append(report(f"{number}-2", drugs, listed[:2], other, receivedate=day))
+        expected.append((f"{number}-1", f"{number}-2"))
+    strangers = person(50), person(51), person(50, "1")
+    documents += [report(f"stranger-{n}", patient=it) for n, it in enumerate(strangers)]
+    matches = unflagged_matches(corpus_frame(spark, documents))
+    assert bag(matches, "report_a", "report_b") == dict.fromkeys(expected, 1)
+
+
 def weights_of_all_pairs(table, model):
     total = 0
     for field, bits in model.weights.items():
