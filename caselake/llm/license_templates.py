@@ -55,7 +55,7 @@ _LICENSES = [
     ),
 ]
 
-# The grants and standard headers of the most used licences, as their stewards publish them.
+# The texts and standard headers of the most used licences, as their stewards publish them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -63,6 +63,12 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _APACHE = """Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -81,10 +87,31 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 contributors may be used to {endorse} or promote products derived from this software without
 specific prior written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY
+OF SUCH DAMAGE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+# BSD-1-Clause and 0BSD share these long disclaimers, and differ by lacking one condition.
+_BSD_STRICT = _BSD.replace("in binary form must", "in {binary} form must")
+_ISC_STRICT = _ISC.replace("copyright notice", "{copyright} notice")
+
 _GPL = """This program is free software: you can redistribute it and/or modify it under the terms
 of the GNU %s General Public License as published by the Free Software Foundation, either version
 {%d} of the License, or (at your option) any later version."""
@@ -100,6 +127,11 @@ TEMPLATES = [
     Template("BSD-2-Clause", "permissive", _BSD),
     Template("BSD-3-Clause", "permissive", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
     Template("ISC", "permissive", _ISC),
+    # Where a disclaimer follows the grant, the whole text fits better than the grant alone.
+    Template("MIT", "permissive", f"{_MIT} {_MIT_DISCLAIMER}"),
+    Template("BSD-2-Clause", "permissive", f"{_BSD_STRICT} {_BSD_DISCLAIMER}"),
+    Template("BSD-3-Clause", "permissive", f"{_BSD_STRICT} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
+    Template("ISC", "permissive", f"{_ISC_STRICT} {_ISC_DISCLAIMER}"),
     Template("GPL-2.0", "copyleft", _GPL % ("", 2)),
     Template("GPL-3.0", "copyleft", _GPL % ("", 3)),
     Template("LGPL-3.0", "copyleft", _GPL % ("{Lesser}", 3)),

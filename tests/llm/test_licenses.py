@@ -12,11 +12,38 @@ from caselake.llm.licenses import banded_alignment, scan_licenses
 from tests.builders import bag
 from tests.llm.samples import prose, sample_texts, texts_frame, with_clashes
 
+DISCLAIMERS = {
+    "MIT": """the software is provided "as is", without warranty of any kind, express or implied,
+    including but not limited to the warranties of merchantability, fitness for a particular purpose
+    and noninfringement. in no event shall the authors or copyright holders be liable for any claim,
+    damages or other liability, whether in an action of contract, tort or otherwise, arising from,
+    out of or in connection with the software or the use or other dealings in the software""",
+    "BSD": """this software is provided by the copyright holders and contributors "as is" and any
+    express or implied warranties, including, but not limited to, the implied warranties of
+    merchantability and fitness for a particular purpose are disclaimed. in no event shall the
+    copyright holder or contributors be liable for any direct, indirect, incidental, special,
+    exemplary, or consequential damages (including, but not limited to, procurement of substitute
+    goods or services; loss of use, data, or profits; or business interruption) however caused and
+    on any theory of liability, whether in contract, strict liability, or tort (including negligence
+    or otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage""",
+    "ISC": """the software is provided "as is" and the author disclaims all warranties with regard
+    to this software including all implied warranties of merchantability and fitness. in no event
+    shall the author be liable for any special, direct, indirect, or consequential damages or any
+    damages whatsoever resulting from loss of use, data or profits, whether in an action of
+    contract, negligence or other tortious action, arising out of or in connection with the use or
+    performance of this software""",
+}
+
 
 def wording(template):
     return re.sub("[{}]", "", template.text)
 
 
+def grant(license_id):
+    return next(wording(it) for it in TEMPLATES if it.license_id == license_id)
+
+
 def scan(spark, texts, **settings):
     rows = scan_licenses(texts_frame(spark, texts), **settings).orderBy("doc_id").collect()
     return [
@@ -52,6 +79,21 @@ def test_every_template_is_found_as_itself_with_its_span(spark):
     assert scan(spark, texts) == expected
 
 
+@pytest.mark.parametrize("name", ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC"])
+def test_a_whole_licence_is_spanned_to_the_end_of_its_disclaimer(spark, name):
+    whole = f"{grant(name)}\n\n{DISCLAIMERS[name[:3]]}"
+    cut = whole.rsplit(maxsplit=20)[0]
+    found, [(cut_name, coverage, span)] = scan(spark, [f"{whole}.\n{prose(2, 50)}", cut])
+    assert found == [(name, 1.0, whole)]
+    assert (cut_name, span) == (name, cut.rstrip(")")) and 0.8 < coverage < 0.95
+
+
+def test_a_disclaimer_does_not_make_up_for_a_missing_condition(spark):
+    no_clause = grant("ISC").split("provided that")[0] + DISCLAIMERS["ISC"]
+    one_clause = grant("BSD-2-Clause").split("2.")[0] + DISCLAIMERS["BSD"]
+    assert scan(spark, [no_clause, one_clause, *DISCLAIMERS.values()]) == [[]] * 5
+
+
 def test_edited_and_reformatted_text_is_found_with_its_coverage(spark):
     words = wording(TEMPLATES[0]).upper().replace('"', "”").split()
     for place in random.Random(0).sample(range(3, len(words) - 3), 8):
