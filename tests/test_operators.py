@@ -185,3 +185,10 @@ def test_short_sets_with_one_common_item_never_meet(spark, monkeypatch):
     sets = spark.range(1000).withColumn("things", F.array(F.lit(-1), "id"))
     assert similar_pairs(sets, "id", "things", F.lit([0]), 0.5).isEmpty()
     assert meetings == [1000]
+
+
+def test_the_pairs_of_a_flood_of_copies_are_spread_over_tasks(spark):
+    sets = spark.range(4000).withColumn("things", F.lit([1]))
+    pairs = similar_pairs(sets, "id", "things", F.lit([0]), 1.0)
+    per_task = bag(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task.elements()) == 7_998_000 and max(per_task) <= 4_000_000

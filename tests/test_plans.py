@@ -1,5 +1,8 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import math
+
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from caselake import jobs
 from caselake.operators.joins import fits_broadcast, lookup_join, skew_join
 from caselake.operators.ranking import top_rows_per_group
 from caselake.plans.layers.warehouse import warehouse_rows
+from caselake.plans.models.matching import unflagged_matches
 from caselake.plans.quality.flattening import drug_entries, fanout_by_load, records_without_rows
 from caselake.plans.signals.disproportionality import informative_cases
 from caselake.sources.corpus import read_cases, read_corpus
@@ -14,7 +18,7 @@ from caselake.sources.documents import read_raw
 from caselake.sources.lake import read_star
 from caselake.star import Star
 from caselake.workspace import materialize
-from tests.builders import bag, corpus_rows, frame, report, write_table
+from tests.builders import bag, corpus_frame, corpus_rows, frame, report, write_table
 
 
 def plan_of(rows):
@@ -160,3 +164,19 @@ def test_the_json_inventory_stays_in_the_jvm(spark, sample_dir):
 def test_the_overlap_matrix_is_not_made_in_one_task(spark, sample_dir):
     plan = plan_of(jobs.search_term_overlap(spark, sample_dir))
     assert "SinglePartition" not in plan and "collect_" not in plan and "Cartesian" not in plan
+
+
+def test_matched_pairs_are_neither_stored_nor_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    alike = [report(str(n), terms=["Nausea", f"Term {n}"]) for n in range(200)]
+    matches = unflagged_matches(corpus_frame(session, alike))
+    pairs = [(a, b) for a, b, *_ in matches.collect()]
+    assert len(pairs) == len(set(pairs)) == math.comb(200, 2)
+
+    stored = [ds.dataset(table).count_rows() for table in tmp_path.glob("*/*")]
+    assert max(stored) <= 10 * len(alike)
+    shuffles = [line for line in plan_of(matches).splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("signature" in line for line in shuffles)
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 2
