@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import LDA, KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.joins import keep_listed
 from caselake.operators.linear_models import bucket_of, fit_features, with_buckets
 from caselake.operators.ranking import top_rows
+from caselake.operators.topics import fit_topics
 from caselake.sources.corpus import current_cases, read_cases
 from caselake.sources.tables import catalog_brands
 from caselake.workspace import concurrently, materialize, spread
@@ -82,20 +83,12 @@ def syndrome_mix(
         return corpus.sparkSession.createDataFrame([], _SYNDROME_MIX)
 
     bucketed = with_buckets(spread(cases), "terms")
-    vectorizer = fit_features(bucketed)
-    documents = vectorizer.transform(bucketed)
-    model = LDA(
-        k=syndromes,
-        seed=seed,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        topicDistributionCol="mix",
-    ).fit(documents)
-
-    leaders = _telling_buckets(model.topicsMatrix().toArray(), vectorizer.vocabulary)
+    vocabulary = sorted(fit_features(bucketed).vocabulary)
+    model = fit_topics(bucketed, "buckets", vocabulary, syndromes, passes, seed)
+
+    leaders = _telling_buckets(model.weights, vocabulary)
     top_terms = F.lit(_named(leaders, cases))
-    mixes = model.transform(documents).select("products", vector_to_array("mix").alias("mix"))
+    mixes = model.with_mixes(bucketed.select("products", "buckets"), "buckets")
     by_product = mixes.withColumn("drug_name", F.explode("products")).groupBy("drug_name")
     means = by_product.agg(
         F.count("*").alias("reports"),
