build_case_star: regroup only linked reports by case

Symptom: Building the case star shuffled 321 MB for 22 MB of reports.
Evidence: After the 50 MB shuffle that picks current versions, all reports went through another of 50 MB to pick each case's representative, though 96% of them are a case of their own.
Fix: Store the current reports once, let lone reports stand for their case, and group only the linked ones. The unused receive_year no longer travels along.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 928 -> 889 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 3069 -> 2783 s, shuffle 19.37 -> 5.74 GB, spill 2.28 -> 0.00 GB, read 6.16 -> 7.81 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 919 -> 604 MB; with hot keys, at 1 GB of input CPU 934 -> 944 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -43,7 +43,7 @@ class CaseStar(TableSet):
             lambda: self.write(release, "case_reports", flagged_cases(corpus)),
             lambda: materialize(_resolved_names(corpus, catalog), "names"),
         )
-        cases = materialize(_representatives(corpus, members), "cases")
+        cases = _representatives(corpus, members)
         listed = cases.select("case_id", F.posexplode("texts").alias("index", "product_text"))
         entries = materialize(lookup_join(listed, names, ["product_text"], "left"), "entries")
         unresolved = entries.where(F.col("drug_name").isNull())
@@ -95,14 +95,21 @@ def _resolved_names(corpus: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _representatives(corpus: DataFrame, members: DataFrame) -> DataFrame:
-    """For each case, the current report of its ``members`` that was published last."""
+    """For each case, the current report of its ``members`` that was published last.
+
+    A report that is a case of its own wins unopposed, so only the others are shuffled by case.
+    """
     fields = report.attributes()
-    del fields["safety_report_id"]
+    del fields["safety_report_id"], fields["receive_year"]
     fields |= {"texts": F.col(report.PRODUCT_PATH), "terms": report.terms()}
-    current = current_cases(corpus, **fields, arrival=F.struct("published_at", "record_id"))
-    latest = F.max_by(F.struct("case_size", *current.columns), "arrival").alias("latest")
-    by_case = current.join(members, "safety_report_id").groupBy("case_id")
-    return by_case.agg(latest).select("case_id", "latest.*")
+    arrival = {name: F.col(name) for name in ("published_at", "record_id")}
+    current = current_cases(corpus, **fields, **arrival)
+    reports = materialize(current.join(members, "safety_report_id"), "reports")
+
+    latest = F.max_by(F.struct("case_size", *current.columns), F.struct(*arrival)).alias("latest")
+    by_case = reports.where(F.col("case_size") > 1).groupBy("case_id")
+    winners = materialize(by_case.agg(latest).select("case_id", "latest.*"), "winners")
+    return reports.where(F.col("case_size") == 1).unionByName(winners)
 
 
 def build_case_star(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
