build_case_star: store cases and facts in buckets of case_id

Symptom: The star still shuffled 272 MB for 22 MB of reports, most of it to bring the rows of a case together again.
Evidence: The 2.65 million stored facts were shuffled for the key check (56 MB) and again, with the cases, for the view (66 MB). Building them took three more shuffles (36 MB).
Fix: Write cases and facts in the same buckets, one per shuffle partition, and build, check and view the facts bucket by bucket. The release notes its bucket count; older releases still open. The session must be allowed to create external tables, which are listed only while being written or opened.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 928 -> 889 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 3069 -> 2783 s, shuffle 19.37 -> 5.74 GB, spill 2.28 -> 0.00 GB, read 6.16 -> 7.81 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 919 -> 604 MB; with hot keys, at 1 GB of input CPU 934 -> 944 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -1,6 +1,6 @@
 """A star of cases for all products, in which follow-ups and flagged duplicates count once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,11 +10,12 @@ from caselake.operators.joins import lookup_join, skew_join
 from caselake.operators.numbering import number_rows
 from caselake.plans.cases.duplicates import flagged_cases
 from caselake.plans.quality.drug_names import match_to_catalog
-from caselake.schemas import BIGINT, GOLD_REPORTS, INT, TEXT, record
+from caselake.schemas import BIGINT, GOLD_REPORTS, INT, TEXT, conform, record
+from caselake.sources.buckets import Buckets, shuffle_partitions
 from caselake.sources.corpus import current_cases, read_corpus
 from caselake.sources.lake import Lake, TableSet
 from caselake.sources.tables import read_table
-from caselake.workspace import concurrently, materialize
+from caselake.workspace import concurrently, materialize, scratch_path
 
 VIEW_NAME = "case_analysis_view"
 UNRESOLVED = "quarantine/unresolved_drug_entries"
@@ -27,10 +28,15 @@ _TABLES = {
     "case_reports": record(safety_report_id=TEXT, case_id=TEXT, case_size=BIGINT),
     UNRESOLVED: record(case_id=TEXT, entry_position=INT, product_text=TEXT),
 }
+_BUCKETED = ("cases", "case_reactions")
 
 
 class CaseStar(TableSet):
-    """Cases, drugs and facts, the case of every report, and a quarantine: published together."""
+    """Cases, drugs and facts, the case of every report, and a quarantine: published together.
+
+    Cases and facts are stored in the same buckets of ``case_id``, so neither checking nor viewing
+    them shuffles the facts. A case has the facts of one report, however many reports it unites.
+    """
 
     def __init__(self, lake: Lake):
         super().__init__(lake.spark, lake.path("case_star"), _TABLES)
@@ -38,6 +44,8 @@ class CaseStar(TableSet):
     def refresh(self, corpus: DataFrame, catalog: DataFrame) -> None:
         """Replace all tables. If they break a constraint, the earlier ones stay."""
         release = self.draft()
+        # A lone report's id is its case's, so the choice of versions leaves it in the right bucket.
+        by_case = Buckets("case_id", shuffle_partitions(self.spark))
         members, names = concurrently(
             self.spark,
             lambda: self.write(release, "case_reports", flagged_cases(corpus)),
@@ -49,46 +57,76 @@ class CaseStar(TableSet):
         unresolved = entries.where(F.col("drug_name").isNull())
         unresolved = unresolved.withColumn("entry_position", F.col("index") + 1)
 
+        def write_by_case(name: str, rows: DataFrame) -> None:
+            by_case.write(conform(rows, _TABLES[name]), f"{self.folder(release)}/{name}")
+
         def write_drugs_and_facts() -> None:
             taken = entries.select("case_id", "drug_name").dropna()
             numbered = number_rows(taken.select("drug_name").distinct(), ["drug_name"], "drug_id")
             drugs = self.write(release, "case_drugs", numbered)
-            facts = skew_join(taken.distinct(), drugs, ["drug_name"]).join(cases, "case_id")
-            facts = facts.withColumn("reaction_term", F.explode("terms"))
-            self.write(release, "case_reactions", facts)
+            terms = cases.select("case_id", "terms")
+            terms = by_case.write(terms, scratch_path(self.spark, "terms"))
+            facts = _drugs_by_case(taken, drugs, by_case).join(terms, "case_id")
+            write_by_case("case_reactions", facts.withColumn("reaction_term", F.explode("terms")))
 
         concurrently(
             self.spark,
             write_drugs_and_facts,
-            lambda: self.write(release, "cases", cases),
+            lambda: write_by_case("cases", cases),
             lambda: self.write(release, UNRESOLVED, unresolved),
         )
-        self._enforce(release)
-        self.publish(release)
+        self._enforce(release, by_case.count)
+        self.publish(release, buckets=by_case.count)
 
     def view(self) -> DataFrame:
         """Define ``VIEW_NAME``, every fact with its case and drug, and query it."""
-        cases, drugs, facts, *_ = self._tables(self.current())
-        joined = skew_join(skew_join(facts, drugs, ["drug_id"]), cases, ["case_id"])
+        release = self.current()
+        cases, drugs, facts, *_ = self._tables(release, self.notes_of(release).get("buckets"))
+        joined = skew_join(facts.join(cases, "case_id"), drugs, ["drug_id"])
         columns = "case_id", "drug_name", "reaction_term", *cases.columns[1:]
         joined.select(*columns).createOrReplaceTempView(VIEW_NAME)
         return self.spark.table(VIEW_NAME)
 
-    def _tables(self, release: str) -> list[DataFrame]:
-        return [self.table(name, release) for name in _TABLES]
+    def _tables(self, release: str, buckets: int | None) -> list[DataFrame]:
+        """All tables of a release, given the number of ``buckets`` it was written in, if any."""
 
-    def _enforce(self, release: str) -> None:
-        cases, drugs, facts, members, _ = self._tables(release)
+        def opened(name: str) -> DataFrame:
+            if not buckets or name not in _BUCKETED:
+                return self.table(name, release)
+            path = f"{self.folder(release)}/{name}"
+            return Buckets("case_id", buckets).read(self.spark, path, _TABLES[name])
+
+        return [opened(name) for name in _TABLES]
+
+    def _enforce(self, release: str, buckets: int) -> None:
+        cases, drugs, facts, members, _ = self._tables(release, buckets)
         fact = F.when(F.col("reaction_term").isNotNull(), F.struct("*")).alias("fact")
         enforce_keys(
             ("cases", cases, "case_id", [facts, members]),
             ("case_drugs", drugs, "drug_id", [facts]),
             ("case_drugs", drugs, "drug_name", []),
-            ("case_reactions", facts.select(fact), "fact", []),
+            ("case_reactions", _faulty_facts(facts).select(fact), "fact", []),
             ("case_reports", members, "safety_report_id", []),
         )
 
 
+def _drugs_by_case(taken: DataFrame, drugs: DataFrame, buckets: Buckets) -> DataFrame:
+    """Each ``case_id`` and ``drug_id`` once, partitioned and sorted for a join with ``buckets``.
+
+    Repeats are dropped along the sort that the join needs anyway, which takes no further memory.
+    """
+    pairs = skew_join(taken, drugs, ["drug_name"]).select("case_id", "drug_id")
+    copy = F.row_number().over(Window.partitionBy(pairs.columns).orderBy("drug_id"))
+    numbered = pairs.repartition(buckets.count, "case_id").withColumn("copy", copy)
+    return numbered.where(F.col("copy") == 1).drop("copy")
+
+
+def _faulty_facts(facts: DataFrame) -> DataFrame:
+    """The facts that are repeated or lack a term. Copies share a bucket and are found there."""
+    counted = facts.withColumn("copies", F.count("*").over(Window.partitionBy(facts.columns)))
+    return counted.where((F.col("copies") > 1) | F.col("reaction_term").isNull()).drop("copies")
+
+
 def _resolved_names(corpus: DataFrame, catalog: DataFrame) -> DataFrame:
     matches = match_to_catalog(corpus, catalog)
     return matches.select("product_text", F.upper("brand_name").alias("drug_name")).dropna()

@@ -82,6 +82,10 @@ class Releases:
         newest = self.newest()
         return json.loads(files.read_note(self.spark, self._marker(newest))) if newest else {}
 
+    def notes_of(self, release: str) -> dict[str, Any]:
+        """The notes of a published release, whatever has been published since."""
+        return json.loads(files.read_note(self.spark, self._marker(release)))
+
     def superseded(self) -> list[str]:
         """The published folders that new readers no longer use."""
         return [self.folder(release) for release in self.published()[:-1]]

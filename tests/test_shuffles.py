@@ -1,12 +1,16 @@
 """What the heaviest jobs shuffle, and their results on odd rows. All reports are made up."""
 
+import os
 from collections import namedtuple
 from datetime import datetime
 
 import pytest
 
 from caselake import jobs, workspace
+from caselake.operators.constraints import ConstraintViolation
 from caselake.plans.cases import case_star
+from caselake.sources.buckets import Buckets
+from caselake.sources.lake import Lake
 from tests.builders import bag, corpus_rows, report, write_table
 
 Shuffle = namedtuple("Shuffle", "keys types rows")
@@ -82,3 +86,45 @@ def test_the_case_star_of_odd_rows(scattered_spark, lake, tmp_path):
     assert bag(star.table("cases"), "case_id") == dict.fromkeys("1256", 1)
     unresolved = [("1", 3, None), ("1", 4, ""), ("1", 5, "tea")]
     assert bag(star.table(case_star.UNRESOLVED)) == dict.fromkeys(unresolved, 1)
+
+
+def test_a_stored_case_star_is_viewed_without_a_shuffle(spark, tmp_path):
+    documents = [report(str(number), ["Xyrem", "Wakix"], ["Rash", "Cough"]) for number in range(40)]
+    root = os.path.relpath(tmp_path / "it's a lake")
+    expected = bag(jobs.build_case_star(spark, data_folder(tmp_path, corpus_rows(documents)), root))
+    assert expected.total() == len(expected) == 160
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    star = case_star.CaseStar(Lake(session, root))
+    assert bag(star.view()) == bag(session.table(case_star.VIEW_NAME)) == expected
+    assert not shuffles(star.view())
+    assert star.view().where("case_id = '7'").count() == 4
+    assert all(table.isTemporary for table in session.catalog.listTables())
+
+    unbucketed = star.draft()
+    for name in star.declared:
+        star.write(unbucketed, name, star.table(name))
+    star.publish(unbucketed)
+    assert bag(star.view()) == expected
+
+
+def test_a_repeated_fact_and_one_without_a_term_are_refused(spark, lake, tmp_path, monkeypatch):
+    write = Buckets.write
+
+    def damaging(buckets, rows, path):
+        if path.endswith("case_reactions"):
+            rows = workspace.materialize(rows)
+            rows = rows.union(rows.replace("Rash", None))
+        return write(buckets, rows, path)
+
+    monkeypatch.setattr(Buckets, "write", damaging)
+    data_dir = data_folder(tmp_path, corpus_rows([report("1", terms=["Cough", "Rash"])]))
+    with pytest.raises(ConstraintViolation) as refusal:
+        jobs.build_case_star(spark, data_dir, lake.root)
+    assert str(refusal.value).split("; ") == [
+        "1 rows of case_reactions have fact null",
+        "2 rows of case_reactions have fact {1, 1, Cough}",
+    ]
+    assert not case_star.CaseStar(lake).exists()
