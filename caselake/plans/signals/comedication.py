@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from caselake.domain import CONCOMITANT_DRUG, INTERACTING_DRUG, SUSPECT_DRUG, TARGET_PRODUCTS
 from caselake.functions import report
+from caselake.functions.cleaning import label
 from caselake.functions.expressions import listed
+from caselake.operators.codebook import codebooks
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.ranking import top_rows_per_group
 from caselake.sources.corpus import current_cases, read_cases
@@ -44,8 +46,12 @@ def combination_rates(
     corpus: DataFrame, products: Sequence[str] = TARGET_PRODUCTS, min_reports: int = 3
 ) -> DataFrame:
     """The rate of each term with a target and another drug together, and with either alone."""
-    cases = current_cases(corpus, products=report.products(), terms=report.terms())
-    targets = listed("products", products)
+    drugs, terms = codebooks(corpus, report.entry_names(), F.col(report.TERM_PATH))
+    cases = current_cases(
+        corpus, products=drugs.encode(report.products()), terms=terms.encode(report.terms())
+    )
+    target_names = drugs.excerpt(products)
+    targets = listed("products", list(target_names))
     table = Cooccurrence(
         cases.where(F.size("terms") > 0),
         min_count=min_reports,
@@ -61,6 +67,8 @@ def combination_rates(
         other=["other_drug"],
         other_with_term=["other_drug", "reaction_term"],
     )
+    counted = terms.decode(drugs.decode(counted, "other_drug"), "reaction_term")
+    counted = counted.withColumn("drug_name", label(F.col("drug_name"), target_names))
 
     def rate_alone(drug: str) -> Column:
         with_term = F.col(f"{drug}_with_term") - F.col("reports")

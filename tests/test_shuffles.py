@@ -5,8 +5,10 @@ from collections import namedtuple
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from caselake import jobs, workspace
+from caselake.operators import codebook
 from caselake.operators.constraints import ConstraintViolation
 from caselake.plans.cases import case_star
 from caselake.sources.buckets import Buckets
@@ -128,3 +130,65 @@ def test_a_repeated_fact_and_one_without_a_term_are_refused(spark, lake, tmp_pat
         "2 rows of case_reactions have fact {1, 1, Cough}",
     ]
     assert not case_star.CaseStar(lake).exists()
+
+
+@pytest.fixture(scope="module")
+def twins(spark):
+    """Two names with the same 32-bit hash."""
+    names = spark.range(400_000).select(F.upper(F.md5(F.col("id").cast("string"))).alias("name"))
+    groups = names.groupBy(F.hash("name")).agg(F.collect_list("name").alias("names"))
+    return sorted(groups.where(F.size("names") == 2).first().names)
+
+
+def test_a_codebook_takes_the_narrowest_code_that_tells_texts_apart(spark, twins, monkeypatch):
+    def code_type(texts):
+        rows = spark.range(2).select(F.lit(texts).alias("texts"))
+        [book] = codebook.codebooks(rows, F.col("texts"))
+        codes = rows.select(F.explode(book.encode(F.col("texts"))).alias("text"))
+        assert bag(book.decode(codes, "text")) == dict.fromkeys(texts, 2)
+        return codes.dtypes[0][1]
+
+    assert code_type(["", "a", "A", "a ", "ß"]) == "int"
+    assert code_type(twins) == "bigint"
+    monkeypatch.setattr(codebook, "_HASHES", (F.hash,))
+    assert code_type(twins) == "string"
+
+
+@pytest.fixture
+def odd_signals_dir(tmp_path, twins):
+    """Three usable reports among stale, nameless and empty ones, with every row stored twice."""
+    one, other = twins
+    documents = [
+        report(None, ["XYREM", one], [one]),
+        report("1", ["XYREM", "STALE"], ["Stale"], safetyreportversion=None),
+        report("1", ["xyrem.", "XYREM 5MG", one, None, " "], [one, one, "", None]),
+        report("", ["XYREM", other], [other]),
+        report("2", [one], [one]),
+        report("3", ["XYREM", one], [one]),
+        report("3", ["XYREM", one], [], safetyreportversion=2),
+        {"safetyreportid": "4", "patient": None},
+    ]
+    return data_folder(tmp_path, corpus_rows(documents) * 2)
+
+
+def test_interactions_of_odd_rows(scattered_spark, odd_signals_dir, twins):
+    one, other = twins
+    assert bag(jobs.interaction_screen(scattered_spark, odd_signals_dir, min_reports=1)) == {
+        ("XYREM", one, one, 1, 1, 1.0, 0.0, 1.0, 1.0): 1,
+        ("XYREM", one, "", 1, 1, 1.0, 0.0, 0.0, None): 1,
+        ("XYREM", other, other, 1, 1, 1.0, 0.0, None, None): 1,
+    }
+
+
+def test_an_unreported_target_is_not_taken_for_a_product_with_its_hash(spark, tmp_path, twins):
+    reported, unreported = twins
+    data_dir = data_folder(tmp_path, corpus_rows([report("1", [reported, "TEA"])]))
+    assert jobs.interaction_screen(spark, data_dir, [reported], min_reports=1).count() == 1
+    assert jobs.interaction_screen(spark, data_dir, [unreported], min_reports=1).isEmpty()
+
+
+@pytest.mark.parametrize("job", [jobs.interaction_screen])
+def test_products_and_terms_are_shuffled_as_numbers(spark, sample_dir, steps, job):
+    job(spark, sample_dir)
+    counts, versions = shuffles(steps[-1])
+    assert "string" not in counts.types and "array<string>" not in versions.types
