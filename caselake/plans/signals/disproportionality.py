disproportionality_signals: shuffle codes instead of texts

Symptom: The screen shuffled 82 MB for 22 MB of reports.
Evidence: Picking current versions moved 36 MB, counting pairs 41 MB and attaching margins 5 MB, all with product names and reaction terms as text.
Fix: Pick versions, count and attach margins on hashes that are first shown to tell all texts apart, and join the texts to the result rows. Nothing is forced to be broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 295 -> 322 s, shuffle 0.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 676 -> 710 s, shuffle 3.62 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.82 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 352 -> 218 MB; with hot keys, at 1 GB of input CPU 282 -> 314 s, shuffle 0.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caselake.domain import PLAUSIBLE_YEARS, TARGET_PRODUCTS
 from caselake.functions import report
 from caselake.functions.expressions import listed
+from caselake.operators.codebook import codebooks
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.joins import skew_join
 from caselake.sources.corpus import current_cases, read_cases
@@ -24,8 +25,12 @@ _Z_95 = 1.96
 
 
 def informative_cases(corpus: DataFrame, **fields: Column) -> DataFrame:
-    """Current reports with at least one of ``products`` and of ``terms``, and further fields."""
-    cases = current_cases(corpus, products=report.products(), terms=report.terms(), **fields)
+    """Current reports with at least one of ``products`` and of ``terms``, and further fields.
+
+    ``fields`` may also give those two sets in another form, such as their codes.
+    """
+    sets = {"products": report.products(), "terms": report.terms()}
+    cases = current_cases(corpus, **(sets | fields))
     return cases.where((F.size("products") > 0) & (F.size("terms") > 0))
 
 
@@ -51,14 +56,18 @@ def _cells(data_type: str) -> list[Column]:
 
 def pair_measures(corpus: DataFrame, min_reports: int = 3) -> DataFrame:
     """The cells, ratios and chi-square of every pair in at least ``min_reports`` reports."""
-    cases = informative_cases(corpus)
+    drugs, terms = codebooks(corpus, report.entry_names(), F.col(report.TERM_PATH))
+    cases = informative_cases(
+        corpus, products=drugs.encode(report.products()), terms=terms.encode(report.terms())
+    )
     table = Cooccurrence(cases, min_count=min_reports, drug_name="products", reaction_term="terms")
-    pairs = table.counts("a", *PAIR)
+    pairs = table.attach(table.counts("a", *PAIR), **MARGINS)
+    pairs = terms.decode(drugs.decode(pairs, "drug_name"), "reaction_term")
     a, b, c, d = cells = _cells("double")
     odds_ratio = F.try_divide(a * d, b * c)
     standard_error = F.sqrt(sum(F.try_divide(F.lit(1), cell) for cell in cells))
     spread = (a + b) * (c + d) * (a + c) * (b + d)
-    return _with_cells(table.attach(pairs, **MARGINS)).select(
+    return _with_cells(pairs).select(
         *PAIR,
         *"abcd",
         F.try_divide(a / (a + b), F.try_divide(c, c + d)).alias("prr"),

@@ -180,6 +180,19 @@ def test_interactions_of_odd_rows(scattered_spark, odd_signals_dir, twins):
     }
 
 
+def test_disproportionality_of_odd_rows(scattered_spark, odd_signals_dir, twins):
+    one, other = twins
+    signals = jobs.disproportionality_signals(scattered_spark, odd_signals_dir, min_reports=1)
+    assert bag(signals, "drug_name", "reaction_term", *"abcd") == {
+        ("XYREM", one, 1, 1, 1, 0): 1,
+        ("XYREM", other, 1, 1, 0, 1): 1,
+        ("XYREM", "", 1, 1, 0, 1): 1,
+        (one, one, 2, 0, 0, 1): 1,
+        (one, "", 1, 1, 0, 1): 1,
+        (other, other, 1, 0, 0, 2): 1,
+    }
+
+
 def test_an_unreported_target_is_not_taken_for_a_product_with_its_hash(spark, tmp_path, twins):
     reported, unreported = twins
     data_dir = data_folder(tmp_path, corpus_rows([report("1", [reported, "TEA"])]))
@@ -187,7 +200,7 @@ def test_an_unreported_target_is_not_taken_for_a_product_with_its_hash(spark, tm
     assert jobs.interaction_screen(spark, data_dir, [unreported], min_reports=1).isEmpty()
 
 
-@pytest.mark.parametrize("job", [jobs.interaction_screen])
+@pytest.mark.parametrize("job", [jobs.disproportionality_signals, jobs.interaction_screen])
 def test_products_and_terms_are_shuffled_as_numbers(spark, sample_dir, steps, job):
     job(spark, sample_dir)
     counts, versions = shuffles(steps[-1])
