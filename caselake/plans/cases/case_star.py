build_case_star: name common drug spellings without a shuffle

Symptom: Resolving drug entries took 27 of the star's remaining 122 MB of shuffle.
Evidence: The table of spellings grows with the corpus and was too large to broadcast, so all 867,851 entries were shuffled to it, although most use a common spelling.
Fix: Broadcast the 10,000 most frequent spellings, a bound that holds at any size, and send only the other entries through the full lookup.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 928 -> 889 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 3069 -> 2783 s, shuffle 19.37 -> 5.74 GB, spill 2.28 -> 0.00 GB, read 6.16 -> 7.81 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 919 -> 604 MB; with hot keys, at 1 GB of input CPU 934 -> 944 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -29,6 +29,8 @@ _TABLES = {
     UNRESOLVED: record(case_id=TEXT, entry_position=INT, product_text=TEXT),
 }
 _BUCKETED = ("cases", "case_reactions")
+# So many spellings are broadcast at most, about a megabyte, however many the corpus has.
+_COMMON_SPELLINGS = 10_000
 
 
 class CaseStar(TableSet):
@@ -52,8 +54,7 @@ class CaseStar(TableSet):
             lambda: materialize(_resolved_names(corpus, catalog), "names"),
         )
         cases = _representatives(corpus, members)
-        listed = cases.select("case_id", F.posexplode("texts").alias("index", "product_text"))
-        entries = materialize(lookup_join(listed, names, ["product_text"], "left"), "entries")
+        entries = _named_entries(cases, names)
         unresolved = entries.where(F.col("drug_name").isNull())
         unresolved = unresolved.withColumn("entry_position", F.col("index") + 1)
 
@@ -129,7 +130,23 @@ def _faulty_facts(facts: DataFrame) -> DataFrame:
 
 def _resolved_names(corpus: DataFrame, catalog: DataFrame) -> DataFrame:
     matches = match_to_catalog(corpus, catalog)
-    return matches.select("product_text", F.upper("brand_name").alias("drug_name")).dropna()
+    drug_name = F.upper("brand_name").alias("drug_name")
+    return matches.select("product_text", drug_name, "entries").dropna()
+
+
+def _named_entries(cases: DataFrame, names: DataFrame) -> DataFrame:
+    """Every drug entry of ``cases`` with its ``drug_name``, null if it stays unresolved.
+
+    Spellings keep growing with the corpus, but most entries use a common one. Those are named
+    where they lie, and only the rest are shuffled to be looked up among all ``names``.
+    """
+    common = names.orderBy(F.desc("entries"), "product_text").limit(_COMMON_SPELLINGS)
+    listed = cases.select("case_id", F.posexplode("texts").alias("index", "product_text"))
+    tried = listed.join(F.broadcast(common.drop("entries")), "product_text", "left")
+    tried = materialize(tried, "entries")
+    rest = tried.where(F.col("drug_name").isNull()).drop("drug_name")
+    rest = materialize(lookup_join(rest, names.drop("entries"), ["product_text"], "left"), "rare")
+    return tried.where(F.col("drug_name").isNotNull()).unionByName(rest)
 
 
 def _representatives(corpus: DataFrame, members: DataFrame) -> DataFrame:

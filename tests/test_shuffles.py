@@ -90,6 +90,20 @@ def test_the_case_star_of_odd_rows(scattered_spark, lake, tmp_path):
     assert bag(star.table(case_star.UNRESOLVED)) == dict.fromkeys(unresolved, 1)
 
 
+def test_only_rare_spellings_are_shuffled_and_none_is_lost(
+    scattered_spark, lake, tmp_path, steps, monkeypatch
+):
+    monkeypatch.setattr(case_star, "_COMMON_SPELLINGS", 1, raising=False)
+    rare = ["xyrem", "Wakix", "tea", None]
+    documents = [report("rare", ["XYREM", *rare]), *(report(str(number)) for number in range(50))]
+    data_dir = data_folder(tmp_path, corpus_rows(documents))
+    facts = jobs.build_case_star(scattered_spark, data_dir, lake.root)
+    assert bag(facts, "drug_name") == {"XYREM": 51, "WAKIX": 1}
+    unresolved = case_star.CaseStar(lake).table(case_star.UNRESOLVED)
+    assert bag(unresolved) == {("rare", 4, "tea"): 1, ("rare", 5, None): 1}
+    assert sum(it.rows for it in shuffles(*steps) if "index:int" in it.types) == len(rare)
+
+
 def test_a_stored_case_star_is_viewed_without_a_shuffle(spark, tmp_path):
     documents = [report(str(number), ["Xyrem", "Wakix"], ["Rash", "Cough"]) for number in range(40)]
     root = os.path.relpath(tmp_path / "it's a lake")
