@@ -1,15 +1,20 @@
 """Numbers that stand in for texts while rows are shuffled and counted."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.operators.joins import _byte_setting
 from caselake.workspace import concurrently, materialize
 
 # Narrowest first.
 _HASHES = (F.hash, F.xxhash64)
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_task_bytes_lock = threading.RLock()
 
 
 class Codebook:
@@ -50,3 +55,19 @@ def codebooks(rows: DataFrame, *arrays: Column) -> list[Codebook]:
     texts = materialize(kinds.select("kind", F.explode("texts")).dropna().distinct(), "vocabulary")
     by_kind = [texts.where(F.col("kind") == kind).drop("kind") for kind in range(len(arrays))]
     return concurrently(rows.sparkSession, *(partial(Codebook, own) for own in by_kind))
+
+
+@contextmanager
+def tasks_sized_for_codes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, let adaptive execution merge partitions to half the usual size only.
+
+    It goes by bytes, and coded rows take about half as many. Left alone it would give a task
+    twice the rows to count, and so a larger hash table than the texts needed.
+    """
+    with _task_bytes_lock:
+        usual = spark.conf.get(_TASK_BYTES)
+        spark.conf.set(_TASK_BYTES, max(1, _byte_setting(spark, _TASK_BYTES) // 2))
+        try:
+            yield
+        finally:
+            spark.conf.set(_TASK_BYTES, usual)

@@ -9,7 +9,7 @@ from caselake.domain import CONCOMITANT_DRUG, INTERACTING_DRUG, SUSPECT_DRUG, TA
 from caselake.functions import report
 from caselake.functions.cleaning import label
 from caselake.functions.expressions import listed
-from caselake.operators.codebook import codebooks
+from caselake.operators.codebook import codebooks, tasks_sized_for_codes
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.ranking import top_rows_per_group
 from caselake.sources.corpus import current_cases, read_cases
@@ -52,20 +52,21 @@ def combination_rates(
     )
     target_names = drugs.excerpt(products)
     targets = listed("products", list(target_names))
-    table = Cooccurrence(
-        cases.where(F.size("terms") > 0),
-        min_count=min_reports,
-        drug_name=targets,
-        other_drug=F.array_except("products", targets),
-        reaction_term="terms",
-    )
+    with tasks_sized_for_codes(corpus.sparkSession):
+        table = Cooccurrence(
+            cases.where(F.size("terms") > 0),
+            min_count=min_reports,
+            drug_name=targets,
+            other_drug=F.array_except("products", targets),
+            reaction_term="terms",
+        )
     counted = table.attach(
         table.counts("reports", *table.dimensions),
         pair_reports=["drug_name", "other_drug"],
         target=["drug_name"],
         target_with_term=["drug_name", "reaction_term"],
-        other=["other_drug"],
         other_with_term=["other_drug", "reaction_term"],
+        other=["other_drug"],
     )
     counted = terms.decode(drugs.decode(counted, "other_drug"), "reaction_term")
     counted = counted.withColumn("drug_name", label(F.col("drug_name"), target_names))

@@ -219,3 +219,18 @@ def test_products_and_terms_are_shuffled_as_numbers(spark, sample_dir, steps, jo
     job(spark, sample_dir)
     counts, versions = shuffles(steps[-1])
     assert "string" not in counts.types and "array<string>" not in versions.types
+
+
+@pytest.mark.parametrize("job", [jobs.interaction_screen])
+def test_codes_are_counted_in_tasks_of_half_the_bytes(spark, odd_signals_dir, monkeypatch, job):
+    session, sizes, store = spark.newSession(), [], workspace._write_and_read
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def noting(rows, path):
+        sizes.append(session.conf.get(setting))
+        return store(rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_read", noting)
+    session.conf.set(setting, "2k")
+    job(session, odd_signals_dir)
+    assert (sizes[0], sizes[-1], session.conf.get(setting)) == ("2k", "1024", "2k")
