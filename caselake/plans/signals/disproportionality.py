disproportionality_signals: keep coded rows from enlarging a task

Symptom: With many small shuffle partitions, counting on codes took more task memory than counting on texts.
Evidence: On 3 million corpus rows in 100 partitions a task got twice the reports, and took 88 MB instead of 61.
Fix: Count with half the advisory partition size, as the interaction screen does. The notes record the shuffle figures of both screens and of the case star.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 295 -> 322 s, shuffle 0.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 676 -> 710 s, shuffle 3.62 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.82 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 352 -> 218 MB; with hot keys, at 1 GB of input CPU 282 -> 314 s, shuffle 0.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caselake.domain import PLAUSIBLE_YEARS, TARGET_PRODUCTS
 from caselake.functions import report
 from caselake.functions.expressions import listed
-from caselake.operators.codebook import codebooks
+from caselake.operators.codebook import codebooks, tasks_sized_for_codes
 from caselake.operators.cooccurrence import Cooccurrence
 from caselake.operators.joins import skew_join
 from caselake.sources.corpus import current_cases, read_cases
@@ -60,7 +60,10 @@ def pair_measures(corpus: DataFrame, min_reports: int = 3) -> DataFrame:
     cases = informative_cases(
         corpus, products=drugs.encode(report.products()), terms=terms.encode(report.terms())
     )
-    table = Cooccurrence(cases, min_count=min_reports, drug_name="products", reaction_term="terms")
+    with tasks_sized_for_codes(corpus.sparkSession):
+        table = Cooccurrence(
+            cases, min_count=min_reports, drug_name="products", reaction_term="terms"
+        )
     pairs = table.attach(table.counts("a", *PAIR), **MARGINS)
     pairs = terms.decode(drugs.decode(pairs, "drug_name"), "reaction_term")
     a, b, c, d = cells = _cells("double")

@@ -221,7 +221,7 @@ def test_products_and_terms_are_shuffled_as_numbers(spark, sample_dir, steps, jo
     assert "string" not in counts.types and "array<string>" not in versions.types
 
 
-@pytest.mark.parametrize("job", [jobs.interaction_screen])
+@pytest.mark.parametrize("job", [jobs.interaction_screen, jobs.disproportionality_signals])
 def test_codes_are_counted_in_tasks_of_half_the_bytes(spark, odd_signals_dir, monkeypatch, job):
     session, sizes, store = spark.newSession(), [], workspace._write_and_read
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
